@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -137,10 +138,10 @@ class ClusteredIndex:
 
     def _train_centres(self, clusters: int) -> pa.Array:
         fraction = min(1.0, clusters * TRAINING_ITEMS_PER_CLUSTER / self.exact.count)
-        k_means = KMeans(
-            k=clusters, featuresCol="vector", initMode="random", maxIter=TRAINING_ITERATIONS, seed=SEED
-        )
-        return pa.array(k_means.fit(self.exact.items.sample(fraction, seed=SEED)).clusterCenters())
+        examples = self.exact.items.sample(fraction, seed=SEED)
+        k_means = KMeans(k=clusters, initMode="random", maxIter=TRAINING_ITERATIONS, seed=SEED)
+        model = k_means.fit(examples.select(array_to_vector(F.col("vector")).alias("features")))
+        return pa.array(model.clusterCenters())
 
     def _calibrate(self, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None) -> float:
         """The smallest detour under which the trial queries reach the target recall."""

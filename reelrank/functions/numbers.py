@@ -26,14 +26,14 @@ def popularity_score(avg_rating: Column, num_ratings: Column) -> Column:
     return avg_rating * F.log10(num_ratings)
 
 
-def in_steps(score: Column, decimals: int) -> Column:
-    """The score as a whole number of steps of its last decimal.
+def in_steps(score: Column, decimals: int | None) -> Column:
+    """The score as a whole number of steps of its last decimal; unchanged for None.
 
     This is much cheaper to compute and to sort on than ``round``.
     """
-    return F.floor(score * 10.0**decimals + 0.5)
+    return score if decimals is None else F.floor(score * 10.0**decimals + 0.5)
 
 
 def highest_first(score: str, decimals: int | None = SCORE_DECIMALS) -> Column:
     """Descending sort key under which scores that agree to ``decimals`` places tie."""
-    return F.desc(score) if decimals is None else in_steps(F.col(score), decimals).desc()
+    return in_steps(F.col(score), decimals).desc()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import total
 from reelrank.functions.vectors import all_finite
-from reelrank.operators.skew import join_lookup
+from reelrank.operators.skew import join_skewed
 from reelrank.settings import EMBEDDING_WIDTH
 from reelrank.sources.schemas import embedding_columns
 
@@ -43,7 +43,7 @@ def with_faults(vectors: DataFrame, width: int) -> DataFrame:
     repeated = vectors.groupBy("movie_id").count().where(F.col("count") > 1)
     faults = {"repeated_ids": F.isnotnull("count")} | _vector_faults(width)
     fault = F.coalesce(*(F.when(applies, name) for name, applies in faults.items()))
-    return join_lookup(vectors, repeated, "movie_id", "left").withColumn("fault", fault).drop("count")
+    return join_skewed(vectors, repeated, "movie_id", "left").withColumn("fault", fault).drop("count")
 
 
 def quality_report(vectors: DataFrame, width: int) -> DataFrame:

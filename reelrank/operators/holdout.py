@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import is_liked, total
 from reelrank.operators.ranking import number_within_groups
-from reelrank.operators.skew import HEAVY_ROWS, join_lookup
+from reelrank.operators.skew import HEAVY_ROWS, join_skewed
 from reelrank.settings import SHORT_LIST, TEST_RATIO
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import constant_table
@@ -91,21 +91,17 @@ def control_totals(holdout: Holdout) -> DataFrame:
     return sides.join(totals, "side", "left").fillna(0, list(counts))
 
 
-def held_out_counts(test: DataFrame) -> DataFrame:
-    """Each test user's number of ``test_rows`` and of ``relevant_rows`` among them."""
-    return test.groupBy("user_id").agg(
-        F.count("*").alias("test_rows"), F.count_if(is_liked()).alias("relevant_rows")
-    )
-
-
 def describe_test_side(test: DataFrame, list_length: int = SHORT_LIST) -> DataFrame:
     """One row on how many test rows, and how many relevant ones, users have.
 
     A user with fewer relevant rows than ``list_length`` cannot reach a precision of 1.
     """
+    per_user = test.groupBy("user_id").agg(
+        F.count("*").alias("test_rows"), F.count_if(is_liked()).alias("relevant_rows")
+    )
     relevant = F.nullif("relevant_rows", F.lit(0))
     too_few = F.count_if(relevant < list_length)
-    return held_out_counts(test).agg(
+    return per_user.agg(
         F.count("*").alias("test_users"),
         total("test_rows").alias("test_rows"),
         F.avg("test_rows").alias("mean_rows"),
@@ -133,7 +129,7 @@ def cold_start_causes(holdout: Holdout) -> DataFrame:
     movies = rated.select("movie_id", F.lit(True).alias("movie_is_rated")).distinct()
     users = rated.groupBy("user_id").agg(F.bool_or(is_liked()).alias("likes_a_movie"))
     tested = pairs.where(F.col("test_rows") > 0)
-    tested = join_lookup(join_lookup(tested, movies, "movie_id", "left"), users, "user_id", "left")
+    tested = join_skewed(join_skewed(tested, movies, "movie_id", "left"), users, "user_id", "left")
 
     causes = {
         "already_seen": F.col("seen"),

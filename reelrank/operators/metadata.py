@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.catalogue import LIST_SEPARATOR
 from reelrank.functions.text import json_object, null_if_empty
-from reelrank.operators.skew import join_lookup
+from reelrank.operators.skew import join_skewed
 
 MAX_ACTORS = 10
 HTTP_OK = 200
@@ -77,7 +77,7 @@ def attempt_enrichment(
         .agg(F.count("*").alias("attempts"), latest.alias("latest"))
         .select("provider_id", "attempts", "latest.*")
     )
-    attempted = join_lookup(due, parse_replies(replies), "provider_id", "left")
+    attempted = join_skewed(due, parse_replies(replies), "provider_id", "left")
     reason = F.when(F.isnull("attempts"), "no_response").otherwise(F.col("reason"))
     return attempted.withColumn("reason", reason).fillna(0, "attempts")
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import terms
-from reelrank.operators.skew import join_lookup
+from reelrank.operators.skew import join_skewed
 
 HASH_BUCKETS = 2**18
 
@@ -29,7 +29,7 @@ def tfidf_weights(enriched: DataFrame) -> DataFrame:
     length = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("movie_id")))
     weight = F.coalesce(F.try_divide("raw", length), F.lit(0.0))
     return (
-        join_lookup(counts, vocabulary, "term")
+        join_skewed(counts, vocabulary, "term")
         .withColumn("raw", raw)
         .select("movie_id", "term", "term_count", "movie_count", weight.alias("weight"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrow import flatten, from_matrix
-from reelrank.operators.skew import join_lookup, wide_partitions
+from reelrank.operators.skew import join_skewed, wide_partitions
 from reelrank.settings import SEED
 from reelrank.sources.scratch import materialize
 
@@ -102,7 +102,7 @@ def _similar_sets(sets: DataFrame, min_jaccard: float, block_size: int) -> DataF
         "buckets",
     ).withColumnRenamed("bucket", "group")
     shared = buckets.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    candidates = _pairs_in_groups(_in_blocks(join_lookup(buckets, shared, "group"), block_size))
+    candidates = _pairs_in_groups(_in_blocks(join_skewed(buckets, shared, "group"), block_size))
     candidates = candidates.distinct()
     for side in "ab":
         columns = [f"group AS id_{side}", f"size AS size_{side}", f"terms AS terms_{side}"]

@@ -29,16 +29,15 @@ def heavy_keys(rows: DataFrame, key: str, heavy_rows: int = HEAVY_ROWS) -> list:
     return [row[key] for row in heavy.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect()]
 
 
-def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
-) -> DataFrame:
-    """Join skewed ``facts`` to a computed ``lookup`` that has one row per key.
-
-    Adaptive execution splits a hot partition of a join only if both sides come straight out of
-    the join's own shuffles. A lookup that was just aggregated on the key needs no shuffle, which
-    silently turns that off; rebalancing it, the small side, turns it back on.
+def join_skewed(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on a ``key`` that may be hot in ``facts``, such that Spark can split its partition.
+
+    Adaptive execution splits a hot partition only if the join has shuffles of its own. It has
+    not if a side was just aggregated on the key, or if the next step groups by it. Joining on the
+    key's hash as well rules out both, and changes no result.
     """
-    return facts.join(lookup.hint("rebalance"), on, how)
+    facts, lookup = (side.withColumn("_key_hash", F.hash(key)) for side in (facts, lookup))
+    return facts.join(lookup, [key, "_key_hash"], how).drop("_key_hash")
 
 
 def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import fusion
 from reelrank.operators.holdout import Holdout
+from reelrank.operators.lists import pack, stack_lists, store_lists, unpack
 from reelrank.operators.metrics import RankingEvaluator, hit_rates
 from reelrank.plans.common import load_holdout
 from reelrank.recommenders.hybrid import HYBRID
 from reelrank.recommenders.reranking import FOLDS, candidate_features, rerank
-from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import read_table
 
 LOGGED = list(fusion.LOGGED_RECOMMENDERS)
@@ -22,9 +22,18 @@ def _ranked(spark: SparkSession, data_dir: str, holdout: Holdout) -> DataFrame:
     return fusion.rank_logged_candidates(candidates, holdout.train)
 
 
+def _packed(ranked: DataFrame) -> DataFrame:
+    return pack(ranked, ["recommender", "user_id"], ["movie_id"])
+
+
 def _lists_and_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Holdout]:
     holdout = load_holdout(spark, data_dir).stored()
-    return _ranked(spark, data_dir, holdout), holdout
+    return _packed(_ranked(spark, data_dir, holdout)), holdout
+
+
+def _with_fusion(lists: DataFrame) -> DataFrame:
+    stored = store_lists(lists)
+    return stored.unionByName(stack_lists(**{HYBRID: fusion.fuse_lists(stored, LOGGED)}))
 
 
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +45,7 @@ def fuse_candidates(
     spark: SparkSession, data_dir: str, constant: int = fusion.FUSION_CONSTANT
 ) -> DataFrame:
     """Fuse each user's logged lists by reciprocal rank, so that their scales do not matter."""
-    return fusion.fuse_lists(rank_candidates(spark, data_dir), LOGGED, constant)
+    return unpack(fusion.fuse_lists(_packed(rank_candidates(spark, data_dir)), LOGGED, constant))
 
 
 def ranking_metrics_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +57,7 @@ def ranking_metrics_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the logged recommenders and their fusion by mean precision, recall and NDCG."""
     lists, holdout = _lists_and_holdout(spark, data_dir)
-    lists = materialize(lists.drop("value"), "lists")
-    fused = fusion.stack_lists(**{HYBRID: fusion.fuse_lists(lists, LOGGED)})
-    means = RankingEvaluator(holdout.test).means(lists.unionByName(fused), [*LOGGED, HYBRID])
+    means = RankingEvaluator(holdout.test).means(_with_fusion(lists), [*LOGGED, HYBRID])
     return means.withColumnRenamed("recommender", "model")
 
 
@@ -73,7 +80,7 @@ def fusion_constant_sweep(
 def reranker_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each fused candidate its ranks, popularity, user activity and relevance label."""
     lists, holdout = _lists_and_holdout(spark, data_dir)
-    return candidate_features(fusion.fuse_lists(lists, LOGGED), holdout)
+    return candidate_features(unpack(fusion.fuse_lists(lists, LOGGED)), holdout)
 
 
 def rerank_candidates(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:

@@ -5,8 +5,8 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
+from reelrank.operators.lists import store_lists
 from reelrank.settings import LONG_LIST
-from reelrank.sources.scratch import materialize
 from reelrank.timing import Stopwatch
 
 
@@ -24,7 +24,7 @@ class TimedLists(NamedTuple):
 
 def as_lists(matches: DataFrame) -> DataFrame:
     """The result of a search index under the column names of ranked lists."""
-    return matches.withColumnsRenamed({"query_id": "user_id", "item_id": "movie_id"})
+    return matches.withColumnsRenamed({"query_id": "user_id", "item_ids": "movie_ids"})
 
 
 class Recommender(ABC):
@@ -43,7 +43,8 @@ class Recommender(ABC):
     def recommend(self, users: DataFrame, k: int = LONG_LIST) -> DataFrame:
         """Up to ``k`` unseen movies for each ``user_id`` of ``users``, which holds each id once.
 
-        The result has ``user_id``, ``movie_id``, a ``rank`` from 1 and the recommender's measure.
+        The result has one packed list per user: ``movie_ids`` and the recommender's measure.
+        :func:`reelrank.operators.lists.unpack` turns it into one row per movie.
         """
         self._require_fitted()
         return self._recommend(users.select("user_id"), k)
@@ -51,7 +52,7 @@ class Recommender(ABC):
     def recommend_timed(self, users: DataFrame, k: int = LONG_LIST) -> TimedLists:
         """Compute and store the lists of :meth:`recommend`, and measure how long that takes."""
         with Stopwatch(f"{type(self).__name__} inference") as watch:
-            lists = materialize(self.recommend(users, k), "lists")
+            lists = store_lists(self.recommend(users, k))
         return TimedLists(lists, self.train_seconds, watch.seconds)
 
     def _require_fitted(self) -> None:

@@ -12,7 +12,7 @@ from reelrank.functions.numbers import is_liked
 from reelrank.operators.holdout import Holdout
 from reelrank.operators.popularity import rating_totals
 from reelrank.operators.ranking import top_k_per_group
-from reelrank.operators.skew import join_lookup, union_all
+from reelrank.operators.skew import join_skewed, union_all
 from reelrank.session import run_concurrently
 from reelrank.settings import LONG_LIST
 from reelrank.sources.scratch import materialize
@@ -32,7 +32,7 @@ def candidate_features(fused: DataFrame, holdout: Holdout) -> DataFrame:
         statistics = rating_totals(holdout.train, f"{kind}_id").selectExpr(
             f"{kind}_id", f"num_ratings AS {kind}_rows", f"avg_rating AS {kind}_mean"
         )
-        features = join_lookup(features, statistics, f"{kind}_id", "left")
+        features = join_skewed(features, statistics, f"{kind}_id", "left")
     liked = holdout.test.where(is_liked()).selectExpr("user_id", "movie_id", "1 AS label").distinct()
     statistic_columns = ["movie_rows", "movie_mean", "user_rows", "user_mean"]
     return (

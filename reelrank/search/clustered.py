@@ -11,13 +11,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.lists import unpack
 from reelrank.search.exact import ExactIndex
 from reelrank.search.measures import DotProduct, NegativeDistance
 from reelrank.search.selection import Wanted
-from reelrank.search.tiles import match_in_tiles, merge_matches
+from reelrank.search.tiles import match_in_cells, merge_matches
 from reelrank.settings import SEED
 from reelrank.sources.scratch import materialize
-from reelrank.sources.tables import constant_table
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +72,8 @@ class _Centres:
 
 
 def _slices(values: pa.Array) -> list[pa.Array]:
-    return [values.slice(start, VECTORS_AT_ONCE) for start in range(0, len(values), VECTORS_AT_ONCE)]
+    starts = range(0, len(values), VECTORS_AT_ONCE)
+    return [values.slice(start, VECTORS_AT_ONCE) for start in starts]
 
 
 class ClusteredIndex:
@@ -95,46 +96,35 @@ class ClusteredIndex:
             nearest = [distances.closeness(part).argmax(axis=1) for part in _slices(vectors)]
             return pa.array(np.concatenate(nearest))
 
-        clustered = materialize(exact.items.withColumn("cluster", nearest_centre("vector")), "clusters")
-        counted = dict(clustered.groupBy("cluster").count().collect())
+        self.items = materialize(exact.items.withColumn("cell", nearest_centre("vector")), "items")
+        counted = dict(self.items.groupBy("cell").count().collect())
         sizes = np.array([counted.get(cluster, 0) for cluster in range(len(centres))])
         self.centres = _Centres(centres, sizes, exact.measure)
 
-        # A cluster that is too large for one task is dealt over several shards.
-        shards = -(-sizes // exact.shard_items)
-        spans = zip(range(len(sizes)), shards.cumsum() - shards, shards)
-        self.layout = F.broadcast(
-            constant_table(
-                clustered.sparkSession,
-                [span for span in spans if span[-1]],
-                "cluster long, first_shard int, shards int",
-            )
-        )
-        shard = F.col("first_shard") + F.pmod(F.xxhash64("item_id"), F.col("shards")).cast("int")
-        self.items = clustered.join(self.layout, "cluster").withColumn("shard", shard)
-
     def search(
         self, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None = None
     ) -> DataFrame:
         queries = materialize(_with_items_needed(queries, wanted.k, excluded), "queries")
-        allowed_detour = self._calibrate(queries, wanted, excluded)
-        shared = queries.sparkSession.sparkContext.broadcast((self.centres.vectors, self.centres.sizes))
-        measure = self.exact.measure
+        requests = self._route(queries, self._calibrate(queries, wanted, excluded))
+        lists = match_in_cells(
+            requests, self.items, excluded, self.exact.measure, wanted, self.exact.shard_items
+        )
+        return merge_matches(lists, wanted, len(self.centres.sizes) + self.exact.shards)
+
+    def _route(self, queries: DataFrame, allowed_detour: float) -> DataFrame:
+        """One request per query and cluster that it visits."""
+        context, measure = queries.sparkSession.sparkContext, self.exact.measure
+        shared = context.broadcast((self.centres.vectors, self.centres.sizes))
 
         @F.arrow_udf("array<long>")
         def clusters_to_visit(vectors: pa.Array, items_needed: pa.Array) -> pa.Array:
             centres = _Centres(*shared.value, measure)
             parts = map(centres.detours, _slices(vectors), _slices(items_needed))
-            return pa.array([np.flatnonzero(row <= allowed_detour) for part in parts for row in part])
-
-        last_shard = F.col("first_shard") + F.col("shards") - 1
-        requests = (
-            queries.withColumn("cluster", F.explode(clusters_to_visit("vector", "items_needed")))
-            .join(self.layout, "cluster")
-            .withColumn("shard", F.explode(F.sequence("first_shard", last_shard)))
-            .select("query_id", "vector", F.lit(-math.inf).alias("floor"), "shard")
-        )
-        return merge_matches(match_in_tiles(requests, self.items, excluded, measure, wanted), wanted)
+            visits = [np.flatnonzero(row <= allowed_detour) for part in parts for row in part]
+            return pa.array(visits)
+
+        routed = queries.withColumn("cell", F.explode(clusters_to_visit("vector", "items_needed")))
+        return routed.withColumn("floor", F.lit(-math.inf))
 
     def _train_centres(self, clusters: int) -> pa.Array:
         fraction = min(1.0, clusters * TRAINING_ITEMS_PER_CLUSTER / self.exact.count)
@@ -145,21 +135,23 @@ class ClusteredIndex:
 
     def _calibrate(self, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None) -> float:
         """The smallest detour under which the trial queries reach the target recall."""
-        trial = materialize(queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES), "trial")
+        drawn = queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES)
+        trial = materialize(drawn, "trial")
         if excluded is not None:
             excluded = excluded.join(F.broadcast(trial), "query_id", "left_semi")
-        truth = self.exact.search(trial, wanted, excluded).join(self.items, "item_id")
-        matches = truth.select("query_id", "cluster").toArrow()
+        truth = unpack(self.exact.search(trial, wanted, excluded)).join(self.items, "item_id")
+        matches = truth.select("query_id", "cell").toArrow()
         if matches.num_rows == 0:
             return math.inf
 
         asked = trial.toArrow().sort_by("query_id")
         detours = self.centres.detours(asked["vector"], asked["items_needed"])
         rows = np.searchsorted(asked["query_id"].to_numpy(), matches["query_id"].to_numpy())
-        allowed = np.quantile(detours[rows, matches["cluster"].to_numpy()], self.recall, method="higher")
-        visited = ((detours <= allowed) @ self.centres.sizes).mean() / self.exact.count
-        log.info("clustered search visits %.1f%% of the items for a recall of %s", 100 * visited, self.recall)
-        return float(allowed)
+        needed = detours[rows, matches["cell"].to_numpy()]
+        allowed = float(np.quantile(needed, self.recall, method="higher"))
+        visited = 100 * ((detours <= allowed) @ self.centres.sizes).mean() / self.exact.count
+        log.info("a recall of %s visits %.1f%% of the items per query", self.recall, visited)
+        return allowed
 
 
 def _with_items_needed(queries: DataFrame, k: int, excluded: DataFrame | None) -> DataFrame:

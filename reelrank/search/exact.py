@@ -1,13 +1,16 @@
 """Exact top-k search."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import total
+from reelrank.operators.lists import store_lists
 from reelrank.operators.ranking import number_rows
 from reelrank.search.measures import DotProduct
 from reelrank.search.selection import MATCHES_SCHEMA, Wanted
-from reelrank.search.tiles import SHARD_BYTES, match_by_broadcast, match_in_tiles, merge_matches
+from reelrank.search.tiles import SHARD_BYTES, match_by_broadcast, match_in_cells, merge_matches
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import constant_table
 
@@ -24,16 +27,17 @@ class ExactIndex:
 
     def __init__(self, items: DataFrame, measure: type[DotProduct], shard_bytes: int = SHARD_BYTES):
         self.items, self.measure = items, measure
-        self.count, values = items.agg(F.count("*"), total(F.size("vector"))).first()
-        size_in_bytes = max(1, values * measure.bytes_per_value)
-        self.shard_items = max(1, self.count * shard_bytes // size_in_bytes)
+        size = total(measure.size_in_bytes(F.col("vector")))
+        self.count, size_in_bytes = items.agg(F.count("*"), size).first()
+        self.shard_items = max(1, self.count * shard_bytes // max(1, size_in_bytes))
+        self.shards = math.ceil(self.count / self.shard_items)
 
     def search(
         self, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None = None
     ) -> DataFrame:
-        if self.count == 0:
+        if self.shards == 0:
             return constant_table(queries.sparkSession, [], MATCHES_SCHEMA)
-        if self.count <= self.shard_items:
+        if self.shards == 1:
             return match_by_broadcast(queries, self.items, excluded, self.measure, wanted)
         return self._search_shards(materialize(queries, "queries"), wanted, excluded)
 
@@ -41,29 +45,27 @@ class ExactIndex:
         self, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None
     ) -> DataFrame:
         length = self.measure.length(F.col("vector"))
-        sharded = number_rows(
+        items = number_rows(
             self.items.withColumn("length", length), [F.desc("length"), "item_id"], "place"
-        ).withColumn("shard", F.expr(f"int((place - 1) div {self.shard_items})"))
-        longest = sharded.where("shard > 0").groupBy("shard").agg(F.max("length").alias("longest"))
-        later_shards = longest.agg(F.collect_list(F.struct("shard", "longest"))).scalar()
+        ).withColumn("cell", F.expr(f"(place - 1) div {self.shard_items}"))
+        longest = items.where("cell > 0").groupBy("cell").agg(F.max("length").alias("longest"))
+        later_cells = longest.agg(F.collect_list(F.struct("cell", "longest"))).scalar()
 
-        first_matches = materialize(
-            match_by_broadcast(queries, sharded.where("shard = 0"), excluded, self.measure, wanted),
-            "first-matches",
+        first = store_lists(
+            match_by_broadcast(queries, items.where("cell = 0"), excluded, self.measure, wanted)
         )
-        floors = first_matches.where(F.col("rank") == wanted.k).select("query_id", "score")
-        floor = F.coalesce("score", F.lit(wanted.above))
+        floors = first.select("query_id", F.get("scores", wanted.k - 1).alias("floor"))
 
-        def can_reach_floor(shard):
-            ceiling = self.measure.ceiling(F.col("query.length"), shard["longest"])
-            return ceiling >= F.col("query.floor") - wanted.tie_width
+        def can_reach_floor(cell: Column) -> Column:
+            ceiling = self.measure.ceiling(F.col("length"), cell["longest"])
+            return ceiling >= F.col("floor") - wanted.tie_width
 
         requests = (
-            queries.join(floors, "query_id", "left")
-            .withColumn("query", F.struct(floor.alias("floor"), length.alias("length")))
-            .withColumn("shards", later_shards)
-            .withColumn("shard", F.explode(F.filter("shards", can_reach_floor)["shard"]))
-            .select("query_id", "vector", "query.floor", "shard")
+            queries.withColumn("length", length)
+            .join(floors, "query_id", "left")
+            .fillna(wanted.above, "floor")
+            .withColumn("cells", later_cells)
+            .withColumn("cell", F.explode(F.filter("cells", can_reach_floor)["cell"]))
         )
-        later_matches = match_in_tiles(requests, sharded, excluded, self.measure, wanted)
-        return merge_matches(first_matches.unionByName(later_matches), wanted)
+        later = match_in_cells(requests, items, excluded, self.measure, wanted, self.shard_items)
+        return merge_matches(first.unionByName(later), wanted, self.shards)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,8 +13,6 @@ from reelrank.functions.vectors import length
 class DotProduct:
     """The dot product of dense vectors. An instance holds one shard inside one task."""
 
-    bytes_per_value = 8
-
     def __init__(self, item_vectors: pa.Array):
         self.items = to_matrix(item_vectors)
 
@@ -29,6 +28,11 @@ class DotProduct:
     def to_closeness(score):
         return score
 
+    @staticmethod
+    def size_in_bytes(vector: Column) -> Column:
+        """The memory that an item takes inside a task."""
+        return 8 * F.size(vector)
+
     @staticmethod
     def length(vector: Column) -> Column:
         return length(vector)
@@ -64,59 +68,68 @@ class NegativeDistance(DotProduct):
         return F.least(item_length - query_length, F.lit(0.0))
 
 
-class SparseDotProduct(DotProduct):
-    """The dot product of vectors given as arrays of ``(term, weight)`` with numeric terms.
+class SparseCosine(DotProduct):
+    """The cosine of sparse vectors: structs of numeric ``terms`` and their ``weights``.
 
-    Most terms are looked up in posting lists. The few that many items share would make those
+    Items have unit length. A query may have any length, and repeat a term whose weights then add
+    up. Most terms are looked up in posting lists. The few that many items share would make those
     lists as long as the shard, and go through a dense product instead.
     """
 
-    bytes_per_value = 16
-    dense_terms = 128
+    dense_terms = 96
 
     def __init__(self, item_vectors: pa.Array):
-        items, terms, weights = self._entries(item_vectors)
+        terms, offsets = flatten(pc.struct_field(item_vectors, "terms"))
+        weights = flatten(pc.struct_field(item_vectors, "weights"))[0].to_numpy()
+        items = np.repeat(np.arange(len(item_vectors)), np.diff(offsets))
         self.terms, term_of, uses = np.unique(terms, return_inverse=True, return_counts=True)
-        commonest = np.argsort(-uses)[: self.dense_terms]
-        self.dense_column = np.full(len(self.terms), -1)
-        self.dense_column[commonest] = np.arange(len(commonest))
-        self.items = self._dense_part(len(item_vectors), items, term_of, weights)
 
-        by_term = np.argsort(term_of, kind="stable")
-        self.posted_items, self.posted_weights = items[by_term], weights[by_term]
-        self.posting_starts = np.cumsum(uses) - uses
-        self.posting_lengths = np.where(self.dense_column < 0, uses, 0)
+        # Terms are numbered by falling use, so the dense ones come first.
+        by_use = np.argsort(-uses)
+        self.numbers = np.argsort(by_use)
+        numbers = self.numbers[term_of]
+        is_dense = numbers < self.dense_terms
+        self.items = np.zeros((len(item_vectors), self.dense_terms))
+        self.items[items[is_dense], numbers[is_dense]] = weights[is_dense]
+
+        by_number = np.argsort(numbers, kind="stable")
+        self.posted_items, self.posted_weights = items[by_number], weights[by_number]
+        self.posting_lengths = uses[by_use]
+        self.posting_ends = np.cumsum(self.posting_lengths)
 
     def closeness(self, query_vectors: pa.Array) -> np.ndarray:
-        queries, terms, weights = self._entries(query_vectors)
-        term_of = np.searchsorted(self.terms, terms).clip(max=len(self.terms) - 1)
-        known = self.terms[term_of] == terms
-        queries, term_of, weights = queries[known], term_of[known], weights[known]
-
-        scores = self._dense_part(len(query_vectors), queries, term_of, weights) @ self.items.T
-        bounds = np.searchsorted(queries, np.arange(len(scores) + 1))
-        for row, begin, end in zip(scores, bounds, bounds[1:]):
-            starts = self.posting_starts[term_of[begin:end]]
-            lengths = self.posting_lengths[term_of[begin:end]]
-            postings = np.repeat(starts + lengths - np.cumsum(lengths), lengths)
-            postings += np.arange(len(postings))
-            products = np.repeat(weights[begin:end], lengths) * self.posted_weights[postings]
-            row += np.bincount(self.posted_items[postings], products, len(row))
+        queries = [self._known_terms(vector) for vector in query_vectors]
+        dense = np.zeros((len(queries), self.dense_terms))
+        for row, (numbers, weights) in zip(dense, queries):
+            is_dense = numbers < self.dense_terms
+            row[numbers[is_dense]] = weights[is_dense]
+        scores = dense @ self.items.T
+        for row, (numbers, weights) in zip(scores, queries):
+            is_posted = numbers >= self.dense_terms
+            if is_posted.any():
+                self._add_postings(row, numbers[is_posted], weights[is_posted])
         return scores
 
-    @staticmethod
-    def length(vector: Column) -> Column:
-        return length(vector["weight"])
+    @classmethod
+    def size_in_bytes(cls, vector: Column) -> Column:
+        return 16 * F.size(vector["terms"]) + 8 * cls.dense_terms
 
     @staticmethod
-    def _entries(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        entries, offsets = flatten(vectors)
-        rows = np.repeat(np.arange(len(vectors)), np.diff(offsets))
-        return rows, entries.field("term").to_numpy(), entries.field("weight").to_numpy()
-
-    def _dense_part(self, count: int, rows, term_of, weights) -> np.ndarray:
-        columns = self.dense_column[term_of]
-        is_dense = columns >= 0
-        matrix = np.zeros((count, self.dense_terms))
-        matrix[rows[is_dense], columns[is_dense]] = weights[is_dense]
-        return matrix
+    def length(vector: Column) -> Column:
+        return F.lit(1.0)
+
+    def _known_terms(self, query: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the query's terms that occur in the shard, and their scaled weights."""
+        terms, term_of = np.unique(query["terms"].values, return_inverse=True)
+        weights = np.bincount(term_of, query["weights"].values)
+        places = np.searchsorted(self.terms, terms).clip(max=len(self.terms) - 1)
+        known = self.terms[places] == terms
+        return self.numbers[places[known]], weights[known] / np.linalg.norm(weights)
+
+    def _add_postings(self, scores: np.ndarray, numbers: np.ndarray, weights: np.ndarray) -> None:
+        lengths, ends = self.posting_lengths[numbers], self.posting_ends[numbers]
+        spans = list(map(slice, (ends - lengths).tolist(), ends.tolist()))
+        items = np.concatenate([self.posted_items[span] for span in spans])
+        products = np.concatenate([self.posted_weights[span] for span in spans])
+        products *= np.repeat(weights, lengths)
+        np.add.at(scores, items, products)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from reelrank.functions.arrow import flatten
 from reelrank.search.measures import DotProduct
 
-MATCHES_SCHEMA = "query_id long, item_id long, score double, rank int"
+MATCHES_SCHEMA = "query_id long, item_ids array<long>, scores array<double>"
 
 MAX_SCORES_AT_ONCE = 2**24
 MAX_QUERIES_AT_ONCE = 128
@@ -43,7 +43,7 @@ class Shard:
         self.wanted = wanted
 
     def matches(self, requests: pa.Table | pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The ranked matches of requests: ``query_id``, ``vector``, the ``excluded`` items of
+        """The packed matches of requests: ``query_id``, ``vector``, the ``excluded`` items of
         this shard, and a ``floor`` below which scores are known to be of no use."""
         step = min(MAX_QUERIES_AT_ONCE, math.ceil(MAX_SCORES_AT_ONCE / len(self.item_ids)))
         for start in range(0, requests.num_rows, step):
@@ -56,15 +56,12 @@ class Shard:
         closeness[owners, np.searchsorted(self.item_ids, excluded.to_numpy())] = -np.inf
 
         places, scores = zip(*map(self._best, closeness, requests["floor"].to_numpy()))
-        counts = [len(found) for found in places]
-        return pa.record_batch(
-            {
-                "query_id": np.repeat(requests["query_id"].to_numpy(), counts),
-                "item_id": self.item_ids[np.concatenate(places)],
-                "score": np.concatenate(scores),
-                "rank": np.concatenate([np.arange(1, count + 1, dtype=np.int32) for count in counts]),
-            }
-        )
+        matches = {
+            "query_id": requests["query_id"].to_numpy(),
+            "item_ids": pa.array([self.item_ids[found] for found in places]),
+            "scores": pa.array(scores),
+        }
+        return pa.record_batch(matches).filter([len(found) > 0 for found in places])
 
     def _best(self, closeness: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
         """The places and scores of one query's matches, best first."""

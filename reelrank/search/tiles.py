@@ -1,4 +1,4 @@
-"""Bringing queries and shards of items together on the cluster."""
+"""Bringing queries and items together on the cluster."""
 
 import math
 from collections.abc import Iterator
@@ -7,18 +7,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.numbers import highest_first
-from reelrank.operators.ranking import top_k_per_group
+from reelrank.operators.lists import from_best_entries
 from reelrank.operators.skew import wide_partitions
 from reelrank.search.measures import DotProduct
 from reelrank.search.selection import MATCHES_SCHEMA, Shard, Wanted
-from reelrank.sources.tables import constant_table
+from reelrank.sources.scratch import materialize
 
 # The most item vectors that one task holds.
 SHARD_BYTES = 128 * 2**20
 
 MAX_TILE_QUERIES = 16_384
 MAX_TILE_MATCHES = 4_000_000
+MAX_MERGED_MATCHES = 250_000
+
+# Tiles differ in cost, so each core gets several tasks.
+TASKS_PER_PARTITION = 4
+
+_TILE = ["cell", "shard", "block"]
 
 
 def match_by_broadcast(
@@ -28,10 +33,7 @@ def match_by_broadcast(
     measure: type[DotProduct],
     wanted: Wanted,
 ) -> DataFrame:
-    """Match all queries against one non-empty shard, whose size the caller has bounded.
-
-    The matches come out ranked, so they need no shuffle.
-    """
+    """Match all queries against one non-empty shard, whose size the caller has bounded."""
     items = shard.sparkSession.sparkContext.broadcast(shard.select("item_id", "vector").toArrow())
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,56 +48,72 @@ def match_by_broadcast(
     return requests.mapInArrow(match, MATCHES_SCHEMA)
 
 
-def match_in_tiles(
+def match_in_cells(
     requests: DataFrame,
     items: DataFrame,
     excluded: DataFrame | None,
     measure: type[DotProduct],
     wanted: Wanted,
+    shard_items: int,
 ) -> DataFrame:
-    """Match each request (``query_id``, ``vector``, ``floor``, ``shard``) against that shard.
+    """Match each request (``query_id``, ``vector``, ``floor``) against the items of its ``cell``.
 
-    A tile is a shard with a bounded block of its requests, so a shard in great demand is copied
-    to many tiles. The matches are ranked per shard only; :func:`merge_matches` completes them.
+    A cell may be of any size and in any demand: its items are dealt into shards and its requests
+    into blocks, and a task holds one shard and one block at a time. The result has one list per
+    request and shard; :func:`merge_matches` completes them.
     """
     tile_queries = min(MAX_TILE_QUERIES, math.ceil(MAX_TILE_MATCHES / wanted.k))
-    spans, num_tiles = [], 0
-    for shard, demand in requests.groupBy("shard").count().collect():
-        spans.append((shard, num_tiles, math.ceil(demand / tile_queries)))
-        num_tiles += spans[-1][-1]
-    layout = F.broadcast(constant_table(items.sparkSession, spans, "shard int, first int, tiles int"))
-    partitions = max(1, min(num_tiles, 8 * wide_partitions(items)))
-
-    own_tile = F.col("first") + F.pmod(F.xxhash64("query_id"), F.col("tiles")).cast("int")
-    tiled_requests = (
-        _with_excluded(requests, excluded, items.select("item_id", "shard"), ["shard"])
-        .join(layout, "shard")
-        .select(own_tile.alias("tile"), "query_id", "vector", "floor", "excluded")
-        .repartitionById(partitions, "tile")
-    )
-    every_tile = F.explode(F.sequence("first", F.col("first") + F.col("tiles") - 1))
-    tiled_items = (
-        items.repartition(wide_partitions(items), "item_id")
-        .join(layout, "shard")
-        .select(every_tile.alias("tile"), "item_id", "vector")
-        .repartitionById(partitions, "tile")
+    shards = items.groupBy("cell").agg(F.ceil(F.count("*") / shard_items).alias("shards"))
+    blocks = requests.groupBy("cell").agg(F.ceil(F.count("*") / tile_queries).alias("blocks"))
+    layout = materialize(shards.join(blocks, "cell"), "cells")
+
+    def in_tiles(rows: DataFrame, key: str, own: str, every: str) -> DataFrame:
+        dealt = rows.repartition(wide_partitions(rows), key).join(layout, "cell")
+        return dealt.withColumns(
+            {
+                own: F.pmod(F.xxhash64(key), F.col(f"{own}s")),
+                every: F.sequence(F.lit(0), F.col(f"{every}s") - 1),
+            }
+        )
+
+    items = in_tiles(items, "item_id", own="shard", every="block")
+    requests = in_tiles(requests, "query_id", own="block", every="shard")
+    requests = requests.withColumn("shard", F.explode("shard"))
+    requests = _with_excluded(requests, excluded, items, ["cell", "shard"])
+    sides = [
+        requests.select(*_TILE, "query_id", "vector", "floor", "excluded"),
+        items.withColumn("block", F.explode("block")).select(*_TILE, "item_id", "vector"),
+    ]
+    tiled_requests, tiled_items = (
+        side.repartition(TASKS_PER_PARTITION * wide_partitions(side), *_TILE).groupBy(*_TILE)
+        for side in sides
     )
 
     def match(tile_requests: pa.Table, tile_items: pa.Table) -> pa.Table:
+        if tile_requests.num_rows == 0 or tile_items.num_rows == 0:
+            return pa.table({})
         return pa.Table.from_batches(Shard(tile_items, measure, wanted).matches(tile_requests))
 
-    tiles = tiled_requests.groupBy("tile").cogroup(tiled_items.groupBy("tile"))
-    return tiles.applyInArrow(match, MATCHES_SCHEMA)
+    return tiled_requests.cogroup(tiled_items).applyInArrow(match, MATCHES_SCHEMA)
+
 
+def merge_matches(matches: DataFrame, wanted: Wanted, most_lists: int) -> DataFrame:
+    """Merge each query's lists of different items, up to ``most_lists`` of them, into one.
 
-def merge_matches(matches: DataFrame, wanted: Wanted) -> DataFrame:
-    """Each query's best matches over all shards, ranked anew."""
-    order = [highest_first("score", wanted.decimals), "item_id"]
-    return top_k_per_group(matches.drop("rank"), ["query_id"], order, wanted.k)
+    More lists than one row should hold are merged in several steps.
+    """
+    groups = math.ceil(most_lists / max(2, MAX_MERGED_MATCHES // wanted.k))
+    group = F.pmod(F.xxhash64(F.col("item_ids")[0]), groups).alias("group")
+    entries = F.arrays_zip(F.col("item_ids").alias("item_id"), F.col("scores").alias("score"))
+    gathered = matches.groupBy("query_id", group).agg(
+        F.flatten(F.collect_list(entries)).alias("entries")
+    )
+    merged = from_best_entries(gathered.drop("group"), wanted.k, wanted.decimals)
+    return merged if groups == 1 else merge_matches(merged, wanted, groups)
 
 
 def _with_excluded(
-    requests: DataFrame, excluded: DataFrame | None, item_ids: DataFrame, per: list[str]
+    requests: DataFrame, excluded: DataFrame | None, items: DataFrame, shard: list[str]
 ) -> DataFrame:
     """Give each request the list of its excluded items.
 
@@ -103,6 +121,7 @@ def _with_excluded(
     """
     if excluded is None:
         return requests.withColumn("excluded", F.lit(None).cast("array<long>"))
-    keys = ["query_id", *per]
-    lists = excluded.join(item_ids, "item_id").groupBy(*keys).agg(F.collect_set("item_id").alias("excluded"))
+    keys = ["query_id", *shard]
+    located = excluded.join(items.select("item_id", *shard), "item_id")
+    lists = located.groupBy(*keys).agg(F.collect_set("item_id").alias("excluded"))
     return requests.join(lists, keys, "left")

@@ -1,6 +1,7 @@
-"""The command line: every job in ``reelrank.plans`` is a command, and its parameters are options."""
+"""The command line: each job in ``reelrank.plans`` is a command with its parameters as options."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import typing
@@ -53,6 +54,7 @@ def jobs() -> Iterator[Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="reelrank", description="Run one job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for job in jobs():
@@ -61,34 +63,63 @@ def build_parser() -> argparse.ArgumentParser:
             job.__name__, help=description.splitlines()[0], description=description
         )
         command.set_defaults(job=job)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_option(command, parameter)
+        _add_options(command, job)
         command.add_argument(
             "--save", metavar="PATH", help="write the result there as Parquet instead of showing it"
         )
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _parameters(target: Callable) -> list[inspect.Parameter]:
+    parameters = inspect.signature(target).parameters.values()
+    return [parameter for parameter in parameters if parameter.annotation is not SparkSession]
+
+
+def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    """One option per parameter of the job, and per field of a parameter that holds settings."""
+    for parameter in _parameters(job):
+        kind = parameter.annotation
+        if dataclasses.is_dataclass(kind):
+            group = command.add_argument_group(parameter.name, inspect.getdoc(kind))
+            defaults = dataclasses.asdict(parameter.default)
+            members = [field.replace(default=defaults[field.name]) for field in _parameters(kind)]
+        else:
+            group, members = command, [parameter]
+        for member in members:
+            group.add_argument(f"--{member.name.replace('_', '-')}", **_option(member))
+
+
+def _option(parameter: inspect.Parameter) -> dict:
     value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-    options = {"type": value_type}
-    if typing.get_origin(parameter.annotation) is Sequence:
-        options["nargs"] = "+"
-    if parameter.default is parameter.empty:
-        options["required"] = True
+    if value_type is bool:
+        option = {"action": argparse.BooleanOptionalAction}
+    elif typing.get_origin(parameter.annotation) is Sequence:
+        option = {"type": value_type, "nargs": "+"}
     else:
-        options |= {"default": parameter.default, "help": "default: %(default)s"}
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", **options)
+        option = {"type": value_type}
+    if parameter.default is parameter.empty:
+        return option | {"required": True}
+    return option | {"default": parameter.default, "help": "default: %(default)s"}
+
+
+def _keywords(target: Callable, arguments: argparse.Namespace) -> dict:
+    """The parsed options as keyword arguments of a job, or of a class of settings."""
+    keywords = {}
+    for parameter in _parameters(target):
+        kind = parameter.annotation
+        if dataclasses.is_dataclass(kind):
+            keywords[parameter.name] = kind(**_keywords(kind, arguments))
+        else:
+            keywords[parameter.name] = getattr(arguments, parameter.name)
+    return keywords
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job, save or show its result, and remove its intermediate tables."""
-    options = dict(vars(arguments))
-    job, save = options.pop("job"), options.pop("save")
     with scratch_scope(spark):
-        result = job(spark, **options)
-        if save:
-            result.write.parquet(save)
+        result = arguments.job(spark, **_keywords(arguments.job, arguments))
+        if arguments.save:
+            result.write.parquet(arguments.save)
         else:
             result.show(truncate=60)
 

@@ -1,24 +1,51 @@
 """Moving between Arrow list columns and NumPy inside tasks, without a Python object per value."""
 
+import itertools
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
+Lists = pa.Array | pa.ChunkedArray
+
+
+def flatten(lists: Lists) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a list column, and for each value the number of the row that it is in."""
+    values, lengths = _values_and_lengths(lists)
+    return values, np.repeat(np.arange(len(lengths)), lengths)
+
+
+def to_rows(lists: Lists) -> list[np.ndarray]:
+    """A view of each row's values; empty for a null row."""
+    values, lengths = _values_and_lengths(lists)
+    return [values[start:end] for start, end in itertools.pairwise(_offsets(lengths).tolist())]
 
-def flatten(lists: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
-    """All values of a list column, and offsets such that row i owns ``offsets[i]:offsets[i + 1]``."""
-    if isinstance(lists, pa.ChunkedArray):
-        lists = lists.combine_chunks()
-    lengths = lists.value_lengths().fill_null(0).to_numpy()
-    return lists.flatten(), np.concatenate([[0], np.cumsum(lengths)])
 
+def from_rows(rows: Sequence[np.ndarray], null: int | None = None) -> pa.ListArray:
+    """One or more rows as a list column, in which values equal to ``null`` are missing."""
+    values = np.concatenate(rows)
+    missing = None if null is None else values == null
+    offsets = _offsets([len(row) for row in rows])
+    return pa.ListArray.from_arrays(offsets, pa.array(values, mask=missing))
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+
+def to_matrix(vectors: Lists) -> np.ndarray:
     """A non-empty column of equally long vectors as the rows of a double-precision matrix."""
-    values, _ = flatten(vectors)
-    return values.to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)
+    values, _ = _values_and_lengths(vectors)
+    return values.astype(np.float64, copy=False).reshape(len(vectors), -1)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a list column of the same precision."""
     rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+    return pa.ListArray.from_arrays(_offsets(np.full(rows, width)), matrix.ravel())
+
+
+def _values_and_lengths(lists: Lists) -> tuple[np.ndarray, np.ndarray]:
+    if isinstance(lists, pa.ChunkedArray):
+        lists = lists.combine_chunks()
+    return lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
+
+
+def _offsets(lengths: Sequence[int]) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)

@@ -1,16 +1,23 @@
 """Expressions over vectors held as plain arrays."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelrank.functions.numbers import is_finite
-
 
 def all_finite(vector: Column | str) -> Column:
-    """Whether no value is null, NaN or infinite; null for a null vector."""
-    return F.forall(vector, is_finite)
+    """Whether no value is null, NaN or infinite; null for a null vector.
+
+    Unlike a lambda per value, ``array_contains`` is compiled. It gives null where it finds no
+    match among values that include a null.
+    """
+    has_nan, has_plus, has_minus = (
+        F.array_contains(vector, F.lit(value).cast("float"))
+        for value in (math.nan, math.inf, -math.inf)
+    )
+    return F.when(F.isnotnull(vector), (has_nan | has_plus | has_minus).eqNullSafe(False))
 
 
 def dot(left: Column, right: Column) -> Column:
@@ -38,8 +45,8 @@ def unit_length(vector: Column) -> Column:
 
 def membership_flags(members: Column, vocabulary: Sequence[str]) -> Column:
     """1 or 0 for each word of the vocabulary, by whether the array ``members`` holds it."""
-    words = F.lit(list(vocabulary)).cast("array<string>")
-    return F.transform(words, lambda word: F.array_contains(members, word).cast("int"))
+    flags = F.array(*(F.array_contains(members, word) for word in vocabulary))
+    return flags.cast("array<int>")
 
 
 def weighted_sum(vector: str, weight: str, width: int) -> Column:

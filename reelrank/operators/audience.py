@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.text import digits_to_number
 from reelrank.operators.popularity import combined_totals, once_per_genre, rating_totals
+from reelrank.operators.reports import first_that_applies
 from reelrank.operators.sketches import approx_distinct
 
 AGE_DIGITS = 9
@@ -39,7 +40,7 @@ def demographic_counts(users: DataFrame) -> DataFrame:
         left_out = "".join("0" if attribute in members else "1" for attribute in attributes)
         return F.grouping_id() == int(left_out, 2)
 
-    breakdown = F.coalesce(*(F.when(is_grouped_by(by), name) for name, by in BREAKDOWNS.items()))
+    breakdown = first_that_applies({name: is_grouped_by(by) for name, by in BREAKDOWNS.items()})
     return (
         users.groupingSets([sorted(members) for members in BREAKDOWNS.values()], *attributes)
         .agg(breakdown.alias("breakdown"), F.count("*").alias("user_rows"))

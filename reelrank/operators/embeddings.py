@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import total
 from reelrank.functions.vectors import all_finite
-from reelrank.operators.skew import join_skewed
+from reelrank.operators.reports import first_that_applies
+from reelrank.operators.skew import NARROW_ROW_BYTES, broadcast_if_small
 from reelrank.settings import EMBEDDING_WIDTH
 from reelrank.sources.schemas import embedding_columns
+from reelrank.sources.scratch import materialize
 
 
 def from_wide(wide: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
@@ -38,19 +40,21 @@ def with_faults(vectors: DataFrame, width: int) -> DataFrame:
     """Add each row's first ``fault``, named as in :func:`quality_report`; null for a good row.
 
     All rows of a repeated id are faulty, as nothing tells which is right. Only ids are
-    aggregated to find them.
+    aggregated to find them, and while they are few the vectors are not shuffled at all.
     """
     repeated = vectors.groupBy("movie_id").count().where(F.col("count") > 1)
-    faults = {"repeated_ids": F.isnotnull("count")} | _vector_faults(width)
-    fault = F.coalesce(*(F.when(applies, name) for name, applies in faults.items()))
-    return join_skewed(vectors, repeated, "movie_id", "left").withColumn("fault", fault).drop("count")
+    repeated = materialize(repeated, "repeated-ids")
+    repeated = broadcast_if_small(repeated, repeated.count() * NARROW_ROW_BYTES)
+    fault = first_that_applies({"repeated_ids": F.isnotnull("count")} | _vector_faults(width))
+    return vectors.join(repeated, "movie_id", "left").withColumn("fault", fault).drop("count")
 
 
 def quality_report(vectors: DataFrame, width: int) -> DataFrame:
     """One row that counts each kind of fault and says whether the table ``passed``."""
     faults = _vector_faults(width)
     per_movie = vectors.groupBy("movie_id").agg(
-        F.count("*").alias("rows"), *(F.count_if(fault).alias(name) for name, fault in faults.items())
+        F.count("*").alias("rows"),
+        *(F.count_if(fault).alias(name) for name, fault in faults.items()),
     )
     counts = per_movie.agg(
         total("rows").alias("row_count"),

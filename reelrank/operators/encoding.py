@@ -117,4 +117,5 @@ class _Encoder:
             "token_type_ids": np.zeros_like(token_ids),
         }
         wanted = {entry.name: inputs[entry.name] for entry in self.session.get_inputs()}
-        return self.session.run(None, wanted)[0].sum(axis=1, where=is_token[:, :, None])
+        token_vectors = self.session.run(None, wanted)[0]
+        return (is_token[:, None, :].astype(token_vectors.dtype) @ token_vectors)[:, 0]

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import is_liked, total
 from reelrank.operators.ranking import number_within_groups
+from reelrank.operators.reports import first_that_applies, with_every_value
 from reelrank.operators.skew import HEAVY_ROWS, join_skewed
 from reelrank.settings import SHORT_LIST, TEST_RATIO
 from reelrank.sources.scratch import materialize
-from reelrank.sources.tables import constant_table
 
 TRAIN, TEST = "train", "test"
 
@@ -87,8 +87,7 @@ def control_totals(holdout: Holdout) -> DataFrame:
         F.min("rated_epoch").alias("first_epoch"),
         F.max("rated_epoch").alias("last_epoch"),
     )
-    sides = constant_table(totals.sparkSession, [[TRAIN], [TEST]], "side string")
-    return sides.join(totals, "side", "left").fillna(0, list(counts))
+    return with_every_value(totals, "side", [TRAIN, TEST], list(counts))
 
 
 def describe_test_side(test: DataFrame, list_length: int = SHORT_LIST) -> DataFrame:
@@ -119,8 +118,7 @@ def describe_test_side(test: DataFrame, list_length: int = SHORT_LIST) -> DataFr
 
 def cold_start_causes(holdout: Holdout) -> DataFrame:
     """Count test rows by the first reason for which a recommender could not reach them."""
-    train = holdout.train
-    rated = train.where(F.isnotnull("rating"))
+    rated = holdout.train.dropna(subset="rating")
     pairs = holdout.rows.groupBy("user_id", "movie_id").agg(
         F.bool_or(_is_side(TRAIN)).alias("seen"),
         F.count_if(_is_side(TEST)).alias("test_rows"),
@@ -138,12 +136,10 @@ def cold_start_causes(holdout: Holdout) -> DataFrame:
         "no_liked_movie": ~F.col("likes_a_movie"),
         "reachable": F.lit(True),
     }
-    cause = F.coalesce(*(F.when(applies, name) for name, applies in causes.items()))
-    counts = tested.groupBy(cause.alias("cause")).agg(
+    counts = tested.groupBy(first_that_applies(causes).alias("cause")).agg(
         F.sum("test_rows").alias("test_rows"),
         F.sum("relevant_rows").alias("relevant_rows"),
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("movie_id").alias("movies"),
     )
-    every_cause = constant_table(train.sparkSession, [[name] for name in causes], "cause string")
-    return every_cause.join(counts, "cause", "left").fillna(0)
+    return with_every_value(counts, "cause", causes, counts.columns[1:])

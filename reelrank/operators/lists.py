@@ -7,11 +7,13 @@ it would otherwise move a thousand. The arrays are named in the plural, such as
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from reelrank.functions.numbers import in_steps
+from reelrank.functions.numbers import is_finite
+from reelrank.operators.ranking import top_k_per_group
 from reelrank.operators.skew import union_all
 from reelrank.sources.scratch import materialize
 
@@ -25,6 +27,20 @@ def pack(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFra
     return from_entries(rows.groupBy(*keys).agg(entries.alias("entries"))).drop("ranks")
 
 
+def pack_scored(rows: DataFrame, k: int) -> DataFrame:
+    """Each user's best ``k`` movies out of unranked rows of ``user_id`` and ``movie_id``.
+
+    Rows are judged by ``distance`` if they have one, lower being better, and otherwise by
+    ``score``. Values that are not finite are ignored, and a repeated movie counts with its best.
+    """
+    merit = -F.col("distance") if "distance" in rows.columns else F.col("score")
+    merits = (
+        rows.where(is_finite(merit)).groupBy("user_id", "movie_id").agg(F.max(merit).alias("merit"))
+    )
+    ranked = top_k_per_group(merits, ["user_id"], [F.desc("merit"), "movie_id"], k)
+    return pack(ranked, ["user_id"], ["movie_id"])
+
+
 def unpack(lists: DataFrame) -> DataFrame:
     """One row per entry, with the arrays' names in the singular and a ``rank`` from 1."""
     arrays = [field.name for field in lists.schema if isinstance(field.dataType, ArrayType)]
@@ -36,25 +52,11 @@ def unpack(lists: DataFrame) -> DataFrame:
 
 def from_entries(lists: DataFrame) -> DataFrame:
     """Replace ``entries``, an ordered array of structs, by one array per field."""
-    arrays = {f"{name}s": F.col("entries")[name] for name in _entry_fields(lists)}
+    fields = lists.schema["entries"].dataType.elementType.names
+    arrays = {f"{name}s": F.col("entries")[name] for name in fields}
     return lists.withColumns(arrays).drop("entries")
 
 
-def from_best_entries(lists: DataFrame, k: int, decimals: int | None) -> DataFrame:
-    """Like :func:`from_entries`, for the ``k`` entries with the highest ``score``.
-
-    Scores are compared at ``decimals`` places, and ties go to the lower first field.
-    """
-    fields = _entry_fields(lists)
-
-    def sortable(entry: Column) -> Column:
-        key = -in_steps(entry["score"], decimals)
-        return F.struct(key.alias("sort_key"), *(entry[name].alias(name) for name in fields))
-
-    best = F.slice(F.sort_array(F.transform("entries", sortable)), 1, k)
-    return from_entries(lists.withColumn("entries", best)).drop("sort_keys")
-
-
 def stack_lists(**lists: DataFrame) -> DataFrame:
     """Put users' lists of ``movie_ids`` into one table, with each keyword as ``recommender``."""
     return union_all(
@@ -68,5 +70,10 @@ def store_lists(lists: DataFrame) -> DataFrame:
     return materialize(lists, "lists", _STORAGE_OPTIONS)
 
 
-def _entry_fields(lists: DataFrame) -> list[str]:
-    return lists.schema["entries"].dataType.elementType.names
+def best_places(scores: np.ndarray, k: int, decimals: int | None) -> np.ndarray:
+    """Inside a task: where the ``k`` highest scores are, best first, ties to the earlier place.
+
+    Scores are compared as by :func:`reelrank.functions.numbers.in_steps`.
+    """
+    steps = scores if decimals is None else np.floor(scores * 10.0**decimals + 0.5)
+    return np.argsort(-steps, kind="stable")[:k]

@@ -38,8 +38,13 @@ def most_listed_actors(enriched: DataFrame, n: int = TOP_ACTORS) -> DataFrame:
 
 
 def _genre_vocabulary(movies: DataFrame, top_genres: int | None) -> list[str]:
-    counts = movies.select(F.explode(distinct_pieces("genres")).alias("genre")).groupBy("genre").count()
-    commonest = counts.orderBy(F.desc("count"), "genre").limit(top_genres or MAX_GENRES + 1)
+    commonest = (
+        movies.select(F.explode(distinct_pieces("genres")).alias("genre"))
+        .groupBy("genre")
+        .count()
+        .orderBy(F.desc("count"), "genre")
+        .limit(top_genres or MAX_GENRES + 1)
+    )
     genres = sorted(row.genre for row in commonest.collect())
     if len(genres) > MAX_GENRES:
         raise ValueError(f"more than {MAX_GENRES} genres; pass top_genres to flag the commonest")
@@ -79,8 +84,8 @@ class AttributeEncoder:
         """Each movie's bare title, year, year scaled to 0..1, genre flags and actor flags."""
         year = release_year("title")
         span = 1 if self.first_year == self.last_year else self.last_year - self.first_year
-        flagged_actors = F.array_intersect(pieces("actors"), F.lit(self.actors).cast("array<string>"))
-        casts = enriched.select("movie_id", flagged_actors.alias("actors"))
+        flagged = F.array_intersect(pieces("actors"), F.lit(self.actors).cast("array<string>"))
+        casts = enriched.select("movie_id", flagged.alias("actors"))
         return movies.join(casts, "movie_id", "left").select(
             "movie_id",
             title_without_year(F.col("title")).alias("title"),
@@ -119,6 +124,7 @@ class MovieProfiles:
 
     @classmethod
     def of(cls, stored: DataFrame) -> "MovieProfiles":
+        """Measure a stored table of ``movie_id`` and ``features``."""
         count, width = stored.agg(F.count("*"), F.max(F.size("features"))).first()
         return cls(stored, count, width or 0)
 

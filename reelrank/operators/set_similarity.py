@@ -50,10 +50,10 @@ class Banding:
 
         @F.arrow_udf("array<long>")
         def band_buckets(sets: pa.Array) -> pa.Array:
-            values, offsets = flatten(sets)
-            hashes = values.to_numpy().view(np.uint64)
+            values, owners = flatten(sets)
+            hashes, starts = values.view(np.uint64), np.searchsorted(owners, np.arange(len(sets)))
             per_band = [
-                sum(np.minimum.reduceat(hashes * multiplier, offsets[:-1]) for multiplier in band)
+                sum(np.minimum.reduceat(hashes * multiplier, starts) for multiplier in band)
                 for band in multipliers
             ]
             return from_matrix(np.column_stack(per_band).view(np.int64))

@@ -69,9 +69,10 @@ class LogLog:
         """Each merged sketch's ``fm_estimate`` and ``loglog_estimate``."""
         most_zeros = F.coalesce(F.max("hash_zeros"), F.lit(0))
         mean_register = total("max_zeros") / self.size
+        loglog = F.floor(self.size * F.pow(2.0, mean_register) * self.correction)
         return registers.groupBy(*by).agg(
             F.pow(2.0, most_zeros).cast("long").alias("fm_estimate"),
-            F.floor(self.size * F.pow(2.0, mean_register) * self.correction).alias("loglog_estimate"),
+            loglog.alias("loglog_estimate"),
         )
 
 

@@ -15,6 +15,9 @@ SIGHTINGS_PER_HEAVY_KEY = 1000
 
 BROADCAST_BYTES = 256 * 2**20
 
+# What a row of a few numbers takes in a broadcast table.
+NARROW_ROW_BYTES = 64
+
 
 def heavy_keys(rows: DataFrame, key: str, heavy_rows: int = HEAVY_ROWS) -> list:
     """The non-null keys with roughly ``heavy_rows`` rows or more, estimated from a sample.

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from reelrank.functions.catalogue import release_year
 from reelrank.functions.numbers import total
 from reelrank.functions.time import utc_date, utc_hour
+from reelrank.operators.reports import with_every_value
 from reelrank.operators.skew import union_all
-from reelrank.sources.tables import constant_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -96,12 +96,10 @@ def describe_integer_columns(rows: DataFrame) -> DataFrame:
         F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).alias(name)
         for name, share in QUARTILES.items()
     ]
-    names = constant_table(rows.sparkSession, [[c] for c in rows.columns], "column_name string")
-    return (
-        names.join(moments.join(sketches, "column_name"), "column_name", "left")
-        .fillna(0, "value_count")
-        .select("column_name", "value_count", "mean", "stddev", "min_value", *quartiles, "max_value")
+    summary = moments.join(sketches, "column_name").select(
+        "column_name", "value_count", "mean", "stddev", "min_value", *quartiles, "max_value"
     )
+    return with_every_value(summary, "column_name", rows.columns, ["value_count"])
 
 
 def calendar_breakdown(ratings: DataFrame) -> DataFrame:

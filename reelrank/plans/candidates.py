@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.operators import fusion
 from reelrank.operators.holdout import Holdout
 from reelrank.operators.lists import pack, stack_lists, store_lists, unpack
-from reelrank.operators.metrics import RankingEvaluator, hit_rates
+from reelrank.operators.metrics import RankingEvaluator, exposure, hit_rates
 from reelrank.plans.common import load_holdout
 from reelrank.recommenders.hybrid import HYBRID
 from reelrank.recommenders.reranking import FOLDS, candidate_features, rerank
+from reelrank.settings import SHORT_LIST
 from reelrank.sources.tables import read_table
 
 LOGGED = list(fusion.LOGGED_RECOMMENDERS)
@@ -77,12 +78,46 @@ def fusion_constant_sweep(
     return RankingEvaluator(holdout.test).means(fused, constants, by="fusion_k")
 
 
+def fusion_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether fusion beats each logged recommender on the same users by more than chance."""
+    lists, holdout = _lists_and_holdout(spark, data_dir)
+    return RankingEvaluator(holdout.test).ndcg_gains(_with_fusion(lists), HYBRID, LOGGED)
+
+
+def catalogue_coverage(spark: SparkSession, data_dir: str, k: int = SHORT_LIST) -> DataFrame:
+    """Show how much of the catalogue the logged and fused top tens reach, and how evenly.
+
+    Accuracy alone rewards a recommender that shows everybody the same few well-known movies.
+    """
+    lists, holdout = _lists_and_holdout(spark, data_dir)
+    movies = read_table(spark, data_dir, "movies")
+    spread = exposure(_with_fusion(lists), holdout.train, movies, [*LOGGED, HYBRID], k)
+    return spread.withColumnRenamed("recommender", "model")
+
+
 def reranker_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each fused candidate its ranks, popularity, user activity and relevance label."""
     lists, holdout = _lists_and_holdout(spark, data_dir)
     return candidate_features(unpack(fusion.fuse_lists(lists, LOGGED)), holdout)
 
 
-def rerank_candidates(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
-    """Learn a second-layer ranker over the fused candidates, and reorder every list with it."""
-    return rerank(reranker_features(spark, data_dir), folds)
+def rerank_candidates(
+    spark: SparkSession, data_dir: str, ranker: str = "logistic", folds: int = FOLDS
+) -> DataFrame:
+    """Learn a second-layer ranker over the fused candidates, and reorder every list with it.
+
+    The ``ranker`` is ``logistic`` or ``boosted_trees``.
+    """
+    return rerank(reranker_features(spark, data_dir), ranker, folds)
+
+
+def rerank_metrics(
+    spark: SparkSession, data_dir: str, ranker: str = "logistic", folds: int = FOLDS
+) -> DataFrame:
+    """Compare the fused lists before and after reranking, to see whether that layer pays off."""
+    lists, holdout = _lists_and_holdout(spark, data_dir)
+    fused = store_lists(fusion.fuse_lists(lists, LOGGED))
+    reranked = rerank(candidate_features(unpack(fused), holdout), ranker, folds)
+    models = {HYBRID: fused, "reranked": pack(reranked, ["user_id"], ["movie_id"])}
+    means = RankingEvaluator(holdout.test).means(stack_lists(**models), list(models))
+    return means.withColumnRenamed("recommender", "model")

@@ -41,12 +41,14 @@ WITH {_LISTS}, judged_lists AS (SELECT recommender AS model, * FROM lists), {RAN
 SELECT * RENAME (model AS recommender) FROM user_quality
 """
 
-RANKING_METRICS = f"""
-WITH {_FUSED},
+_ALL_MODELS = f"""{_FUSED},
 judged_lists AS (
     SELECT recommender AS model, user_id, movie_id, rank FROM lists
     UNION ALL SELECT 'hybrid', user_id, movie_id, rank FROM fused
-), {RANKING_QUALITY}
+)"""
+
+RANKING_METRICS = f"""
+WITH {_ALL_MODELS}, {RANKING_QUALITY}
 SELECT model, {MEAN_QUALITY}
 FROM (SELECT unnest(['collab', 'content', 'hybrid']) AS model) LEFT JOIN user_quality USING (model)
 GROUP BY model
@@ -67,6 +69,37 @@ FROM (SELECT unnest([1, 10, 60, 200]) AS model) LEFT JOIN user_quality USING (mo
 GROUP BY model
 """
 
+NDCG_GAIN_OF_FUSION = f"""
+WITH {_ALL_MODELS}, {RANKING_QUALITY},
+gains AS (
+    SELECT other.model AS baseline, hybrid.ndcg_at_10 - other.ndcg_at_10 AS gain
+    FROM user_quality AS hybrid JOIN user_quality AS other USING (user_id)
+    WHERE hybrid.model = 'hybrid'
+)
+SELECT baseline, count(gain) AS users,
+       count(*) FILTER (round(gain, 9) > 0) AS better,
+       count(*) FILTER (round(gain, 9) < 0) AS worse,
+       avg(gain) AS mean_gain, stddev_samp(gain) / sqrt(count(gain)) AS standard_error
+FROM (SELECT unnest(['collab', 'content']) AS baseline) LEFT JOIN gains USING (baseline)
+GROUP BY baseline
+"""
+
+CATALOGUE_COVERAGE = f"""
+WITH {_ALL_MODELS},
+shown AS (
+    SELECT model, movie_id, count(*) OVER (PARTITION BY model, movie_id) AS times_shown,
+           (SELECT count(*) FROM train WHERE train.movie_id = judged_lists.movie_id) AS train_rows
+    FROM judged_lists WHERE rank <= 10
+)
+SELECT model, count(movie_id) AS listings,
+       count(DISTINCT movies.movie_id) AS catalogued_movies,
+       count(movie_id) / avg(times_shown) AS effective_movies, avg(train_rows) AS mean_train_rows,
+       count(DISTINCT movies.movie_id) / (SELECT nullif(count(*), 0) FROM movies) AS catalogue_share
+FROM (SELECT unnest(['collab', 'content', 'hybrid']) AS model)
+LEFT JOIN shown USING (model) LEFT JOIN movies USING (movie_id)
+GROUP BY model
+"""
+
 RERANKER_FEATURES = f"""
 WITH {_FUSED},
 by_movie AS (SELECT movie_id, count(*) AS n, avg(rating) AS mean FROM train GROUP BY movie_id),
@@ -80,3 +113,22 @@ SELECT user_id, movie_id, collab_rank, content_rank, score AS fused_score,
        )::INT AS label
 FROM fused LEFT JOIN by_movie USING (movie_id) LEFT JOIN by_user USING (user_id)
 """
+
+# Needs the table reranked, for the probability that the model gave each candidate.
+CANDIDATES_BY_PROBABILITY = f"""
+SELECT user_id, movie_id, features.label, probability,
+       row_number() OVER (PARTITION BY user_id ORDER BY probability DESC, movie_id)::INT AS rank
+FROM ({RERANKER_FEATURES}) AS features LEFT JOIN reranked USING (user_id, movie_id)
+"""
+
+# Needs the table reranked.
+QUALITY_AFTER_RERANKING = f"""
+WITH {_FUSED},
+judged_lists AS (
+    SELECT 'hybrid' AS model, user_id, movie_id, rank FROM fused
+    UNION ALL SELECT 'reranked', user_id, movie_id, rank FROM reranked
+), {RANKING_QUALITY}
+SELECT model, {MEAN_QUALITY}
+FROM (SELECT unnest(['hybrid', 'reranked']) AS model) LEFT JOIN user_quality USING (model)
+GROUP BY model
+"""

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators.holdout import Holdout, hold_out_newest
+from reelrank.operators.holdout import TEST, TRAIN, Holdout, hold_out_newest
 from reelrank.operators.profiles import MovieProfiles, movie_vectors
 from reelrank.session import run_concurrently
 from reelrank.sources.lines import read_rating_folder
@@ -29,12 +29,13 @@ def load_holdout(spark: SparkSession, data_dir: str) -> Holdout:
 
 def load_split_folders(spark: SparkSession, split_dir: str) -> Holdout:
     """A split that was written earlier as the folders ``train`` and ``test``."""
-    return Holdout.of_sides(
-        read_rating_folder(spark, f"{split_dir}/train"), read_rating_folder(spark, f"{split_dir}/test")
-    )
+    sides = (read_rating_folder(spark, f"{split_dir}/{side}") for side in (TRAIN, TEST))
+    return Holdout.of_sides(*sides)
 
 
-def load_movie_vectors(spark: SparkSession, data_dir: str, top_genres: int | None = None) -> DataFrame:
+def load_movie_vectors(
+    spark: SparkSession, data_dir: str, top_genres: int | None = None
+) -> DataFrame:
     """The movies' content vectors, not yet computed."""
     tables = read_tables(spark, data_dir, "movies", "overview_embeddings", "enriched_movies")
     return movie_vectors(*tables, top_genres)

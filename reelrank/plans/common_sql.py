@@ -71,7 +71,8 @@ plot_vectors AS (
 )"""
 
 # The list ``v`` at unit length.
-UNIT_VECTOR = "list_transform(v, lambda x: coalesce(x / nullif(sqrt(list_dot_product(v, v)), 0), 0))"
+UNIT_VECTOR = """
+    list_transform(v, lambda x: coalesce(x / nullif(sqrt(list_dot_product(v, v)), 0), 0))"""
 
 # Needs movie_genres and flagged_genres.
 PROFILES_OF_FLAGGED_GENRES = f"""{ATTRIBUTES}, {PLOT_VECTORS},

@@ -40,7 +40,8 @@ SELECT '{name}' AS table_name, count(*) AS row_count,
        count(*) FILTER (len(embedding) <> {width}) AS wrong_length,
        count(*) FILTER (len(list_filter(embedding, lambda x: isfinite(x))) < len(embedding))
            AS bad_values,
-       count(*) = count(DISTINCT movie_id) AND null_vectors + wrong_length + bad_values = 0 AS passed
+       count(*) = count(DISTINCT movie_id)
+           AND null_vectors + wrong_length + bad_values = 0 AS passed
 FROM {table}
 """
     for name, table, width in [

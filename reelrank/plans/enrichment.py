@@ -11,11 +11,17 @@ from reelrank.operators import metadata
 from reelrank.operators.skew import spread
 from reelrank.plans.common import output_folder
 from reelrank.session import run_concurrently
-from reelrank.sources.csv_files import append_csv, new_batch_name, read_csv
-from reelrank.sources.filesystem import exists
+from reelrank.sources.csv_files import append_csv, read_csv
+from reelrank.sources.filesystem import dated_name, exists
 from reelrank.sources.schemas import SCHEMAS
 from reelrank.sources.scratch import materialize
-from reelrank.sources.tables import constant_table, read_parquet, read_table, read_tables, table_path
+from reelrank.sources.tables import (
+    constant_table,
+    read_parquet,
+    read_table,
+    read_tables,
+    table_path,
+)
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +48,8 @@ def flatten_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrichment_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the movies that an enrichment run would process, skip and fail on."""
-    return metadata.count_outcomes(_attempts(spark, data_dir), read_table(spark, data_dir, "movies"))
+    movies = read_table(spark, data_dir, "movies")
+    return metadata.count_outcomes(_attempts(spark, data_dir), movies)
 
 
 def enrichment_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +73,12 @@ def enrich_metadata_file(
     paths = (movies_path, links_path, responses_path)
     movies, links, responses = (read_parquet(spark, *source) for source in zip(paths, _INPUTS))
     stored = _stored_metadata(spark, output_path)
-    attempted = materialize(metadata.attempt_enrichment(movies, links, responses, stored), "attempts")
+    attempted = metadata.attempt_enrichment(movies, links, responses, stored)
+    attempted = materialize(attempted, "attempts")
     added = metadata.enriched_rows(attempted, max_actors)
     counts = metadata.count_outcomes(attempted, movies).first()
 
-    failure_log = f"{output_path.rstrip('/')}/_failures/{new_batch_name()}"
+    failure_log = f"{output_path.rstrip('/')}/_failures/{dated_name('batch')}"
     writes = []
     if counts.processed:
         writes.append(lambda: append_csv(added, output_path))

@@ -1,7 +1,7 @@
-"""What the evaluation jobs return, in DuckDB SQL, where no model is trained."""
+"""What the evaluation jobs return, in DuckDB SQL, where SQL can state it."""
 
 from reelrank.plans import common_sql as shared
-from reelrank.plans.recommendation_sql import CONTENT_LISTS, POPULARITY_LISTS
+from reelrank.plans.recommendation_sql import CONTENT_LISTS, HYBRID_LISTS, POPULARITY_LISTS
 
 MEAN_PREDICTOR_ERRORS = f"""
 WITH {shared.SPLIT},
@@ -50,3 +50,15 @@ lists AS (SELECT 'content' AS recommender, * FROM content_lists), {shared.USER_H
 SELECT count(*) AS users, avg(hits / 1000) AS avg_precision, avg(recall) AS avg_recall
 FROM user_hits
 """
+
+# Needs the collaborative model's table factors. Times are left out.
+RECOMMENDER_QUALITY = f"""
+WITH {shared.SPLIT}, {HYBRID_LISTS},
+judged_lists AS (
+    SELECT * FROM member_lists
+    UNION ALL SELECT 'hybrid', user_id, movie_id, rank FROM hybrid_lists
+), {shared.RANKING_QUALITY}
+SELECT model, {shared.MEAN_QUALITY}
+FROM (SELECT unnest(['als', 'content', 'hybrid']) AS model) LEFT JOIN user_quality USING (model)
+GROUP BY model
+"""

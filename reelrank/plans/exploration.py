@@ -5,6 +5,7 @@ Counts take in every row, repeats and null ratings included; means run over the
 
 import functools
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,7 +116,9 @@ def genre_taste_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.genre_taste(*read_tables(spark, data_dir, "ratings", "movies", "raters"))
 
 
-def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def exploration_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write every audit and descriptive report as a table, and return the headline facts.
 
     The sections share one count of the ratings per user and per movie, and run side by side.
@@ -141,16 +144,29 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     def write_section(name: str) -> tuple[str, DataFrame]:
         return name, write_table(builders[name](), table_path(folder, name))
 
-    sections = dict(run_concurrently(spark, (functools.partial(write_section, s) for s in builders)))
+    writes = (functools.partial(write_section, name) for name in builders)
+    sections = dict(run_concurrently(spark, writes))
     log.info("exploration: %d sections written to %s", len(sections), folder)
+    headline = _headline(raters, movies, per_user, per_movie, sections)
+    return write_table(headline, table_path(folder, "headline"))
+
 
+def _headline(
+    raters: DataFrame,
+    movies: DataFrame,
+    per_user: DataFrame,
+    per_movie: DataFrame,
+    sections: Mapping[str, DataFrame],
+) -> DataFrame:
+    """One row of facts, taken from the stored totals and sections rather than from the ratings."""
     years, genres = sections["movies_per_year_summary"], sections["genre_rating_stats"]
+    rated_genres = genres.dropna(subset="avg_rating")
     top_user, top_movie = _most_rated(per_user, "user_id"), _most_rated(per_movie, "movie_id")
     overall = per_movie.agg(
         total("num_ratings").alias("rating_rows"),
         F.try_divide(F.sum("stars"), F.sum("rated")).alias("mean_rating"),
     )
-    headline = overall.select(
+    return overall.select(
         raters.agg(F.count("*")).scalar().alias("user_rows"),
         movies.agg(F.count("*")).scalar().alias("movie_rows"),
         "rating_rows",
@@ -162,9 +178,8 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
         top_movie["movie_id"].alias("top_movie_id"),
         top_movie["num_ratings"].alias("top_movie_rows"),
         _leading_genres(genres, "count_rank").alias("most_rated_genres"),
-        _leading_genres(genres.dropna(subset="avg_rating"), "rating_rank").alias("best_rated_genres"),
+        _leading_genres(rated_genres, "rating_rank").alias("best_rated_genres"),
     )
-    return write_table(headline, table_path(folder, "headline"))
 
 
 def _most_rated(totals: DataFrame, key: str) -> Column:

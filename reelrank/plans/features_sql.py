@@ -5,8 +5,11 @@ from reelrank.plans import common_sql as shared
 TOP_ACTORS = f"""
 WITH {shared.TOP_ACTORS}
 SELECT rank, actor, listings,
-       if(rank = min(rank) OVER (PARTITION BY lower(name)), name, name || '_' || rank) AS column_name
-FROM (SELECT *, 'actor_' || regexp_replace(actor, '[^A-Za-z0-9_]', '_', 'g') AS name FROM top_actors)
+       if(rank = min(rank) OVER (PARTITION BY lower(name)), name, name || '_' || rank)
+           AS column_name
+FROM (
+    SELECT *, 'actor_' || regexp_replace(actor, '[^A-Za-z0-9_]', '_', 'g') AS name FROM top_actors
+)
 """
 
 MOVIE_ATTRIBUTES = f"""
@@ -49,3 +52,12 @@ SELECT * EXCLUDE (raw),
        coalesce(raw / nullif(sqrt(sum(raw * raw) OVER (PARTITION BY movie_id)), 0), 0) AS weight
 FROM weighed
 """
+
+# With exact search, which the job itself uses until the catalogue is large.
+NEAREST_MOVIES = f"""
+WITH {shared.MOVIE_PROFILES}
+SELECT a.movie_id, b.movie_id AS neighbour_id, list_dot_product(a.features, b.features) AS cosine,
+       row_number() OVER (PARTITION BY a.movie_id ORDER BY round(cosine, 9) DESC, b.movie_id)::INT
+           AS rank
+FROM movie_profiles AS a, movie_profiles AS b WHERE a.movie_id <> b.movie_id QUALIFY rank <= 10
+"""

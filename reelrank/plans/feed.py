@@ -1,10 +1,11 @@
 """Streaming jobs over the rating feed.
 
 Each run takes in the lines that have arrived since the last run with the same ``output_dir``,
-and returns the result so far. With an ``interval`` such as ``"1 minute"`` it keeps running.
+and returns the result so far.
 """
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,78 +17,91 @@ from reelrank.plans.common import load_movie_vectors, output_folder
 from reelrank.sources.lines import parse_ratings
 from reelrank.sources.tables import read_table, table_path
 from reelrank.streaming import ratings
-from reelrank.streaming.runner import StreamJob, read_feed
+from reelrank.streaming.runner import StreamJob
+from reelrank.streaming.source import RatingFeed
 
 log = logging.getLogger(__name__)
 
 
-def _open(
-    spark: SparkSession, data_dir: str, output_dir: str | None, interval: str | None, name: str
-) -> tuple[StreamJob, DataFrame]:
-    job = StreamJob(spark, f"{output_folder(spark, output_dir, 'stream')}/{name}", interval)
-    return job, read_feed(spark, table_path(data_dir, "rating_lines"))
+@dataclass(frozen=True)
+class StreamSettings:
+    """Where a stream keeps its state and output, what it reads, and for how long it runs.
+
+    ``feed_path`` names text files of '::' lines to follow instead of the data folder's
+    ``rating_lines``. With an ``interval`` such as ``"1 minute"`` the job runs until it is stopped.
+    """
+
+    output_dir: str | None = None
+    feed_path: str | None = None
+    interval: str | None = None
+
+    def open(self, spark: SparkSession, data_dir: str, name: str) -> tuple[StreamJob, RatingFeed]:
+        """The stream called ``name``, and its input."""
+        folder = output_folder(spark, self.output_dir, "stream")
+        feed = RatingFeed(spark, self.feed_path or table_path(data_dir, "rating_lines"))
+        return StreamJob(spark, f"{folder}/{name}", self.interval), feed
 
 
 def stream_movie_sample(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, settings: StreamSettings = StreamSettings()
 ) -> DataFrame:
     """Keep all feed lines of about a tenth of the movies."""
-    job, feed = _open(spark, data_dir, output_dir, interval, "movie_sample")
-    sample = job.append(ratings.sample_by_movie(feed))
+    job, feed = settings.open(spark, data_dir, "movie_sample")
+    sample = job.append(ratings.sample_by_movie(feed.stream()))
     log.info("the sample holds %d lines", sample.count())
     return sample
 
 
 def stream_distinct_users(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, settings: StreamSettings = StreamSettings()
 ) -> DataFrame:
     """Estimate the feed's distinct users by Flajolet-Martin and LogLog, beside the true count.
 
     The true count is a batch query over the same files, so the stream's state stays fixed.
     """
-    job, feed = _open(spark, data_dir, output_dir, interval, "distinct_users")
-    estimates = LogLog().estimates(ratings.keep_user_sketch(job, feed))
-    users = ratings.named_users(read_table(spark, data_dir, "rating_lines"))
-    return estimates.select(users.agg(F.count_distinct("user_id")).scalar().alias("exact_users"), "*")
+    job, feed = settings.open(spark, data_dir, "distinct_users")
+    estimates = LogLog().estimates(ratings.keep_user_sketch(job, feed.stream()))
+    exact = ratings.named_users(feed.so_far()).agg(F.count_distinct("user_id"))
+    return estimates.select(exact.scalar().alias("exact_users"), "*")
 
 
 def stream_sketch_registers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, settings: StreamSettings = StreamSettings()
 ) -> DataFrame:
-    """Keep a mergeable sketch of all users: started from the history, kept current from the feed."""
-    job, feed = _open(spark, data_dir, output_dir, interval, "sketch_registers")
-    registers = ratings.keep_user_sketch(job, feed, history=read_table(spark, data_dir, "ratings"))
-    return registers.select("bucket", "max_zeros")
+    """Keep a mergeable sketch of all users, begun from the history and fed from the feed."""
+    job, feed = settings.open(spark, data_dir, "sketch_registers")
+    history = read_table(spark, data_dir, "ratings")
+    return ratings.keep_user_sketch(job, feed.stream(), history).select("bucket", "max_zeros")
 
 
 def stream_movie_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, settings: StreamSettings = StreamSettings()
 ) -> DataFrame:
     """Keep each movie's rating count, mean and popularity score current."""
-    job, feed = _open(spark, data_dir, output_dir, interval, "movie_stats")
-    return job.upsert(ratings.movie_statistics(feed), ["movie_id"])
+    job, feed = settings.open(spark, data_dir, "movie_stats")
+    return job.upsert(ratings.movie_statistics(feed.stream()), ["movie_id"])
 
 
 def stream_daily_users(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, settings: StreamSettings = StreamSettings()
 ) -> DataFrame:
     """Estimate the distinct users per day, crediting late lines to the day of the rating."""
-    job, feed = _open(spark, data_dir, output_dir, interval, "daily_users")
-    return job.upsert(ratings.daily_users(feed), ["rated_on"])
+    job, feed = settings.open(spark, data_dir, "daily_users")
+    return job.upsert(ratings.daily_users(feed.stream()), ["rated_on"])
 
 
 def stream_user_profiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, settings: StreamSettings = StreamSettings()
 ) -> DataFrame:
     """Keep a recent-taste vector per user current as liked ratings arrive.
 
     The first run stores the movie vectors with the stream, because running sums make sense only
     in one feature space. To take up a changed catalogue, start with a new ``output_dir``.
     """
-    job, feed = _open(spark, data_dir, output_dir, interval, "user_profiles")
+    job, feed = settings.open(spark, data_dir, "user_profiles")
     schema = StructType.fromDDL("movie_id long, features array<double>")
     vectors = job.table(schema, ["movie_id"], "movie_vectors")
     if not vectors.exists():
         vectors.replace(load_movie_vectors(spark, data_dir))
-    profiles = MovieProfiles.of(vectors.read()).user_profiles(parse_ratings(feed))
+    profiles = MovieProfiles.of(vectors.read()).user_profiles(parse_ratings(feed.stream()))
     return job.upsert(profiles.withColumnRenamed("liked_rows", "liked_lines"), ["user_id"])

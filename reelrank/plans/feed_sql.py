@@ -42,6 +42,13 @@ SELECT movie_id, count(*) AS num_ratings, avg(rating) AS avg_rating,
 FROM feed GROUP BY movie_id
 """
 
+EXACT_DAILY_USERS = f"""
+WITH {FEED}
+SELECT make_timestamp(rated_epoch * 1000000)::DATE AS rated_on, count(*) AS num_ratings,
+       count(DISTINCT user_id) AS users
+FROM feed GROUP BY rated_on
+"""
+
 RECENT_TASTE_PROFILES = f"""
 WITH {FEED}, {MOVIE_PROFILES}, liked AS (SELECT * FROM feed WHERE rating >= 4), {USER_PROFILES}
 SELECT user_id, liked_rows AS liked_lines, features FROM user_profiles

@@ -15,7 +15,7 @@ from reelrank.plans.common import output_folder
 from reelrank.session import run_concurrently
 from reelrank.sources import lines
 from reelrank.sources.csv_files import read_csv
-from reelrank.sources.filesystem import exists
+from reelrank.sources.filesystem import exists, require_separate
 from reelrank.sources.keyed_table import KeyedTable
 from reelrank.sources.lines import MOVIE_LINES, RATING_LINES, USER_LINES, LineFormat
 from reelrank.sources.occupations import standard_occupations
@@ -51,7 +51,9 @@ def _store(typed: DataFrame, rejected: DataFrame, folder: str, name: str) -> Dat
     return loaded
 
 
-def load_rating_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_rating_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the feed's '::' lines into a typed table with real timestamps.
 
     Invalid lines are stored next to it with their fault, so the two add up to the input.
@@ -64,7 +66,9 @@ def load_rating_lines(spark: SparkSession, data_dir: str, output_dir: str | None
     return _store(typed, RATING_LINES.rejected(landed), folder, "loaded_ratings")
 
 
-def load_movie_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_movie_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the delivered movie file, with the year taken out of the title and genres as a list."""
     landed = _landed(spark, data_dir, MOVIE_LINES)
     typed = lines.parse_movies(landed).select(
@@ -80,9 +84,8 @@ def load_movie_lines(spark: SparkSession, data_dir: str, output_dir: str | None
 def load_user_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered user file, with gender as a 0/1 code."""
     landed = _landed(spark, data_dir, USER_LINES)
-    typed = lines.parse_users(landed).select(
-        "user_id", gender_code(F.col("gender")).alias("gender_code"), "age", "occupation", "zip_code"
-    )
+    gender = gender_code(F.col("gender")).alias("gender_code")
+    typed = lines.parse_users(landed).select("user_id", gender, "age", "occupation", "zip_code")
     folder = output_folder(spark, output_dir, "load")
     return _store(typed, USER_LINES.rejected(landed), folder, "loaded_users")
 
@@ -96,7 +99,9 @@ def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(rejected, table_path(output_folder(spark, output_dir, "load"), "quarantine"))
 
 
-def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_rating_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert the feed into a stored table with one current rating per user and movie.
 
     The first run starts the table from the rating history. Running it again with the same feed
@@ -135,6 +140,7 @@ def import_file(
     """
     if table not in SCHEMAS:
         raise ValueError(f"unknown table {table}; choose from {', '.join(SCHEMAS)}")
+    require_separate(spark, path, table_path(data_dir, table))
     if table not in _LINE_TABLES:
         renames = dict(entry.split("=", 1) for entry in rename)
         numbers = [field.name for field in SCHEMAS[table] if field.dataType.typeName() != "string"]
@@ -144,5 +150,5 @@ def import_file(
     if table == "raters" and not exists(spark, table_path(data_dir, "occupations")):
         write_table(standard_occupations(spark), table_path(data_dir, "occupations"))
     line_format, parse = _LINE_TABLES[table]
-    text = lines.read_lines(spark, path)
+    text = lines.read_lines(spark.read, path)
     return _store(parse(text), line_format.rejected(text), data_dir, table)

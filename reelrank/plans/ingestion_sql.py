@@ -19,7 +19,9 @@ delivered_movies AS (
     FROM delivered WHERE file_name = 'movies.dat' AND len(f) = 3
 )"""
 
-LOADED_RATINGS = f"WITH {FEED} SELECT *, make_timestamp(rated_epoch * 1000000) AS rated_at FROM feed"
+LOADED_RATINGS = f"""
+WITH {FEED} SELECT *, make_timestamp(rated_epoch * 1000000) AS rated_at FROM feed
+"""
 
 LOADED_MOVIES = f"""
 WITH {_DELIVERED}

@@ -1,6 +1,10 @@
-"""The lists of the recommenders that leave nothing to chance, by brute force in DuckDB SQL."""
+"""The lists of the recommenders, by brute force in DuckDB SQL.
+
+Statements about the collaborative model need its fitted ``factors`` as a further table.
+"""
 
 from reelrank.plans.common_sql import LIKED_IN_TRAINING, MOVIE_PROFILES, SPLIT, USER_PROFILES
+from reelrank.plans.features_sql import OVERVIEW_TFIDF
 
 # Needs train, user_profiles and movie_profiles.
 CONTENT_LISTS = """
@@ -38,3 +42,80 @@ SELECT * FROM content_lists SEMI JOIN test USING (user_id)
 POPULAR_UNSEEN_MOVIES = f"""
 WITH {SPLIT}, {POPULARITY_LISTS} SELECT * FROM popularity_lists WHERE rank <= 10
 """
+
+# With exact search, which the job itself uses until the catalogue is large.
+NEAREST_UNSEEN_PLOTS = f"""
+WITH {SPLIT}, weights AS ({OVERVIEW_TFIDF}),
+tastes AS (
+    SELECT user_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY user_id)) AS taste
+    FROM (
+        SELECT user_id, term, sum(rating * weight) AS w FROM train JOIN weights USING (movie_id)
+        WHERE rating >= 4 AND user_id IN (SELECT user_id FROM test) GROUP BY ALL HAVING w > 0
+    )
+),
+cosines AS (
+    SELECT user_id, movie_id, sum(taste * weight) AS cosine
+    FROM tastes JOIN weights USING (term) GROUP BY ALL
+)
+SELECT *,
+       row_number() OVER (PARTITION BY user_id ORDER BY round(cosine, 9) DESC, movie_id)::INT
+           AS rank
+FROM cosines ANTI JOIN train USING (user_id, movie_id) WHERE cosine > 0 QUALIFY rank <= 10
+"""
+
+RATED_TRAINING_ROWS_PER_ID = f"""
+WITH {SPLIT}, rated AS (SELECT * FROM train WHERE rating IS NOT NULL)
+SELECT 'user' AS kind, user_id AS id, count(*) AS train_rows FROM rated GROUP BY ALL
+UNION ALL SELECT 'movie', movie_id, count(*) FROM rated GROUP BY ALL
+"""
+
+_FACTOR_SCORES = f"""{SPLIT},
+scores AS (
+    SELECT users.id AS user_id, films.id AS movie_id,
+           list_dot_product(users.factors::DOUBLE[], films.factors::DOUBLE[]) AS score
+    FROM factors AS users, factors AS films WHERE users.kind = 'user' AND films.kind = 'movie'
+)"""
+
+_RANK_BY_SCORE = "row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id)::INT"
+
+PREDICTED_TEST_RATINGS = f"""
+WITH {_FACTOR_SCORES}
+SELECT test.*, score AS prediction FROM test JOIN scores USING (user_id, movie_id)
+"""
+
+BEST_PREDICTED_UNSEEN_MOVIES = f"""
+WITH {_FACTOR_SCORES}
+SELECT user_id, {_RANK_BY_SCORE} AS rank, movie_id, score
+FROM scores SEMI JOIN test USING (user_id) ANTI JOIN train USING (user_id, movie_id)
+QUALIFY rank <= 1000
+"""
+
+TITLED_UNSEEN_FAVOURITES = f"""
+WITH {_FACTOR_SCORES},
+favourites AS (
+    SELECT *, {_RANK_BY_SCORE} AS rank FROM scores SEMI JOIN test USING (user_id) QUALIFY rank <= 10
+)
+SELECT user_id, movie_id, title, score, rank
+FROM favourites ANTI JOIN train USING (user_id, movie_id) LEFT JOIN movies USING (movie_id)
+"""
+
+HYBRID_LISTS = f"""
+member_lists AS (
+    SELECT 'als' AS model, user_id, movie_id, rank FROM ({BEST_PREDICTED_UNSEEN_MOVIES})
+    UNION ALL SELECT 'content', user_id, movie_id, rank FROM ({NEAREST_UNSEEN_MOVIES})
+),
+hybrid_lists AS (
+    SELECT user_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY round(score, 12) DESC, movie_id)::INT
+               AS rank,
+           * EXCLUDE (user_id)
+    FROM (
+        SELECT user_id, movie_id, sum(1 / (60 + rank)) AS score,
+               min(rank) FILTER (model = 'als') AS als_rank,
+               min(rank) FILTER (model = 'content') AS content_rank
+        FROM member_lists GROUP BY ALL
+    )
+    QUALIFY rank <= 1000
+)"""
+
+FUSED_RECOMMENDATIONS = f"WITH {HYBRID_LISTS} SELECT * FROM hybrid_lists"

@@ -1,6 +1,6 @@
 """What the sampling and sketching jobs return, in DuckDB SQL."""
 
-from reelrank.plans.common_sql import HASHED_USERS, LOGLOG_ESTIMATE
+from reelrank.plans.common_sql import HASHED_USERS, LOGLOG_ESTIMATE, MOVIE_GENRES
 
 RATINGS_OF_SAMPLED_MOVIES = """
 SELECT * FROM ratings WHERE ('0x' || left(md5(movie_id::VARCHAR), 15))::BIGINT % 10 = 0
@@ -20,3 +20,9 @@ SELECT period, sum(users)::BIGINT AS exact_users, {LOGLOG_ESTIMATE} AS loglog_es
 FROM (SELECT period, bucket, max(zeros) AS zeros, count(*) AS users FROM hashed_users GROUP BY ALL)
 GROUP BY period
 """
+
+EXACT_USERS_PER_GENRE = f"""
+WITH {MOVIE_GENRES}
+SELECT genre, count(*) AS num_ratings, count(DISTINCT user_id) AS users
+FROM ratings JOIN movie_genres USING (movie_id) GROUP BY genre
+"""

@@ -21,14 +21,16 @@ SELECT count(*) AS test_users, coalesce(sum(n), 0)::BIGINT AS test_rows, avg(n)
        count(r) AS relevant_users, avg(r) AS mean_relevant, min(r) AS min_relevant,
        max(r) AS max_relevant, count(*) FILTER (r < 10) AS few_relevant_users,
        100 * few_relevant_users / nullif(relevant_users, 0) AS few_relevant_percent
-FROM (SELECT count(*) AS n, nullif(count(*) FILTER (rating >= 4), 0) AS r FROM test GROUP BY user_id)
+FROM (
+    SELECT count(*) AS n, nullif(count(*) FILTER (rating >= 4), 0) AS r FROM test GROUP BY user_id
+)
 """
 
 COLD_START_REPORT = f"""
 WITH {SPLIT},
 judged AS (
     SELECT *, CASE
-        WHEN EXISTS (FROM train WHERE train.user_id = test.user_id AND train.movie_id = test.movie_id)
+        WHEN EXISTS (FROM train WHERE user_id = test.user_id AND movie_id = test.movie_id)
             THEN 'already_seen'
         WHEN movie_id NOT IN (SELECT movie_id FROM train WHERE rating IS NOT NULL) THEN 'cold_movie'
         WHEN user_id NOT IN (SELECT user_id FROM train WHERE rating IS NOT NULL) THEN 'cold_user'
@@ -37,7 +39,8 @@ judged AS (
     FROM test
 ),
 causes AS (
-    SELECT unnest(['already_seen', 'cold_movie', 'cold_user', 'no_liked_movie', 'reachable']) AS cause
+    SELECT unnest(['already_seen', 'cold_movie', 'cold_user', 'no_liked_movie', 'reachable'])
+        AS cause
 )
 SELECT cause, count(user_id) AS test_rows, count(*) FILTER (rating >= 4) AS relevant_rows,
        count(DISTINCT user_id) AS users, count(DISTINCT movie_id) AS movies

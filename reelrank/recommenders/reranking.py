@@ -3,7 +3,8 @@
 import functools
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +15,18 @@ from reelrank.operators.popularity import rating_totals
 from reelrank.operators.ranking import top_k_per_group
 from reelrank.operators.skew import join_skewed, union_all
 from reelrank.session import run_concurrently
-from reelrank.settings import LONG_LIST
-from reelrank.sources.scratch import materialize
+from reelrank.settings import LONG_LIST, SEED
+from reelrank.sources.scratch import enable_checkpoints, materialize
 
 FOLDS = 3
-MAX_ITERATIONS = 20
-REGULARISATION = 1e-4
 NEUTRAL_RATING = 3.0
 
+# Trees can learn how features interact, at several times the passes over the data.
+RANKERS = {
+    "logistic": functools.partial(LogisticRegression, maxIter=20, regParam=1e-4),
+    "boosted_trees": functools.partial(GBTClassifier, maxIter=10, maxDepth=3, seed=SEED),
+}
+
 
 def candidate_features(fused: DataFrame, holdout: Holdout) -> DataFrame:
     """Each fused candidate with its ranks, its movie's and user's training statistics, and a
@@ -33,21 +38,26 @@ def candidate_features(fused: DataFrame, holdout: Holdout) -> DataFrame:
             f"{kind}_id", f"num_ratings AS {kind}_rows", f"avg_rating AS {kind}_mean"
         )
         features = join_skewed(features, statistics, f"{kind}_id", "left")
-    liked = holdout.test.where(is_liked()).selectExpr("user_id", "movie_id", "1 AS label").distinct()
+    liked = holdout.test.where(is_liked()).selectExpr("user_id", "movie_id", "1 AS label")
     statistic_columns = ["movie_rows", "movie_mean", "user_rows", "user_mean"]
     return (
-        features.join(liked, ["user_id", "movie_id"], "left")
+        features.join(liked.distinct(), ["user_id", "movie_id"], "left")
         .fillna(0, ["movie_rows", "user_rows", "label"])
         .select("user_id", "movie_id", *rank_columns, "fused_score", *statistic_columns, "label")
     )
 
 
-def rerank(features: DataFrame, folds: int = FOLDS, k: int = LONG_LIST) -> DataFrame:
+def rerank(
+    features: DataFrame, ranker: str = "logistic", folds: int = FOLDS, k: int = LONG_LIST
+) -> DataFrame:
     """Order each user's candidates by the ``probability`` of label 1, and keep the first ``k``.
 
-    Users are dealt into folds, and each fold is scored by a logistic regression that was fitted
+    Users are dealt into folds, and each fold is scored by one of the ``RANKERS`` that was fitted
     on the others. So no user's labels have a say in their own list.
     """
+    if ranker not in RANKERS:
+        raise ValueError(f"unknown ranker {ranker}; choose from {', '.join(RANKERS)}")
+    enable_checkpoints(features.sparkSession)
     examples = materialize(
         features.select(
             "user_id",
@@ -58,9 +68,10 @@ def rerank(features: DataFrame, folds: int = FOLDS, k: int = LONG_LIST) -> DataF
         ),
         "examples",
     ).withColumn("features", array_to_vector(F.col("features")))
-    scored = run_concurrently(
-        features.sparkSession, (functools.partial(_score_fold, examples, fold) for fold in range(folds))
+    fits = (
+        functools.partial(_score_fold, examples, fold, RANKERS[ranker]()) for fold in range(folds)
     )
+    scored = run_concurrently(features.sparkSession, fits)
     return top_k_per_group(union_all(scored), ["user_id"], [F.desc("probability"), "movie_id"], k)
 
 
@@ -78,11 +89,12 @@ def _model_inputs(rank_columns: Sequence[str]) -> Column:
     return F.array(*inputs)
 
 
-def _score_fold(examples: DataFrame, fold: int) -> DataFrame:
+def _score_fold(examples: DataFrame, fold: int, classifier: Estimator) -> DataFrame:
+    """The fold's rows with a ``probability``; a constant one if the others show one label only."""
     own, others = examples.where(F.col("fold") == fold), examples.where(F.col("fold") != fold)
     base_rate = others.agg(F.avg("label")).first()[0] or 0.0
     if 0 < base_rate < 1:
-        model = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=REGULARISATION).fit(others)
+        model = classifier.fit(others)
         own, probability = model.transform(own), vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit(base_rate)

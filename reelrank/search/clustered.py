@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.lists import unpack
 from reelrank.search.exact import ExactIndex
-from reelrank.search.measures import DotProduct, NegativeDistance
+from reelrank.search.measures import Measure, NegativeDistance
 from reelrank.search.selection import Wanted
 from reelrank.search.tiles import match_in_cells, merge_matches
 from reelrank.settings import SEED
@@ -24,7 +24,6 @@ log = logging.getLogger(__name__)
 TARGET_RECALL = 0.97
 CALIBRATION_QUERIES = 512
 
-MIN_CLUSTER_ITEMS = 2048
 CLUSTER_ITEMS_PER_MATCH = 16
 MIN_CLUSTERS = 16
 MAX_CLUSTERS = 16_384
@@ -35,15 +34,15 @@ VECTORS_AT_ONCE = 256
 
 
 def build_index(
-    items: DataFrame, measure: type[DotProduct], k: int, recall: float = TARGET_RECALL
+    items: DataFrame, measure: type[Measure], k: int, recall: float = TARGET_RECALL
 ) -> "ExactIndex | ClusteredIndex":
-    """The cheaper index for lists of about ``k`` dense vectors at the given ``recall``.
+    """The cheaper index for lists of about ``k`` items at the given ``recall``.
 
     A recall of 1 asks for exact search. So, in effect, do few items: skipping most of a handful
     of clusters saves less than merging their matches costs.
     """
     exact = ExactIndex(items, measure)
-    clusters = exact.count // max(MIN_CLUSTER_ITEMS, CLUSTER_ITEMS_PER_MATCH * k)
+    clusters = exact.count // max(measure.min_cluster_items, CLUSTER_ITEMS_PER_MATCH * k)
     if recall >= 1 or clusters < MIN_CLUSTERS:
         return exact
     return ClusteredIndex(exact, min(clusters, MAX_CLUSTERS), recall)
@@ -55,14 +54,14 @@ class _Centres:
 
     vectors: pa.Array
     sizes: np.ndarray
-    measure: type[DotProduct]
+    measure: type[Measure]
 
     def detours(self, queries: pa.Array, items_needed: pa.Array) -> np.ndarray:
         """For each query and cluster, by how much the centre is less close than the closest.
 
         As many of the closest clusters as it takes to hold ``items_needed`` count as no detour.
         """
-        closeness = self.measure(self.vectors).closeness(queries)
+        closeness = self.measure.closeness_to_points(queries, self.vectors)
         detours = closeness.max(axis=1, keepdims=True) - closeness
         order = detours.argsort(axis=1)
         held_before = self.sizes[order].cumsum(axis=1) - self.sizes[order]
@@ -88,28 +87,30 @@ class ClusteredIndex:
     def __init__(self, exact: ExactIndex, clusters: int, recall: float = TARGET_RECALL):
         self.exact, self.recall = exact, recall
         centres = self._train_centres(clusters)
-        shared = exact.items.sparkSession.sparkContext.broadcast(centres)
+        shared, measure = exact.items.sparkSession.sparkContext.broadcast(centres), exact.measure
 
         @F.arrow_udf("long")
         def nearest_centre(vectors: pa.Array) -> pa.Array:
             distances = NegativeDistance(shared.value)
-            nearest = [distances.closeness(part).argmax(axis=1) for part in _slices(vectors)]
+            points = map(measure.to_points, _slices(vectors))
+            nearest = [distances.closeness(part).argmax(axis=1) for part in points]
             return pa.array(np.concatenate(nearest))
 
         self.items = materialize(exact.items.withColumn("cell", nearest_centre("vector")), "items")
         counted = dict(self.items.groupBy("cell").count().collect())
         sizes = np.array([counted.get(cluster, 0) for cluster in range(len(centres))])
-        self.centres = _Centres(centres, sizes, exact.measure)
+        self.centres = _Centres(centres, sizes, measure)
 
     def search(
         self, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None = None
     ) -> DataFrame:
+        """One packed list per query that has a match, leaving out the ``excluded`` pairs."""
         queries = materialize(_with_items_needed(queries, wanted.k, excluded), "queries")
         requests = self._route(queries, self._calibrate(queries, wanted, excluded))
         lists = match_in_cells(
             requests, self.items, excluded, self.exact.measure, wanted, self.exact.shard_items
         )
-        return merge_matches(lists, wanted, len(self.centres.sizes) + self.exact.shards)
+        return merge_matches(lists, wanted)
 
     def _route(self, queries: DataFrame, allowed_detour: float) -> DataFrame:
         """One request per query and cluster that it visits."""
@@ -127,10 +128,18 @@ class ClusteredIndex:
         return routed.withColumn("floor", F.lit(-math.inf))
 
     def _train_centres(self, clusters: int) -> pa.Array:
+        """Centres learnt from a share of the items. They only route; every item is searchable."""
+        measure = self.exact.measure
+
+        @F.arrow_udf("array<double>")
+        def to_points(vectors: pa.Array) -> pa.Array:
+            return measure.to_points(vectors).cast(pa.list_(pa.float64()))
+
         fraction = min(1.0, clusters * TRAINING_ITEMS_PER_CLUSTER / self.exact.count)
-        examples = self.exact.items.sample(fraction, seed=SEED)
+        drawn = self.exact.items.sample(fraction, seed=SEED)
+        examples = materialize(drawn.select(to_points("vector").alias("point")), "points")
         k_means = KMeans(k=clusters, initMode="random", maxIter=TRAINING_ITERATIONS, seed=SEED)
-        model = k_means.fit(examples.select(array_to_vector(F.col("vector")).alias("features")))
+        model = k_means.fit(examples.select(array_to_vector(F.col("point")).alias("features")))
         return pa.array(model.clusterCenters())
 
     def _calibrate(self, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None) -> float:

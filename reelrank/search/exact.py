@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.numbers import total
 from reelrank.operators.lists import store_lists
 from reelrank.operators.ranking import number_rows
-from reelrank.search.measures import DotProduct
+from reelrank.search.measures import Measure
 from reelrank.search.selection import MATCHES_SCHEMA, Wanted
 from reelrank.search.tiles import SHARD_BYTES, match_by_broadcast, match_in_cells, merge_matches
 from reelrank.sources.scratch import materialize
@@ -25,7 +25,7 @@ class ExactIndex:
     2015). Vectors of equal length allow no such skipping, and cost one multiplication per pair.
     """
 
-    def __init__(self, items: DataFrame, measure: type[DotProduct], shard_bytes: int = SHARD_BYTES):
+    def __init__(self, items: DataFrame, measure: type[Measure], shard_bytes: int = SHARD_BYTES):
         self.items, self.measure = items, measure
         size = total(measure.size_in_bytes(F.col("vector")))
         self.count, size_in_bytes = items.agg(F.count("*"), size).first()
@@ -35,6 +35,7 @@ class ExactIndex:
     def search(
         self, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None = None
     ) -> DataFrame:
+        """One packed list per query that has a match, leaving out the ``excluded`` pairs."""
         if self.shards == 0:
             return constant_table(queries.sparkSession, [], MATCHES_SCHEMA)
         if self.shards == 1:
@@ -68,4 +69,4 @@ class ExactIndex:
             .withColumn("cell", F.explode(F.filter("cells", can_reach_floor)["cell"]))
         )
         later = match_in_cells(requests, items, excluded, self.measure, wanted, self.shard_items)
-        return merge_matches(first.unionByName(later), wanted, self.shards)
+        return merge_matches(first.unionByName(later), wanted)

@@ -1,19 +1,22 @@
-"""Picking each query's best items out of one shard, inside a task."""
+"""Inside a task: picking each query's best items out of one shard, and merging such picks."""
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from reelrank.functions.arrow import flatten
-from reelrank.search.measures import DotProduct
+from reelrank.functions.arrow import flatten, from_rows, to_rows
+from reelrank.operators.lists import best_places
+from reelrank.search.measures import Measure
 
 MATCHES_SCHEMA = "query_id long, item_ids array<long>, scores array<double>"
 
 MAX_SCORES_AT_ONCE = 2**24
-MAX_QUERIES_AT_ONCE = 128
+MAX_LISTS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -33,46 +36,66 @@ class Wanted:
         return 1e-9 if self.decimals is None else 2 * 10.0**-self.decimals
 
 
+class _Matches(NamedTuple):
+    query_id: int
+    item_ids: np.ndarray
+    scores: np.ndarray
+
+
 class Shard:
     """A bounded set of items, ready to be matched against batches of queries."""
 
-    def __init__(self, items: pa.Table, measure: type[DotProduct], wanted: Wanted):
+    def __init__(self, items: pa.Table, measure: type[Measure], wanted: Wanted):
         items = items.sort_by("item_id")
         self.item_ids = items["item_id"].to_numpy()
         self.measure = measure(items["vector"])
         self.wanted = wanted
 
     def matches(self, requests: pa.Table | pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The packed matches of requests: ``query_id``, ``vector``, the ``excluded`` items of
-        this shard, and a ``floor`` below which scores are known to be of no use."""
-        step = min(MAX_QUERIES_AT_ONCE, math.ceil(MAX_SCORES_AT_ONCE / len(self.item_ids)))
+        """The packed lists of the requests that have a match.
+
+        A request holds a ``query_id``, its ``vector``, its ``excluded`` items of this shard, and
+        a ``floor`` below which scores are known to be of no use.
+        """
+        step = min(MAX_LISTS_AT_ONCE, math.ceil(MAX_SCORES_AT_ONCE / len(self.item_ids)))
         for start in range(0, requests.num_rows, step):
-            yield self._match(requests.slice(start, step))
+            yield _as_batch(self._match(requests.slice(start, step)))
 
-    def _match(self, requests: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
+    def _match(self, requests: pa.Table | pa.RecordBatch) -> Iterator[_Matches]:
         closeness = self.measure.closeness(requests["vector"])
-        excluded, offsets = flatten(requests["excluded"])
-        owners = np.repeat(np.arange(requests.num_rows), np.diff(offsets))
-        closeness[owners, np.searchsorted(self.item_ids, excluded.to_numpy())] = -np.inf
-
-        places, scores = zip(*map(self._best, closeness, requests["floor"].to_numpy()))
-        matches = {
-            "query_id": requests["query_id"].to_numpy(),
-            "item_ids": pa.array([self.item_ids[found] for found in places]),
-            "scores": pa.array(scores),
-        }
-        return pa.record_batch(matches).filter([len(found) > 0 for found in places])
-
-    def _best(self, closeness: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
-        """The places and scores of one query's matches, best first."""
+        excluded, owners = flatten(requests["excluded"])
+        closeness[owners, np.searchsorted(self.item_ids, excluded)] = -np.inf
+        query_ids, floors = requests["query_id"].to_pylist(), requests["floor"].to_pylist()
+        return map(self._best, query_ids, closeness, floors)
+
+    def _best(self, query_id: int, closeness: np.ndarray, floor: float) -> _Matches:
         measure, wanted = self.measure, self.wanted
         floor = max(floor, wanted.above, measure.to_score(_reached_by_k(closeness, wanted.k)))
         places = np.flatnonzero(closeness > measure.to_closeness(floor - wanted.tie_width))
         scores = measure.to_score(closeness[places])
         places, scores = places[scores > wanted.above], scores[scores > wanted.above]
-        keys = scores if wanted.decimals is None else np.floor(scores * 10.0**wanted.decimals + 0.5)
-        best = np.argsort(-keys, kind="stable")[: wanted.k]
-        return places[best], scores[best]
+        best = best_places(scores, wanted.k, wanted.decimals)
+        return _Matches(query_id, self.item_ids[places[best]], scores[best])
+
+
+def merge_sorted(batches: Iterator[pa.RecordBatch], wanted: Wanted) -> Iterator[pa.RecordBatch]:
+    """Merge packed lists that arrive in the order of their ``query_id`` into one per query."""
+    lists = itertools.chain.from_iterable(map(_from_batch, batches))
+    by_query = itertools.groupby(lists, key=lambda matches: matches.query_id)
+    merged = (_merge(own, wanted) for _, own in by_query)
+    return map(_as_batch, itertools.batched(merged, MAX_LISTS_AT_ONCE))
+
+
+def _merge(lists: Iterator[_Matches], wanted: Wanted) -> _Matches:
+    """The best of one query's lists, of which only a bounded number is held at a time."""
+    merged = next(lists)
+    for more in itertools.batched(lists, MAX_LISTS_AT_ONCE):
+        _, item_ids, scores = zip(merged, *more)
+        item_ids, first_seen = np.unique(np.concatenate(item_ids), return_index=True)
+        scores = np.concatenate(scores)[first_seen]
+        best = best_places(scores, wanted.k, wanted.decimals)
+        merged = _Matches(merged.query_id, item_ids[best], scores[best])
+    return merged
 
 
 def _reached_by_k(values: np.ndarray, k: int) -> float:
@@ -86,3 +109,14 @@ def _reached_by_k(values: np.ndarray, k: int) -> float:
     group_size = max(1, len(values) // max(8 * k, 512))
     maxima = values[: len(values) - len(values) % group_size].reshape(group_size, -1).max(axis=0)
     return np.partition(maxima, -k)[-k]
+
+
+def _as_batch(lists: Iterable[_Matches]) -> pa.RecordBatch:
+    query_ids, item_ids, scores = zip(*lists)
+    columns = [pa.array(query_ids, pa.int64()), from_rows(item_ids), from_rows(scores)]
+    return pa.record_batch(columns, _Matches._fields).filter([len(ids) > 0 for ids in item_ids])
+
+
+def _from_batch(batch: pa.RecordBatch) -> Iterator[_Matches]:
+    query_ids = batch["query_id"].to_pylist()
+    return map(_Matches, query_ids, to_rows(batch["item_ids"]), to_rows(batch["scores"]))

@@ -7,10 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.lists import from_best_entries
 from reelrank.operators.skew import wide_partitions
-from reelrank.search.measures import DotProduct
-from reelrank.search.selection import MATCHES_SCHEMA, Shard, Wanted
+from reelrank.search.measures import Measure
+from reelrank.search.selection import MATCHES_SCHEMA, Shard, Wanted, merge_sorted
 from reelrank.sources.scratch import materialize
 
 # The most item vectors that one task holds.
@@ -18,7 +17,6 @@ SHARD_BYTES = 128 * 2**20
 
 MAX_TILE_QUERIES = 16_384
 MAX_TILE_MATCHES = 4_000_000
-MAX_MERGED_MATCHES = 250_000
 
 # Tiles differ in cost, so each core gets several tasks.
 TASKS_PER_PARTITION = 4
@@ -30,7 +28,7 @@ def match_by_broadcast(
     queries: DataFrame,
     shard: DataFrame,
     excluded: DataFrame | None,
-    measure: type[DotProduct],
+    measure: type[Measure],
     wanted: Wanted,
 ) -> DataFrame:
     """Match all queries against one non-empty shard, whose size the caller has bounded."""
@@ -52,7 +50,7 @@ def match_in_cells(
     requests: DataFrame,
     items: DataFrame,
     excluded: DataFrame | None,
-    measure: type[DotProduct],
+    measure: type[Measure],
     wanted: Wanted,
     shard_items: int,
 ) -> DataFrame:
@@ -97,19 +95,12 @@ def match_in_cells(
     return tiled_requests.cogroup(tiled_items).applyInArrow(match, MATCHES_SCHEMA)
 
 
-def merge_matches(matches: DataFrame, wanted: Wanted, most_lists: int) -> DataFrame:
-    """Merge each query's lists of different items, up to ``most_lists`` of them, into one.
-
-    More lists than one row should hold are merged in several steps.
-    """
-    groups = math.ceil(most_lists / max(2, MAX_MERGED_MATCHES // wanted.k))
-    group = F.pmod(F.xxhash64(F.col("item_ids")[0]), groups).alias("group")
-    entries = F.arrays_zip(F.col("item_ids").alias("item_id"), F.col("scores").alias("score"))
-    gathered = matches.groupBy("query_id", group).agg(
-        F.flatten(F.collect_list(entries)).alias("entries")
+def merge_matches(matches: DataFrame, wanted: Wanted) -> DataFrame:
+    """Merge each query's lists into one. An item that is on several of them counts once."""
+    by_query = matches.repartition(wide_partitions(matches), "query_id")
+    return by_query.sortWithinPartitions("query_id").mapInArrow(
+        lambda batches: merge_sorted(batches, wanted), MATCHES_SCHEMA
     )
-    merged = from_best_entries(gathered.drop("group"), wanted.k, wanted.decimals)
-    return merged if groups == 1 else merge_matches(merged, wanted, groups)
 
 
 def _with_excluded(

@@ -8,11 +8,20 @@ from pyspark.util import inheritable_thread_target
 
 MAX_CONCURRENT_JOBS = 6
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # One job compiles more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the call site of every column costs several round trips to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str = "reelrank", config: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for unattended runs; master and sizing are left to ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return SparkSession.builder.appName(name).config(map=defaults | dict(config or {})).getOrCreate()
+    settings = SESSION_DEFAULTS | dict(config or {})
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
 def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -1,13 +1,12 @@
 """UTF-8 CSV with a header, for exchanging metadata and embeddings with other tools."""
 
-import uuid
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from reelrank.sources.filesystem import dated_name, make_room
 from reelrank.sources.schemas import require_columns
 
 # Quotes are doubled. Naming the line end keeps carriage returns inside a field as they are.
@@ -18,7 +17,8 @@ MAX_ROWS_PER_FILE = 250_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` to a new folder, with text unchanged and nulls as empty fields."""
+    """Make ``path`` a folder of ``rows``, with text unchanged and nulls as empty fields."""
+    make_room(rows.sparkSession, path)
     rows.write.options(
         **_DIALECT,
         ignoreLeadingWhiteSpace=False,
@@ -27,18 +27,13 @@ def write_csv(rows: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def new_batch_name() -> str:
-    """A unique folder name that sorts by the time at which it was made."""
-    return f"batch-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-
-
 def append_csv(rows: DataFrame, path: str) -> None:
     """Add ``rows`` to a CSV folder, in a subfolder of their own.
 
     Appending straight into the folder would also commit whatever a crashed earlier write left in
     its ``_temporary`` folder, and so store those rows twice.
     """
-    write_csv(rows, f"{path.rstrip('/')}/{new_batch_name()}")
+    write_csv(rows, f"{path.rstrip('/')}/{dated_name('batch')}")
 
 
 def read_csv(

@@ -1,11 +1,23 @@
-"""Path questions, asked through Hadoop so that they work on every store that Spark can read."""
+"""Path operations, done through Hadoop so that they work on every store that Spark can read."""
 
+import itertools
+import logging
+import posixpath
+import uuid
+from datetime import UTC, datetime
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+# Spark's readers pass over names that start with an underscore.
+REPLACED_FOLDER = "_replaced"
+
 
-def hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -20,16 +32,36 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
+def dated_name(prefix: str) -> str:
+    """A unique name that sorts by the time at which it was made."""
+    return f"{prefix}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def make_room(spark: SparkSession, path: str) -> None:
+    """Free an output path for a rerun, by moving what is there to ``_replaced`` beside it.
+
+    Unlike overwriting, this loses nothing if the rerun fails or the path was a slip.
+    """
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return
+    folder, name = posixpath.split(path.rstrip("/"))
+    kept_path = posixpath.join(folder, REPLACED_FOLDER, dated_name(name))
+    _, kept = hadoop_path(spark, kept_path)
+    if not (file_system.mkdirs(kept.getParent()) and file_system.rename(location, kept)):
+        raise OSError(f"could not move the earlier output {path} to {kept_path}")
+    log.info("the earlier output %s is kept as %s", path, kept_path)
+
+
 def require_separate(spark: SparkSession, *paths: str) -> None:
     """Raise ``ValueError`` if one of the paths equals or contains another.
 
-    Jobs that replace a folder check this first, so that a slip cannot wipe their own input.
+    Jobs that replace a folder check this first, so that a slip cannot displace their own input.
     """
     folders = []
     for path in paths:
         file_system, location = hadoop_path(spark, path)
         folders.append(file_system.makeQualified(location).toString().rstrip("/") + "/")
-    folders.sort()
-    for outer, inner in zip(folders, folders[1:]):
+    for outer, inner in itertools.pairwise(sorted(folders)):
         if inner.startswith(outer):
             raise ValueError(f"the paths {outer} and {inner} overlap")

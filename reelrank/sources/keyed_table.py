@@ -58,10 +58,17 @@ class KeyedTable:
 
     def _live_folders(self) -> list[str]:
         """The last finished snapshot, followed by the finished changes since."""
-        markers = matching_paths(self.spark, f"{self.path}/version=*/kind=*/_SUCCESS")
-        folders = [posixpath.dirname(marker) for marker in markers]
-        snapshots = [index for index, folder in enumerate(folders) if folder.endswith(SNAPSHOT)]
-        return folders[snapshots[-1] :] if snapshots else []
+        folders = []
+        for version in reversed(self._versions()):
+            for marker in matching_paths(self.spark, f"{version}/kind=*/_SUCCESS"):
+                folders.insert(0, posixpath.dirname(marker))
+                if folders[0].endswith(SNAPSHOT):
+                    return folders
+        return []
+
+    def _versions(self) -> list[str]:
+        """The folders of all writes that were begun, oldest first."""
+        return matching_paths(self.spark, f"{self.path}/version=*")
 
     def _newest(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
@@ -76,7 +83,7 @@ class KeyedTable:
         return kept.select(*self.schema.names).unionByName(new)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        begun = matching_paths(self.spark, f"{self.path}/version=*")
+        begun = self._versions()
         version = int(begun[-1].rpartition("=")[2]) + 1 if begun else 0
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/version={version:010d}/{kind}")

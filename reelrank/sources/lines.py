@@ -3,10 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from reelrank.functions.text import digits_to_number, null_if_empty
+from reelrank.sources.filesystem import make_room
 from reelrank.sources.schemas import SCHEMAS
 
 SEPARATOR = "::"
@@ -45,7 +47,8 @@ class LineFormat:
 
     def split(self, lines: DataFrame) -> DataFrame:
         """The lines that have the right number of fields, with each field as unchecked text."""
-        return self._with_fields(lines.where(F.size(F.split("line", SEPARATOR)) == len(self.fields)))
+        field_count = F.size(F.split("line", SEPARATOR))
+        return self._with_fields(lines.where(field_count == len(self.fields)))
 
     def accepted(self, lines: DataFrame) -> DataFrame:
         """The valid lines, with each field as text."""
@@ -87,9 +90,9 @@ def _from_latin1(data: Column) -> Column:
     return F.decode(data, "ISO-8859-1")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of Latin-1 text files, as the column ``line``."""
-    return spark.read.text(path).select(_from_latin1(F.col("value").cast("binary")).alias("line"))
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of Latin-1 text files as the column ``line``, of a table or of a stream."""
+    return reader.text(path).select(_from_latin1(F.col("value").cast("binary")).alias("line"))
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
@@ -114,7 +117,8 @@ def parse_users(lines: DataFrame) -> DataFrame:
 
 def write_rating_folder(ratings: DataFrame, path: str) -> None:
     """Make ``path`` a folder of headerless rating lines, with nulls as empty fields."""
-    ratings.select(*SCHEMAS["ratings"].names).write.csv(path, mode="overwrite", sep=SEPARATOR)
+    make_room(ratings.sparkSession, path)
+    ratings.select(*SCHEMAS["ratings"].names).write.csv(path, sep=SEPARATOR)
 
 
 def read_rating_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelrank.sources.filesystem import make_room
 from reelrank.sources.schemas import SCHEMAS, require_columns
 
 
@@ -15,6 +16,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_parquet(path: str) -> bool:
+    """Whether a path that may hold either a table or text lines names a table."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_parquet(
     spark: SparkSession, path: str, name: str, required: Sequence[str] = ()
 ) -> DataFrame:
@@ -40,12 +46,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a path that does not exist yet, and return the stored table."""
+    """Write ``rows`` in place of any earlier output at ``path``, and return the stored table."""
+    make_room(rows.sparkSession, path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def constant_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A handful of rows as a table that lives in the query plan and needs no Python worker."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

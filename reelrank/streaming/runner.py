@@ -1,6 +1,5 @@
-"""Reading the feed as a stream, and running streams so that they can stop and resume."""
+"""Running streams so that they can stop and resume."""
 
-import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,20 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from reelrank.sources.keyed_table import KeyedTable
-from reelrank.sources.schemas import SCHEMAS
-
-# A backlog is worked off in batches of this size, so a stop loses the work of one at most.
-MAX_BATCH_BYTES = 64 * 2**30
-
-
-def read_feed(spark: SparkSession, path: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """Stream the Parquet file, or the growing folder of files, that holds ``rating_lines``."""
-    folder, name = posixpath.split(path.rstrip("/"))
-    reader = spark.readStream.schema(SCHEMAS["rating_lines"])
-    # The file source accepts a single file only if it is named by a pattern.
-    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(
-        posixpath.join(folder, f"{{{name}}}")
-    )
 
 
 @dataclass(frozen=True)
@@ -38,6 +23,7 @@ class StreamJob:
     interval: str | None = None
 
     def table(self, schema: StructType, key: Sequence[str], name: str = "table") -> KeyedTable:
+        """A table that is stored with this stream."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
     def append(self, rows: DataFrame) -> DataFrame:

@@ -92,7 +92,15 @@ MOVIE_LINES = [
     "x::Bad id::Saga",
     "73::Missing genres",
 ]
-USER_LINES = [None, "", "1::F::01::007::00501", "2::f::::x::", "3::::n/a::::1", "a::F::1::1::1", "4::M"]
+USER_LINES = [
+    None,
+    "",
+    "1::F::01::007::00501",
+    "2::f::::x::",
+    "3::::n/a::::1",
+    "a::F::1::1::1",
+    "4::M",
+]
 REPLIES = [
     None,
     "",
@@ -127,7 +135,8 @@ REPLIES = [
 
 def _ratings(rng: random.Random) -> list[tuple]:
     def rating(user: int, stars: int | None) -> tuple:
-        epoch = rng.choice([None, 1_600_000_000, *(rng.randrange(10**9, 2 * 10**9) for _ in range(4))])
+        times = [rng.randrange(10**9, 2 * 10**9) for _ in range(4)]
+        epoch = rng.choice([None, 1_600_000_000, *times])
         return user, rng.choice([*MOVIE_IDS[:50], HUGE_ID, -3, 999]), stars, epoch
 
     sizes = {user: rng.randrange(45, 75) for user in USER_IDS}
@@ -164,12 +173,13 @@ def _catalogue(rng: random.Random) -> dict[str, list]:
     odd_vectors = [*_spoiled(rng, EMBEDDING_WIDTH), [0.0] * EMBEDDING_WIDTH]
     vectors = {movie: _vector(rng, EMBEDDING_WIDTH) for movie in [*MOVIE_IDS, 999] if movie != 40}
     vectors |= dict(zip([41, 42, 43, 44, 10], odd_vectors))
+    enriched_ids = [*MOVIE_IDS[:33], 999]
     return {
         "movies": list(zip(MOVIE_IDS, titles, genres)),
         "overview_embeddings": [(movie, *vector) for movie, vector in vectors.items()],
         "enriched_movies": [
             (movie, 1, title, "", None, overview, cast, "Di")
-            for movie, title, overview, cast in zip([*MOVIE_IDS[:33], 999], titles, overviews, actors)
+            for movie, title, overview, cast in zip(enriched_ids, titles, overviews, actors)
         ],
     }
 
@@ -177,7 +187,8 @@ def _catalogue(rng: random.Random) -> dict[str, list]:
 def _provider_tables() -> dict[str, list]:
     later = NEW_YEAR + timedelta(days=1)
     replies = [(100 + index, NEW_YEAR, 200, body) for index, body in enumerate(REPLIES)]
-    replies += [(200, later, 429, "{}"), (200, NEW_YEAR, 200, REPLIES[-1]), (201, later, None, None)]
+    replies += [(200, later, 429, "{}"), (200, NEW_YEAR, 200, REPLIES[-1])]
+    replies += [(201, later, None, None)]
     replies += [(202, later, 404, None), (202, later, 200, REPLIES[-1]), (202, NEW_YEAR, 200, "{}")]
     providers = [*range(100, 100 + len(REPLIES)), 200, 201, 202, 202, 203, None]
     links = [(movie, "code", provider) for movie, provider in zip(MOVIE_IDS[::-1], providers)]
@@ -188,8 +199,9 @@ def _provider_tables() -> dict[str, list]:
 
 
 def _raw_lines(rng: random.Random, ratings: list[tuple]) -> dict[str, list]:
+    times = [1_600_000_000, 1_900_000_000, 86_399]
     feed = [
-        f"{user}::{movie}::{rng.randint(1, 5)}::{rng.choice([1_600_000_000, 1_900_000_000, 86_399])}"
+        f"{user}::{movie}::{rng.randint(1, 5)}::{rng.choice(times)}"
         for user, movie, *_ in rng.sample(ratings, 150)
     ]
     feed += [*BAD_RATING_LINES, "007::030::5::0000000001", "500::600::4::9999999999"] * 2

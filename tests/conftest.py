@@ -1,4 +1,6 @@
+import functools
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,8 +12,9 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     config = {
-        "spark.master": "local[4]",
-        "spark.driver.memory": "4g",
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
@@ -42,3 +45,24 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def follows_tastes(data_dir, sample_dir) -> bool:
+    """Whether the ratings in the data folder hold a signal that a model can learn."""
+    return data_dir == sample_dir
+
+
+@pytest.fixture(scope="session")
+def result_of(request, spark, data_dir):
+    """What a job returns for the data folder, computed once for all tests.
+
+    On small tables a job mostly plans and waits. So those that the selected tests have as their
+    parameter ``job`` first run side by side. One that fails is run again by its own test.
+    """
+    run = functools.cache(lambda job: job(spark, data_dir).toArrow())
+    tests = [test for test in request.session.items if "result_of" in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        for job in filter(None, dict.fromkeys(test.callspec.params.get("job") for test in tests)):
+            pool.submit(run, job)
+    return run

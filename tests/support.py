@@ -35,16 +35,20 @@ def run_sql(data_dir: str, statement: str, **results: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(table_path(data_dir, name))
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         for name, table in results.items():
             connection.register(name, table)
         return connection.sql(statement).to_arrow_table()
 
 
+def _collected(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in a fixed order with nulls first."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    rows = zip(*(column.to_pylist() for column in table.columns))
+    rows = zip(*(column.to_pylist() for column in _collected(result).columns))
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -59,9 +63,11 @@ def _in_order(table: pa.Table) -> pa.Table:
         return connection.from_arrow(table).order(order).to_arrow_table()
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table, tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    result: DataFrame | pa.Table, expected: pa.Table, tolerance: float = 1e-9
+) -> None:
     """Names, types and rows agree in any row order; only doubles may differ, by ``tolerance``."""
-    actual = result.toArrow()
+    actual = _collected(result)
     without_zones = [
         field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
         for field in actual.schema

@@ -2,7 +2,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelrank import cli
-from tests.support import tuples
+from reelrank.plans.evaluation_sql import BASELINE_QUALITY
+from tests.support import assert_same_rows, run_sql, tuples
 
 
 @pytest.fixture
@@ -10,7 +11,7 @@ def run(spark):
     return lambda *words: cli.run(spark, cli.build_parser().parse_args(map(str, words)))
 
 
-@pytest.mark.parametrize("job", cli.jobs(), ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", cli.jobs())
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([job.__name__, "--help"])
@@ -24,14 +25,14 @@ def test_raw_files_can_be_imported_and_explored(run, tmp_path):
         "movies": "1::Café (1990)::Saga\r\n2::Other (2000)::Saga|Farce\r\n",
         "raters": "1::F::25::20::00501\n2::M::1::0::10001\n",
     }
-    data, report = tmp_path / "data", tmp_path / "report"
+    data, report, facts = tmp_path / "data", tmp_path / "report", tmp_path / "facts"
     for table, text in raw.items():
         (tmp_path / table).write_bytes(text.encode("latin-1"))
         run("import_file", "--data-dir", data, "--table", table, "--path", tmp_path / table)
-    run("exploration_report", "--data-dir", data, "--output-dir", report, "--save", tmp_path / "facts")
+    run("exploration_report", "--data-dir", data, "--output-dir", report, "--save", facts)
 
     assert pq.read_table(data / "ratings_rejected.parquet")["line"].to_pylist() == ["broken"]
-    assert tuples(pq.read_table(tmp_path / "facts")) == [
+    assert tuples(pq.read_table(facts)) == [
         (2, 2, 3, 1990, 2000, 10 / 3, 2, 2, 1, 2, "Saga|Farce", "Saga|Farce")
     ]
     top_movies = pq.read_table(report / "top_movies_by_count.parquet")
@@ -42,12 +43,33 @@ def test_raw_files_can_be_imported_and_explored(run, tmp_path):
 
 def test_csv_headers_can_be_renamed_on_import(run, tmp_path):
     (tmp_path / "links.csv").write_bytes(b"movieId,other,providerId\r\n1,007,5\r\n2,008,\r\n")
-    options = ["--path", tmp_path / "links.csv", "--rename", "movieId=movie_id", "providerId=provider_id"]
-    run("import_file", "--data-dir", tmp_path, "--table", "movie_links", *options)
-    assert tuples(pq.read_table(tmp_path / "movie_links.parquet")) == [(1, None, 5), (2, None, None)]
+    source = ["--table", "movie_links", "--path", tmp_path / "links.csv"]
+    renames = ["--rename", "movieId=movie_id", "providerId=provider_id"]
+    run("import_file", "--data-dir", tmp_path, *source, *renames)
+    links = pq.read_table(tmp_path / "movie_links.parquet")
+    assert tuples(links) == [(1, None, 5), (2, None, None)]
 
 
 def test_list_options_are_typed_and_results_are_shown(run, awkward_dir, capsys):
     run("fusion_constant_sweep", "--data-dir", awkward_dir, "--constants", "3", "777")
     shown = capsys.readouterr().out
     assert "ndcg_at_10" in shown and " 777|" in shown
+
+
+def test_model_settings_are_options(run, awkward_dir, tmp_path):
+    settings = ["--num-factors", 3, "--iterations", 2, "--no-nonnegative"]
+    run("als_factors", "--data-dir", awkward_dir, *settings, "--save", tmp_path / "factors")
+    factors = pq.read_table(tmp_path / "factors")["factors"].to_pylist()
+    assert {len(vector) for vector in factors} == {3} and min(map(min, factors)) < 0
+
+
+def test_a_job_keeps_its_own_default_settings():
+    assert not cli.build_parser().parse_args(["als_holdout_rmse", "--data-dir", "."]).nonnegative
+
+
+def test_saved_recommendations_can_be_judged(run, awkward_dir, tmp_path):
+    lists, quality = tmp_path / "lists", tmp_path / "quality"
+    run("content_recommendations_exact", "--data-dir", awkward_dir, "--save", lists)
+    run("evaluate_list_file", "--data-dir", awkward_dir, "--lists-path", lists, "--save", quality)
+    expected = f"SELECT * EXCLUDE (model) FROM ({BASELINE_QUALITY}) WHERE model = 'content'"
+    assert_same_rows(pq.read_table(quality), run_sql(awkward_dir, expected))

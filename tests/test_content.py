@@ -5,44 +5,45 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from reelrank.operators import profiles
+from reelrank.operators.lists import unpack
 from reelrank.plans import evaluation, features, features_sql, recommendation, recommendation_sql
-from reelrank.plans.common_sql import MOVIE_PROFILES, SPLIT
+from reelrank.plans.common import load_holdout
+from reelrank.plans.common_sql import SPLIT
 from reelrank.recommenders.base import NotFittedError
-from reelrank.recommenders.content import ContentRecommender
+from reelrank.recommenders.content import ContentRecommender, ContentSettings
+from reelrank.recommenders.plot_words import PlotWordsRecommender
 from reelrank.settings import SEED
-from reelrank.sources.tables import constant_table
+from reelrank.sources.tables import constant_table, read_table
 from tests.support import assert_same_rows, run_sql, tuples
 
-NEAREST_MOVIES = f"""
-WITH {MOVIE_PROFILES}
-SELECT a.movie_id, b.movie_id AS neighbour_id, list_dot_product(a.features, b.features) AS cosine,
-       row_number() OVER (PARTITION BY a.movie_id ORDER BY round(cosine, 9) DESC, b.movie_id)::INT
-           AS rank
-FROM movie_profiles AS a, movie_profiles AS b WHERE a.movie_id <> b.movie_id QUALIFY rank <= 10
-"""
-
-NEAREST_PLOTS = f"""
-WITH {SPLIT}, weights AS ({features_sql.OVERVIEW_TFIDF}),
-tastes AS (
-    SELECT user_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY user_id)) AS taste
-    FROM (
-        SELECT user_id, term, sum(rating * weight) AS w FROM train JOIN weights USING (movie_id)
-        WHERE rating >= 4 AND user_id IN (SELECT user_id FROM test) GROUP BY ALL HAVING w > 0
-    )
-),
-cosines AS (
-    SELECT user_id, movie_id, sum(taste * weight) AS cosine
-    FROM tastes JOIN weights USING (term) GROUP BY ALL
-)
-SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(cosine, 9) DESC, movie_id)::INT AS rank
-FROM cosines ANTI JOIN train USING (user_id, movie_id) WHERE cosine > 0 QUALIFY rank <= 10
-"""
-
 
 @pytest.fixture
 def two_movies(spark):
-    rows = constant_table(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0])], "movie_id long, features array<double>")
-    return profiles.MovieProfiles.of(rows)
+    rows = [(1, [1.0, 0.0]), (2, [0.0, 1.0])]
+    return profiles.MovieProfiles.of(
+        constant_table(spark, rows, "movie_id long, features array<double>")
+    )
+
+
+@pytest.fixture(scope="module")
+def points(spark, awkward_dir):
+    """The profiles of the test users and of the movies, as MLlib vectors."""
+    test_users = f"WITH {SPLIT} FROM ({features_sql.USER_PROFILES}) SEMI JOIN test USING (user_id)"
+    vector = array_to_vector(F.col("features")).alias("vector")
+    return [
+        spark.createDataFrame(run_sql(awkward_dir, statement)).select(key, vector)
+        for statement, key in ((test_users, "user_id"), (features_sql.MOVIE_PROFILES, "movie_id"))
+    ]
+
+
+def hasher(bucket_length: float, num_tables: int) -> BucketedRandomProjectionLSH:
+    return BucketedRandomProjectionLSH(
+        inputCol="vector",
+        outputCol="hashes",
+        bucketLength=bucket_length,
+        numHashTables=num_tables,
+        seed=SEED,
+    )
 
 
 def test_a_profile_is_the_weighted_mean_of_liked_movies(spark, two_movies):
@@ -63,47 +64,49 @@ def test_a_runaway_genre_vocabulary_is_an_error(spark, awkward_dir, monkeypatch)
         features.movie_attribute_features(spark, awkward_dir)
 
 
-def test_content_lists_of_a_small_catalogue_are_exact(spark, data_dir):
-    expected = run_sql(data_dir, recommendation_sql.NEAREST_UNSEEN_MOVIES)
-    assert_same_rows(recommendation.content_recommendations(spark, data_dir), expected)
+def test_very_active_users_get_the_same_plot_word_lists(spark, awkward_dir):
+    holdout = load_holdout(spark, awkward_dir).stored()
+    enriched = read_table(spark, awkward_dir, "enriched_movies")
+    model = PlotWordsRecommender(enriched, max_user_terms=80).fit(holdout.train)
+    expected = run_sql(awkward_dir, recommendation_sql.NEAREST_UNSEEN_PLOTS)
+    assert_same_rows(unpack(model.recommend(holdout.test_users, 10)), expected)
 
 
-def test_similar_movies_of_a_small_catalogue_are_exact(spark, data_dir):
-    assert_same_rows(features.similar_movies(spark, data_dir), run_sql(data_dir, NEAREST_MOVIES))
+def test_hashed_lists_hold_what_a_similarity_join_finds(spark, awkward_dir, points):
+    joined = hasher(0.1, 3).fit(points[1]).approxSimilarityJoin(*points, threshold=1.5)
+    pairs = joined.select("datasetA.user_id", "datasetB.movie_id", "distCol").toArrow()
+    expected = f"""
+        WITH {SPLIT}
+        SELECT user_id, movie_id, round(distCol, 6) AS distance,
+               row_number() OVER (PARTITION BY user_id ORDER BY distance, movie_id)::INT AS rank
+        FROM pairs ANTI JOIN train USING (user_id, movie_id) QUALIFY rank <= 12"""
+    settings = ContentSettings(bucket_length=0.1, num_tables=3)
+    lists = recommendation.content_recommendations(spark, awkward_dir, 12, settings)
+    assert_same_rows(lists, run_sql(awkward_dir, expected, pairs=pairs))
 
 
-def test_plot_word_lists_equal_brute_force(spark, data_dir):
-    lists = recommendation.tfidf_recommendations(spark, data_dir)
-    assert_same_rows(lists, run_sql(data_dir, NEAREST_PLOTS))
+def test_hash_settings_are_judged_as_by_comparing_all_pairs(spark, awkward_dir, points):
+    def buckets(rows, length: float) -> dict:
+        hashed = hasher(length, 5).fit(rows).transform(rows)
+        return {key: np.ravel(hashes) for key, _, hashes in hashed.collect()}
 
-
-def test_hash_settings_are_judged_as_by_comparing_all_pairs(spark, awkward_dir):
-    def buckets(statement: str, key: str, length: float) -> dict:
-        rows = spark.createDataFrame(run_sql(awkward_dir, statement))
-        rows = rows.select(key, array_to_vector(F.col("features")).alias("vector"))
-        hasher = BucketedRandomProjectionLSH(
-            inputCol="vector", outputCol="hashes", bucketLength=length, numHashTables=5, seed=SEED
-        )
-        return {row[key]: np.ravel(row.hashes) for row in hasher.fit(rows).transform(rows).collect()}
-
-    test_users = f"WITH {SPLIT} FROM ({features_sql.USER_PROFILES}) SEMI JOIN test USING (user_id)"
-    top_ten = f"SELECT user_id, movie_id FROM ({recommendation_sql.NEAREST_UNSEEN_MOVIES}) WHERE rank <= 10"
-    true_pairs, expected = tuples(run_sql(awkward_dir, top_ten)), []
+    exact = tuples(run_sql(awkward_dir, recommendation_sql.NEAREST_UNSEEN_MOVIES))
+    true_pairs, expected = [(user, movie) for user, movie, _, rank in exact if rank <= 10], []
     for length in (0.02, 0.1, 2.0):
-        users = buckets(test_users, "user_id", length)
-        movies = buckets(features_sql.MOVIE_PROFILES, "movie_id", length)
+        users, movies = (buckets(rows, length) for rows in points)
         for tables in (1, 3, 5):
             meet = {(u, m): (users[u] == movies[m])[:tables].any() for u in users for m in movies}
             recall = np.mean([meet[pair] for pair in true_pairs])
             expected.append((length, tables, len(true_pairs), recall, np.mean(list(meet.values()))))
-    np.testing.assert_allclose(tuples(evaluation.content_search_tuning(spark, awkward_dir)), expected)
-
-
-def test_the_widest_hash_setting_finds_nearly_all_matches(spark, sample_dir):
-    *_, (length, tables, _, recall, _) = tuples(evaluation.content_search_tuning(spark, sample_dir))
-    assert (length, tables) == (2.0, 5) and recall >= 0.9
-
-
-def test_hash_settings_have_no_shares_without_pairs(spark, empty_dir):
-    rows = tuples(evaluation.content_search_tuning(spark, empty_dir))
-    assert [row[2:] for row in rows] == [(0, None, None)] * 9
+    judged = evaluation.content_search_tuning(spark, awkward_dir)
+    np.testing.assert_allclose(tuples(judged), expected)
+
+
+@pytest.mark.parametrize("job", [evaluation.content_search_tuning])
+def test_the_widest_hash_setting_finds_nearly_all_matches(result_of, data_dir, empty_dir, job):
+    rows = tuples(result_of(job))
+    if data_dir == empty_dir:
+        assert [row[2:] for row in rows] == [(0, None, None)] * 9
+    else:
+        length, tables, _, recall, _ = rows[-1]
+        assert (length, tables) == (2.0, 5) and recall >= 0.9

@@ -49,9 +49,9 @@ def one_hot_model(tmp_path_factory) -> str:
 
 def decomposition(data_dir: str) -> tuple[list[int], np.ndarray, np.ndarray]:
     """The good movies, their unit-length leading coordinates, and the variance shares, by SVD."""
-    rows = run_sql(data_dir, "FROM encoder_vectors ORDER BY movie_id").to_pylist()
-    copies = Counter(row["movie_id"] for row in rows)
-    vectors = {r["movie_id"]: np.array(r["embedding"], float) for r in rows if copies[r["movie_id"]] == 1}
+    rows = tuples(run_sql(data_dir, "FROM encoder_vectors"))
+    copies = Counter(movie for movie, _ in rows)
+    vectors = {movie: np.array(vector, float) for movie, vector in rows if copies[movie] == 1}
     good = {movie: v for movie, v in vectors.items() if v.shape == (768,) and np.isfinite(v).all()}
     matrix = np.stack(list(good.values()))
     left, spread, _ = np.linalg.svd(matrix - matrix.mean(axis=0), full_matrices=False)
@@ -83,7 +83,8 @@ def test_reduction_agrees_with_a_full_decomposition(spark, request, folder, tmp_
 
 @pytest.mark.parametrize("count", [0, 1, 7])
 def test_vectors_without_variance_reduce_to_zero(spark, tmp_path, count):
-    data_dir = write_tables(tmp_path, encoder_vectors=[(movie, [0.1] * 768) for movie in range(count)])
+    all_alike = [(movie, [0.1] * 768) for movie in range(count)]
+    data_dir = write_tables(tmp_path, encoder_vectors=all_alike)
     reduced = tuples(embedding.reduce_embeddings(spark, data_dir))
     assert reduced == [(movie, [0.0] * 64) for movie in range(count)]
     explained = tuples(embedding.embedding_explained_variance(spark, data_dir))
@@ -101,7 +102,8 @@ def test_a_large_mean_does_not_swamp_the_variance(spark):
 def test_long_texts_are_encoded_whole(spark, one_hot_model):
     texts = [(1, "a"), (2, "a " * 30 + "c " * 40), (3, "b b b c c c c")]
     model = SentenceModel(one_hot_model, max_tokens=8, batch_size=3)
-    assert tuples(model.encode(constant_table(spark, texts, "movie_id long, text string").coalesce(1))) == [
+    in_one_task = constant_table(spark, texts, "movie_id long, text string").coalesce(1)
+    assert tuples(model.encode(in_one_task)) == [
         (1, [0, 1, 0, 0]),
         (2, pytest.approx([0, 0.6, 0, 0.8])),
         (3, pytest.approx([0, 0, 0.6, 0.8])),
@@ -109,10 +111,9 @@ def test_long_texts_are_encoded_whole(spark, one_hot_model):
 
 
 def test_encoding_checks_the_shape_of_its_result(spark, awkward_dir, one_hot_model):
-    vectors = tuples(embedding.encode_overviews(spark, awkward_dir, one_hot_model, width=len(WORDS)))
-    assert [(movie,) for movie, _ in vectors] == tuples(
-        run_sql(awkward_dir, "SELECT movie_id FROM enriched_movies")
-    )
+    vectors = embedding.encode_overviews(spark, awkward_dir, one_hot_model, width=len(WORDS))
+    movies = run_sql(awkward_dir, "SELECT movie_id FROM enriched_movies")
+    assert tuples(vectors.select("movie_id")) == tuples(movies)
     with pytest.raises(ValueError, match="768 values"):
         embedding.encode_overviews(spark, awkward_dir, one_hot_model)
 

@@ -8,17 +8,14 @@ import pytest
 from reelrank.operators.audience import genre_audience
 from reelrank.operators.sketches import LogLog
 from reelrank.operators.summaries import QUARTILES, describe_integer_columns
-from reelrank.plans import exploration, feed, sketching
-from reelrank.plans.common_sql import FEED
-from reelrank.plans.exploration_sql import RATINGS_WITH_GENRES
+from reelrank.plans import exploration, feed, feed_sql, sketching, sketching_sql
 from reelrank.sources.tables import read_tables
 from tests.support import run_sql, tuples
 
-
-def assert_counts_close(estimated: list[tuple], true: list[tuple]) -> None:
-    assert [row[:2] for row in estimated] == [row[:2] for row in true]
-    for (*_, estimate), (*_, users) in zip(estimated, true):
-        assert abs(estimate - users) <= max(2, 0.1 * users)
+EXACT_COUNTS = {
+    sketching.approx_users_per_genre: sketching_sql.EXACT_USERS_PER_GENRE,
+    feed.stream_daily_users: feed_sql.EXACT_DAILY_USERS,
+}
 
 
 def assert_describes(summary, values: list[int]) -> None:
@@ -32,7 +29,8 @@ def assert_describes(summary, values: list[int]) -> None:
     assert summary.stddev == pytest.approx(deviation)
     assert summary.mean == pytest.approx(statistics.mean(values))
     for name, share in QUARTILES.items():
-        first, last = bisect.bisect_left(values, summary[name]) + 1, bisect.bisect(values, summary[name])
+        first = bisect.bisect_left(values, summary[name]) + 1
+        last = bisect.bisect_right(values, summary[name])
         assert first <= last
         assert first - (0.001 * count + 1) <= share * count <= last + (0.001 * count + 1)
 
@@ -51,10 +49,12 @@ def test_quartiles_of_long_ids_are_values_of_the_column(spark):
     assert_describes(summary, list(ids))
 
 
-def test_genre_audiences_are_close(spark, data_dir):
-    true = f"SELECT genre, count(*), count(DISTINCT user_id) FROM ({RATINGS_WITH_GENRES}) GROUP BY ALL"
-    estimated = sketching.approx_users_per_genre(spark, data_dir)
-    assert_counts_close(tuples(estimated), tuples(run_sql(data_dir, true)))
+@pytest.mark.parametrize("job", EXACT_COUNTS)
+def test_ratings_are_counted_exactly_and_users_closely(result_of, data_dir, job):
+    estimated, true = tuples(result_of(job)), tuples(run_sql(data_dir, EXACT_COUNTS[job]))
+    assert [row[:2] for row in estimated] == [row[:2] for row in true]
+    for (*_, estimate), (*_, users) in zip(estimated, true):
+        assert abs(estimate - users) <= max(2, 0.1 * users)
 
 
 def test_genre_audiences_ignore_repeats_and_row_order(spark, sample_dir):
@@ -66,14 +66,6 @@ def test_genre_audiences_ignore_repeats_and_row_order(spark, sample_dir):
     assert once == twice
 
 
-def test_daily_users_are_close(spark, data_dir):
-    true = f"""
-        WITH {FEED}
-        SELECT make_timestamp(rated_epoch * 1000000)::DATE, count(*), count(DISTINCT user_id)
-        FROM feed GROUP BY ALL"""
-    assert_counts_close(tuples(feed.stream_daily_users(spark, data_dir)), tuples(run_sql(data_dir, true)))
-
-
 def test_loglog_is_close_once_values_outnumber_registers(spark):
     loglog = LogLog()
     estimate = loglog.estimates(loglog.sketch(spark.range(200_000), "id")).first().loglog_estimate

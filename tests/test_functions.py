@@ -34,8 +34,8 @@ def test_json_object_accepts_nothing_but_one_strict_object(evaluate):
     good = ["{}", ' {"a": "x"}\n', '{"a": "x", "a": "y"}', '{"b": [1, {"c": null}]}']
     bad = ["", "null", "5", '[{"a": "x"}]', '{"a": "x",}', '{"a": NaN}', "{'a': 'x'}", "{}{}"]
     bad += ["{},{}", "{}]", '{},{"_end": "guess"}]', '{"a": "raw\ttab"}', None]
-    parsed = evaluate(lambda body: text.json_object(body, "a string").isNotNull(), "string", good + bad)
-    assert parsed == [True] * len(good) + [False] * len(bad)
+    parsed = evaluate(lambda body: text.json_object(body, "a string"), "string", good + bad)
+    assert [value is not None for value in parsed] == [True] * len(good) + [False] * len(bad)
 
 
 def test_patterns_cope_with_very_long_texts(evaluate):

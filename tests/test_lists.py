@@ -1,49 +1,27 @@
-"""Popularity lists, fusion, ranking metrics, reranking and the main run."""
+"""Popularity lists, fusion, ranking metrics and reranking."""
+
+import math
 
 import numpy as np
 import pytest
 from pyspark.mllib.evaluation import RankingMetrics
 from pyspark.sql import functions as F
 
-from reelrank.operators.fusion import fuse_lists, stack_lists
-from reelrank.operators.metrics import RankingEvaluator
-from reelrank.plans import candidates, candidates_sql, evaluation, recommendation, splitting
+from reelrank.operators.fusion import fuse_lists
+from reelrank.operators.lists import pack_scored, stack_lists, unpack
+from reelrank.operators.metrics import MetricSettings, RankingEvaluator
+from reelrank.plans import candidates, candidates_sql
 from reelrank.plans.common import load_holdout
-from reelrank.plans.common_sql import MEAN_QUALITY, RANKING_QUALITY, SPLIT
-from reelrank.plans.recommendation_sql import NEAREST_UNSEEN_MOVIES, POPULARITY_LISTS
+from reelrank.plans.common_sql import SPLIT
+from reelrank.plans.recommendation_sql import POPULARITY_LISTS
 from reelrank.recommenders.popular import PopularityRecommender
 from reelrank.recommenders.reranking import rerank
 from reelrank.sources.tables import constant_table
 from tests.support import assert_same_rows, run_sql, tuples
 
-FUSED = f"""
-members AS (
-    SELECT 'als' AS model, user_id, movie_id, rank FROM als_lists
-    UNION ALL SELECT 'content', user_id, movie_id, rank FROM ({NEAREST_UNSEEN_MOVIES})
-),
-fused AS (
-    SELECT user_id,
-           row_number() OVER (PARTITION BY user_id ORDER BY round(score, 12) DESC, movie_id)::INT
-               AS rank,
-           * EXCLUDE (user_id)
-    FROM (
-        SELECT user_id, movie_id, sum(1 / (60 + rank)) AS score,
-               min(rank) FILTER (model = 'als') AS als_rank,
-               min(rank) FILTER (model = 'content') AS content_rank
-        FROM members GROUP BY ALL
-    )
-    QUALIFY rank <= 1000
-)"""
-
 
 def ranked(spark, lists: dict[int, list[int]]):
-    rows = [(user, movie, rank) for user, movies in lists.items() for rank, movie in enumerate(movies, 1)]
-    return constant_table(spark, rows, "user_id long, movie_id long, rank int")
-
-
-@pytest.fixture(scope="module")
-def als_lists(spark, sample_dir):
-    return recommendation.als_recommendations(spark, sample_dir).toArrow()
+    return constant_table(spark, lists.items(), "user_id long, movie_ids array<long>")
 
 
 @pytest.mark.parametrize(("page_size", "k"), [(1, 5), (4, 10), (7, 1000)])
@@ -52,15 +30,15 @@ def test_popularity_lists_do_not_depend_on_the_page_size(spark, awkward_dir, pag
     lists = PopularityRecommender(page_size).fit(holdout.train).recommend(holdout.test_users, k)
     expected = f"""
         WITH {SPLIT}, {POPULARITY_LISTS}
+        SELECT user_id, movie_id, score, rank
         FROM popularity_lists SEMI JOIN test USING (user_id) WHERE rank <= {k}"""
-    assert_same_rows(lists, run_sql(awkward_dir, expected))
+    assert_same_rows(unpack(lists), run_sql(awkward_dir, expected))
 
 
 def test_fusion_adds_reciprocal_ranks_within_its_depth(spark):
-    lists = stack_lists(
-        a=ranked(spark, {1: [10, 11, 12]}), b=ranked(spark, {1: [12, 10]}), c=ranked(spark, {1: [9]})
-    )
-    fused = fuse_lists(lists, ["a", "b", "c"], depth=2, k=3)
+    movies = {"a": [10, 11, 12], "b": [12, 10], "c": [9]}
+    lists = stack_lists(**{name: ranked(spark, {1: listed}) for name, listed in movies.items()})
+    fused = unpack(fuse_lists(lists, ["a", "b", "c"], depth=2, k=3))
     assert tuples(fused.select("rank", "movie_id", "a_rank", "b_rank", "score")) == [
         (1, 10, 1, 2, pytest.approx(0.0325225, abs=1e-7)),
         (2, 9, None, None, 1 / 61),
@@ -74,73 +52,54 @@ def test_ranking_metrics_agree_with_mllib(spark):
     liked = {user: rng.permutation(40)[: rng.integers(3, 12)].tolist() for user in range(50)}
     rows = [(user, movie, 5) for user, movies in liked.items() for movie in movies]
     test = constant_table(spark, rows, "user_id long, movie_id long, rating int")
-    evaluator = RankingEvaluator(test, precision_k=3, recall_k=20, ndcg_k=7)
+    evaluator = RankingEvaluator(test, MetricSettings(precision_k=3, recall_k=20, ndcg_k=7))
     mllib = RankingMetrics(spark.sparkContext.parallelize([(lists[u], liked[u]) for u in lists]))
     expected = ("a", 50, mllib.precisionAt(3), mllib.recallAt(20), mllib.ndcgAt(7))
-    assert tuples(evaluator.means(stack_lists(a=ranked(spark, lists)), ["a"])) == [pytest.approx(expected)]
-
-
-def test_hybrid_lists_fuse_those_of_both_recommenders(spark, sample_dir, als_lists):
-    expected = run_sql(sample_dir, f"WITH {FUSED} FROM fused", als_lists=als_lists)
-    assert_same_rows(recommendation.hybrid_recommendations(spark, sample_dir), expected)
-
-
-def test_the_main_run_reports_the_quality_of_its_own_lists(spark, sample_dir, als_lists):
-    expected = f"""
-        WITH {SPLIT}, {FUSED},
-        judged_lists AS (FROM members UNION ALL SELECT 'hybrid', user_id, movie_id, rank FROM fused),
-        {RANKING_QUALITY}
-        SELECT model, {MEAN_QUALITY} FROM user_quality GROUP BY model"""
-    report = evaluation.evaluate_recommenders(spark, sample_dir)
-    times = ["train_seconds", "inference_seconds", "total_seconds"]
-    assert_same_rows(report.drop(*times), run_sql(sample_dir, expected, als_lists=als_lists))
-    for model, train, inference, total in tuples(report.select("model", *times)):
-        assert (train == 0) == (model == "hybrid") and inference > 0 and total == train + inference
+    means = evaluator.means(stack_lists(a=ranked(spark, lists)), ["a"])
+    assert tuples(means) == [pytest.approx(expected)]
 
 
-def test_collaborative_lists_beat_chance(sample_dir, als_lists):
-    hit_rates = f"""
-        WITH {SPLIT}, liked AS (SELECT DISTINCT user_id, movie_id, 1 AS hit FROM test WHERE rating >= 4)
-        SELECT avg(coalesce(hit, 0)) FILTER (rank <= 10), avg(coalesce(hit, 0))
-        FROM als_lists LEFT JOIN liked USING (user_id, movie_id)"""
-    [(in_top_ten, anywhere)] = tuples(run_sql(sample_dir, hit_rates, als_lists=als_lists))
-    assert in_top_ten > anywhere
+@pytest.mark.parametrize(("column", "expected"), [("score", [10, 11]), ("distance", [10, 13])])
+def test_scored_rows_are_ranked_in_the_direction_of_their_column(spark, column, expected):
+    rows = [(1, 10, 0.0), (1, 10, 9.0), (1, 12, 5.0), (1, 11, 5.0), (1, 13, 1.0)]
+    rows += [(1, 14, math.inf), (1, 15, math.nan), (2, 10, None)]
+    scored = constant_table(spark, rows, f"user_id long, movie_id long, {column} double")
+    assert tuples(pack_scored(scored, 2)) == [(1, expected)]
 
 
-def test_the_main_run_can_start_from_stored_split_folders(spark, awkward_dir, tmp_path):
-    splitting.split_ratings(spark, awkward_dir, str(tmp_path), test_ratio=0.5)
-    report = evaluation.evaluate_recommenders(spark, awkward_dir, split_dir=str(tmp_path))
-    active = "SELECT user_id FROM ratings GROUP BY ALL HAVING count(*) >= 20"
-    assert {row.users for row in report.collect()} == {len(run_sql(awkward_dir, active))}
-
-
-def test_the_main_run_copes_without_any_rows(spark, empty_dir):
-    report = evaluation.evaluate_recommenders(spark, empty_dir).select("users", "ndcg_at_10")
-    assert tuples(report) == [(0, None)] * 3
-
-
-def test_reranking_reorders_every_fused_candidate(spark, data_dir, sample_dir):
-    reranked = candidates.rerank_candidates(spark, data_dir)
-    expected = f"""
-        SELECT user_id, movie_id, features.label, probability,
-               row_number() OVER (PARTITION BY user_id ORDER BY probability DESC, movie_id)::INT AS rank
-        FROM ({candidates_sql.RERANKER_FEATURES}) AS features
-        LEFT JOIN reranked USING (user_id, movie_id)"""
-    rows = reranked.toArrow()
-    assert_same_rows(reranked, run_sql(data_dir, expected, reranked=rows))
-    rows = rows.to_pandas()
+@pytest.mark.parametrize("job", [candidates.rerank_candidates])
+def test_reranking_reorders_every_fused_candidate(result_of, data_dir, follows_tastes, job):
+    reranked = result_of(job)
+    expected = run_sql(data_dir, candidates_sql.CANDIDATES_BY_PROBABILITY, reranked=reranked)
+    assert_same_rows(reranked, expected)
+    rows = reranked.to_pandas()
     assert rows.probability.between(0, 1).all()
-    if data_dir == sample_dir:
+    if follows_tastes:
         liked, others = (rows.probability[rows.label == label].to_numpy() for label in (1, 0))
         assert (liked[:, None] > others).mean() >= 0.65
 
 
+@pytest.mark.parametrize("job", [candidates.rerank_metrics])
+def test_reranked_lists_are_judged_beside_the_fused_ones(result_of, data_dir, job):
+    reranked = result_of(candidates.rerank_candidates)
+    expected = run_sql(data_dir, candidates_sql.QUALITY_AFTER_RERANKING, reranked=reranked)
+    assert_same_rows(result_of(job), expected)
+
+
 def test_a_users_own_labels_do_not_move_their_list(spark, awkward_dir):
     features = spark.createDataFrame(run_sql(awkward_dir, candidates_sql.RERANKER_FEATURES))
     is_own = F.col("user_id") == 9
     flipped = features.withColumn("label", F.abs(F.col("label") - is_own.cast("int")))
     before, after = (
-        tuples(rerank(rows).where(is_own).select("movie_id", "probability")) for rows in (features, flipped)
+        tuples(rerank(rows).where(is_own).select("movie_id", "probability"))
+        for rows in (features, flipped)
     )
     assert before
     np.testing.assert_allclose(before, after, rtol=1e-6)
+
+
+def test_boosted_trees_learn_what_no_straight_line_can(spark, awkward_dir):
+    features = spark.createDataFrame(run_sql(awkward_dir, candidates_sql.RERANKER_FEATURES))
+    in_the_middle = features.withColumn("label", F.col("movie_rows").between(1, 20).cast("int"))
+    reranked = rerank(in_the_middle, "boosted_trees", folds=2).toPandas()
+    assert (reranked.probability.round() == reranked.label).mean() > 0.95

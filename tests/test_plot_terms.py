@@ -12,8 +12,8 @@ from tests.support import run_sql, tuples
 
 
 def terms_by_movie(data_dir: str) -> dict[int, list[str]]:
-    overviews = tuples(run_sql(data_dir, "SELECT movie_id, coalesce(overview, '') FROM enriched_movies"))
-    return {movie: regex.findall(r"[\p{L}\p{N}]+", text.lower()) for movie, text in overviews}
+    plots = tuples(run_sql(data_dir, "SELECT movie_id, overview FROM enriched_movies"))
+    return {movie: regex.findall(r"[\p{L}\p{N}]+", (text or "").lower()) for movie, text in plots}
 
 
 def true_pairs(terms: dict[int, list[str]]) -> set[tuple]:
@@ -36,12 +36,14 @@ def test_hashed_terms_keep_the_counts(spark, data_dir):
         assert buckets == sorted(set(buckets)) and all(0 <= bucket < 2**18 for bucket in buckets)
         if len(buckets) == len(set(terms[movie])):
             assert sorted(counts) == sorted(Counter(terms[movie]).values())
-    assert sum(len(row[2]) for row in rows) >= 0.99 * sum(len(set(words)) for words in terms.values())
+    distinct_terms = sum(len(set(words)) for words in terms.values())
+    assert sum(len(buckets) for _, _, buckets, _ in rows) >= 0.99 * distinct_terms
 
 
-def test_similar_overviews_are_true_pairs_and_nearly_all_of_them(spark, data_dir):
+@pytest.mark.parametrize("job", [features.similar_overviews])
+def test_similar_overviews_are_true_pairs_and_nearly_all_of_them(result_of, data_dir, job):
     truth = true_pairs(terms_by_movie(data_dir))
-    found = tuples(features.similar_overviews(spark, data_dir))
+    found = tuples(result_of(job))
     assert len(found) == len(set(found)) >= 0.9 * len(truth)
     assert {pair for pair in truth if pair[2] == 1} <= set(found) <= truth
 

@@ -24,8 +24,16 @@ def test_merging_the_same_delivery_again_changes_nothing(spark, awkward_dir, tmp
     assert files_in(tmp_path) == stored
 
 
+def test_a_second_load_replaces_the_first_and_keeps_it(spark, awkward_dir, tmp_path):
+    first = tuples(ingestion.load_user_lines(spark, awkward_dir, str(tmp_path)))
+    assert tuples(ingestion.load_user_lines(spark, awkward_dir, str(tmp_path))) == first
+    (kept,) = tmp_path.glob("_replaced/loaded_users.parquet-*")
+    assert tuples(pq.read_table(kept)) == first
+
+
 def test_a_second_enrichment_adds_nothing(spark, awkward_dir, tmp_path, caplog):
-    [(processed, skipped, failed, total)] = tuples(run_sql(awkward_dir, enrichment_sql.ENRICHMENT_COUNTERS))
+    counters = run_sql(awkward_dir, enrichment_sql.ENRICHMENT_COUNTERS)
+    [(processed, skipped, failed, total)] = tuples(counters)
     with caplog.at_level(logging.INFO, "reelrank"):
         assert enrichment.enrich_movies(spark, awkward_dir, str(tmp_path)).count() == processed > 0
         assert enrichment.enrich_movies(spark, awkward_dir, str(tmp_path)).count() == 0
@@ -46,6 +54,7 @@ def test_leftovers_of_a_crashed_write_are_not_stored(spark, awkward_dir, tmp_pat
 
 
 def test_enrichment_can_start_a_new_file_with_fewer_actors(spark, awkward_dir, tmp_path):
-    inputs = (table_path(awkward_dir, name) for name in ("movies", "movie_links", "metadata_responses"))
+    tables = ("movies", "movie_links", "metadata_responses")
+    inputs = (table_path(awkward_dir, name) for name in tables)
     added = enrichment.enrich_metadata_file(spark, *inputs, str(tmp_path / "new.csv"), max_actors=2)
     assert added.where("movie_id = 1").first().actors == "Actor é 0|Actor é 1"

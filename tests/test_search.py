@@ -8,21 +8,23 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelrank.operators.lists import unpack
 from reelrank.search import exact
 from reelrank.search.clustered import ClusteredIndex, build_index
 from reelrank.search.exact import ExactIndex
-from reelrank.search.measures import DotProduct, NegativeDistance, SparseDotProduct
-from reelrank.search.selection import Shard, Wanted
+from reelrank.search.measures import DotProduct, NegativeDistance, SparseCosine
+from reelrank.search.selection import Shard, Wanted, merge_sorted
 from reelrank.sources.tables import constant_table
 from tests.support import tuples
 
-MEASURES = [DotProduct, NegativeDistance, SparseDotProduct]
+MEASURES = [DotProduct, NegativeDistance, SparseCosine]
 
 
 def as_vectors(matrix: np.ndarray, measure) -> pa.Array:
-    if measure is not SparseDotProduct:
+    if measure is not SparseCosine:
         return pa.array(list(matrix))
-    return pa.array([[{"term": t, "weight": row[t]} for t in np.flatnonzero(row)] for row in matrix])
+    kind = pa.struct({"terms": pa.list_(pa.int64()), "weights": pa.list_(pa.float64())})
+    return pa.array([{"terms": row.nonzero()[0], "weights": row[row != 0]} for row in matrix], kind)
 
 
 def frame(spark, name: str, matrix: np.ndarray, measure=DotProduct):
@@ -50,10 +52,14 @@ def brute_force(queries, items, measure, wanted: Wanted, excluded=frozenset()) -
 
 
 def whole_numbers(rng, count: int, measure) -> np.ndarray:
-    """Vectors whose scores are exact and often tie; sparse ones have common and rare terms."""
-    if measure is not SparseDotProduct:
+    """Vectors whose scores are exact and often tie; sparse ones mix common and rare terms."""
+    if measure is not SparseCosine:
         return rng.integers(-3, 4, (count, 4)).astype(float)
-    return rng.integers(1, 4, (count, 400)) * (rng.random((count, 400)) < 3 / np.arange(1, 401)) * 1.0
+    vectors, frequencies = np.zeros((count, 400)), 1 / np.arange(1, 401)
+    for vector in vectors:
+        terms = rng.choice(400, 10, replace=False, p=frequencies / frequencies.sum())
+        vector[terms] = [0.5] * 2 + [0.25] * 8
+    return vectors
 
 
 @settings(max_examples=60, deadline=None, database=None)
@@ -75,7 +81,24 @@ def test_a_shard_picks_what_a_full_sort_would(seed, count, measure, wanted):
         pa.table(requests | {"floor": [-math.inf] * 3})
     )
     pairs = {(query, item) for query, ids in enumerate(excluded) for item in ids}
-    assert tuples(pa.Table.from_batches(batches)) == brute_force(queries, items, measure, wanted, pairs)
+    found = [
+        (query, item, score, rank)
+        for query, item_ids, scores in tuples(pa.Table.from_batches(batches))
+        for rank, (item, score) in enumerate(zip(item_ids, scores), 1)
+    ]
+    assert sorted(found) == brute_force(queries, items, measure, wanted, pairs)
+
+
+def test_lists_are_merged_across_batches_and_count_an_item_once():
+    lists = [(1, [item, 1000], [item % 100.0, -1.0]) for item in range(300)]
+    lists += [(2, [7], [0.5]), (3, [9, 8], [2.0, 1.0]), (3, [9], [2.0])]
+    table = pa.table(dict(zip(["query_id", "item_ids", "scores"], zip(*lists))))
+    merged = merge_sorted(iter(table.to_batches(max_chunksize=7)), Wanted(4))
+    assert tuples(pa.Table.from_batches(merged)) == [
+        (1, [99, 199, 299, 98], [99, 99, 99, 98]),
+        (2, [7], [0.5]),
+        (3, [9, 8], [2, 1]),
+    ]
 
 
 @pytest.mark.parametrize("shard_bytes", [8, 2**20], ids=["sharded", "broadcast"])
@@ -84,7 +107,7 @@ def test_scores_that_round_alike_tie(spark, shard_bytes):
     found = ExactIndex(items, DotProduct, shard_bytes).search(
         frame(spark, "query_id", np.ones((1, 1))), Wanted(2, decimals=4)
     )
-    assert tuples(found) == [(0, 1, 0.99996, 1), (0, 2, 1.00004, 2)]
+    assert tuples(unpack(found)) == [(0, 1, 0.99996, 1), (0, 2, 1.00004, 2)]
 
 
 @pytest.mark.parametrize("shard_bytes", [2000, 2**20], ids=["sharded", "broadcast"])
@@ -93,7 +116,7 @@ def test_scores_that_round_alike_tie(spark, shard_bytes):
     [
         (DotProduct, Wanted(7)),
         (NegativeDistance, Wanted(90, 6, above=-4.0)),
-        (SparseDotProduct, Wanted(5, 9, above=0.0)),
+        (SparseCosine, Wanted(5, 9, above=0.0)),
     ],
     ids=["dot", "distance", "sparse"],
 )
@@ -101,32 +124,35 @@ def test_exact_search_equals_brute_force(spark, measure, wanted, shard_bytes):
     rng = np.random.default_rng(2)
     queries, items = whole_numbers(rng, 60, measure), whole_numbers(rng, 300, measure)
     items[:100] = items[0]
-    excluded = {(0, item) for item in range(298)} | {(q, i) for q, i in rng.integers(0, 320, (900, 2))}
+    excluded = {(0, item) for item in range(298)} | set(map(tuple, rng.integers(0, 320, (900, 2))))
     index = ExactIndex(frame(spark, "item_id", items, measure), measure, shard_bytes)
     found = index.search(
         frame(spark, "query_id", queries, measure), wanted, pair_frame(spark, [*excluded] * 2)
     )
-    assert tuples(found) == brute_force(queries, items, measure, wanted, excluded)
+    assert tuples(unpack(found)) == brute_force(queries, items, measure, wanted, excluded)
 
 
 def test_shards_of_short_vectors_are_not_visited(spark, monkeypatch):
     rng = np.random.default_rng(3)
     queries, items = rng.random((40, 4)), rng.random((500, 4)) * rng.lognormal(size=(500, 1))
-    visits, match_in_tiles = [], exact.match_in_tiles
+    visits, match_in_cells = [], exact.match_in_cells
 
     def count_visits(requests, *rest):
         visits.append(requests.count())
-        return match_in_tiles(requests, *rest)
+        return match_in_cells(requests, *rest)
 
-    monkeypatch.setattr(exact, "match_in_tiles", count_visits)
+    monkeypatch.setattr(exact, "match_in_cells", count_visits)
     index = ExactIndex(frame(spark, "item_id", items), DotProduct, shard_bytes=10 * 4 * 8)
     found = index.search(frame(spark, "query_id", queries), Wanted(8))
-    np.testing.assert_allclose(tuples(found), brute_force(queries, items, DotProduct, Wanted(8)))
+    expected = brute_force(queries, items, DotProduct, Wanted(8))
+    np.testing.assert_allclose(tuples(unpack(found)), expected)
     assert 0 < visits[0] < 0.1 * len(queries) * 49
 
 
-@pytest.mark.parametrize("measure", [DotProduct, NegativeDistance])
-@pytest.mark.parametrize(("noise", "most_visited"), [(0.6, 40), (100, 100)], ids=["clumped", "even"])
+@pytest.mark.parametrize(
+    ("measure", "noise", "most_visited"),
+    [*((measure, 0.6, 40) for measure in MEASURES), *((m, 100, 100) for m in MEASURES[:2])],
+)
 def test_clustered_search_reaches_its_recall(spark, caplog, measure, noise, most_visited):
     rng = np.random.default_rng(4)
     topics = rng.normal(size=(30, 12))
@@ -137,12 +163,15 @@ def test_clustered_search_reaches_its_recall(spark, caplog, measure, noise, most
     excluded = {(0, item) for item in range(2900)}
 
     # The thousand copies are too many for one shard.
-    index = ClusteredIndex(ExactIndex(frame(spark, "item_id", items), measure, 800 * 12 * 8), 40)
+    all_items = ExactIndex(frame(spark, "item_id", items, measure), measure, 800 * 12 * 8)
+    asking = frame(spark, "query_id", queries, measure)
     with caplog.at_level("INFO", "reelrank"):
-        found = tuples(index.search(frame(spark, "query_id", queries), wanted, pair_frame(spark, excluded)))
+        lists = ClusteredIndex(all_items, 40).search(asking, wanted, pair_frame(spark, excluded))
 
+    found = tuples(unpack(lists))
     scores = {(query, item): score for query, item, score, _ in found}
-    truth = {(q, i): score for q, i, score, _ in brute_force(queries, items, measure, wanted, excluded)}
+    expected = brute_force(queries, items, measure, wanted, excluded)
+    truth = {(query, item): score for query, item, score, _ in expected}
     shared = scores.keys() & truth.keys()
     assert len(shared) >= 0.95 * len(truth)
     assert all(math.isclose(scores[pair], truth[pair]) for pair in shared)

@@ -23,7 +23,9 @@ def schema(spark) -> StructType:
     return StructType.fromDDL("id long, text string")
 
 
-@pytest.mark.parametrize("line_format", [RATING_LINES, MOVIE_LINES, USER_LINES], ids=lambda f: f.file_name)
+@pytest.mark.parametrize(
+    "line_format", [RATING_LINES, MOVIE_LINES, USER_LINES], ids=lambda kind: kind.file_name
+)
 def test_a_line_is_valid_exactly_if_it_has_no_fault(spark, line_format):
     parts = itertools.product(["", "1", "1::", ":", "\n"], repeat=6)
     lines = constant_table(spark, [[line] for line in {"".join(p) for p in parts}], "line string")
@@ -77,7 +79,8 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
     shared = spark.conf.get(scratch.CHECKPOINT_SETTING)
     outer = scratch.materialize(spark.range(3), "outer")
     with scratch.scratch_scope(spark):
-        inner_file = Path(scratch.materialize(spark.range(3), "inner").inputFiles()[0][len("file://") :])
+        inner = scratch.materialize(spark.range(3), "inner")
+        inner_file = Path(inner.inputFiles()[0].removeprefix("file://"))
         assert inner_file.exists() and inner_file.is_relative_to(shared)
     assert not inner_file.exists()
     assert outer.agg(F.sum("id")).first()[0] == 3

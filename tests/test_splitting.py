@@ -15,7 +15,10 @@ def lines_in(folder) -> list[str]:
 
 @pytest.mark.parametrize(
     ("ratio", "expected"),
-    [(0.2, [(5, 1), (14, 2), (15, 3), (100, 20)]), (0.29, [(4, 1), (5, 1), (14, 4), (15, 4), (100, 29)])],
+    [
+        (0.2, [(5, 1), (14, 2), (15, 3), (100, 20)]),
+        (0.29, [(4, 1), (5, 1), (14, 4), (15, 4), (100, 29)]),
+    ],
 )
 def test_test_rows_per_user_are_rounded_down_exactly(spark, ratio, expected):
     rows = [(size, movie, 3, movie) for size in (4, 5, 14, 15, 100) for movie in range(size)]

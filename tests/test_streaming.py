@@ -1,15 +1,18 @@
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelrank.plans import feed, feed_sql
+from reelrank.plans.feed import StreamSettings
 from reelrank.sources.keyed_table import KeyedTable
 from reelrank.sources.tables import table_path
 from reelrank.streaming.ratings import movie_statistics
-from reelrank.streaming.runner import StreamJob, read_feed
+from reelrank.streaming.runner import StreamJob
+from reelrank.streaming.source import RatingFeed
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, run_sql, write_rows, write_tables
+from tests.support import assert_same_rows, run_sql, tuples, write_rows, write_tables
 
 STATEFUL_JOBS = [
     feed.stream_distinct_users,
@@ -35,18 +38,19 @@ def landing(tmp_path):
     return data_dir, land
 
 
-@pytest.mark.parametrize("job", [feed.stream_movie_sample, *STATEFUL_JOBS], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [feed.stream_movie_sample, *STATEFUL_JOBS])
 def test_restarts_and_a_replayed_batch_change_nothing(spark, awkward_dir, landing, tmp_path, job):
     data_dir, land = landing
     output = tmp_path / "output"
+    settings = StreamSettings(str(output))
     for third in range(2):
         land(third)
-        job(spark, data_dir, str(output))
+        job(spark, data_dir, settings)
     # As after a crash between storing the second batch's result and recording that it is done.
     for record in output.glob("*/checkpoint/commits/*1*"):
         record.unlink()
     land(2)
-    assert_same_rows(job(spark, data_dir, str(output)), job(spark, awkward_dir).toArrow())
+    assert_same_rows(job(spark, data_dir, settings), job(spark, awkward_dir).toArrow())
 
 
 def test_a_failed_write_is_made_up_for_on_restart(spark, awkward_dir, tmp_path, monkeypatch):
@@ -56,8 +60,8 @@ def test_a_failed_write_is_made_up_for_on_restart(spark, awkward_dir, tmp_path,
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
         patch.setattr(KeyedTable, "upsert", compute_then_fail)
-        feed.stream_movie_stats(spark, awkward_dir, str(tmp_path))
-    resumed = feed.stream_movie_stats(spark, awkward_dir, str(tmp_path))
+        feed.stream_movie_stats(spark, awkward_dir, StreamSettings(str(tmp_path)))
+    resumed = feed.stream_movie_stats(spark, awkward_dir, StreamSettings(str(tmp_path)))
     assert_same_rows(resumed, run_sql(awkward_dir, feed_sql.MOVIE_STATISTICS))
 
 
@@ -65,7 +69,7 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, landing,
     data_dir, land = landing
     for third in range(3):
         land(third)
-    lines = read_feed(spark, table_path(data_dir, "rating_lines"), max_batch_bytes=1)
+    lines = RatingFeed(spark, table_path(data_dir, "rating_lines")).stream(max_batch_bytes=1)
     stored = StreamJob(spark, str(tmp_path / "job")).upsert(movie_statistics(lines), ["movie_id"])
     assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) == 4
     assert_same_rows(stored, run_sql(awkward_dir, feed_sql.MOVIE_STATISTICS))
@@ -74,9 +78,24 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, landing,
 def test_running_profiles_keep_their_feature_space(spark, awkward_dir, landing, tmp_path):
     data_dir, land = landing
     land(0)
-    feed.stream_user_profiles(spark, data_dir, str(tmp_path / "output"))
-    write_rows(f"{table_path(data_dir, 'movies')}/new.parquet", "movies", [(600, "N (2030)", "New")])
+    feed.stream_user_profiles(spark, data_dir, StreamSettings(str(tmp_path / "output")))
+    new_movie = (600, "N (2030)", "New")
+    write_rows(f"{table_path(data_dir, 'movies')}/new.parquet", "movies", [new_movie])
     land(1)
     land(2)
-    resumed = feed.stream_user_profiles(spark, data_dir, str(tmp_path / "output"))
+    resumed = feed.stream_user_profiles(spark, data_dir, StreamSettings(str(tmp_path / "output")))
     assert_same_rows(resumed, run_sql(awkward_dir, feed_sql.RECENT_TASTE_PROFILES))
+
+
+def test_a_plain_text_file_can_be_the_feed(spark, empty_dir, tmp_path):
+    # Made-up lines, one of them corrupted.
+    lines = [f"{n % 7}::{n}::4::100" for n in range(60)] + ["broken", "é::1::1::1"]
+    (tmp_path / "ratings.dat").write_text("\n".join(lines), encoding="latin-1")
+    landed = [(n, datetime(2025, 1, 1), line) for n, line in enumerate(lines)]
+    as_table = write_tables(tmp_path / "data", rating_lines=landed)
+
+    settings = StreamSettings(feed_path=str(tmp_path / "ratings.dat"))
+    users = feed.stream_distinct_users(spark, empty_dir, settings)
+    assert_same_rows(users, run_sql(as_table, feed_sql.DISTINCT_USERS))
+    sample = tuples(feed.stream_movie_sample(spark, empty_dir, settings).drop("line_id"))
+    assert sample == tuples(run_sql(as_table, feed_sql.SAMPLED_LINES).drop("line_id")) != []

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelrank.functions.control import computed_once
+
 _SPACE = r"\p{IsWhite_Space}"
 _JSON_SPACE = r"[ \t\r\n]*+"
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"' + _JSON_SPACE
@@ -24,6 +26,7 @@ def digits_to_number(text: Column, max_length: int) -> Column:
 
 
 def null_if_empty(text: Column) -> Column:
+    """The text, or null if it has no characters. Blanks stay."""
     return F.nullif(text, F.lit(""))
 
 
@@ -53,8 +56,6 @@ def json_object(text: Column, fields: str) -> Column:
     marker = F.md5(text)
     wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":"'), marker, F.lit('"}]'))
     parsed = F.from_json(wrapped, f"array<struct<{fields}, _end string>>", _STRICT_JSON)
-    checked = F.transform(
-        F.array(parsed),
-        lambda values: F.when(F.get(values, 1)["_end"] == marker, F.get(values, 0)),
+    return computed_once(
+        parsed, lambda values: F.when(F.get(values, 1)["_end"] == marker, F.get(values, 0))
     )
-    return checked[0]

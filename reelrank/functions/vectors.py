@@ -6,18 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelrank.functions.control import computed_once
+
 
 def all_finite(vector: Column | str) -> Column:
     """Whether no value is null, NaN or infinite; null for a null vector.
 
-    Unlike a lambda per value, ``array_contains`` is compiled. It gives null where it finds no
+    Unlike a lambda per value, ``arrays_overlap`` is compiled. It gives null where it finds no
     match among values that include a null.
     """
-    has_nan, has_plus, has_minus = (
-        F.array_contains(vector, F.lit(value).cast("float"))
-        for value in (math.nan, math.inf, -math.inf)
-    )
-    return F.when(F.isnotnull(vector), (has_nan | has_plus | has_minus).eqNullSafe(False))
+    not_finite = F.lit([math.nan, math.inf, -math.inf]).cast("array<float>")
+    return F.when(F.isnotnull(vector), F.arrays_overlap(vector, not_finite).eqNullSafe(False))
 
 
 def dot(left: Column, right: Column) -> Column:
@@ -45,7 +44,10 @@ def unit_length(vector: Column) -> Column:
 
 def membership_flags(members: Column, vocabulary: Sequence[str]) -> Column:
     """1 or 0 for each word of the vocabulary, by whether the array ``members`` holds it."""
-    flags = F.array(*(F.array_contains(members, word) for word in vocabulary))
+    words = F.lit(list(vocabulary)).cast("array<string>")
+    flags = computed_once(
+        members, lambda held: F.transform(words, lambda word: F.array_contains(held, word))
+    )
     return flags.cast("array<int>")
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.control import first_that_applies
 from reelrank.functions.text import digits_to_number
 from reelrank.operators.popularity import combined_totals, once_per_genre, rating_totals
-from reelrank.operators.reports import first_that_applies
 from reelrank.operators.sketches import approx_distinct
 
 AGE_DIGITS = 9

@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.control import first_that_applies
 from reelrank.functions.numbers import total
 from reelrank.functions.vectors import all_finite
-from reelrank.operators.reports import first_that_applies
-from reelrank.operators.skew import NARROW_ROW_BYTES, broadcast_if_small
+from reelrank.operators.skew import stored_lookup
 from reelrank.settings import EMBEDDING_WIDTH
 from reelrank.sources.schemas import embedding_columns
-from reelrank.sources.scratch import materialize
 
 
 def from_wide(wide: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
@@ -42,9 +41,8 @@ def with_faults(vectors: DataFrame, width: int) -> DataFrame:
     All rows of a repeated id are faulty, as nothing tells which is right. Only ids are
     aggregated to find them, and while they are few the vectors are not shuffled at all.
     """
-    repeated = vectors.groupBy("movie_id").count().where(F.col("count") > 1)
-    repeated = materialize(repeated, "repeated-ids")
-    repeated = broadcast_if_small(repeated, repeated.count() * NARROW_ROW_BYTES)
+    copies = vectors.groupBy("movie_id").count()
+    repeated = stored_lookup(copies.where(F.col("count") > 1), "repeated-ids")
     fault = first_that_applies({"repeated_ids": F.isnotnull("count")} | _vector_faults(width))
     return vectors.join(repeated, "movie_id", "left").withColumn("fault", fault).drop("count")
 

@@ -6,9 +6,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.control import first_that_applies
 from reelrank.functions.numbers import is_liked, total
 from reelrank.operators.ranking import number_within_groups
-from reelrank.operators.reports import first_that_applies, with_every_value
+from reelrank.operators.reports import with_every_value
 from reelrank.operators.skew import HEAVY_ROWS, join_skewed
 from reelrank.settings import SHORT_LIST, TEST_RATIO
 from reelrank.sources.scratch import materialize
@@ -31,14 +32,17 @@ class Holdout:
 
     @property
     def train(self) -> DataFrame:
+        """The rows that models may learn from."""
         return self.rows.where(_is_side(TRAIN)).drop("side")
 
     @property
     def test(self) -> DataFrame:
+        """The rows that are held out."""
         return self.rows.where(_is_side(TEST)).drop("side")
 
     @property
     def test_users(self) -> DataFrame:
+        """Each ``user_id`` that has a test row, once."""
         return self.test.select("user_id").distinct()
 
     def stored(self) -> "Holdout":

@@ -65,9 +65,14 @@ def stack_lists(**lists: DataFrame) -> DataFrame:
     )
 
 
-def store_lists(lists: DataFrame) -> DataFrame:
-    """Compute the lists now, and return them as a scan of a scratch table."""
-    return materialize(lists, "lists", _STORAGE_OPTIONS)
+def store_lists(lists: DataFrame, ids_only: bool = False) -> DataFrame:
+    """Compute the lists now, and return them as a scan of a scratch table.
+
+    ``ids_only`` keeps just ``user_id`` and ``movie_ids``, which is all that fusion and metrics
+    need and takes a third of the space.
+    """
+    kept = lists.select("user_id", "movie_ids") if ids_only else lists
+    return materialize(kept, "lists", _STORAGE_OPTIONS)
 
 
 def best_places(scores: np.ndarray, k: int, decimals: int | None) -> np.ndarray:

@@ -63,7 +63,8 @@ def attempt_enrichment(
     """One row per movie that is due, with the parsed latest reply for its provider id.
 
     A movie is due if it has a provider id and is not in ``enriched``. ``attempts`` counts the
-    replies for that id; ``reason`` is null if the latest one is usable.
+    replies for that id; ``reason`` is null if the latest one is usable. Other replies are not
+    parsed.
     """
     due = (
         links.dropna(subset="provider_id")
@@ -77,7 +78,7 @@ def attempt_enrichment(
         .agg(F.count("*").alias("attempts"), latest.alias("latest"))
         .select("provider_id", "attempts", "latest.*")
     )
-    attempted = join_skewed(due, parse_replies(replies), "provider_id", "left")
+    attempted = parse_replies(join_skewed(due, replies, "provider_id", "left"))
     reason = F.when(F.isnull("attempts"), "no_response").otherwise(F.col("reason"))
     return attempted.withColumn("reason", reason).fillna(0, "attempts")
 

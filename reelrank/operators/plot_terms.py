@@ -16,14 +16,17 @@ def tfidf_weights(enriched: DataFrame) -> DataFrame:
     Among N movies, a term that ``movie_count`` of them use weighs ln((N + 1) / (movie_count + 1))
     per occurrence.
     """
+    plots = enriched.select("movie_id", "overview").repartition("movie_id")
     counts = (
-        enriched.select("movie_id", "overview")
-        .repartition("movie_id")
-        .select("movie_id", F.explode(terms("overview")).alias("term"))
+        plots.select("movie_id", F.explode(terms("overview")).alias("term"))
         .groupBy("movie_id", "term")
         .agg(F.count("*").alias("term_count"))
     )
-    vocabulary = counts.groupBy("term").agg(F.count("*").alias("movie_count"))
+    vocabulary = (
+        plots.select(F.explode(F.array_distinct(terms("overview"))).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("movie_count"))
+    )
     num_movies = enriched.agg(F.count("*")).scalar()
     raw = F.col("term_count") * F.ln((num_movies + 1) / (F.col("movie_count") + 1))
     length = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("movie_id")))

@@ -35,10 +35,12 @@ def combined_totals() -> list[Column]:
 
 
 def most_rated_first(key: str) -> list[Column]:
+    """Orders totals by their number of ratings, ties to the lower ``key``."""
     return [F.desc("num_ratings"), F.asc(key)]
 
 
 def most_popular_first() -> list[Column]:
+    """Orders movies' totals by their popularity score, ties to the lower id."""
     return [highest_first("score"), F.asc("movie_id")]
 
 

@@ -35,6 +35,7 @@ class LogLog:
 
     @property
     def size(self) -> int:
+        """The number of registers."""
         return 1 << self.bits
 
     def sketch(self, rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.settings import SEED
+from reelrank.sources.scratch import materialize
 
 # A key with more rows than this is worth spreading over several tasks.
 HEAVY_ROWS = 100_000
@@ -48,6 +49,12 @@ def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     return F.broadcast(rows) if size_in_bytes <= BROADCAST_BYTES else rows
 
 
+def stored_lookup(rows: DataFrame, label: str) -> DataFrame:
+    """Store a table of a few numbers per row, marked for broadcast if it turns out small."""
+    stored = materialize(rows, label)
+    return broadcast_if_small(stored, stored.count() * NARROW_ROW_BYTES)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of few files over all cores ahead of costly per-row work.
 

@@ -1,6 +1,6 @@
 """Descriptive statistics of ratings and of the catalogue."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.catalogue import release_year
@@ -16,7 +16,7 @@ REGULAR_USER_RATINGS = 4
 
 # A quantile sketch of this size is off by about 0.02% of the rows.
 QUANTILE_SKETCH_SIZE = 16_384
-SKETCH_MERGE_GROUPS = 512
+SUMMARY_PARTS = 512
 
 
 def _size_statistics(size: str) -> list[Column]:
@@ -73,31 +73,42 @@ def describe_integer_columns(rows: DataFrame) -> DataFrame:
     """One row per column: exact count, mean, deviation and extremes, and sketched quartiles.
 
     The sketches hold 64-bit integers, so a quartile is always a value of the column, which
-    ``percentile_approx`` cannot promise for long ids. They are merged in two steps, so that no
-    task has to merge the sketches of all partitions.
+    ``percentile_approx`` cannot promise for long ids. The rows are read once and summarised in
+    two steps, so that no task has to merge the sketches of all partitions.
     """
-    values = rows.unpivot([], rows.columns, "column_name", "value").dropna()
-    value = F.col("value").cast("long")
-    moments = values.groupBy("column_name").agg(
-        F.count("*").alias("value_count"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("stddev"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
+    value, count = F.col("value").cast("long"), F.col("count")
+    parts = (
+        rows.withColumn("part", F.spark_partition_id() % SUMMARY_PARTS)
+        .unpivot("part", rows.columns, "column_name", "value")
+        .dropna()
+        .groupBy("column_name", "part")
+        .agg(
+            F.count("*").alias("count"),
+            F.avg(value).alias("mean"),
+            F.var_pop(value).alias("variance"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.kll_sketch_agg_bigint(value, QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
-    sketches = (
-        values.withColumn("merge_group", F.spark_partition_id() % SKETCH_MERGE_GROUPS)
-        .groupBy("column_name", "merge_group")
-        .agg(F.kll_sketch_agg_bigint(value, QUANTILE_SKETCH_SIZE).alias("sketch"))
+    column = Window.partitionBy("column_name")
+    overall_mean = F.sum(count * F.col("mean")).over(column) / F.sum(count).over(column)
+    squared_gaps = count * (F.col("variance") + (F.col("mean") - F.col("overall_mean")) ** 2)
+    sketch = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
+    summary = (
+        parts.withColumn("overall_mean", overall_mean)
         .groupBy("column_name")
-        .agg(F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
-    )
-    quartiles = [
-        F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).alias(name)
-        for name, share in QUARTILES.items()
-    ]
-    summary = moments.join(sketches, "column_name").select(
-        "column_name", "value_count", "mean", "stddev", "min_value", *quartiles, "max_value"
+        .agg(
+            F.sum(count).alias("value_count"),
+            F.first("overall_mean").alias("mean"),
+            F.sqrt(F.try_divide(F.sum(squared_gaps), F.sum(count) - 1)).alias("stddev"),
+            F.min("min_value").alias("min_value"),
+            *(
+                F.kll_sketch_get_quantile_bigint(sketch, F.lit(share)).alias(name)
+                for name, share in QUARTILES.items()
+            ),
+            F.max("max_value").alias("max_value"),
+        )
     )
     return with_every_value(summary, "column_name", rows.columns, ["value_count"])
 

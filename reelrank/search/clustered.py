@@ -15,7 +15,7 @@ from reelrank.operators.lists import unpack
 from reelrank.search.exact import ExactIndex
 from reelrank.search.measures import Measure, NegativeDistance
 from reelrank.search.selection import Wanted
-from reelrank.search.tiles import match_in_cells, merge_matches
+from reelrank.search.tiles import Matcher, no_floor
 from reelrank.settings import SEED
 from reelrank.sources.scratch import materialize
 
@@ -28,7 +28,11 @@ CLUSTER_ITEMS_PER_MATCH = 16
 MIN_CLUSTERS = 16
 MAX_CLUSTERS = 16_384
 
-TRAINING_ITEMS_PER_CLUSTER = 100
+# Where queries would visit more of the items than this, exact search is the cheaper one.
+MAX_VISITED_SHARE = 0.5
+
+MIN_TRAINING_ITEMS = 16_384
+TRAINING_ITEMS_PER_CLUSTER = 256
 TRAINING_ITERATIONS = 10
 VECTORS_AT_ONCE = 256
 
@@ -81,7 +85,7 @@ class ClusteredIndex:
     A query visits its closest clusters, always enough of them to fill its list, and all others
     within a common detour. That detour is measured for each search: a few hundred queries are
     answered exactly, and it is set so that ``recall`` of their matches would have been found.
-    Scores are always true values.
+    Items that turn out not to cluster are searched exactly. Scores are always true values.
     """
 
     def __init__(self, exact: ExactIndex, clusters: int, recall: float = TARGET_RECALL):
@@ -106,14 +110,16 @@ class ClusteredIndex:
     ) -> DataFrame:
         """One packed list per query that has a match, leaving out the ``excluded`` pairs."""
         queries = materialize(_with_items_needed(queries, wanted.k, excluded), "queries")
-        requests = self._route(queries, self._calibrate(queries, wanted, excluded))
-        lists = match_in_cells(
-            requests, self.items, excluded, self.exact.measure, wanted, self.exact.shard_items
-        )
-        return merge_matches(lists, wanted)
+        allowed_detour, visited_share = self._calibrate(queries, wanted, excluded)
+        log.info("a recall of %s visits %.1f%% of the items", self.recall, 100 * visited_share)
+        if visited_share > MAX_VISITED_SHARE:
+            return self.exact.search(queries, wanted, excluded)
+        visits = self._route(queries, allowed_detour)
+        matcher = Matcher(self.exact.measure, wanted, excluded)
+        return matcher.merge(matcher.in_cells(queries, visits, self.items, self.exact.shard_items))
 
     def _route(self, queries: DataFrame, allowed_detour: float) -> DataFrame:
-        """One request per query and cluster that it visits."""
+        """One row per query and cluster that it visits."""
         context, measure = queries.sparkSession.sparkContext, self.exact.measure
         shared = context.broadcast((self.centres.vectors, self.centres.sizes))
 
@@ -124,8 +130,8 @@ class ClusteredIndex:
             visits = [np.flatnonzero(row <= allowed_detour) for part in parts for row in part]
             return pa.array(visits)
 
-        routed = queries.withColumn("cell", F.explode(clusters_to_visit("vector", "items_needed")))
-        return routed.withColumn("floor", F.lit(-math.inf))
+        cell = F.explode(clusters_to_visit("vector", "items_needed")).alias("cell")
+        return queries.select("query_id", cell, no_floor())
 
     def _train_centres(self, clusters: int) -> pa.Array:
         """Centres learnt from a share of the items. They only route; every item is searchable."""
@@ -135,32 +141,33 @@ class ClusteredIndex:
         def to_points(vectors: pa.Array) -> pa.Array:
             return measure.to_points(vectors).cast(pa.list_(pa.float64()))
 
-        fraction = min(1.0, clusters * TRAINING_ITEMS_PER_CLUSTER / self.exact.count)
-        drawn = self.exact.items.sample(fraction, seed=SEED)
+        wanted_items = max(MIN_TRAINING_ITEMS, clusters * TRAINING_ITEMS_PER_CLUSTER)
+        drawn = self.exact.items.sample(min(1.0, wanted_items / self.exact.count), seed=SEED)
         examples = materialize(drawn.select(to_points("vector").alias("point")), "points")
         k_means = KMeans(k=clusters, initMode="random", maxIter=TRAINING_ITERATIONS, seed=SEED)
         model = k_means.fit(examples.select(array_to_vector(F.col("point")).alias("features")))
         return pa.array(model.clusterCenters())
 
-    def _calibrate(self, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None) -> float:
-        """The smallest detour under which the trial queries reach the target recall."""
-        drawn = queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES)
-        trial = materialize(drawn, "trial")
+    def _calibrate(
+        self, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None
+    ) -> tuple[float, float]:
+        """The smallest detour that gives trial queries the recall, and their share of the items."""
+        shuffled_ids = queries.select("query_id").orderBy(F.xxhash64("query_id"))
+        drawn = F.broadcast(shuffled_ids.limit(CALIBRATION_QUERIES))
+        trial = materialize(queries.join(drawn, "query_id"), "trial")
         if excluded is not None:
-            excluded = excluded.join(F.broadcast(trial), "query_id", "left_semi")
+            excluded = excluded.join(drawn, "query_id")
         truth = unpack(self.exact.search(trial, wanted, excluded)).join(self.items, "item_id")
         matches = truth.select("query_id", "cell").toArrow()
         if matches.num_rows == 0:
-            return math.inf
+            return math.inf, 1.0
 
         asked = trial.toArrow().sort_by("query_id")
         detours = self.centres.detours(asked["vector"], asked["items_needed"])
         rows = np.searchsorted(asked["query_id"].to_numpy(), matches["query_id"].to_numpy())
         needed = detours[rows, matches["cell"].to_numpy()]
         allowed = float(np.quantile(needed, self.recall, method="higher"))
-        visited = 100 * ((detours <= allowed) @ self.centres.sizes).mean() / self.exact.count
-        log.info("a recall of %s visits %.1f%% of the items per query", self.recall, visited)
-        return allowed
+        return allowed, ((detours <= allowed) @ self.centres.sizes).mean() / self.exact.count
 
 
 def _with_items_needed(queries: DataFrame, k: int, excluded: DataFrame | None) -> DataFrame:

@@ -10,7 +10,7 @@ from reelrank.operators.lists import store_lists
 from reelrank.operators.ranking import number_rows
 from reelrank.search.measures import Measure
 from reelrank.search.selection import MATCHES_SCHEMA, Wanted
-from reelrank.search.tiles import SHARD_BYTES, match_by_broadcast, match_in_cells, merge_matches
+from reelrank.search.tiles import SHARD_BYTES, Matcher
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import constant_table
 
@@ -38,35 +38,32 @@ class ExactIndex:
         """One packed list per query that has a match, leaving out the ``excluded`` pairs."""
         if self.shards == 0:
             return constant_table(queries.sparkSession, [], MATCHES_SCHEMA)
+        matcher = Matcher(self.measure, wanted, excluded)
         if self.shards == 1:
-            return match_by_broadcast(queries, self.items, excluded, self.measure, wanted)
-        return self._search_shards(materialize(queries, "queries"), wanted, excluded)
+            return matcher.by_broadcast(queries, self.items)
+        return self._search_shards(materialize(queries, "queries"), matcher)
 
-    def _search_shards(
-        self, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None
-    ) -> DataFrame:
-        length = self.measure.length(F.col("vector"))
+    def _search_shards(self, queries: DataFrame, matcher: Matcher) -> DataFrame:
+        wanted, length = matcher.wanted, self.measure.length(F.col("vector"))
         items = number_rows(
             self.items.withColumn("length", length), [F.desc("length"), "item_id"], "place"
         ).withColumn("cell", F.expr(f"(place - 1) div {self.shard_items}"))
         longest = items.where("cell > 0").groupBy("cell").agg(F.max("length").alias("longest"))
         later_cells = longest.agg(F.collect_list(F.struct("cell", "longest"))).scalar()
 
-        first = store_lists(
-            match_by_broadcast(queries, items.where("cell = 0"), excluded, self.measure, wanted)
-        )
+        first = store_lists(matcher.by_broadcast(queries, items.where("cell = 0")))
         floors = first.select("query_id", F.get("scores", wanted.k - 1).alias("floor"))
 
         def can_reach_floor(cell: Column) -> Column:
             ceiling = self.measure.ceiling(F.col("length"), cell["longest"])
             return ceiling >= F.col("floor") - wanted.tie_width
 
-        requests = (
+        visits = (
             queries.withColumn("length", length)
             .join(floors, "query_id", "left")
             .fillna(wanted.above, "floor")
             .withColumn("cells", later_cells)
             .withColumn("cell", F.explode(F.filter("cells", can_reach_floor)["cell"]))
         )
-        later = match_in_cells(requests, items, excluded, self.measure, wanted, self.shard_items)
-        return merge_matches(first.unionByName(later), wanted)
+        later = matcher.in_cells(queries, visits, items, self.shard_items)
+        return matcher.merge(first.unionByName(later))

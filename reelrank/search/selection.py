@@ -30,6 +30,10 @@ class Wanted:
     decimals: int | None = None
     above: float = -math.inf
 
+    def __post_init__(self):
+        if self.k < 1:
+            raise ValueError(f"a list needs room for at least one item, not {self.k}")
+
     @property
     def tie_width(self) -> float:
         """Scores further apart than this cannot tie, rounding errors included."""

@@ -1,22 +1,24 @@
-"""Bringing queries and items together on the cluster."""
+"""Bringing queries and items together on the cluster, in tiles of bounded size."""
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelrank.operators.skew import wide_partitions
+from reelrank.operators.skew import spread, stored_lookup, wide_partitions
 from reelrank.search.measures import Measure
 from reelrank.search.selection import MATCHES_SCHEMA, Shard, Wanted, merge_sorted
 from reelrank.sources.scratch import materialize
 
-# The most item vectors that one task holds.
+# The most that one task holds of item vectors, and of query vectors with their matches.
 SHARD_BYTES = 128 * 2**20
+BLOCK_BYTES = 32 * 2**20
 
-MAX_TILE_QUERIES = 16_384
-MAX_TILE_MATCHES = 4_000_000
+MATCH_BYTES = 16
+MAX_BLOCK_QUERIES = 16_384
 
 # Tiles differ in cost, so each core gets several tasks.
 TASKS_PER_PARTITION = 4
@@ -24,95 +26,108 @@ TASKS_PER_PARTITION = 4
 _TILE = ["cell", "shard", "block"]
 
 
-def match_by_broadcast(
-    queries: DataFrame,
-    shard: DataFrame,
-    excluded: DataFrame | None,
-    measure: type[Measure],
-    wanted: Wanted,
-) -> DataFrame:
-    """Match all queries against one non-empty shard, whose size the caller has bounded."""
-    items = shard.sparkSession.sparkContext.broadcast(shard.select("item_id", "vector").toArrow())
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded = None
-        for batch in batches:
-            loaded = loaded or Shard(items.value, measure, wanted)
-            yield from loaded.matches(batch)
-
-    requests = queries.select("query_id", "vector", F.lit(-math.inf).alias("floor"))
-    requests = requests.repartition(wide_partitions(queries), "query_id")
-    requests = _with_excluded(requests, excluded, F.broadcast(shard.select("item_id")), [])
-    return requests.mapInArrow(match, MATCHES_SCHEMA)
-
-
-def match_in_cells(
-    requests: DataFrame,
-    items: DataFrame,
-    excluded: DataFrame | None,
-    measure: type[Measure],
-    wanted: Wanted,
-    shard_items: int,
-) -> DataFrame:
-    """Match each request (``query_id``, ``vector``, ``floor``) against the items of its ``cell``.
-
-    A cell may be of any size and in any demand: its items are dealt into shards and its requests
-    into blocks, and a task holds one shard and one block at a time. The result has one list per
-    request and shard; :func:`merge_matches` completes them.
-    """
-    tile_queries = min(MAX_TILE_QUERIES, math.ceil(MAX_TILE_MATCHES / wanted.k))
-    shards = items.groupBy("cell").agg(F.ceil(F.count("*") / shard_items).alias("shards"))
-    blocks = requests.groupBy("cell").agg(F.ceil(F.count("*") / tile_queries).alias("blocks"))
-    layout = materialize(shards.join(blocks, "cell"), "cells")
-
-    def in_tiles(rows: DataFrame, key: str, own: str, every: str) -> DataFrame:
-        dealt = rows.repartition(wide_partitions(rows), key).join(layout, "cell")
-        return dealt.withColumns(
-            {
-                own: F.pmod(F.xxhash64(key), F.col(f"{own}s")),
-                every: F.sequence(F.lit(0), F.col(f"{every}s") - 1),
-            }
+@dataclass(frozen=True)
+class Matcher:
+    """The steps of one search. ``excluded`` holds the pairs that must not be matched."""
+
+    measure: type[Measure]
+    wanted: Wanted
+    excluded: DataFrame | None
+
+    def by_broadcast(self, queries: DataFrame, shard: DataFrame) -> DataFrame:
+        """Match all queries against one non-empty shard, whose size the caller has bounded."""
+        measure, wanted = self.measure, self.wanted
+        context = shard.sparkSession.sparkContext
+        items = context.broadcast(shard.select("item_id", "vector").toArrow())
+
+        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            loaded = None
+            for batch in batches:
+                loaded = loaded or Shard(items.value, measure, wanted)
+                yield from loaded.matches(batch)
+
+        requests = queries.select("query_id", "vector", no_floor())
+        requests = requests.repartition(wide_partitions(queries), "query_id")
+        requests = self._with_excluded(requests, F.broadcast(shard.select("item_id")), [])
+        return requests.mapInArrow(match, MATCHES_SCHEMA)
+
+    def in_cells(
+        self, queries: DataFrame, visits: DataFrame, items: DataFrame, shard_items: int
+    ) -> DataFrame:
+        """Match stored queries against the items of each ``cell`` that they visit.
+
+        ``visits`` holds ``query_id``, ``cell`` and ``floor``. A cell may be of any size and in
+        any demand: its items are dealt into shards and its visitors into blocks, and a task holds
+        one shard and one block at a time. The result has one list per visit and shard;
+        :meth:`merge` completes them.
+        """
+        measure, wanted = self.measure, self.wanted
+        visits = materialize(visits.select("query_id", "cell", "floor"), "visits")
+        shards = _parts_per_cell(items, shard_items, "shards")
+        blocks = _parts_per_cell(visits, self._block_queries(queries), "blocks")
+        layout = stored_lookup(shards.join(blocks, "cell"), "cells")
+
+        items = spread(items).join(layout, "cell").withColumn("shard", _one_of("shards", "item_id"))
+        visits = (
+            visits.join(layout, "cell")
+            .withColumn("block", _one_of("blocks", "query_id"))
+            .withColumn("shard", _each_of("shards"))
         )
+        # The vectors come last, so that their copies go through a single shuffle.
+        requests = self._with_excluded(visits, items, ["cell", "shard"]).join(queries, "query_id")
+
+        def match(tile_requests: pa.Table, tile_items: pa.Table) -> pa.Table:
+            if tile_requests.num_rows == 0 or tile_items.num_rows == 0:
+                return pa.table({})
+            return pa.Table.from_batches(Shard(tile_items, measure, wanted).matches(tile_requests))
+
+        tiled_requests = _by_tile(requests, "query_id", "vector", "floor", "excluded")
+        tiled_items = _by_tile(items.withColumn("block", _each_of("blocks")), "item_id", "vector")
+        return tiled_requests.cogroup(tiled_items).applyInArrow(match, MATCHES_SCHEMA)
+
+    def merge(self, lists: DataFrame) -> DataFrame:
+        """Merge each query's lists into one. An item that is on several of them counts once."""
+        wanted = self.wanted
+        by_query = lists.repartition(wide_partitions(lists), "query_id")
+        return by_query.sortWithinPartitions("query_id").mapInArrow(
+            lambda batches: merge_sorted(batches, wanted), MATCHES_SCHEMA
+        )
+
+    def _block_queries(self, queries: DataFrame) -> int:
+        (vector_bytes,) = queries.agg(F.avg(self.measure.size_in_bytes(F.col("vector")))).first()
+        query_bytes = (vector_bytes or 0) + self.wanted.k * MATCH_BYTES
+        return min(MAX_BLOCK_QUERIES, math.ceil(BLOCK_BYTES / query_bytes))
+
+    def _with_excluded(self, requests: DataFrame, items: DataFrame, shard: list[str]) -> DataFrame:
+        """Give each request the list of its excluded items.
+
+        A list holds distinct items of one shard only, which bounds it however active the user is.
+        """
+        if self.excluded is None:
+            return requests.withColumn("excluded", F.lit(None).cast("array<long>"))
+        keys = ["query_id", *shard]
+        located = self.excluded.join(items.select("item_id", *shard), "item_id")
+        lists = located.groupBy(*keys).agg(F.collect_set("item_id").alias("excluded"))
+        return requests.join(lists, keys, "left")
+
+
+def no_floor() -> Column:
+    """The ``floor`` of a request for which any score may be of use."""
+    return F.lit(-math.inf).alias("floor")
+
+
+def _parts_per_cell(rows: DataFrame, rows_per_part: int, name: str) -> DataFrame:
+    return rows.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_part).alias(name))
+
+
+def _one_of(parts: str, key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.col(parts))
+
+
+def _each_of(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
 
-    items = in_tiles(items, "item_id", own="shard", every="block")
-    requests = in_tiles(requests, "query_id", own="block", every="shard")
-    requests = requests.withColumn("shard", F.explode("shard"))
-    requests = _with_excluded(requests, excluded, items, ["cell", "shard"])
-    sides = [
-        requests.select(*_TILE, "query_id", "vector", "floor", "excluded"),
-        items.withColumn("block", F.explode("block")).select(*_TILE, "item_id", "vector"),
-    ]
-    tiled_requests, tiled_items = (
-        side.repartition(TASKS_PER_PARTITION * wide_partitions(side), *_TILE).groupBy(*_TILE)
-        for side in sides
-    )
-
-    def match(tile_requests: pa.Table, tile_items: pa.Table) -> pa.Table:
-        if tile_requests.num_rows == 0 or tile_items.num_rows == 0:
-            return pa.table({})
-        return pa.Table.from_batches(Shard(tile_items, measure, wanted).matches(tile_requests))
-
-    return tiled_requests.cogroup(tiled_items).applyInArrow(match, MATCHES_SCHEMA)
-
-
-def merge_matches(matches: DataFrame, wanted: Wanted) -> DataFrame:
-    """Merge each query's lists into one. An item that is on several of them counts once."""
-    by_query = matches.repartition(wide_partitions(matches), "query_id")
-    return by_query.sortWithinPartitions("query_id").mapInArrow(
-        lambda batches: merge_sorted(batches, wanted), MATCHES_SCHEMA
-    )
-
-
-def _with_excluded(
-    requests: DataFrame, excluded: DataFrame | None, items: DataFrame, shard: list[str]
-) -> DataFrame:
-    """Give each request the list of its excluded items.
-
-    A list holds distinct items of one shard only, which bounds it however active the user is.
-    """
-    if excluded is None:
-        return requests.withColumn("excluded", F.lit(None).cast("array<long>"))
-    keys = ["query_id", *shard]
-    located = excluded.join(items.select("item_id", *shard), "item_id")
-    lists = located.groupBy(*keys).agg(F.collect_set("item_id").alias("excluded"))
-    return requests.join(lists, keys, "left")
+def _by_tile(rows: DataFrame, *columns: str) -> GroupedData:
+    tasks = TASKS_PER_PARTITION * wide_partitions(rows)
+    return rows.select(*_TILE, *columns).repartition(tasks, *_TILE).groupBy(*_TILE)

@@ -22,6 +22,7 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
     file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 

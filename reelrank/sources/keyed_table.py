@@ -31,6 +31,7 @@ class KeyedTable:
     max_changes: int = 16
 
     def exists(self) -> bool:
+        """Whether any write to the table has finished."""
         return bool(self._live_folders())
 
     def read(self) -> DataFrame:

@@ -32,4 +32,5 @@ OCCUPATION_NAMES = (
 
 
 def standard_occupations(spark: SparkSession) -> DataFrame:
+    """The table ``occupations`` for user files that come without one."""
     return constant_table(spark, enumerate(OCCUPATION_NAMES), SCHEMAS["occupations"])

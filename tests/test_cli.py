@@ -11,7 +11,7 @@ def run(spark):
     return lambda *words: cli.run(spark, cli.build_parser().parse_args(map(str, words)))
 
 
-@pytest.mark.parametrize("job", cli.jobs())
+@pytest.mark.parametrize("job", list(cli.jobs()))
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([job.__name__, "--help"])

@@ -9,11 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelrank.operators.lists import unpack
-from reelrank.search import exact
 from reelrank.search.clustered import ClusteredIndex, build_index
 from reelrank.search.exact import ExactIndex
 from reelrank.search.measures import DotProduct, NegativeDistance, SparseCosine
 from reelrank.search.selection import Shard, Wanted, merge_sorted
+from reelrank.search.tiles import Matcher
 from reelrank.sources.tables import constant_table
 from tests.support import tuples
 
@@ -135,13 +135,13 @@ def test_exact_search_equals_brute_force(spark, measure, wanted, shard_bytes):
 def test_shards_of_short_vectors_are_not_visited(spark, monkeypatch):
     rng = np.random.default_rng(3)
     queries, items = rng.random((40, 4)), rng.random((500, 4)) * rng.lognormal(size=(500, 1))
-    visits, match_in_cells = [], exact.match_in_cells
+    visits, in_cells = [], Matcher.in_cells
 
-    def count_visits(requests, *rest):
-        visits.append(requests.count())
-        return match_in_cells(requests, *rest)
+    def count_visits(matcher, queries, planned, *rest):
+        visits.append(planned.count())
+        return in_cells(matcher, queries, planned, *rest)
 
-    monkeypatch.setattr(exact, "match_in_cells", count_visits)
+    monkeypatch.setattr(Matcher, "in_cells", count_visits)
     index = ExactIndex(frame(spark, "item_id", items), DotProduct, shard_bytes=10 * 4 * 8)
     found = index.search(frame(spark, "query_id", queries), Wanted(8))
     expected = brute_force(queries, items, DotProduct, Wanted(8))

@@ -45,10 +45,13 @@ def load_movie_profiles(
     spark: SparkSession, data_dir: str, top_genres: int | None = None
 ) -> MovieProfiles:
     """Store the movies' content vectors, and report how many movies were kept and dropped."""
-    vectors = load_movie_vectors(spark, data_dir, top_genres)
-    profiles = MovieProfiles.of(materialize(vectors, "movie-profiles"))
-    dropped = read_table(spark, data_dir, "movies").count() - profiles.count
-    log.info("movie profiles: %d kept, %d dropped", profiles.count, dropped)
+
+    def build() -> MovieProfiles:
+        vectors = load_movie_vectors(spark, data_dir, top_genres)
+        return MovieProfiles.of(materialize(vectors, "movie-profiles"))
+
+    profiles, movies = run_concurrently(spark, [build, read_table(spark, data_dir, "movies").count])
+    log.info("movie profiles: %d kept, %d dropped", profiles.count, movies - profiles.count)
     return profiles
 
 

@@ -69,7 +69,7 @@ SELECT 'user' AS kind, user_id AS id, count(*) AS train_rows FROM rated GROUP BY
 UNION ALL SELECT 'movie', movie_id, count(*) FROM rated GROUP BY ALL
 """
 
-_FACTOR_SCORES = f"""{SPLIT},
+_FACTOR_SCORES = """
 scores AS (
     SELECT users.id AS user_id, films.id AS movie_id,
            list_dot_product(users.factors::DOUBLE[], films.factors::DOUBLE[]) AS score
@@ -79,19 +79,19 @@ scores AS (
 _RANK_BY_SCORE = "row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id)::INT"
 
 PREDICTED_TEST_RATINGS = f"""
-WITH {_FACTOR_SCORES}
+WITH {SPLIT}, {_FACTOR_SCORES}
 SELECT test.*, score AS prediction FROM test JOIN scores USING (user_id, movie_id)
 """
 
 BEST_PREDICTED_UNSEEN_MOVIES = f"""
-WITH {_FACTOR_SCORES}
+WITH {SPLIT}, {_FACTOR_SCORES}
 SELECT user_id, {_RANK_BY_SCORE} AS rank, movie_id, score
 FROM scores SEMI JOIN test USING (user_id) ANTI JOIN train USING (user_id, movie_id)
 QUALIFY rank <= 1000
 """
 
 TITLED_UNSEEN_FAVOURITES = f"""
-WITH {_FACTOR_SCORES},
+WITH {SPLIT}, {_FACTOR_SCORES},
 favourites AS (
     SELECT *, {_RANK_BY_SCORE} AS rank FROM scores SEMI JOIN test USING (user_id) QUALIFY rank <= 10
 )
@@ -99,10 +99,15 @@ SELECT user_id, movie_id, title, score, rank
 FROM favourites ANTI JOIN train USING (user_id, movie_id) LEFT JOIN movies USING (movie_id)
 """
 
+# Needs train, and test for the users who get a list.
 HYBRID_LISTS = f"""
+{MOVIE_PROFILES}, {LIKED_IN_TRAINING}, {USER_PROFILES}, {CONTENT_LISTS}, {_FACTOR_SCORES},
 member_lists AS (
-    SELECT 'als' AS model, user_id, movie_id, rank FROM ({BEST_PREDICTED_UNSEEN_MOVIES})
-    UNION ALL SELECT 'content', user_id, movie_id, rank FROM ({NEAREST_UNSEEN_MOVIES})
+    FROM (
+        SELECT 'als' AS model, user_id, movie_id, {_RANK_BY_SCORE} AS rank
+        FROM scores ANTI JOIN train USING (user_id, movie_id) QUALIFY rank <= 1000
+        UNION ALL SELECT 'content', user_id, movie_id, rank FROM content_lists
+    ) SEMI JOIN test USING (user_id)
 ),
 hybrid_lists AS (
     SELECT user_id,
@@ -118,4 +123,17 @@ hybrid_lists AS (
     QUALIFY rank <= 1000
 )"""
 
-FUSED_RECOMMENDATIONS = f"WITH {HYBRID_LISTS} SELECT * FROM hybrid_lists"
+FUSED_RECOMMENDATIONS = f"WITH {SPLIT}, {HYBRID_LISTS} SELECT * FROM hybrid_lists"
+
+PUBLISHED_LISTS = f"""
+WITH train AS (SELECT * FROM ratings), test AS (SELECT user_id FROM ratings),
+{HYBRID_LISTS}, {POPULARITY_LISTS},
+served AS (
+    SELECT user_id, rank, movie_id, 'hybrid' AS recommender FROM hybrid_lists
+    UNION ALL
+    SELECT user_id, rank, movie_id, 'popularity'
+    FROM popularity_lists ANTI JOIN hybrid_lists USING (user_id)
+)
+SELECT user_id, rank, movie_id, title, recommender
+FROM served LEFT JOIN movies USING (movie_id) WHERE rank <= 10
+"""

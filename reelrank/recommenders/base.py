@@ -1,11 +1,14 @@
 """What all recommenders have in common."""
 
+import functools
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
 from reelrank.operators.lists import store_lists
+from reelrank.session import run_concurrently
 from reelrank.settings import LONG_LIST
 from reelrank.timing import Stopwatch
 
@@ -49,10 +52,12 @@ class Recommender(ABC):
         self._require_fitted()
         return self._recommend(users.select("user_id"), k)
 
-    def recommend_timed(self, users: DataFrame, k: int = LONG_LIST) -> TimedLists:
+    def recommend_timed(
+        self, users: DataFrame, k: int = LONG_LIST, ids_only: bool = False
+    ) -> TimedLists:
         """Compute and store the lists of :meth:`recommend`, and measure how long that takes."""
         with Stopwatch(f"{type(self).__name__} inference") as watch:
-            lists = store_lists(self.recommend(users, k))
+            lists = store_lists(self.recommend(users, k), ids_only)
         return TimedLists(lists, self.train_seconds, watch.seconds)
 
     def _require_fitted(self) -> None:
@@ -68,3 +73,14 @@ class Recommender(ABC):
 
     @abstractmethod
     def _recommend(self, users: DataFrame, k: int) -> DataFrame: ...
+
+
+class Ensemble(Recommender):
+    """A recommender that is made of named ``members``, which are fitted side by side."""
+
+    def __init__(self, members: Mapping[str, Recommender]):
+        self.members = members
+
+    def _fit(self, train: DataFrame) -> None:
+        fits = (functools.partial(member.fit, train) for member in self.members.values())
+        run_concurrently(train.sparkSession, fits)

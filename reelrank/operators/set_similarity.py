@@ -1,64 +1,18 @@
-"""Pairs of rows whose sets of terms overlap strongly, by MinHash banding (Broder, 1997)."""
+"""Pairs of rows whose sets of terms overlap strongly."""
 
-import math
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrow import flatten, from_matrix
-from reelrank.operators.skew import join_skewed, wide_partitions
+from reelrank.operators.minhash import MinHasher
+from reelrank.operators.skew import spread, stored_lookup, wide_partitions
 from reelrank.settings import SEED
 from reelrank.sources.scratch import materialize
 
 MIN_JACCARD = 0.5
 
-# The chance of missing a pair that lies exactly on the threshold; closer pairs fare far better.
-MISS_RATE = 0.02
-
-# Unrelated texts share up to about this much, through their commonest words.
-BACKGROUND_JACCARD = 0.1
-
-MAX_BANDS = 1024
-BLOCK_SIZE = 256
-
-
-@dataclass(frozen=True)
-class Banding:
-    """Two sets become candidates if all ``hashes_per_band`` MinHashes agree in any band."""
-
-    bands: int
-    hashes_per_band: int
-
-    @classmethod
-    def for_sets(cls, count: int, min_jaccard: float) -> "Banding":
-        """Bands long enough that chance candidates per set do not grow with ``count``, and
-        enough of them to keep the miss rate."""
-        length = max(3, math.ceil(math.log(count + 1, 1 / BACKGROUND_JACCARD)))
-        while True:
-            bands = math.ceil(-math.log(MISS_RATE) / min_jaccard**length)
-            if bands <= MAX_BANDS or length == 1:
-                return cls(bands, length)
-            length -= 1
-
-    def buckets(self, terms: Column | str) -> Column:
-        """One bucket per band for a non-empty set."""
-        shape = (self.bands, self.hashes_per_band)
-        multipliers = np.random.default_rng(SEED).integers(2**64, size=shape, dtype=np.uint64) | 1
-
-        @F.arrow_udf("array<long>")
-        def band_buckets(sets: pa.Array) -> pa.Array:
-            values, owners = flatten(sets)
-            hashes, starts = values.view(np.uint64), np.searchsorted(owners, np.arange(len(sets)))
-            per_band = [
-                sum(np.minimum.reduceat(hashes * multiplier, starts) for multiplier in band)
-                for band in multipliers
-            ]
-            return from_matrix(np.column_stack(per_band).view(np.int64))
-
-        return band_buckets(F.transform(terms, lambda term: F.xxhash64(term)))
+# A larger group is dealt into blocks of about this many members.
+BLOCK_SIZE = 512
+SIGHTINGS_PER_BLOCK = 16
 
 
 def similar_pairs(
@@ -67,7 +21,8 @@ def similar_pairs(
     """From ``id`` and ``terms``, the pairs ``id_a < id_b`` with their exact ``jaccard``.
 
     Equal sets are searched and checked once, however many rows share them, and are never missed.
-    Any other pair that reaches ``min_jaccard`` is missed with a chance below ``MISS_RATE``.
+    Other pairs that reach ``min_jaccard`` are found by :class:`MinHasher`, with its small chance
+    of a miss.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError(f"min_jaccard must lie above 0 and at most at 1, not {min_jaccard}")
@@ -86,24 +41,43 @@ def similar_pairs(
     copies = documents.select("id", "digest").join(sets.drop("terms"), "digest").drop("digest")
     copies = _in_blocks(copies, block_size)
 
-    near = _similar_sets(sets, min_jaccard, block_size)
+    near = _checked(_candidates(sets, min_jaccard, block_size), sets, min_jaccard)
     for side in "ab":
         near = _to_members(near, side, copies, block_size)
-    equal = _pairs_in_groups(copies).withColumn("jaccard", F.lit(1.0))
-    return equal.unionByName(near.select(*_in_order("id_a", "id_b"), "jaccard"))
+    equal = _pairs_in_groups(copies.where(F.col("size") > 1)).withColumn("jaccard", F.lit(1.0))
+    return equal.select(*_in_order(), "jaccard").unionByName(near.select(*_in_order(), "jaccard"))
 
 
-def _similar_sets(sets: DataFrame, min_jaccard: float, block_size: int) -> DataFrame:
-    banding = Banding.for_sets(sets.count(), min_jaccard)
-    buckets = materialize(
-        sets.repartition(wide_partitions(sets), "group").select(
-            F.col("group").alias("id"), F.explode(banding.buckets("terms")).alias("bucket")
-        ),
-        "buckets",
-    ).withColumnRenamed("bucket", "group")
-    shared = buckets.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    candidates = _pairs_in_groups(_in_blocks(join_skewed(buckets, shared, "group"), block_size))
-    candidates = candidates.distinct()
+def _candidates(sets: DataFrame, min_jaccard: float, block_size: int) -> DataFrame:
+    """The pairs of sets that share a bucket and have close fingerprints.
+
+    The fingerprints are compared inside the join, so unrelated members of a bucket make no row.
+    A sample tells which buckets are crowded; it decides only how the work is divided.
+    """
+    hasher = MinHasher.for_sets(sets.count(), min_jaccard)
+    signed = spread(sets).select(F.col("group").alias("id"), hasher.signature("terms").alias("of"))
+    signatures = materialize(signed.select("id", "of.*"), "signatures")
+
+    bucket, share = F.explode("buckets").alias("group"), min(1.0, SIGHTINGS_PER_BLOCK / block_size)
+    crowded = (
+        signatures.sample(share, seed=SEED)
+        .select(bucket)
+        .groupBy("group")
+        .agg((F.count("*") / share).alias("size"))
+        .where(F.col("size") > block_size)
+    )
+    members = (
+        signatures.select("id", "fingerprint", bucket)
+        .join(stored_lookup(crowded, "crowded-buckets"), "group", "left")
+        .fillna(block_size, "size")
+    )
+    pairs = _pairs_in_groups(_in_blocks(members, block_size), "fingerprint")
+    close = pairs.where(hasher.may_be_similar("fingerprint_a", "fingerprint_b"))
+    return close.select(*_in_order()).distinct()
+
+
+def _checked(candidates: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame:
+    """The true pairs, with their ``jaccard`` and the number of rows that have either set."""
     for side in "ab":
         columns = [f"group AS id_{side}", f"size AS size_{side}", f"terms AS terms_{side}"]
         candidates = candidates.join(sets.selectExpr(*columns), f"id_{side}")
@@ -123,29 +97,28 @@ def _in_blocks(members: DataFrame, block_size: int) -> DataFrame:
     return members.withColumns({"last_block": last, "block": F.pmod(F.xxhash64("id"), last + 1)})
 
 
-def _in_order(left: str, right: str) -> list[Column]:
-    return [F.least(left, right).alias("id_a"), F.greatest(left, right).alias("id_b")]
+def _in_order() -> list[Column]:
+    return [F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")]
 
 
-def _pairs_in_groups(members: DataFrame) -> DataFrame:
-    """Pair up the members of each group, with one join key per pair of blocks.
+def _pairs_in_groups(members: DataFrame, *carried: str) -> DataFrame:
+    """Let the members of each group meet once, as sides a and b with their ``carried`` columns.
 
-    No task holds more of a group than two blocks at a time, and no pair is cut off.
+    There is one join key per pair of blocks, so no task holds more of a group than two blocks at
+    a time, and no pair is cut off.
     """
-    members = members.where(F.col("size") > 1)
     tile = ["group", "low", "high"]
-    left = members.selectExpr(
-        "group", "id AS left_id", "block AS low", "explode(sequence(block, last_block)) AS high"
-    )
-    right = members.selectExpr(
-        "group", "id AS right_id", "explode(sequence(0, block)) AS low", "block AS high"
-    )
-    return (
-        left.repartition(wide_partitions(members), *tile)
-        .join(right, tile)
-        .where((F.col("low") < F.col("high")) | (F.col("left_id") < F.col("right_id")))
-        .select(*_in_order("left_id", "right_id"))
-    )
+
+    def side(name: str, low: str, high: str) -> DataFrame:
+        own = [f"{column} AS {column}_{name}" for column in ("id", *carried)]
+        dealt = members.selectExpr("group", *own, f"{low} AS low", f"{high} AS high")
+        return dealt.repartition(wide_partitions(members), *tile)
+
+    left = side("a", "block", "explode(sequence(block, last_block))")
+    right = side("b", "explode(sequence(0, block))", "block")
+    # Spark does not count on the rows that exploding adds, and might otherwise broadcast a side.
+    met = left.join(right.hint("merge"), tile)
+    return met.where((F.col("low") < F.col("high")) | (F.col("id_a") < F.col("id_b")))
 
 
 def _to_members(pairs: DataFrame, side: str, copies: DataFrame, block_size: int) -> DataFrame:

@@ -125,8 +125,10 @@ def exploration_report(
     """
     folder = output_folder(spark, output_dir, "exploration")
     raters, movies = read_tables(spark, data_dir, "raters", "movies")
-    per_user = materialize(_totals(spark, data_dir, "user_id"), "user-totals")
-    per_movie = materialize(_totals(spark, data_dir, "movie_id"), "movie-totals")
+    totals = (_totals(spark, data_dir, key) for key in ("user_id", "movie_id"))
+    per_user, per_movie = run_concurrently(
+        spark, (functools.partial(materialize, rows, "totals") for rows in totals)
+    )
     builders = {
         "null_audit": lambda: auditing.null_audit(spark, data_dir),
         "duplicate_key_audit": lambda: auditing.duplicate_key_audit(spark, data_dir),

@@ -40,14 +40,14 @@ def _landed(spark: SparkSession, data_dir: str, line_format: LineFormat) -> Data
 
 def _store(typed: DataFrame, rejected: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a typed table and the lines that were set aside, and report both counts."""
-    loaded, set_aside = run_concurrently(
-        typed.sparkSession,
-        [
-            lambda: write_table(typed, table_path(folder, name)),
-            lambda: write_table(rejected, table_path(folder, f"{name}_rejected")),
-        ],
-    )
-    log.info("%s: %d lines loaded, %d set aside", name, loaded.count(), set_aside.count())
+
+    def write(rows: DataFrame, table: str) -> tuple[DataFrame, int]:
+        stored = write_table(rows, table_path(folder, table))
+        return stored, stored.count()
+
+    writes = [lambda: write(typed, name), lambda: write(rejected, f"{name}_rejected")]
+    (loaded, loaded_count), (_, rejected_count) = run_concurrently(typed.sparkSession, writes)
+    log.info("%s: %d lines loaded, %d set aside", name, loaded_count, rejected_count)
     return loaded
 
 

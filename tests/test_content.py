@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import profiles
 from reelrank.operators.lists import unpack
+from reelrank.operators.plot_terms import tfidf_vectors
 from reelrank.plans import evaluation, features, features_sql, recommendation, recommendation_sql
 from reelrank.plans.common import load_holdout
 from reelrank.plans.common_sql import SPLIT
@@ -13,6 +14,7 @@ from reelrank.recommenders.base import NotFittedError
 from reelrank.recommenders.content import ContentRecommender, ContentSettings
 from reelrank.recommenders.plot_words import PlotWordsRecommender
 from reelrank.settings import SEED
+from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import constant_table, read_table
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -66,8 +68,8 @@ def test_a_runaway_genre_vocabulary_is_an_error(spark, awkward_dir, monkeypatch)
 
 def test_very_active_users_get_the_same_plot_word_lists(spark, awkward_dir):
     holdout = load_holdout(spark, awkward_dir).stored()
-    enriched = read_table(spark, awkward_dir, "enriched_movies")
-    model = PlotWordsRecommender(enriched, max_user_terms=80).fit(holdout.train)
+    plots = materialize(tfidf_vectors(read_table(spark, awkward_dir, "enriched_movies")), "plots")
+    model = PlotWordsRecommender(plots, max_user_terms=80).fit(holdout.train)
     expected = run_sql(awkward_dir, recommendation_sql.NEAREST_UNSEEN_PLOTS)
     assert_same_rows(unpack(model.recommend(holdout.test_users, 10)), expected)
 

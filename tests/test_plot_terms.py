@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 import regex
 
-from reelrank.operators.set_similarity import MISS_RATE, Banding, similar_pairs
+from reelrank.operators.minhash import MISS_RATE, MinHasher
+from reelrank.operators.set_similarity import similar_pairs
 from reelrank.plans import features
 from reelrank.sources.tables import constant_table
 from tests.support import run_sql, tuples
@@ -66,5 +67,5 @@ def test_pairs_right_on_the_threshold_are_rarely_missed(spark):
 @pytest.mark.parametrize("count", [0, 10**3, 10**6, 10**12])
 @pytest.mark.parametrize("jaccard", [0.2, 0.5, 0.9])
 def test_banding_keeps_the_miss_rate_at_any_size(count, jaccard):
-    banding = Banding.for_sets(count, jaccard)
+    banding = MinHasher.for_sets(count, jaccard)
     assert (1 - jaccard**banding.hashes_per_band) ** banding.bands <= MISS_RATE

@@ -1,4 +1,6 @@
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -32,8 +34,9 @@ def landing(tmp_path):
     data_dir = write_tables(tmp_path / "data", **tables)
 
     def land(third: int) -> None:
-        path = f"{table_path(data_dir, 'rating_lines')}/third-{third}.parquet"
-        write_rows(path, "rating_lines", lines[third::3])
+        finished = tmp_path / f"third-{third}.parquet"
+        write_rows(finished, "rating_lines", lines[third::3])
+        finished.rename(f"{table_path(data_dir, 'rating_lines')}/{finished.name}")
 
     return data_dir, land
 
@@ -75,6 +78,25 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, landing,
     assert_same_rows(stored, run_sql(awkward_dir, feed_sql.MOVIE_STATISTICS))
 
 
+def test_with_an_interval_a_job_follows_the_feed_until_stopped(spark, awkward_dir, landing):
+    data_dir, land = landing
+    settings = StreamSettings(interval="100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(feed.stream_movie_stats, spark, data_dir, settings)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for third in range(3):
+                land(third)
+                # The first wait may end with a look at the folder from before the file landed.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(running.result(), run_sql(awkward_dir, feed_sql.MOVIE_STATISTICS))
+
+
 def test_running_profiles_keep_their_feature_space(spark, awkward_dir, landing, tmp_path):
     data_dir, land = landing
     land(0)

@@ -1,7 +1,7 @@
 """Moving between Arrow list columns and NumPy inside tasks, without a Python object per value."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,26 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(_offsets(np.full(rows, width)), matrix.ravel())
 
 
+def group_sorted(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Like ``itertools.groupby`` for batches that are sorted by numeric ``keys``.
+
+    Each group comes as slices of the batches, so it need not fit in memory.
+    """
+
+    def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        values = np.column_stack([batch[key].to_numpy() for key in keys])
+        changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        for start, end in itertools.pairwise([0, *changes, batch.num_rows]):
+            yield batch.slice(start, end - start)
+
+    return itertools.groupby(
+        itertools.chain.from_iterable(map(slices, batches)),
+        lambda part: tuple(part[key][0].as_py() for key in keys),
+    )
+
+
 def _values_and_lengths(lists: Lists) -> tuple[np.ndarray, np.ndarray]:
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()

@@ -1,14 +1,12 @@
 """From movie metadata to sentence vectors."""
 
 import itertools
-import posixpath
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrow import from_matrix
@@ -22,6 +20,8 @@ LEAD_ACTORS = 5
 ACTORS_INTRO = "\n\nStarring: "
 NO_DESCRIPTION = "No description available."
 
+MAX_MODEL_FILE_BYTES = 2**30
+
 
 def actor_names(actors: Column) -> Column:
     """The names in a JSON array of strings, a '|'-joined list or, failing both, a comma list."""
@@ -48,9 +48,9 @@ def describe_movies(enriched: DataFrame, lead_actors: int = LEAD_ACTORS) -> Data
 class SentenceModel:
     """A pretrained sentence encoder with mean pooling, exported to ONNX.
 
-    ``folder`` holds ``model.onnx`` and ``tokenizer.json``, on a store that all executors can
-    read. The model's first output is one vector per token, and it accepts ``max_tokens`` at once.
-    Executors need the ``onnxruntime`` and ``tokenizers`` packages.
+    ``folder`` holds ``model.onnx`` and ``tokenizer.json``, on a store that Spark can read. The
+    model's first output is one vector per token, and it accepts ``max_tokens`` at once. Executors
+    need the ``onnxruntime`` and ``tokenizers`` packages.
     """
 
     folder: str
@@ -63,36 +63,45 @@ class SentenceModel:
         A text that is too long for the model is encoded window by window and pooled over all of
         its tokens, so no part of it is lost. Each task loads the model once.
         """
-        folder = self.folder.rstrip("/")
-        texts.sparkSession.sparkContext.addFile(folder, recursive=True)
-        name, max_tokens, batch_size = posixpath.basename(folder), self.max_tokens, self.batch_size
+        spark, max_tokens, batch_size = texts.sparkSession, self.max_tokens, self.batch_size
+        files = [self._read(spark, name) for name in ("model.onnx", "tokenizer.json")]
+        shared = spark.sparkContext.broadcast(files)
 
         @F.arrow_udf("array<float>")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _Encoder(SparkFiles.get(name), max_tokens, batch_size)
+            encoder = _Encoder(*shared.value, max_tokens, batch_size)
             for batch in batches:
                 yield from_matrix(encoder.encode(batch.to_pylist()))
 
         return texts.select("movie_id", encode_texts("text").alias("embedding"))
 
+    def _read(self, spark: SparkSession, name: str) -> bytes:
+        path = f"{self.folder.rstrip('/')}/{name}"
+        stored = spark.read.format("binaryFile").load(path)
+        fitting = stored.where(F.col("length") <= MAX_MODEL_FILE_BYTES).select("content").first()
+        if fitting is None:
+            raise ValueError(f"{path} is empty or has more than {MAX_MODEL_FILE_BYTES} bytes")
+        return bytes(fitting.content)
+
 
 class _Encoder:
     """A loaded model inside one task."""
 
-    def __init__(self, folder: str, max_tokens: int, batch_size: int):
+    def __init__(self, model: bytes, tokenizer: bytes, max_tokens: int, batch_size: int):
         import onnxruntime
         from tokenizers import Tokenizer
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        self.session = onnxruntime.InferenceSession(f"{folder}/model.onnx", options)
-        self.tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
+        self.session = onnxruntime.InferenceSession(model, options)
+        self.tokenizer = Tokenizer.from_buffer(tokenizer)
         self.pad_id = (self.tokenizer.padding or {}).get("pad_id", 0)
         self.tokenizer.no_padding()
         self.tokenizer.enable_truncation(max_tokens)
         self.batch_size = batch_size
 
     def encode(self, texts: list[str]) -> np.ndarray:
+        """One unit vector per text. Windows of like length share a batch, to save on padding."""
         windows = []
         for index, text in enumerate(texts):
             first = self.tokenizer.encode(text)

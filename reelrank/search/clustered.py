@@ -114,8 +114,10 @@ class ClusteredIndex:
         log.info("a recall of %s visits %.1f%% of the items", self.recall, 100 * visited_share)
         if visited_share > MAX_VISITED_SHARE:
             return self.exact.search(queries, wanted, excluded)
+        return self._visit(queries, allowed_detour, Matcher(self.exact.measure, wanted, excluded))
+
+    def _visit(self, queries: DataFrame, allowed_detour: float, matcher: Matcher) -> DataFrame:
         visits = self._route(queries, allowed_detour)
-        matcher = Matcher(self.exact.measure, wanted, excluded)
         return matcher.merge(matcher.in_cells(queries, visits, self.items, self.exact.shard_items))
 
     def _route(self, queries: DataFrame, allowed_detour: float) -> DataFrame:
@@ -157,8 +159,8 @@ class ClusteredIndex:
         trial = materialize(queries.join(drawn, "query_id"), "trial")
         if excluded is not None:
             excluded = excluded.join(drawn, "query_id")
-        truth = unpack(self.exact.search(trial, wanted, excluded)).join(self.items, "item_id")
-        matches = truth.select("query_id", "cell").toArrow()
+        truth = self._visit(trial, math.inf, Matcher(self.exact.measure, wanted, excluded))
+        matches = unpack(truth).join(self.items, "item_id").select("query_id", "cell").toArrow()
         if matches.num_rows == 0:
             return math.inf, 1.0
 

@@ -5,25 +5,29 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.arrow import group_sorted
+from reelrank.functions.numbers import total
 from reelrank.operators.skew import spread, stored_lookup, wide_partitions
 from reelrank.search.measures import Measure
 from reelrank.search.selection import MATCHES_SCHEMA, Shard, Wanted, merge_sorted
 from reelrank.sources.scratch import materialize
 
-# The most that one task holds of item vectors, and of query vectors with their matches.
+# The most item vectors that one task holds.
 SHARD_BYTES = 128 * 2**20
-BLOCK_BYTES = 32 * 2**20
 
-MATCH_BYTES = 16
-MAX_BLOCK_QUERIES = 16_384
+# Every block of queries costs one more copy of its cell's items, and is one task's unit of work.
+MIN_BLOCK_QUERIES = 2048
+MAX_BLOCK_QUERIES = 131_072
 
-# Tiles differ in cost, so each core gets several tasks.
-TASKS_PER_PARTITION = 4
+# Tiles differ in cost, so each core gets several, and they rarely have to share a task.
+TILES_PER_PARTITION = 4
+TASKS_PER_TILE = 2
 
 _TILE = ["cell", "shard", "block"]
+_ITEMS, _REQUESTS = 0, 1
 
 
 @dataclass(frozen=True)
@@ -57,15 +61,13 @@ class Matcher:
         """Match stored queries against the items of each ``cell`` that they visit.
 
         ``visits`` holds ``query_id``, ``cell`` and ``floor``. A cell may be of any size and in
-        any demand: its items are dealt into shards and its visitors into blocks, and a task holds
-        one shard and one block at a time. The result has one list per visit and shard;
+        any demand: its items are dealt into shards and its visitors into blocks. A task loads one
+        shard at a time and streams a block past it. The result has one list per visit and shard;
         :meth:`merge` completes them.
         """
         measure, wanted = self.measure, self.wanted
         visits = materialize(visits.select("query_id", "cell", "floor"), "visits")
-        shards = _parts_per_cell(items, shard_items, "shards")
-        blocks = _parts_per_cell(visits, self._block_queries(queries), "blocks")
-        layout = stored_lookup(shards.join(blocks, "cell"), "cells")
+        layout, tasks = _lay_out(items, visits, shard_items)
 
         items = spread(items).join(layout, "cell").withColumn("shard", _one_of("shards", "item_id"))
         visits = (
@@ -74,16 +76,19 @@ class Matcher:
             .withColumn("shard", _each_of("shards"))
         )
         # The vectors come last, so that their copies go through a single shuffle.
-        requests = self._with_excluded(visits, items, ["cell", "shard"]).join(queries, "query_id")
-
-        def match(tile_requests: pa.Table, tile_items: pa.Table) -> pa.Table:
-            if tile_requests.num_rows == 0 or tile_items.num_rows == 0:
-                return pa.table({})
-            return pa.Table.from_batches(Shard(tile_items, measure, wanted).matches(tile_requests))
-
-        tiled_requests = _by_tile(requests, "query_id", "vector", "floor", "excluded")
-        tiled_items = _by_tile(items.withColumn("block", _each_of("blocks")), "item_id", "vector")
-        return tiled_requests.cogroup(tiled_items).applyInArrow(match, MATCHES_SCHEMA)
+        requests = (
+            self._with_excluded(visits, items, ["cell", "shard"])
+            .join(queries, "query_id")
+            .selectExpr(*_TILE, f"{_REQUESTS} AS side", "query_id", "vector", "floor", "excluded")
+        )
+        return (
+            items.withColumn("block", _each_of("blocks"))
+            .selectExpr(*_TILE, f"{_ITEMS} AS side", "item_id", "vector")
+            .unionByName(requests, allowMissingColumns=True)
+            .repartition(tasks, *_TILE)
+            .sortWithinPartitions(*_TILE, "side")
+            .mapInArrow(lambda batches: _match_tiles(batches, measure, wanted), MATCHES_SCHEMA)
+        )
 
     def merge(self, lists: DataFrame) -> DataFrame:
         """Merge each query's lists into one. An item that is on several of them counts once."""
@@ -93,11 +98,6 @@ class Matcher:
             lambda batches: merge_sorted(batches, wanted), MATCHES_SCHEMA
         )
 
-    def _block_queries(self, queries: DataFrame) -> int:
-        (vector_bytes,) = queries.agg(F.avg(self.measure.size_in_bytes(F.col("vector")))).first()
-        query_bytes = (vector_bytes or 0) + self.wanted.k * MATCH_BYTES
-        return min(MAX_BLOCK_QUERIES, math.ceil(BLOCK_BYTES / query_bytes))
-
     def _with_excluded(self, requests: DataFrame, items: DataFrame, shard: list[str]) -> DataFrame:
         """Give each request the list of its excluded items.
 
@@ -116,8 +116,15 @@ def no_floor() -> Column:
     return F.lit(-math.inf).alias("floor")
 
 
-def _parts_per_cell(rows: DataFrame, rows_per_part: int, name: str) -> DataFrame:
-    return rows.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_part).alias(name))
+def _lay_out(items: DataFrame, visits: DataFrame, shard_items: int) -> tuple[DataFrame, int]:
+    """The number of ``shards`` and ``blocks`` of each visited cell, and the tasks to run."""
+    enough_tiles = TILES_PER_PARTITION * wide_partitions(visits)
+    block_queries = min(max(MIN_BLOCK_QUERIES, visits.count() // enough_tiles), MAX_BLOCK_QUERIES)
+    shards = items.groupBy("cell").agg(F.ceil(F.count("*") / shard_items).alias("shards"))
+    blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
+    layout = stored_lookup(shards.join(blocks, "cell"), "cells")
+    (tiles,) = layout.agg(total(F.col("shards") * F.col("blocks"))).first()
+    return layout, max(1, TASKS_PER_TILE * min(tiles, enough_tiles))
 
 
 def _one_of(parts: str, key: str) -> Column:
@@ -128,6 +135,14 @@ def _each_of(parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
 
-def _by_tile(rows: DataFrame, *columns: str) -> GroupedData:
-    tasks = TASKS_PER_PARTITION * wide_partitions(rows)
-    return rows.select(*_TILE, *columns).repartition(tasks, *_TILE).groupBy(*_TILE)
+def _match_tiles(
+    batches: Iterator[pa.RecordBatch], measure: type[Measure], wanted: Wanted
+) -> Iterator[pa.RecordBatch]:
+    """Inside a task: load each tile's items, which come first, and match its requests."""
+    loaded_tile = shard = None
+    for (*tile, side), parts in group_sorted(batches, [*_TILE, "side"]):
+        if side == _ITEMS:
+            loaded_tile, shard = tile, Shard(pa.Table.from_batches(parts), measure, wanted)
+        elif tile == loaded_tile:
+            for requests in parts:
+                yield from shard.matches(requests)

@@ -90,7 +90,7 @@ def assert_same_rows(
 
 
 @contextlib.contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
     before = {name: spark.conf.get(name) for name in values}
     try:

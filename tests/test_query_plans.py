@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.skew import BROADCAST_BYTES, broadcast_if_small, join_skewed
 from reelrank.plans import candidates, exploration, sketching
-from tests.support import executed_plan, settings
+from tests.support import executed_plan, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -17,7 +17,7 @@ def large_table_joins(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     }
-    with settings(spark, values):
+    with session_settings(spark, values):
         yield
 
 

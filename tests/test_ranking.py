@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.ranking import number_rows, number_within_groups, top_k_per_group
 from reelrank.operators.skew import heavy_keys
-from tests.support import executed_plan, settings, tuples
+from tests.support import executed_plan, session_settings, tuples
 
 MANY_RANGES = {
     "spark.sql.shuffle.partitions": "12",
@@ -29,21 +29,21 @@ def test_heavy_keys_are_found(skewed):
 
 
 def test_rows_are_numbered_across_ranges(spark):
-    with settings(spark, MANY_RANGES):
+    with session_settings(spark, MANY_RANGES):
         numbered = number_rows(spark.range(1000), [F.col("id") % 7, F.desc("id")])
     expected = sorted(range(1000), key=lambda value: (value % 7, -value))
     assert tuples(numbered.select("rank", "id")) == list(enumerate(expected, 1))
 
 
 def test_heavy_groups_get_the_same_numbers_as_ordinary_ones(spark, skewed):
-    with settings(spark, MANY_RANGES):
+    with session_settings(spark, MANY_RANGES):
         spread_out = number_within_groups(skewed, "key", [F.desc("value")], heavy_rows=500)
     assert tuples(spread_out) == tuples(number_within_groups(skewed, "key", [F.desc("value")]))
 
 
 @pytest.mark.parametrize("key", [1, 2])
 def test_no_task_sorts_a_whole_heavy_group(spark, skewed, key):
-    with settings(spark, MANY_RANGES):
+    with session_settings(spark, MANY_RANGES):
         numbered = number_within_groups(skewed, "key", ["value"], heavy_rows=500)
     sorted_rows = spark.read.parquet(*numbered.inputFiles()).where(F.col("key") == key)
     per_task = sorted_rows.groupBy("_metadata.file_path").count()
@@ -53,7 +53,7 @@ def test_no_task_sorts_a_whole_heavy_group(spark, skewed, key):
 @pytest.mark.parametrize("threshold", ["1000", "-1"], ids=["limited by Spark", "salted"])
 def test_top_k_per_group(spark, threshold):
     rows = spark.range(3000).selectExpr("if(id < 2998, id % 2, 2) AS key", "id")
-    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": threshold}):
+    with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": threshold}):
         best = tuples(top_k_per_group(rows, ["key"], [F.desc("id")], 3).select("key", "rank", "id"))
     expected = {0: [2996, 2994, 2992], 1: [2997, 2995, 2993], 2: [2999, 2998]}
     assert best == [(key, *ranked) for key, ids in expected.items() for ranked in enumerate(ids, 1)]

@@ -7,15 +7,17 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reelrank.operators.lists import unpack
+from reelrank.search import tiles
 from reelrank.search.clustered import ClusteredIndex, build_index
 from reelrank.search.exact import ExactIndex
 from reelrank.search.measures import DotProduct, NegativeDistance, SparseCosine
 from reelrank.search.selection import Shard, Wanted, merge_sorted
 from reelrank.search.tiles import Matcher
 from reelrank.sources.tables import constant_table
-from tests.support import tuples
+from tests.support import session_settings, tuples
 
 MEASURES = [DotProduct, NegativeDistance, SparseCosine]
 
@@ -132,6 +134,22 @@ def test_exact_search_equals_brute_force(spark, measure, wanted, shard_bytes):
     assert tuples(unpack(found)) == brute_force(queries, items, measure, wanted, excluded)
 
 
+def test_crowded_cells_are_searched_in_full_across_tiles_and_batches(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "MIN_BLOCK_QUERIES", 1)
+    rng = np.random.default_rng(5)
+    queries, items = whole_numbers(rng, 50, DotProduct), whole_numbers(rng, 40, DotProduct)
+    excluded = set(map(tuple, rng.integers(0, 40, (300, 2))))
+    asking = frame(spark, "query_id", queries)
+    visits = asking.select("query_id", F.explode(F.lit([0, 1, 2])).alias("cell"), tiles.no_floor())
+    placed = frame(spark, "item_id", items).withColumn("cell", F.col("item_id") % 2)
+
+    # With two items to a shard, some shards get none. Cell 2 has no items at all.
+    matcher = Matcher(DotProduct, Wanted(6), pair_frame(spark, excluded))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = tuples(unpack(matcher.merge(matcher.in_cells(asking, visits, placed, 2))))
+    assert found == brute_force(queries, items, DotProduct, Wanted(6), excluded)
+
+
 def test_shards_of_short_vectors_are_not_visited(spark, monkeypatch):
     rng = np.random.default_rng(3)
     queries, items = rng.random((40, 4)), rng.random((500, 4)) * rng.lognormal(size=(500, 1))

@@ -25,6 +25,7 @@ from reelrank.plans import (
     splitting,
 )
 from reelrank.session import build_session
+from reelrank.sources.filesystem import exists
 from reelrank.sources.scratch import scratch_scope
 
 JOB_MODULES = (
@@ -116,6 +117,8 @@ def _keywords(target: Callable, arguments: argparse.Namespace) -> dict:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job, save or show its result, and remove its intermediate tables."""
+    if arguments.save and exists(spark, arguments.save):
+        raise FileExistsError(f"cannot save to {arguments.save}, which exists already")
     with scratch_scope(spark):
         result = arguments.job(spark, **_keywords(arguments.job, arguments))
         if arguments.save:

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from reelrank.functions.numbers import is_finite
-from reelrank.operators.ranking import top_k_per_group
 from reelrank.operators.skew import union_all
 from reelrank.sources.scratch import materialize
 
@@ -27,20 +25,6 @@ def pack(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFra
     return from_entries(rows.groupBy(*keys).agg(entries.alias("entries"))).drop("ranks")
 
 
-def pack_scored(rows: DataFrame, k: int) -> DataFrame:
-    """Each user's best ``k`` movies out of unranked rows of ``user_id`` and ``movie_id``.
-
-    Rows are judged by ``distance`` if they have one, lower being better, and otherwise by
-    ``score``. Values that are not finite are ignored, and a repeated movie counts with its best.
-    """
-    merit = -F.col("distance") if "distance" in rows.columns else F.col("score")
-    merits = (
-        rows.where(is_finite(merit)).groupBy("user_id", "movie_id").agg(F.max(merit).alias("merit"))
-    )
-    ranked = top_k_per_group(merits, ["user_id"], [F.desc("merit"), "movie_id"], k)
-    return pack(ranked, ["user_id"], ["movie_id"])
-
-
 def unpack(lists: DataFrame) -> DataFrame:
     """One row per entry, with the arrays' names in the singular and a ``rank`` from 1."""
     arrays = [field.name for field in lists.schema if isinstance(field.dataType, ArrayType)]

@@ -3,85 +3,95 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelrank.operators import fusion
+from reelrank.operators.fusion import FUSION_CONSTANT, fuse_rows
 from reelrank.operators.holdout import Holdout
-from reelrank.operators.lists import pack, stack_lists, store_lists, unpack
+from reelrank.operators.lists import pack
+from reelrank.operators.logged import LOGGED_RECOMMENDERS, rank_logged_candidates
 from reelrank.operators.metrics import RankingEvaluator, exposure, hit_rates
 from reelrank.plans.common import load_holdout
 from reelrank.recommenders.hybrid import HYBRID
 from reelrank.recommenders.reranking import FOLDS, candidate_features, rerank
 from reelrank.settings import SHORT_LIST
+from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import read_table
 
-LOGGED = list(fusion.LOGGED_RECOMMENDERS)
+LOGGED = list(LOGGED_RECOMMENDERS)
+RERANKED = "reranked"
 FUSION_CONSTANTS = (1, 10, 60, 200)
 
 
-def _ranked(spark: SparkSession, data_dir: str, holdout: Holdout) -> DataFrame:
+def _ranked_and_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Holdout]:
+    holdout = load_holdout(spark, data_dir).stored()
     candidates = read_table(spark, data_dir, "candidate_scores")
-    return fusion.rank_logged_candidates(candidates, holdout.train)
+    return rank_logged_candidates(candidates, holdout.train).drop("value"), holdout
 
 
-def _packed(ranked: DataFrame) -> DataFrame:
-    return pack(ranked, ["recommender", "user_id"], ["movie_id"])
+def _fused(ranked: DataFrame, constant: int = FUSION_CONSTANT) -> DataFrame:
+    return fuse_rows(ranked, LOGGED, [constant]).drop("fusion_k")
 
 
-def _lists_and_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Holdout]:
-    holdout = load_holdout(spark, data_dir).stored()
-    return _packed(_ranked(spark, data_dir, holdout)), holdout
+def _packed(ranked: DataFrame, by: str = "recommender") -> DataFrame:
+    return pack(ranked, ["user_id", by], ["movie_id"])
+
 
+def _packed_as(name: str, ranked: DataFrame) -> DataFrame:
+    return _packed(ranked.withColumn("recommender", F.lit(name)))
 
-def _with_fusion(lists: DataFrame) -> DataFrame:
-    stored = store_lists(lists)
-    return stored.unionByName(stack_lists(**{HYBRID: fusion.fuse_lists(stored, LOGGED)}))
+
+def _logged_and_fused_lists(ranked: DataFrame) -> DataFrame:
+    stored = materialize(ranked, "ranked")
+    return _packed(stored).unionByName(_packed_as(HYBRID, _fused(stored)))
 
 
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn logged scores and distances into ranked lists of up to 1000 unseen movies."""
-    return _ranked(spark, data_dir, load_holdout(spark, data_dir))
+    candidates = read_table(spark, data_dir, "candidate_scores")
+    return rank_logged_candidates(candidates, load_holdout(spark, data_dir).train)
 
 
 def fuse_candidates(
-    spark: SparkSession, data_dir: str, constant: int = fusion.FUSION_CONSTANT
+    spark: SparkSession, data_dir: str, constant: int = FUSION_CONSTANT
 ) -> DataFrame:
     """Fuse each user's logged lists by reciprocal rank, so that their scales do not matter."""
-    return unpack(fusion.fuse_lists(_packed(rank_candidates(spark, data_dir)), LOGGED, constant))
+    return _fused(rank_candidates(spark, data_dir), constant)
 
 
 def ranking_metrics_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each user's logged lists against their test ratings by precision, recall and NDCG."""
-    lists, holdout = _lists_and_holdout(spark, data_dir)
-    return RankingEvaluator(holdout.test).per_user(lists)
+    ranked, holdout = _ranked_and_holdout(spark, data_dir)
+    return RankingEvaluator(holdout.test).per_user(_packed(ranked))
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the logged recommenders and their fusion by mean precision, recall and NDCG."""
-    lists, holdout = _lists_and_holdout(spark, data_dir)
-    means = RankingEvaluator(holdout.test).means(_with_fusion(lists), [*LOGGED, HYBRID])
+    ranked, holdout = _ranked_and_holdout(spark, data_dir)
+    means = RankingEvaluator(holdout.test).means(_logged_and_fused_lists(ranked), [*LOGGED, HYBRID])
     return means.withColumnRenamed("recommender", "model")
 
 
 def hit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score whole logged lists by the liked test ratings that they cover."""
-    lists, holdout = _lists_and_holdout(spark, data_dir)
-    return hit_rates(lists, holdout.test, LOGGED)
+    ranked, holdout = _ranked_and_holdout(spark, data_dir)
+    return hit_rates(_packed(ranked), holdout.test, LOGGED)
 
 
 def fusion_constant_sweep(
     spark: SparkSession, data_dir: str, constants: Sequence[int] = FUSION_CONSTANTS
 ) -> DataFrame:
     """Show the ranking quality under each fusion constant; a small one favours top ranks."""
-    lists, holdout = _lists_and_holdout(spark, data_dir)
+    ranked, holdout = _ranked_and_holdout(spark, data_dir)
     constants = sorted(set(constants))
-    fused = fusion.fuse_for_each_constant(lists, LOGGED, constants)
-    return RankingEvaluator(holdout.test).means(fused, constants, by="fusion_k")
+    lists = _packed(fuse_rows(ranked, LOGGED, constants), by="fusion_k")
+    return RankingEvaluator(holdout.test).means(lists, constants, by="fusion_k")
 
 
 def fusion_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether fusion beats each logged recommender on the same users by more than chance."""
-    lists, holdout = _lists_and_holdout(spark, data_dir)
-    return RankingEvaluator(holdout.test).ndcg_gains(_with_fusion(lists), HYBRID, LOGGED)
+    ranked, holdout = _ranked_and_holdout(spark, data_dir)
+    lists = _logged_and_fused_lists(ranked)
+    return RankingEvaluator(holdout.test).ndcg_gains(lists, HYBRID, LOGGED)
 
 
 def catalogue_coverage(spark: SparkSession, data_dir: str, k: int = SHORT_LIST) -> DataFrame:
@@ -89,16 +99,16 @@ def catalogue_coverage(spark: SparkSession, data_dir: str, k: int = SHORT_LIST)
 
     Accuracy alone rewards a recommender that shows everybody the same few well-known movies.
     """
-    lists, holdout = _lists_and_holdout(spark, data_dir)
+    ranked, holdout = _ranked_and_holdout(spark, data_dir)
     movies = read_table(spark, data_dir, "movies")
-    spread = exposure(_with_fusion(lists), holdout.train, movies, [*LOGGED, HYBRID], k)
-    return spread.withColumnRenamed("recommender", "model")
+    reach = exposure(_logged_and_fused_lists(ranked), holdout.train, movies, [*LOGGED, HYBRID], k)
+    return reach.withColumnRenamed("recommender", "model")
 
 
 def reranker_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each fused candidate its ranks, popularity, user activity and relevance label."""
-    lists, holdout = _lists_and_holdout(spark, data_dir)
-    return candidate_features(unpack(fusion.fuse_lists(lists, LOGGED)), holdout)
+    ranked, holdout = _ranked_and_holdout(spark, data_dir)
+    return candidate_features(_fused(ranked), holdout)
 
 
 def rerank_candidates(
@@ -115,9 +125,9 @@ def rerank_metrics(
     spark: SparkSession, data_dir: str, ranker: str = "logistic", folds: int = FOLDS
 ) -> DataFrame:
     """Compare the fused lists before and after reranking, to see whether that layer pays off."""
-    lists, holdout = _lists_and_holdout(spark, data_dir)
-    fused = store_lists(fusion.fuse_lists(lists, LOGGED))
-    reranked = rerank(candidate_features(unpack(fused), holdout), ranker, folds)
-    models = {HYBRID: fused, "reranked": pack(reranked, ["user_id"], ["movie_id"])}
-    means = RankingEvaluator(holdout.test).means(stack_lists(**models), list(models))
+    ranked, holdout = _ranked_and_holdout(spark, data_dir)
+    fused = materialize(_fused(ranked), "fused")
+    reranked = rerank(candidate_features(fused, holdout), ranker, folds)
+    lists = _packed_as(HYBRID, fused).unionByName(_packed_as(RERANKED, reranked))
+    means = RankingEvaluator(holdout.test).means(lists, [HYBRID, RERANKED])
     return means.withColumnRenamed("recommender", "model")

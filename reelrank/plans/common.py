@@ -56,11 +56,13 @@ def load_movie_profiles(
 
 
 def load_holdout_and_profiles(
-    spark: SparkSession, data_dir: str, top_genres: int | None = None
+    spark: SparkSession, data_dir: str, top_genres: int | None = None, split_dir: str | None = None
 ) -> tuple[Holdout, MovieProfiles]:
-    """The stored split and the movie profiles, prepared side by side."""
-    steps = [
-        lambda: load_holdout(spark, data_dir).stored(),
-        lambda: load_movie_profiles(spark, data_dir, top_genres),
-    ]
+    """The stored split, new or out of ``split_dir``, and the movie profiles, made side by side."""
+
+    def holdout() -> Holdout:
+        split = load_split_folders(spark, split_dir) if split_dir else load_holdout(spark, data_dir)
+        return split.stored()
+
+    steps = [holdout, lambda: load_movie_profiles(spark, data_dir, top_genres)]
     return tuple(run_concurrently(spark, steps))

@@ -63,6 +63,11 @@ def test_model_settings_are_options(run, awkward_dir, tmp_path):
     assert {len(vector) for vector in factors} == {3} and min(map(min, factors)) < 0
 
 
+def test_a_taken_save_path_is_refused_before_the_job_runs(run, tmp_path):
+    with pytest.raises(FileExistsError):
+        run("null_audit", "--data-dir", tmp_path / "missing", "--save", tmp_path)
+
+
 def test_a_job_keeps_its_own_default_settings():
     assert not cli.build_parser().parse_args(["als_holdout_rmse", "--data-dir", "."]).nonnegative
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.mllib.evaluation import RankingMetrics
 from pyspark.sql import functions as F
 
-from reelrank.operators.fusion import fuse_lists
-from reelrank.operators.lists import pack_scored, stack_lists, unpack
+from reelrank.operators.fusion import fuse_lists, fuse_rows
+from reelrank.operators.lists import stack_lists, unpack
+from reelrank.operators.logged import rank_scored_rows
 from reelrank.operators.metrics import MetricSettings, RankingEvaluator
 from reelrank.plans import candidates, candidates_sql
 from reelrank.plans.common import load_holdout
@@ -46,6 +47,17 @@ def test_fusion_adds_reciprocal_ranks_within_its_depth(spark):
     ]
 
 
+def test_packed_lists_are_fused_like_rows(spark):
+    rng = np.random.default_rng(1)
+
+    def drawn(users: range):
+        return ranked(spark, {user: rng.permutation(30)[: rng.integers(1, 30)] for user in users})
+
+    lists = stack_lists(a=drawn(range(20)), b=drawn(range(9, 30)), c=drawn(range(40)))
+    as_rows = fuse_rows(unpack(lists), ["a", "b"], [5], k=12).drop("fusion_k")
+    assert_same_rows(unpack(fuse_lists(lists, ["a", "b"], 5, k=12)), as_rows.toArrow())
+
+
 def test_ranking_metrics_agree_with_mllib(spark):
     rng = np.random.default_rng(7)
     lists = {user: rng.permutation(40)[: rng.integers(1, 30)].tolist() for user in range(50)}
@@ -59,12 +71,12 @@ def test_ranking_metrics_agree_with_mllib(spark):
     assert tuples(means) == [pytest.approx(expected)]
 
 
-@pytest.mark.parametrize(("column", "expected"), [("score", [10, 11]), ("distance", [10, 13])])
-def test_scored_rows_are_ranked_in_the_direction_of_their_column(spark, column, expected):
+@pytest.mark.parametrize(("column", "second"), [("score", 11), ("distance", 13)])
+def test_scored_rows_are_ranked_in_the_direction_of_their_column(spark, column, second):
     rows = [(1, 10, 0.0), (1, 10, 9.0), (1, 12, 5.0), (1, 11, 5.0), (1, 13, 1.0)]
     rows += [(1, 14, math.inf), (1, 15, math.nan), (2, 10, None)]
     scored = constant_table(spark, rows, f"user_id long, movie_id long, {column} double")
-    assert tuples(pack_scored(scored, 2)) == [(1, expected)]
+    assert tuples(rank_scored_rows(scored, 2)) == [(1, 10, 1), (1, second, 2)]
 
 
 @pytest.mark.parametrize("job", [candidates.rerank_candidates])

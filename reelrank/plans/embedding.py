@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 def _encoder_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The good encoder vectors, and the faulty ones with their ``fault``."""
-    vectors = read_table(spark, data_dir, "encoder_vectors", required=["movie_id", "embedding"])
+    vectors = read_table(spark, data_dir, "encoder_vectors")
     judged = embeddings.with_faults(vectors, ENCODER_WIDTH)
     return judged.where(F.isnull("fault")).drop("fault"), judged.dropna(subset="fault")
 

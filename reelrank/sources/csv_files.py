@@ -12,6 +12,9 @@ from reelrank.sources.schemas import require_columns
 # Quotes are doubled. Naming the line end keeps carriage returns inside a field as they are.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
+# Python's spellings; Java's, which Spark itself writes, are always understood.
+_SPECIAL_NUMBERS = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+
 # A file whose fields may span lines is read by a single task, so files are kept moderate.
 MAX_ROWS_PER_FILE = 250_000
 
@@ -67,7 +70,7 @@ def read_csv(
     require_columns(names, required, path)
 
     stored = [StructField(old, declared.get(new, StringType())) for old, new in zip(header, names)]
-    reader = spark.read.options(**options, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**options, **_SPECIAL_NUMBERS, enforceSchema=False, mode="FAILFAST")
     rows = reader.schema(StructType(stored)).csv(path).toDF(*names)
     absent = {name: F.lit(None).cast(kind) for name, kind in declared.items() if name not in names}
     return rows.withColumns(absent).selectExpr(*schema.names)

@@ -22,19 +22,20 @@ def is_parquet(path: str) -> bool:
 
 
 def read_parquet(
-    spark: SparkSession, path: str, name: str, required: Sequence[str] = ()
+    spark: SparkSession, path: str, name: str, required: Sequence[str] | None = None
 ) -> DataFrame:
     """Read ``path`` under the declared schema of the table ``name``.
 
-    A declared column that the files lack reads as null, unless it is ``required``.
+    Spark would read a missing column as null, and the empty folder of a failed write as no rows.
+    Here both fail. If only some columns are ``required``, the others may be missing.
     """
-    if required:
-        require_columns(spark.read.parquet(path).columns, required, path)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    schema = SCHEMAS[name]
+    require_columns(spark.read.parquet(path).columns, required or schema.names, path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, name: str, required: Sequence[str] | None = None
 ) -> DataFrame:
     """Read one input table of a data folder."""
     return read_parquet(spark, table_path(data_dir, name), name, required)

@@ -3,7 +3,10 @@ import itertools
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,7 +14,7 @@ from reelrank.sources import scratch
 from reelrank.sources.csv_files import read_csv, write_csv
 from reelrank.sources.keyed_table import KeyedTable
 from reelrank.sources.lines import MOVIE_LINES, RATING_LINES, USER_LINES
-from reelrank.sources.tables import constant_table
+from reelrank.sources.tables import constant_table, read_table
 from tests.support import tuples
 
 # Made-up texts that tend to break CSV.
@@ -55,6 +58,24 @@ def test_csv_columns_may_be_absent_unless_required(spark, schema, tmp_path):
         read_csv(spark, str(tmp_path / "in.csv"), schema, required=["id", "text"])
 
 
+def test_csv_numbers_may_be_spelt_as_in_python_or_in_java(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("x\nnan\nNaN\ninf\n-inf\n-Infinity\n")
+    loaded = read_csv(spark, str(tmp_path / "in.csv"), StructType.fromDDL("x float"))
+    assert [str(row.x) for row in loaded.collect()] == ["nan", "nan", "inf", "-inf", "-inf"]
+
+
+def test_a_table_with_other_columns_is_not_read_as_nulls(spark, tmp_path):
+    pq.write_table(pa.table({"movie_id": [1], "name": ["A"]}), tmp_path / "movies.parquet")
+    with pytest.raises(ValueError, match="required columns: genres, title"):
+        read_table(spark, str(tmp_path), "movies")
+
+
+def test_the_folder_of_a_failed_write_is_not_read_as_an_empty_table(spark, tmp_path):
+    (tmp_path / "movies.parquet").mkdir()
+    with pytest.raises(AnalysisException):
+        read_table(spark, str(tmp_path), "movies")
+
+
 def test_upserts_keep_the_newest_row_per_key_across_snapshots(spark, schema, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), schema, ["id"], max_changes=2), {}
     assert not table.exists() and tuples(table.read()) == []

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.control import first_that_applies
+from reelrank.operators.skew import NARROW_ROW_BYTES, broadcast_if_small
 from reelrank.sources.keyed_table import KeyedTable
 from reelrank.sources.scratch import materialize
 
@@ -40,16 +42,26 @@ def _merge(
     values: list[str],
     replaces: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Store only the incoming rows that change something, and return the whole table with each
-    row's ``outcome``: ``'inserted'``, ``'updated'`` or ``'unchanged'``."""
-    key = list(table.key)
-    stored = table.read().select(*key, F.struct(*values).alias("stored"))
-    outcome = F.when(F.isnull("stored"), "inserted").when(
-        replaces(F.struct(*values), F.col("stored")), "updated"
+    """Store only the incoming rows that change something, and return the whole table.
+
+    Each row has an ``outcome``: ``'inserted'``, ``'updated'`` or ``'unchanged'``. While the
+    incoming keys are few enough to broadcast, the stored table is scanned but never shuffled.
+    """
+    key, before = list(table.key), table.read()
+    incoming = materialize(incoming, "incoming")
+    key_bytes = incoming.count() * NARROW_ROW_BYTES
+
+    def keys_of(rows: DataFrame) -> DataFrame:
+        return broadcast_if_small(rows.select(*key), key_bytes)
+
+    touched = before.join(keys_of(incoming), key, "left_semi")
+    stored = touched.select(*key, F.struct(*values).alias("stored"))
+    outcome = first_that_applies(
+        {"inserted": F.isnull("stored"), "updated": replaces(F.struct(*values), F.col("stored"))}
     )
     judged = incoming.join(stored, key, "left").select(*key, *values, outcome.alias("outcome"))
     changes = materialize(judged.dropna(subset="outcome"), "changes")
     if not changes.isEmpty():
         table.upsert(changes)
-    outcomes = changes.select(*key, "outcome")
-    return table.read().join(outcomes, key, "left").fillna("unchanged", "outcome")
+    unchanged = before.join(keys_of(changes), key, "left_anti")
+    return unchanged.withColumn("outcome", F.lit("unchanged")).unionByName(changes)

@@ -11,6 +11,7 @@ from reelrank.operators.skew import spread
 from reelrank.plans.common import load_holdout, load_movie_profiles
 from reelrank.recommenders.content import nearest_movies
 from reelrank.search.clustered import TARGET_RECALL
+from reelrank.session import run_concurrently
 from reelrank.settings import SHORT_LIST
 from reelrank.sources.tables import read_table, read_tables
 
@@ -41,7 +42,9 @@ def movie_profile_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each user's taste vector from the movies that they liked in the training rows."""
-    return load_movie_profiles(spark, data_dir).user_profiles(load_holdout(spark, data_dir).train)
+    steps = [lambda: load_movie_profiles(spark, data_dir), lambda: load_holdout(spark, data_dir)]
+    movies, holdout = run_concurrently(spark, steps)
+    return movies.user_profiles(holdout.train)
 
 
 def overview_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The split of the rating history into training and test rows, and reports on that split."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ class Holdout:
     rows: DataFrame
 
     @classmethod
-    def of_sides(cls, train: DataFrame, test: DataFrame) -> "Holdout":
+    def of_sides(cls, train: DataFrame, test: DataFrame) -> Self:
         """Wrap a split that was made earlier."""
         return cls(
             train.withColumn("side", F.lit(TRAIN)).unionByName(test.withColumn("side", F.lit(TEST)))
@@ -45,9 +46,9 @@ class Holdout:
         """Each ``user_id`` that has a test row, once."""
         return self.test.select("user_id").distinct()
 
-    def stored(self) -> "Holdout":
+    def stored(self) -> Self:
         """The same split, computed once, for jobs that read it several times."""
-        return Holdout(materialize(self.rows, "holdout"))
+        return replace(self, rows=materialize(self.rows, "holdout"))
 
     def sizes(self) -> tuple[int, int]:
         """Count the training rows and the test rows."""

@@ -74,12 +74,12 @@ class MinHasher:
                 return np.minimum.reduceat(hashes * order, starts)
 
             # The high bits of a minimum lean to 0, so a middle one is taken.
-            words = [
+            fingerprint = [
                 sum((first_term(order) >> 24 & 1) << bit for bit, order in enumerate(orders))
                 for orders in bit_orders
             ]
             buckets = [sum(map(first_term, orders)) for orders in band_orders]
-            fields = [from_matrix(np.column_stack(of).view(np.int64)) for of in (buckets, words)]
+            fields = [_as_longs(buckets), _as_longs(fingerprint)]
             return pa.StructArray.from_arrays(fields, ["buckets", "fingerprint"])
 
         return sign(F.transform(terms, lambda term: F.xxhash64(term)))
@@ -90,3 +90,7 @@ class MinHasher:
         allowed = bits * chance + FINGERPRINT_DEVIATIONS * math.sqrt(bits * chance * (1 - chance))
         words = (F.col(left)[at].bitwiseXOR(F.col(right)[at]) for at in range(FINGERPRINT_WORDS))
         return sum(map(F.bit_count, words)) <= math.floor(allowed)
+
+
+def _as_longs(columns: list[np.ndarray]) -> pa.ListArray:
+    return from_matrix(np.column_stack(columns).view(np.int64))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ class PrincipalComponents:
     variance_shares: np.ndarray
 
     @classmethod
-    def fit(cls, rows: DataFrame, vector: str, width: int, count: int) -> "PrincipalComponents":
+    def fit(cls, rows: DataFrame, vector: str, width: int, count: int) -> Self:
         """Find the ``count`` leading components of finite vectors of ``width`` values.
 
         Only a ``width`` by ``width`` matrix is collected, whatever the number of rows. Components

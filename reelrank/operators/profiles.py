@@ -1,6 +1,7 @@
 """Content vectors for movies, and taste vectors for users in the same space."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ class AttributeEncoder:
         enriched: DataFrame,
         top_genres: int | None = None,
         top_actors: int = TOP_ACTORS,
-    ) -> "AttributeEncoder":
+    ) -> Self:
         """Learn from the whole tables. Without ``top_genres`` every genre gets a flag."""
         year = release_year("title")
         genres, actors, years = run_concurrently(
@@ -123,7 +124,7 @@ class MovieProfiles:
     width: int
 
     @classmethod
-    def of(cls, stored: DataFrame) -> "MovieProfiles":
+    def of(cls, stored: DataFrame) -> Self:
         """Measure a stored table of ``movie_id`` and ``features``."""
         count, width = stored.agg(F.count("*"), F.max(F.size("features"))).first()
         return cls(stored, count, width or 0)

@@ -12,6 +12,8 @@ MIN_JACCARD = 0.5
 
 # A larger group is dealt into blocks of about this many members.
 BLOCK_SIZE = 512
+
+# The sample that finds crowded buckets sees about this many members of a full block.
 SIGHTINGS_PER_BLOCK = 16
 
 
@@ -55,8 +57,8 @@ def _candidates(sets: DataFrame, min_jaccard: float, block_size: int) -> DataFra
     A sample tells which buckets are crowded; it decides only how the work is divided.
     """
     hasher = MinHasher.for_sets(sets.count(), min_jaccard)
-    signed = spread(sets).select(F.col("group").alias("id"), hasher.signature("terms").alias("of"))
-    signatures = materialize(signed.select("id", "of.*"), "signatures")
+    signed = spread(sets).withColumn("signature", hasher.signature("terms"))
+    signatures = materialize(signed.selectExpr("group AS id", "signature.*"), "signatures")
 
     bucket, share = F.explode("buckets").alias("group"), min(1.0, SIGHTINGS_PER_BLOCK / block_size)
     crowded = (

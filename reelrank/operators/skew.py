@@ -12,6 +12,8 @@ from reelrank.sources.scratch import materialize
 # A key with more rows than this is worth spreading over several tasks.
 HEAVY_ROWS = 100_000
 MAX_HEAVY_KEYS = 10_000
+
+# The sample is just large enough to see a heavy key about this often.
 SIGHTINGS_PER_HEAVY_KEY = 1000
 
 BROADCAST_BYTES = 256 * 2**20

@@ -76,7 +76,7 @@ def describe_integer_columns(rows: DataFrame) -> DataFrame:
     ``percentile_approx`` cannot promise for long ids. The rows are read once and summarised in
     two steps, so that no task has to merge the sketches of all partitions.
     """
-    value, count = F.col("value").cast("long"), F.col("count")
+    value = F.col("value").cast("long")
     parts = (
         rows.withColumn("part", F.spark_partition_id() % SUMMARY_PARTS)
         .unpivot("part", rows.columns, "column_name", "value")
@@ -91,11 +91,16 @@ def describe_integer_columns(rows: DataFrame) -> DataFrame:
             F.kll_sketch_agg_bigint(value, QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
     )
-    column = Window.partitionBy("column_name")
+    return with_every_value(_combine_parts(parts), "column_name", rows.columns, ["value_count"])
+
+
+def _combine_parts(parts: DataFrame) -> DataFrame:
+    """One summary per column. Its variance is that within the parts plus that between them."""
+    count, column = F.col("count"), Window.partitionBy("column_name")
     overall_mean = F.sum(count * F.col("mean")).over(column) / F.sum(count).over(column)
     squared_gaps = count * (F.col("variance") + (F.col("mean") - F.col("overall_mean")) ** 2)
     sketch = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
-    summary = (
+    return (
         parts.withColumn("overall_mean", overall_mean)
         .groupBy("column_name")
         .agg(
@@ -110,7 +115,6 @@ def describe_integer_columns(rows: DataFrame) -> DataFrame:
             F.max("max_value").alias("max_value"),
         )
     )
-    return with_every_value(summary, "column_name", rows.columns, ["value_count"])
 
 
 def calendar_breakdown(ratings: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Top-k search between two tables of vectors.
 
-Every index holds items (``item_id``, ``vector``), takes queries (``query_id``, ``vector``) and
-optionally pairs to leave out (``query_id``, ``item_id``), and returns one packed list per query:
-``query_id``, ``item_ids`` and ``scores``. Spark cuts the work into tiles of bounded size. Inside a
-tile the scores are one matrix product, and only each query's best matches ever leave it.
+Spark cuts the work into tiles of bounded size (``tiles``). Inside a tile the scores are one matrix
+product (``measures``), and only each query's best matches ever leave it (``selection``). The
+indexes differ in which tiles a query visits: all that can matter (``exact``), the nearby ones
+(``clustered``), or those of its hash buckets (``projections``).
 """

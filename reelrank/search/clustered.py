@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.lists import unpack
+from reelrank.search.base import Index, Wanted
 from reelrank.search.exact import ExactIndex
 from reelrank.search.measures import Measure, NegativeDistance
-from reelrank.search.selection import Wanted
 from reelrank.search.tiles import Matcher, no_floor
 from reelrank.settings import SEED
 from reelrank.sources.scratch import materialize
@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 TARGET_RECALL = 0.97
 CALIBRATION_QUERIES = 512
 
+# A visit returns a whole list, which should be a small part of what it has scored.
 CLUSTER_ITEMS_PER_MATCH = 16
 MIN_CLUSTERS = 16
 MAX_CLUSTERS = 16_384
@@ -39,7 +40,7 @@ VECTORS_AT_ONCE = 256
 
 def build_index(
     items: DataFrame, measure: type[Measure], k: int, recall: float = TARGET_RECALL
-) -> "ExactIndex | ClusteredIndex":
+) -> Index:
     """The cheaper index for lists of about ``k`` items at the given ``recall``.
 
     A recall of 1 asks for exact search. So, in effect, do few items: skipping most of a handful
@@ -79,7 +80,7 @@ def _slices(values: pa.Array) -> list[pa.Array]:
     return [values.slice(start, VECTORS_AT_ONCE) for start in starts]
 
 
-class ClusteredIndex:
+class ClusteredIndex(Index):
     """An inverted file over k-means clusters, which tunes itself to a target recall.
 
     A query visits its closest clusters, always enough of them to fill its list, and all others
@@ -108,7 +109,6 @@ class ClusteredIndex:
     def search(
         self, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None = None
     ) -> DataFrame:
-        """One packed list per query that has a match, leaving out the ``excluded`` pairs."""
         queries = materialize(_with_items_needed(queries, wanted.k, excluded), "queries")
         allowed_detour, visited_share = self._calibrate(queries, wanted, excluded)
         log.info("a recall of %s visits %.1f%% of the items", self.recall, 100 * visited_share)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from reelrank.functions.numbers import total
 from reelrank.operators.lists import store_lists
 from reelrank.operators.ranking import number_rows
+from reelrank.search.base import MATCHES_SCHEMA, Index, Wanted
 from reelrank.search.measures import Measure
-from reelrank.search.selection import MATCHES_SCHEMA, Wanted
 from reelrank.search.tiles import SHARD_BYTES, Matcher
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import constant_table
 
 
-class ExactIndex:
+class ExactIndex(Index):
     """Finds the true best items of every query.
 
     Items that measure no more than ``shard_bytes`` are broadcast, and that is all. More items are
@@ -35,7 +35,6 @@ class ExactIndex:
     def search(
         self, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None = None
     ) -> DataFrame:
-        """One packed list per query that has a match, leaving out the ``excluded`` pairs."""
         if self.shards == 0:
             return constant_table(queries.sparkSession, [], MATCHES_SCHEMA)
         matcher = Matcher(self.measure, wanted, excluded)

@@ -3,7 +3,6 @@
 import itertools
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -11,35 +10,13 @@ import pyarrow as pa
 
 from reelrank.functions.arrow import flatten, from_rows, to_rows
 from reelrank.operators.lists import best_places
+from reelrank.search.base import Wanted
 from reelrank.search.measures import Measure
 
-MATCHES_SCHEMA = "query_id long, item_ids array<long>, scores array<double>"
-
 MAX_SCORES_AT_ONCE = 2**24
 MAX_LISTS_AT_ONCE = 128
 
 
-@dataclass(frozen=True)
-class Wanted:
-    """The ``k`` best items that score more than ``above``.
-
-    Scores are compared at ``decimals`` places, or in full for None. Ties go to the lower id.
-    """
-
-    k: int
-    decimals: int | None = None
-    above: float = -math.inf
-
-    def __post_init__(self):
-        if self.k < 1:
-            raise ValueError(f"a list needs room for at least one item, not {self.k}")
-
-    @property
-    def tie_width(self) -> float:
-        """Scores further apart than this cannot tie, rounding errors included."""
-        return 1e-9 if self.decimals is None else 2 * 10.0**-self.decimals
-
-
 class _Matches(NamedTuple):
     query_id: int
     item_ids: np.ndarray

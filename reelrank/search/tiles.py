@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from reelrank.functions.arrow import group_sorted
 from reelrank.functions.numbers import total
 from reelrank.operators.skew import spread, stored_lookup, wide_partitions
+from reelrank.search.base import MATCHES_SCHEMA, Wanted
 from reelrank.search.measures import Measure
-from reelrank.search.selection import MATCHES_SCHEMA, Shard, Wanted, merge_sorted
+from reelrank.search.selection import Shard, merge_sorted
 from reelrank.sources.scratch import materialize
 
 # The most item vectors that one task holds.

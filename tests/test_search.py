@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.lists import unpack
 from reelrank.search import tiles
+from reelrank.search.base import Wanted
 from reelrank.search.clustered import ClusteredIndex, build_index
 from reelrank.search.exact import ExactIndex
 from reelrank.search.measures import DotProduct, NegativeDistance, SparseCosine
-from reelrank.search.selection import Shard, Wanted, merge_sorted
+from reelrank.search.selection import Shard, merge_sorted
 from reelrank.search.tiles import Matcher
 from reelrank.sources.tables import constant_table
 from tests.support import session_settings, tuples

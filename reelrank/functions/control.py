@@ -1,4 +1,4 @@
-"""Choosing between conditions, and reusing a value within one expression."""
+"""Choosing between conditions, and keeping costly values from being computed twice."""
 
 from collections.abc import Callable, Mapping
 
@@ -14,6 +14,14 @@ def first_that_applies(conditions: Mapping[str, Column]) -> Column:
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with a costly value computed once per row however often it is used.
 
-    Spark shares repeated expressions on its own, but not inside lambdas or filters.
+    Spark shares repeated expressions on its own, but not inside lambdas.
     """
     return F.transform(F.array(value), use)[0]
+
+
+def before_filters(value: Column) -> Column:
+    """The value as a column that later filters read, instead of each computing it again.
+
+    Spark copies a column's expression into the filters on it, unless the column was exploded.
+    """
+    return F.explode(F.array(value))

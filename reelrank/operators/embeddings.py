@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.control import first_that_applies
+from reelrank.functions.control import before_filters, first_that_applies
 from reelrank.functions.numbers import total
 from reelrank.functions.vectors import all_finite
 from reelrank.operators.skew import stored_lookup
@@ -27,6 +27,12 @@ def blank_unusable(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("embedding", F.when(all_finite("embedding"), F.col("embedding")))
 
 
+def drop_unusable(vectors: DataFrame) -> DataFrame:
+    """The rows whose ``embedding`` holds no null, NaN or infinite value."""
+    assembled = vectors.withColumn("embedding", before_filters(F.col("embedding")))
+    return assembled.where(all_finite("embedding"))
+
+
 def _vector_faults(width: int) -> dict[str, Column]:
     return {
         "null_vectors": F.isnull("embedding"),

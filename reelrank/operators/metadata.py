@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.catalogue import LIST_SEPARATOR
+from reelrank.functions.control import before_filters
 from reelrank.functions.text import json_object, null_if_empty
-from reelrank.operators.skew import join_skewed
+from reelrank.operators.skew import join_skewed, wide_partitions
 
 MAX_ACTORS = 10
 HTTP_OK = 200
@@ -31,8 +32,7 @@ def parse_replies(responses: DataFrame) -> DataFrame:
 
     The reason is ``'http_error'``, ``'bad_json'``, ``'missing_name'``, or null for a usable reply.
     """
-    # Exploding a one-element array stops later filters from being rewritten into more parses.
-    parsed = F.explode(F.array(json_object(F.col("body"), _REPLY_FIELDS)))
+    parsed = before_filters(json_object(F.col("body"), _REPLY_FIELDS))
     reply = F.col("reply")
     directors = F.filter(
         reply["credits"]["crew"], lambda entry: F.get_json_object(entry, "$.job") == DIRECTOR_JOB
@@ -78,6 +78,8 @@ def attempt_enrichment(
         .agg(F.count("*").alias("attempts"), latest.alias("latest"))
         .select("provider_id", "attempts", "latest.*")
     )
+    # The due rows are small, but each brings a reply to parse.
+    due = due.repartition(wide_partitions(due), "provider_id", "movie_id")
     attempted = parse_replies(join_skewed(due, replies, "provider_id", "left"))
     reason = F.when(F.isnull("attempts"), "no_response").otherwise(F.col("reason"))
     return attempted.withColumn("reason", reason).fillna(0, "attempts")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from reelrank.functions.catalogue import distinct_pieces, pieces, release_year, title_without_year
 from reelrank.functions.numbers import is_liked
 from reelrank.functions.vectors import all_finite, membership_flags, unit_length, weighted_sum
-from reelrank.operators.embeddings import from_wide
+from reelrank.operators.embeddings import drop_unusable, from_wide
 from reelrank.operators.ranking import top_n
-from reelrank.operators.skew import broadcast_if_small, spread
+from reelrank.operators.skew import broadcast_if_small
 from reelrank.session import run_concurrently
 from reelrank.settings import LIKED_RATING
 
@@ -106,10 +106,12 @@ def movie_vectors(
     """
     encoder = AttributeEncoder.fit(movies, enriched, top_genres)
     parts = [F.col("genre_flags"), F.array("year_norm"), F.col("embedding"), F.col("actor_flags")]
+    # Spark sizes an array as if it held one value, and might otherwise broadcast the embeddings.
+    usable = drop_unusable(from_wide(embeddings)).hint("merge")
     return (
-        encoder.transform(spread(movies), enriched)
+        encoder.transform(movies, enriched)
         .dropna(subset="release_year")
-        .join(from_wide(embeddings).where(all_finite("embedding")), "movie_id")
+        .join(usable, "movie_id")
         .withColumn("joined", F.concat(*(part.cast("array<double>") for part in parts)))
         .select("movie_id", unit_length(F.col("joined")).alias("features"))
     )

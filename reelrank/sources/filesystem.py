@@ -1,9 +1,11 @@
 """Path operations, done through Hadoop so that they work on every store that Spark can read."""
 
+import bisect
 import itertools
 import logging
 import posixpath
 import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
@@ -33,6 +35,35 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
+def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many of the paths numbered 0, 1, 2, ... exist, given that they are made in that order.
+
+    It takes two lookups for each doubling of the count, where a listing would read every name.
+    """
+    beyond = 1
+    while exists(spark, path_of(beyond - 1)):
+        beyond *= 2
+    return bisect.bisect_left(
+        range(beyond - 1), True, beyond // 2, key=lambda number: not exists(spark, path_of(number))
+    )
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless it exists."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.createNewFile(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder to a path that is not in use."""
+    file_system, location = hadoop_path(spark, path)
+    _, target = hadoop_path(spark, new_path)
+    if file_system.exists(target):
+        raise FileExistsError(f"cannot move {path} to {new_path}, which exists already")
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(location, target)):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def dated_name(prefix: str) -> str:
     """A unique name that sorts by the time at which it was made."""
     return f"{prefix}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

@@ -1,8 +1,10 @@
 """Spark session helpers."""
 
+import pickle
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
 
@@ -24,6 +26,21 @@ def build_session(name: str = "reelrank", config: Mapping[str, str] | None = Non
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object along with the code of its class, which executors need not have."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    """Unpickles as the value inside it. Broadcasts on their own pickle classes by name only."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

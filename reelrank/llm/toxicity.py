@@ -40,10 +40,11 @@ class Training:
 
     rows_per_class: int = 8000
     ngram_sizes: Sequence[int] = (3, 4, 5, 6, 7)
-    max_features: int = 20_000
-    min_evidence: float = 16.0
+    max_features: int = 4000
+    # One in a thousand n-grams that have nothing to do with the labels reaches this by chance.
+    min_evidence: float = 10.8
     smoothing: float = 1.0
-    penalty: float = 30.0
+    penalty: float = 4.0
     iterations: int = 400
 
 
@@ -99,12 +100,14 @@ class ToxicityModel:
         return np.where(lengths > 0, _sigmoid(margins), 0.0)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> ToxicityModel:
     """Fit a model to ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic as 0 or 1).
 
     Other and null labels, and labels without a document, are ignored. A document with several
     labels is toxic if one says so, and of several texts under one id the greatest is used. Without
-    examples of both classes the model gives every text the share of toxic ones, or nearly 0.
+    toxic examples every text scores about 0, and with nothing but those about 1.
     """
     sample, class_sizes = _labelled_sample(docs, labels, training.rows_per_class)
     sample_sizes = np.minimum(class_sizes, training.rows_per_class)

@@ -115,12 +115,11 @@ def audit_examples(examples: DataFrame) -> DataFrame:
 def _rendered(turns: DataFrame, trainable_role: str) -> DataFrame:
     """Each conversation as one text, with the span of every reply in it."""
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    escaped = turns.select("conv_id", "turn", role, text).withColumn(
-        "body", _escape(F.col("text"), TEXT_ESCAPES)
-    )
+    together = turns.select("conv_id", "turn", role, text).repartition("conv_id")
+    escaped = together.withColumn("body", _escape(F.col("text"), TEXT_ESCAPES))
     header = F.concat(F.lit(TURN_START), _escape(F.col("role"), ROLE_ESCAPES), F.lit(ROLE_END))
     rendered = F.concat(header, "body", F.lit(TURN_END))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "body")
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = escaped.withColumn("end", F.sum(F.length(rendered)).over(so_far))
     loss_end = F.col("end") - len(TURN_END)

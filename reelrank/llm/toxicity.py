@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrow import flatten
-from reelrank.llm.batches import offsets_of, ranges, run_starts, slice_bounds, small_batches
+from reelrank.llm.batches import (
+    offsets_of,
+    ranges,
+    raw_bytes,
+    run_starts,
+    slice_bounds,
+    small_batches,
+)
 from reelrank.operators.skew import spread, union_all
 from reelrank.session import share
 from reelrank.settings import SEED
@@ -250,9 +257,10 @@ class _Words:
         Punctuation around a word is dropped. Within it, it stays, as in masked insults.
         """
         bare = pc.utf8_trim(pc.utf8_lower(self.distinct), PUNCTUATION)
-        spaced = f" {'  '.join(bare.to_pylist())} "
-        owners = np.repeat(np.arange(len(bare)), pc.utf8_length(bare).to_numpy() + 2)
-        characters = np.frombuffer(spaced.encode("utf-32-le"), np.uint32)[: len(owners)]
+        spaced = pc.binary_join_element_wise("", bare.cast(pa.string()), "", " ")
+        owners = np.repeat(np.arange(len(spaced), dtype=np.int32), pc.utf8_length(spaced))
+        text = raw_bytes(spaced)[0].tobytes().decode()
+        characters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         hashes, found = np.ones(len(owners) + 1, np.uint64), []
         for size in range(1, max(sizes) + 1):
             hashes = (hashes[:-1] ^ (hashes[:-1] >> 32) ^ characters[size - 1 :]) * _MULTIPLIER

@@ -40,7 +40,7 @@ def test_hosts_paths_and_rules_match_their_statement(spark, sample_dir):
 
 
 def test_templates_carry_labels_over_to_unlabelled_urls(spark):
-    rows = [(f"a.test/tag/{name}/feed", True) for name in "abcdefgh"]
+    rows = [(f"a.test/tag/{name}/feed", True) for name in "abcdefghijkl"]
     rows += [(f"a.test/news/{n}.html", n == 0) for n in range(30)]
     rows += [(f"b.test/{shop}/cart/{n}", True) for shop in "xy" for n in range(4)]
     rows += [(f"b.test/{shop}/item/{n}", False) for shop in "xy" for n in range(4)]

@@ -6,6 +6,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Iterator, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,20 +46,20 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> Iterator[Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> Iterator[Callable[..., DataFrame]]:
     """The public functions of the job modules."""
-    for module in JOB_MODULES:
+    for module in modules:
         for name, member in vars(module).items():
             is_own = inspect.isfunction(member) and member.__module__ == module.__name__
             if is_own and not name.startswith("_"):
                 yield member
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="reelrank", description="Run one job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in jobs():
+    for job in jobs(modules):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__, help=description.splitlines()[0], description=description
@@ -98,7 +99,8 @@ def _option(parameter: inspect.Parameter) -> dict:
         option = {"type": value_type, "nargs": "+"}
     else:
         option = {"type": value_type}
-    if parameter.default is parameter.empty:
+    # Without a folder a job writes to scratch space, which is removed when the command ends.
+    if parameter.default is parameter.empty or parameter.name == "output_dir":
         return option | {"required": True}
     return option | {"default": parameter.default, "help": "default: %(default)s"}
 
@@ -127,9 +129,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
             result.show(truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job in a session of its own, logging what it reports."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelrank").setLevel(logging.INFO)
     with build_session(f"reelrank {arguments.job.__name__}") as spark:

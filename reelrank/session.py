@@ -1,5 +1,6 @@
 """Spark session helpers."""
 
+import contextvars
 import pickle
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -44,9 +45,10 @@ class _WithCode:
 def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
-    One job's thin last stages then overlap with another's wide ones. The caller's job group and
-    tags carry over, so cancelling the caller cancels them all.
+    One job's thin last stages then overlap with another's wide ones. The caller's scratch scope,
+    job group and tags carry over, so cancelling the caller cancels them all.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        futures = [pool.submit(contextvars.copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

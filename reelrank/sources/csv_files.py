@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from reelrank.sources.filesystem import dated_name, make_room
+from reelrank.sources.filesystem import dated_name, replacing
 from reelrank.sources.schemas import require_columns
 
 # Quotes are doubled. Naming the line end keeps carriage returns inside a field as they are.
@@ -21,13 +21,14 @@ MAX_ROWS_PER_FILE = 250_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Make ``path`` a folder of ``rows``, with text unchanged and nulls as empty fields."""
-    make_room(rows.sparkSession, path)
-    rows.write.options(
+    writer = rows.write.options(
         **_DIALECT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=MAX_ROWS_PER_FILE,
-    ).csv(path)
+    )
+    with replacing(rows.sparkSession, path) as target:
+        writer.csv(target)
 
 
 def append_csv(rows: DataFrame, path: str) -> None:

@@ -1,11 +1,12 @@
 """Path operations, done through Hadoop so that they work on every store that Spark can read."""
 
 import bisect
+import contextlib
 import itertools
 import logging
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
@@ -14,7 +15,7 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 # Spark's readers pass over names that start with an underscore.
-REPLACED_FOLDER = "_replaced"
+STAGED_FOLDER, REPLACED_FOLDER = "_staged", "_replaced"
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -35,6 +36,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
     """How many of the paths numbered 0, 1, 2, ... exist, given that they are made in that order.
 
@@ -69,20 +76,24 @@ def dated_name(prefix: str) -> str:
     return f"{prefix}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def make_room(spark: SparkSession, path: str) -> None:
-    """Free an output path for a rerun, by moving what is there to ``_replaced`` beside it.
+@contextlib.contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give the place to write an output to, which is at ``path`` once the block has ended.
 
-    Unlike overwriting, this loses nothing if the rerun fails or the path was a slip.
+    An earlier output stays live until the new one is complete, and is then kept in ``_replaced``
+    beside it. So nothing is lost if a rerun fails or the path was a slip.
     """
-    file_system, location = hadoop_path(spark, path)
-    if not file_system.exists(location):
+    if not exists(spark, path):
+        yield path
         return
     folder, name = posixpath.split(path.rstrip("/"))
-    kept_path = posixpath.join(folder, REPLACED_FOLDER, dated_name(name))
-    _, kept = hadoop_path(spark, kept_path)
-    if not (file_system.mkdirs(kept.getParent()) and file_system.rename(location, kept)):
-        raise OSError(f"could not move the earlier output {path} to {kept_path}")
-    log.info("the earlier output %s is kept as %s", path, kept_path)
+    staged, kept = (
+        posixpath.join(folder, side, dated_name(name)) for side in (STAGED_FOLDER, REPLACED_FOLDER)
+    )
+    yield staged
+    move(spark, path, kept)
+    move(spark, staged, path)
+    log.info("the earlier output %s is kept as %s", path, kept)
 
 
 def require_separate(spark: SparkSession, *paths: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from reelrank.functions.text import digits_to_number, null_if_empty
-from reelrank.sources.filesystem import make_room
+from reelrank.sources.filesystem import replacing
 from reelrank.sources.schemas import SCHEMAS
 
 SEPARATOR = "::"
@@ -117,8 +117,8 @@ def parse_users(lines: DataFrame) -> DataFrame:
 
 def write_rating_folder(ratings: DataFrame, path: str) -> None:
     """Make ``path`` a folder of headerless rating lines, with nulls as empty fields."""
-    make_room(ratings.sparkSession, path)
-    ratings.select(*SCHEMAS["ratings"].names).write.csv(path, sep=SEPARATOR)
+    with replacing(ratings.sparkSession, path) as target:
+        ratings.select(*SCHEMAS["ratings"].names).write.csv(target, sep=SEPARATOR)
 
 
 def read_rating_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +22,9 @@ def _new_folder_name() -> str:
     return f"reelrank-{uuid.uuid4().hex}"
 
 
-# The last entry is the folder in use: the process's own, or that of the innermost scope.
-_folder_names = [_new_folder_name()]
+# The folder in use: that of the innermost scope in this thread, or else the process's own.
+_folder_name = ContextVar("scratch_folder", default=_new_folder_name())
+_made_folders: set[str] = set()
 
 
 @functools.cache
@@ -39,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return f"file:{_local_folder().name}"
 
@@ -52,14 +54,27 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this run's own folder within the shared one."""
-    return f"{shared_folder(spark)}/{_folder_names[-1]}/{label}-{uuid.uuid4().hex[:12]}"
+    folder = _own_folder(spark, f"{shared_folder(spark)}/{_folder_name.get()}")
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str, options: Mapping | None = None) -> DataFrame:
+def _own_folder(spark: SparkSession, path: str) -> str:
+    """Make a scratch folder at its first use, to be removed at the latest when Spark ends."""
+    if path not in _made_folders:
+        file_system, location = hadoop_path(spark, path)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+        _made_folders.add(path)
+    return path
+
+
+def materialize(
+    rows: DataFrame, label: str, options: Mapping | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute ``rows`` now, and return them as a scan of a scratch table."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.options(**(options or {})).parquet(path)
+    rows.write.options(**(options or {})).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -71,11 +86,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """
     enable_checkpoints(spark)
     name = _new_folder_name()
-    file_system, own_folder = hadoop_path(spark, f"{shared_folder(spark)}/{name}")
-    file_system.mkdirs(own_folder)
-    _folder_names.append(name)
+    path = _own_folder(spark, f"{shared_folder(spark)}/{name}")
+    outer = _folder_name.set(name)
     try:
         yield
     finally:
-        _folder_names.remove(name)
-        file_system.delete(own_folder, True)
+        _folder_name.reset(outer)
+        _made_folders.remove(path)
+        file_system, location = hadoop_path(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelrank.sources.filesystem import make_room
+from reelrank.sources.filesystem import replacing
 from reelrank.sources.schemas import SCHEMAS, require_columns
 
 
@@ -48,8 +48,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` in place of any earlier output at ``path``, and return the stored table."""
-    make_room(rows.sparkSession, path)
-    rows.write.parquet(path)
+    with replacing(rows.sparkSession, path) as target:
+        rows.write.parquet(target)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

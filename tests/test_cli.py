@@ -68,6 +68,13 @@ def test_a_taken_save_path_is_refused_before_the_job_runs(run, tmp_path):
         run("null_audit", "--data-dir", tmp_path / "missing", "--save", tmp_path)
 
 
+@pytest.mark.parametrize("job", ["split_ratings", "stream_movie_stats", "als_saved_model"])
+def test_a_job_that_writes_needs_an_output_folder(run, awkward_dir, capsys, job):
+    with pytest.raises(SystemExit):
+        run(job, "--data-dir", awkward_dir)
+    assert "required: --output-dir" in capsys.readouterr().err
+
+
 def test_a_job_keeps_its_own_default_settings():
     assert not cli.build_parser().parse_args(["als_holdout_rmse", "--data-dir", "."]).nonnegative
 

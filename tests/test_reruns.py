@@ -4,9 +4,12 @@ import logging
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.plans import enrichment, enrichment_sql, ingestion
-from reelrank.sources.tables import table_path
+from reelrank.sources.csv_files import append_csv, write_csv
+from reelrank.sources.lines import write_rating_folder
+from reelrank.sources.tables import read_table, table_path, write_table
 from tests.support import run_sql, tuples
 
 
@@ -31,6 +34,36 @@ def test_a_second_load_replaces_the_first_and_keeps_it(spark, awkward_dir, tmp_p
     assert tuples(pq.read_table(kept)) == first
 
 
+def failing_midway(rows):
+    """The rows, of which a task gets some done before it meets a made-up fault."""
+    return rows.coalesce(1).where(F.assert_true(F.monotonically_increasing_id() < 1).isNull())
+
+
+@pytest.mark.parametrize("write", [write_table, write_csv, write_rating_folder])
+def test_a_failed_rerun_leaves_the_earlier_output_in_place(spark, awkward_dir, tmp_path, write):
+    ratings, output = read_table(spark, awkward_dir, "ratings"), tmp_path / "output"
+    write(ratings, str(output))
+    stored = files_in(output)
+    with pytest.raises(Exception, match="is not true"):
+        write(failing_midway(ratings), str(output))
+    assert files_in(output) == stored
+
+
+def test_an_enrichment_that_dies_while_writing_is_finished_by_the_next(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    writes = iter([append_csv, lambda rows, path: append_csv(failing_midway(rows), path)])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="is not true"):
+        patch.setattr(enrichment, "append_csv", lambda *arguments: next(writes)(*arguments))
+        enrichment.enrich_movies(spark, awkward_dir, str(tmp_path / "stopped"))
+    survivors = {path: data for path, data in files_in(tmp_path).items() if path.suffix == ".csv"}
+    resumed, undisturbed = (
+        tuples(enrichment.finish_enrichment(spark, awkward_dir, str(tmp_path / name)))
+        for name in ("stopped", "undisturbed")
+    )
+    assert resumed == undisturbed and survivors and survivors.items() <= files_in(tmp_path).items()
+
+
 def test_a_second_enrichment_adds_nothing(spark, awkward_dir, tmp_path, caplog):
     counters = run_sql(awkward_dir, enrichment_sql.ENRICHMENT_COUNTERS)
     [(processed, skipped, failed, total)] = tuples(counters)

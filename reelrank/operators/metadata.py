@@ -1,5 +1,7 @@
 """Turning the metadata provider's landed JSON replies into rows of the metadata file."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,37 +17,47 @@ DIRECTOR_JOB = "Director"
 TEXT_FIELDS = ["title", "release_date", "overview"]
 LIST_FIELDS = ["genres", "actors", "directors"]
 
-# List entries stay JSON text, so that one malformed entry cannot make its list look empty.
+# Lists stay untyped, so that one of the wrong type can be told from one that is missing.
 _REPLY_FIELDS = (
-    "title string, release_date string, overview string, genres array<string>, "
-    "credits struct<`cast` array<string>, crew array<string>>"
+    "title string, release_date string, overview string, genres variant, credits variant"
 )
 
 
-def _names(entries: Column) -> Column:
-    names = F.transform(entries, lambda entry: F.get_json_object(entry, "$.name"))
-    return F.coalesce(names, F.array())
+def _is_missing(value: Column) -> Column:
+    return value.isNull() | F.is_variant_null(value)
+
+
+def _text(entry: Column, field: str) -> Column:
+    return F.try_variant_get(entry, f"$.{field}", "string")
+
+
+def _names(entries: Column, is_wanted: Callable[[Column], Column] | None = None) -> Column:
+    """The names in a JSON list. Anything else that is there counts as one entry without a name."""
+    listed = entries.try_cast("array<variant>")
+    wanted = F.filter(listed, is_wanted) if is_wanted else listed
+    nameless = F.array_repeat(F.lit(None).cast("string"), (~_is_missing(entries)).cast("int"))
+    return F.coalesce(F.transform(wanted, lambda entry: _text(entry, "name")), nameless)
 
 
 def parse_replies(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by its texts and name lists, and add the ``reason`` why it is unusable.
 
     The reason is ``'http_error'``, ``'bad_json'``, ``'missing_name'``, or null for a usable reply.
+    Missing and null lists are empty. Lists or credits of another JSON type lack their names.
     """
     parsed = before_filters(json_object(F.col("body"), _REPLY_FIELDS))
     reply = F.col("reply")
-    directors = F.filter(
-        reply["credits"]["crew"], lambda entry: F.get_json_object(entry, "$.job") == DIRECTOR_JOB
-    )
+    credits = reply["credits"].try_cast("struct<`cast` variant, crew variant>")
     fields = {name: reply[name] for name in TEXT_FIELDS} | {
         "genres": _names(reply["genres"]),
-        "actors": _names(reply["credits"]["cast"]),
-        "directors": _names(directors),
+        "actors": _names(credits["cast"]),
+        "directors": _names(credits["crew"], lambda entry: _text(entry, "job") == DIRECTOR_JOB),
     }
+    has_odd_credits = credits.isNull() & ~_is_missing(reply["credits"])
     reason = (
         F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "http_error")
         .when(reply.isNull(), "bad_json")
-        .when(F.exists(F.concat(*LIST_FIELDS), F.isnull), "missing_name")
+        .when(has_odd_credits | F.exists(F.concat(*LIST_FIELDS), F.isnull), "missing_name")
     )
     flat = responses.withColumn("reply", parsed).withColumns(fields)
     return flat.withColumn("reason", reason).drop("body", "reply")

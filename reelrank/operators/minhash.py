@@ -6,7 +6,6 @@ their Jaccard similarity. Multiplying the terms' hashes by a random odd number g
 
 import math
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +18,9 @@ from reelrank.settings import SEED
 # The chance of missing a pair that lies exactly on the threshold; closer pairs fare far better.
 MISS_RATE = 0.02
 
-# Unrelated texts share up to about this much, through their commonest words.
-BACKGROUND_JACCARD = 0.1
-
-# Ruling out this many unrelated sets in a bucket costs about as much as shuffling one more band.
-STRANGERS_PER_BUCKET = 100
-
-MIN_BAND_LENGTH = 3
-MAX_BANDS = 1024
+# Unrelated texts share up to a tenth of their words, so at this length one in 10,000 of them meet
+# in a bucket. Each further hash makes that ten times rarer, at the price of more bands.
+BAND_LENGTH = 4
 
 FINGERPRINT_WORDS = 4
 
@@ -43,19 +37,12 @@ class MinHasher:
     """
 
     min_jaccard: float
-    bands: int
-    hashes_per_band: int
-
-    @classmethod
-    def for_sets(cls, count: int, min_jaccard: float) -> Self:
-        """Bands that keep the miss rate, and whose buckets do not grow with ``count``."""
-        rarity = max(1, count / STRANGERS_PER_BUCKET)
-        length = max(MIN_BAND_LENGTH, math.ceil(math.log(rarity, 1 / BACKGROUND_JACCARD)))
-        while True:
-            bands = math.ceil(-math.log(MISS_RATE) / min_jaccard**length)
-            if bands <= MAX_BANDS or length == 1:
-                return cls(min_jaccard, bands, length)
-            length -= 1
+    hashes_per_band: int = BAND_LENGTH
+
+    @property
+    def bands(self) -> int:
+        """As many as it takes to keep the miss rate."""
+        return math.ceil(-math.log(MISS_RATE) / self.min_jaccard**self.hashes_per_band)
 
     def signature(self, terms: Column | str) -> Column:
         """For a non-empty set: its ``buckets``, one per band, and its ``fingerprint``."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.catalogue import distinct_pieces
 from reelrank.functions.numbers import highest_first, popularity_score
 from reelrank.operators.ranking import number_rows, top_k_per_group, top_n
+from reelrank.operators.skew import join_skewed
 from reelrank.settings import SHORT_LIST
 
 
@@ -84,7 +85,8 @@ def once_per_genre(rows: DataFrame, movies: DataFrame) -> DataFrame:
     Genres are split once per movie and fanned out only after the join.
     """
     listed = movies.withColumn("genres", distinct_pieces("genres"))
-    return rows.join(listed, "movie_id").withColumn("genre", F.explode("genres")).drop("genres")
+    joined = join_skewed(rows, listed, "movie_id")
+    return joined.withColumn("genre", F.explode("genres")).drop("genres")
 
 
 def most_popular_per_genre(

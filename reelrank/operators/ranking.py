@@ -1,14 +1,19 @@
 """Numbering rows in order without ever sorting a whole table or a hot group in one task."""
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.skew import HEAVY_ROWS, heavy_keys
+from reelrank.operators.skew import (
+    HEAVY_ROWS,
+    NARROW_ROW_BYTES,
+    broadcast_if_small,
+    heavy_keys,
+    join_skewed,
+    wide_partitions,
+)
 from reelrank.sources.scratch import materialize
-from reelrank.sources.tables import constant_table
 
 type Order = Sequence[Column | str]
 
@@ -59,18 +64,22 @@ def number_within_groups(
         "group_size": F.count("*").over(whole_group),
     }
     heavy = heavy_keys(rows, key, heavy_rows)
-    if not heavy:
+    heavy_count = heavy.count()
+    if heavy_count == 0:
         return rows.withColumns(numbers)
 
-    is_heavy = F.col(key).isNotNull() & F.col(key).isin(heavy)
+    heavy = broadcast_if_small(heavy, heavy_count * NARROW_ROW_BYTES)
+    heavy_part, ordinary = (
+        join_skewed(rows, heavy, key, how).select(*rows.columns) for how in ("semi", "anti")
+    )
     # The source partition breaks ties, so that even a flood of equal rows spans many ranges.
-    heavy_part = rows.where(is_heavy).withColumn("_source", F.spark_partition_id())
-    numbered = _number_by_ranges(heavy_part, [key], [*order, "_source"]).drop("_source")
-    return rows.where(~is_heavy).withColumns(numbers).unionByName(numbered)
+    heavy_part = heavy_part.withColumn("_source", F.spark_partition_id())
+    numbered = _number_by_ranges(heavy_part, [key], [*order, "_source"], heavy_count)
+    return ordinary.withColumns(numbers).unionByName(numbered.drop("_source"))
 
 
-def _number_by_ranges(rows: DataFrame, keys: list[str], order: Order) -> DataFrame:
-    """Add ``position`` and ``group_size`` for a few groups of any size.
+def _number_by_ranges(rows: DataFrame, keys: list[str], order: Order, groups: int = 1) -> DataFrame:
+    """Add ``position`` and ``group_size`` for that many ``groups`` of any size.
 
     A distributed sort numbers the rows of each range on its own. One summary row per range and
     group, so no more than partitions plus groups, then tells how far to shift those numbers.
@@ -80,17 +89,17 @@ def _number_by_ranges(rows: DataFrame, keys: list[str], order: Order) -> DataFra
     placed = materialize(in_order, "sorted").withColumn(
         "_range", F.shiftright("_place", _POSITION_BITS)
     )
-    spans = placed.groupBy("_range", *keys).agg(F.min("_place"), F.count("*"))
-
-    sizes, shifts = Counter(), []
-    for range_id, *group, first_place, row_count in sorted(spans.collect()):
-        shifts.append((range_id, group, sizes[tuple(group)] + 1 - first_place))
-        sizes[tuple(group)] += row_count
-    shift_table = constant_table(
-        rows.sparkSession,
-        [(range_id, *group, shift, sizes[tuple(group)]) for range_id, group, shift in shifts],
-        spans.toDF("_range", *keys, "_shift", "group_size").schema,
+    spans = placed.groupBy("_range", *keys).agg(
+        F.max("_place").alias("_last"), F.count("*").alias("_rows")
+    )
+    group = Window.partitionBy(*keys)
+    shifts = spans.select(
+        "_range",
+        *keys,
+        (F.sum("_rows").over(group.orderBy("_range")) - F.col("_last")).alias("_shift"),
+        F.sum("_rows").over(group).alias("group_size"),
     )
+    shifts = materialize(shifts, "shifts")
+    shifts = broadcast_if_small(shifts, (wide_partitions(rows) + groups) * NARROW_ROW_BYTES)
     position = (F.col("_place") + F.col("_shift")).alias("position")
-    shifted = placed.join(F.broadcast(shift_table), ["_range", *keys])
-    return shifted.select(*rows.columns, position, "group_size")
+    return placed.join(shifts, ["_range", *keys]).select(*rows.columns, position, "group_size")

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.minhash import MinHasher
-from reelrank.operators.skew import spread, stored_lookup, wide_partitions
+from reelrank.operators.minhash import BAND_LENGTH, MinHasher
+from reelrank.operators.skew import join_skewed, spread, stored_lookup, wide_partitions
 from reelrank.settings import SEED
 from reelrank.sources.scratch import materialize
 
@@ -18,7 +18,10 @@ SIGHTINGS_PER_BLOCK = 16
 
 
 def similar_pairs(
-    rows: DataFrame, min_jaccard: float = MIN_JACCARD, block_size: int = BLOCK_SIZE
+    rows: DataFrame,
+    min_jaccard: float = MIN_JACCARD,
+    band_length: int = BAND_LENGTH,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """From ``id`` and ``terms``, the pairs ``id_a < id_b`` with their exact ``jaccard``.
 
@@ -28,12 +31,7 @@ def similar_pairs(
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError(f"min_jaccard must lie above 0 and at most at 1, not {min_jaccard}")
-    documents = materialize(
-        rows.select("id", F.sort_array(F.array_distinct("terms")).alias("terms")).withColumn(
-            "digest", F.unhex(F.md5(F.to_json("terms")))
-        ),
-        "term-sets",
-    ).where(F.size("terms") > 0)
+    documents = materialize(_as_sets(rows), "term-sets").where(F.size("terms") > 0)
     sets = materialize(
         documents.groupBy("digest").agg(
             F.min("id").alias("group"), F.count("*").alias("size"), F.first("terms").alias("terms")
@@ -43,20 +41,38 @@ def similar_pairs(
     copies = documents.select("id", "digest").join(sets.drop("terms"), "digest").drop("digest")
     copies = _in_blocks(copies, block_size)
 
-    near = _checked(_candidates(sets, min_jaccard, block_size), sets, min_jaccard)
+    candidates = _candidates(sets, MinHasher(min_jaccard, band_length), block_size)
+    near = _checked(candidates, sets, min_jaccard)
     for side in "ab":
         near = _to_members(near, side, copies, block_size)
     equal = _pairs_in_groups(copies.where(F.col("size") > 1)).withColumn("jaccard", F.lit(1.0))
     return equal.select(*_in_order(), "jaccard").unionByName(near.select(*_in_order(), "jaccard"))
 
 
-def _candidates(sets: DataFrame, min_jaccard: float, block_size: int) -> DataFrame:
+def equal_set_groups(rows: DataFrame) -> DataFrame:
+    """For each ``id``, the lowest ``group_id`` among rows with its ``terms``, and their number.
+
+    A row without terms is a group of its own. Only digests of the sets are shuffled.
+    """
+    own_digest = F.when(F.size("terms") > 0, F.col("digest")).otherwise(F.unhex(F.hex("id")))
+    digests = materialize(_as_sets(rows).select("id", own_digest.alias("digest")), "digests")
+    groups = digests.groupBy("digest").agg(
+        F.min("id").alias("group_id"), F.count("*").alias("group_size")
+    )
+    return join_skewed(digests, groups, "digest").drop("digest")
+
+
+def _as_sets(rows: DataFrame) -> DataFrame:
+    sets = rows.select("id", F.sort_array(F.array_distinct("terms")).alias("terms"))
+    return sets.withColumn("digest", F.unhex(F.sha2(F.to_json("terms"), 256)))
+
+
+def _candidates(sets: DataFrame, hasher: MinHasher, block_size: int) -> DataFrame:
     """The pairs of sets that share a bucket and have close fingerprints.
 
     The fingerprints are compared inside the join, so unrelated members of a bucket make no row.
     A sample tells which buckets are crowded; it decides only how the work is divided.
     """
-    hasher = MinHasher.for_sets(sets.count(), min_jaccard)
     signed = spread(sets).withColumn("signature", hasher.signature("terms"))
     signatures = materialize(signed.selectExpr("group AS id", "signature.*"), "signatures")
 

@@ -11,7 +11,6 @@ from reelrank.sources.scratch import materialize
 
 # A key with more rows than this is worth spreading over several tasks.
 HEAVY_ROWS = 100_000
-MAX_HEAVY_KEYS = 10_000
 
 # The sample is just large enough to see a heavy key about this often.
 SIGHTINGS_PER_HEAVY_KEY = 1000
@@ -22,17 +21,15 @@ BROADCAST_BYTES = 256 * 2**20
 NARROW_ROW_BYTES = 64
 
 
-def heavy_keys(rows: DataFrame, key: str, heavy_rows: int = HEAVY_ROWS) -> list:
-    """The non-null keys with roughly ``heavy_rows`` rows or more, estimated from a sample.
+def heavy_keys(rows: DataFrame, key: str, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """A stored table of the non-null keys with roughly ``heavy_rows`` rows or more.
 
-    The answer only chooses between two exact ways of processing a key, so it need not be exact
-    itself. It holds at most ``MAX_HEAVY_KEYS`` keys; any key beyond those has less than that
-    fraction of all rows.
+    They are estimated from a sample. The answer only chooses between two exact ways of processing
+    a key, so it need not be exact itself.
     """
     fraction = min(1.0, SIGHTINGS_PER_HEAVY_KEY / heavy_rows)
     sightings = rows.select(key).dropna().sample(fraction, seed=SEED).groupBy(key).count()
-    heavy = sightings.where(F.col("count") >= heavy_rows * fraction)
-    return [row[key] for row in heavy.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect()]
+    return materialize(sightings.where(F.col("count") >= heavy_rows * fraction).select(key), "keys")
 
 
 def join_skewed(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

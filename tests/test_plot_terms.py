@@ -56,16 +56,17 @@ def test_large_groups_of_copies_and_near_copies_are_paired_in_full(spark):
     assert find_pairs(spark, terms, block_size=4) == sorted(true_pairs(terms))
 
 
-def test_pairs_right_on_the_threshold_are_rarely_missed(spark):
+def test_pairs_on_the_threshold_are_rarely_missed_whatever_else_is_there(spark):
     rng, terms = random.Random(6), {}
     for pair in range(500):
         words = [str(rng.random()) for _ in range(20)]
         terms |= {2 * pair: words[:15], 2 * pair + 1: words[5:]}
-    assert len(find_pairs(spark, terms)) >= 0.95 * 500
+    found = find_pairs(spark, terms)
+    assert len(found) >= 0.95 * 500
+    assert find_pairs(spark, terms | {key: [str(key)] for key in range(1000, 20_000)}) == found
 
 
-@pytest.mark.parametrize("count", [0, 10**3, 10**6, 10**12])
+@pytest.mark.parametrize("band_length", [1, 4, 7])
 @pytest.mark.parametrize("jaccard", [0.2, 0.5, 0.9])
-def test_banding_keeps_the_miss_rate_at_any_size(count, jaccard):
-    banding = MinHasher.for_sets(count, jaccard)
-    assert (1 - jaccard**banding.hashes_per_band) ** banding.bands <= MISS_RATE
+def test_banding_keeps_the_miss_rate_at_any_band_length(band_length, jaccard):
+    assert (1 - jaccard**band_length) ** MinHasher(jaccard, band_length).bands <= MISS_RATE

@@ -24,8 +24,15 @@ def skewed(spark):
 
 
 def test_heavy_keys_are_found(skewed):
-    assert sorted(heavy_keys(skewed, "key", heavy_rows=500)) == [1, 2]
-    assert heavy_keys(skewed, "key") == []
+    assert tuples(heavy_keys(skewed, "key", heavy_rows=500)) == [(1,), (2,)]
+    assert heavy_keys(skewed, "key").isEmpty()
+
+
+def test_any_number_of_groups_may_be_heavy(spark):
+    rows = spark.range(36_000).selectExpr("id div 3 AS key", "id")
+    assert heavy_keys(rows, "key", heavy_rows=3).count() == 12_000
+    numbered = number_within_groups(rows, "key", ["id"], heavy_rows=3)
+    assert numbered.where("position = id % 3 + 1 AND group_size = 3").count() == 36_000
 
 
 def test_rows_are_numbered_across_ranges(spark):

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import terms
-from reelrank.operators.lists import from_entries
 from reelrank.operators.skew import join_skewed
 
 HASH_BUCKETS = 2**18
@@ -39,21 +38,6 @@ def tfidf_weights(enriched: DataFrame) -> DataFrame:
     )
 
 
-def tfidf_vectors(enriched: DataFrame) -> DataFrame:
-    """The positive :func:`tfidf_weights` as one row per movie: ``terms`` and their ``weights``.
-
-    Terms are given as 64-bit hashes, so that vectors hold only numbers and need no dictionary.
-    """
-    entry = F.struct(F.xxhash64("term").alias("term"), "weight")
-    entries = (
-        tfidf_weights(enriched)
-        .where(F.col("weight") > 0)
-        .groupBy("movie_id")
-        .agg(F.collect_list(entry).alias("entries"))
-    )
-    return from_entries(entries)
-
-
 def hashed_term_counts(enriched: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
     """Each overview as a sparse count vector over hashed terms. Needs no vocabulary or shuffle."""
     hasher = HashingTF(numFeatures=buckets, inputCol="terms", outputCol="vector")

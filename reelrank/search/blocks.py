@@ -1,0 +1,61 @@
+"""Inside a task: blocks of similar items, each with a bound on what any of them can score."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+
+
+def similar_parts(rows: np.ndarray, places: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Split ``places`` across the line between two far rows until no part exceeds ``size``."""
+    if len(places) <= size:
+        yield places
+        return
+    centred = rows[places] - rows[places].mean(axis=0)
+    far = centred[np.einsum("ij,ij->i", centred, centred).argmax()]
+    opposite = centred[(centred @ far).argmin()]
+    positions = centred @ (far - opposite)
+    order = np.argsort(positions)
+    # The cut that leaves the least spread falls between clusters. Its range keeps the tree shallow.
+    cuts = np.arange(max(1, len(order) // 8), len(order) - len(order) // 8)
+    gains = np.cumsum(positions[order])[cuts - 1] ** 2 / (cuts * (len(order) - cuts))
+    for part in np.split(places[order], [cuts[gains.argmax()]]):
+        yield from similar_parts(rows, part, size)
+
+
+class Bounds:
+    """A ball and a cone around each block of rows (Ram and Gray, 2012)."""
+
+    def __init__(self, blocks: Sequence[np.ndarray]):
+        self.centres = np.array([block.mean(axis=0) for block in blocks])
+        self.axes = _directions(self.centres)
+        extents = [
+            (
+                _lengths(block - centre).max(),
+                _lengths(block).max(),
+                _angles(_directions(block) @ axis).max(),
+            )
+            for block, centre, axis in zip(blocks, self.centres, self.axes)
+        ]
+        self.radii, self.longest, self.openings = np.array(extents).T
+
+    def ceilings(self, queries: np.ndarray) -> np.ndarray:
+        """For each query and block, a dot product that no row of the block exceeds."""
+        lengths = _lengths(queries)[:, None]
+        by_ball = queries @ self.centres.T + lengths * self.radii
+        gaps = np.clip(_angles(_directions(queries) @ self.axes.T) - self.openings, 0, np.pi / 2)
+        # The margin covers the rounding of angles close to zero.
+        reach = lengths * self.longest
+        return np.minimum(by_ball, reach * np.cos(gaps)) + 1e-6 * reach
+
+
+def _lengths(rows: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(rows, axis=1)
+
+
+def _directions(rows: np.ndarray) -> np.ndarray:
+    lengths = _lengths(rows)[:, None]
+    return rows / np.where(lengths > 0, lengths, 1)
+
+
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))

@@ -6,16 +6,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.arrow import to_matrix
 from reelrank.operators.lists import unpack
 from reelrank.search.base import Index, Wanted
 from reelrank.search.exact import ExactIndex
 from reelrank.search.measures import Measure, NegativeDistance
 from reelrank.search.tiles import Matcher, no_floor
+from reelrank.session import share
 from reelrank.settings import SEED
 from reelrank.sources.scratch import materialize
 
@@ -24,40 +26,29 @@ log = logging.getLogger(__name__)
 TARGET_RECALL = 0.97
 CALIBRATION_QUERIES = 512
 
-# A visit returns a whole list, which should be a small part of what it has scored.
-CLUSTER_ITEMS_PER_MATCH = 16
-MIN_CLUSTERS = 16
-MAX_CLUSTERS = 16_384
+# Choosing among the centres then costs about as much as searching the chosen clusters.
+CLUSTERS_PER_ROOT = 4
 
-# Where queries would visit more of the items than this, exact search is the cheaper one.
-MAX_VISITED_SHARE = 0.5
-
-MIN_TRAINING_ITEMS = 16_384
-TRAINING_ITEMS_PER_CLUSTER = 256
-TRAINING_ITERATIONS = 10
+TRAINING_ITEMS_PER_CLUSTER = 128
+TRAINING_ITERATIONS = 2
 VECTORS_AT_ONCE = 256
 
 
 def build_index(
     items: DataFrame, measure: type[Measure], k: int, recall: float = TARGET_RECALL
 ) -> Index:
-    """The cheaper index for lists of about ``k`` items at the given ``recall``.
-
-    A recall of 1 asks for exact search. So, in effect, do few items: skipping most of a handful
-    of clusters saves less than merging their matches costs.
-    """
+    """An index for lists of about ``k`` items: exact for a ``recall`` of 1, else clustered."""
     exact = ExactIndex(items, measure)
-    clusters = exact.count // max(measure.min_cluster_items, CLUSTER_ITEMS_PER_MATCH * k)
-    if recall >= 1 or clusters < MIN_CLUSTERS:
+    if recall >= 1 or exact.count == 0:
         return exact
-    return ClusteredIndex(exact, min(clusters, MAX_CLUSTERS), recall)
+    return ClusteredIndex(exact, math.ceil(CLUSTERS_PER_ROOT * math.sqrt(exact.count / k)), recall)
 
 
 @dataclass(frozen=True)
 class _Centres:
     """The clusters' centres and sizes, which every task needs to route a query."""
 
-    vectors: pa.Array
+    vectors: np.ndarray
     sizes: np.ndarray
     measure: type[Measure]
 
@@ -66,7 +57,7 @@ class _Centres:
 
         As many of the closest clusters as it takes to hold ``items_needed`` count as no detour.
         """
-        closeness = self.measure.closeness_to_points(queries, self.vectors)
+        closeness = self.measure.closeness(to_matrix(queries), self.vectors)
         detours = closeness.max(axis=1, keepdims=True) - closeness
         order = detours.argsort(axis=1)
         held_before = self.sizes[order].cumsum(axis=1) - self.sizes[order]
@@ -86,90 +77,84 @@ class ClusteredIndex(Index):
     A query visits its closest clusters, always enough of them to fill its list, and all others
     within a common detour. That detour is measured for each search: a few hundred queries are
     answered exactly, and it is set so that ``recall`` of their matches would have been found.
-    Items that turn out not to cluster are searched exactly. Scores are always true values.
+    Scores are always true values. The clusters are broadcast if they fit in one shard and visited
+    through a shuffle otherwise, which gives the same lists.
     """
 
     def __init__(self, exact: ExactIndex, clusters: int, recall: float = TARGET_RECALL):
         self.exact, self.recall = exact, recall
         centres = self._train_centres(clusters)
-        shared, measure = exact.items.sparkSession.sparkContext.broadcast(centres), exact.measure
-
-        @F.arrow_udf("long")
-        def nearest_centre(vectors: pa.Array) -> pa.Array:
-            distances = NegativeDistance(shared.value)
-            points = map(measure.to_points, _slices(vectors))
-            nearest = [distances.closeness(part).argmax(axis=1) for part in points]
-            return pa.array(np.concatenate(nearest))
-
-        self.items = materialize(exact.items.withColumn("cell", nearest_centre("vector")), "items")
+        self.items = materialize(_with_nearest_centre(exact.items, centres), "items")
         counted = dict(self.items.groupBy("cell").count().collect())
         sizes = np.array([counted.get(cluster, 0) for cluster in range(len(centres))])
-        self.centres = _Centres(centres, sizes, measure)
+        self.centres = _Centres(centres, sizes, exact.measure)
 
     def search(
         self, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None = None
     ) -> DataFrame:
         queries = materialize(_with_items_needed(queries, wanted.k, excluded), "queries")
-        allowed_detour, visited_share = self._calibrate(queries, wanted, excluded)
-        log.info("a recall of %s visits %.1f%% of the items", self.recall, 100 * visited_share)
-        if visited_share > MAX_VISITED_SHARE:
-            return self.exact.search(queries, wanted, excluded)
-        return self._visit(queries, allowed_detour, Matcher(self.exact.measure, wanted, excluded))
-
-    def _visit(self, queries: DataFrame, allowed_detour: float, matcher: Matcher) -> DataFrame:
-        visits = self._route(queries, allowed_detour)
+        cells = self._clusters_within(self._calibrate(queries, wanted, excluded))
+        matcher = Matcher(self.exact.measure, wanted, excluded)
+        if self.exact.shards == 1:
+            return matcher.by_broadcast(queries, self.items, cells)
+        visits = queries.select("query_id", F.explode(cells).alias("cell"), no_floor())
         return matcher.merge(matcher.in_cells(queries, visits, self.items, self.exact.shard_items))
 
-    def _route(self, queries: DataFrame, allowed_detour: float) -> DataFrame:
-        """One row per query and cluster that it visits."""
-        context, measure = queries.sparkSession.sparkContext, self.exact.measure
-        shared = context.broadcast((self.centres.vectors, self.centres.sizes))
+    def _clusters_within(self, allowed_detour: float) -> Column:
+        """For a row of the queries, the clusters that it visits."""
+        shared = share(self.items.sparkSession, self.centres)
 
         @F.arrow_udf("array<long>")
         def clusters_to_visit(vectors: pa.Array, items_needed: pa.Array) -> pa.Array:
-            centres = _Centres(*shared.value, measure)
-            parts = map(centres.detours, _slices(vectors), _slices(items_needed))
+            parts = map(shared.value.detours, _slices(vectors), _slices(items_needed))
             visits = [np.flatnonzero(row <= allowed_detour) for part in parts for row in part]
             return pa.array(visits)
 
-        cell = F.explode(clusters_to_visit("vector", "items_needed")).alias("cell")
-        return queries.select("query_id", cell, no_floor())
+        return clusters_to_visit("vector", "items_needed")
 
-    def _train_centres(self, clusters: int) -> pa.Array:
+    def _train_centres(self, clusters: int) -> np.ndarray:
         """Centres learnt from a share of the items. They only route; every item is searchable."""
-        measure = self.exact.measure
-
-        @F.arrow_udf("array<double>")
-        def to_points(vectors: pa.Array) -> pa.Array:
-            return measure.to_points(vectors).cast(pa.list_(pa.float64()))
-
-        wanted_items = max(MIN_TRAINING_ITEMS, clusters * TRAINING_ITEMS_PER_CLUSTER)
-        drawn = self.exact.items.sample(min(1.0, wanted_items / self.exact.count), seed=SEED)
-        examples = materialize(drawn.select(to_points("vector").alias("point")), "points")
-        k_means = KMeans(k=clusters, initMode="random", maxIter=TRAINING_ITERATIONS, seed=SEED)
-        model = k_means.fit(examples.select(array_to_vector(F.col("point")).alias("features")))
-        return pa.array(model.clusterCenters())
-
-    def _calibrate(
-        self, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None
-    ) -> tuple[float, float]:
-        """The smallest detour that gives trial queries the recall, and their share of the items."""
-        shuffled_ids = queries.select("query_id").orderBy(F.xxhash64("query_id"))
-        drawn = F.broadcast(shuffled_ids.limit(CALIBRATION_QUERIES))
-        trial = materialize(queries.join(drawn, "query_id"), "trial")
+        one_in = max(1, self.exact.count // (clusters * TRAINING_ITEMS_PER_CLUSTER))
+        drawn = self.exact.items.where(F.xxhash64("item_id") % one_in == 0)
+        seeds = drawn.orderBy(F.xxhash64("item_id", F.lit(SEED))).limit(clusters)
+        centres = to_matrix(seeds.toArrow()["vector"])
+        mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector")))).alias("mean")
+        for _ in range(TRAINING_ITERATIONS):
+            means = _with_nearest_centre(drawn, centres).groupBy("cell").agg(mean)
+            centres = to_matrix(means.toArrow().sort_by("cell")["mean"])
+        return centres
+
+    def _calibrate(self, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None) -> float:
+        """The smallest detour that gives trial queries the recall."""
+        drawn = queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES)
+        asked = drawn.toArrow().sort_by("query_id")
+        trial = queries.sparkSession.createDataFrame(asked)
         if excluded is not None:
-            excluded = excluded.join(drawn, "query_id")
-        truth = self._visit(trial, math.inf, Matcher(self.exact.measure, wanted, excluded))
-        matches = unpack(truth).join(self.items, "item_id").select("query_id", "cell").toArrow()
+            excluded = excluded.join(F.broadcast(trial), "query_id", "left_semi")
+        truth = unpack(self.exact.search(trial, wanted, excluded))
+        matches = truth.join(self.items, "item_id").select("query_id", "cell").toArrow()
         if matches.num_rows == 0:
-            return math.inf, 1.0
+            return math.inf
 
-        asked = trial.toArrow().sort_by("query_id")
         detours = self.centres.detours(asked["vector"], asked["items_needed"])
         rows = np.searchsorted(asked["query_id"].to_numpy(), matches["query_id"].to_numpy())
         needed = detours[rows, matches["cell"].to_numpy()]
-        allowed = float(np.quantile(needed, self.recall, method="higher"))
-        return allowed, ((detours <= allowed) @ self.centres.sizes).mean() / self.exact.count
+        allowed = float(np.quantile(needed, self.recall, method="higher")) + wanted.tie_width
+        visited = ((detours <= allowed) @ self.centres.sizes).mean() / self.exact.count
+        log.info("a recall of %s visits %.1f%% of the items", self.recall, 100 * visited)
+        return allowed
+
+
+def _with_nearest_centre(items: DataFrame, centres: np.ndarray) -> DataFrame:
+    shared = share(items.sparkSession, centres)
+
+    @F.arrow_udf("long")
+    def nearest_centre(vectors: pa.Array) -> pa.Array:
+        parts = map(to_matrix, _slices(vectors))
+        nearest = [NegativeDistance.closeness(part, shared.value).argmax(1) for part in parts]
+        return pa.array(np.concatenate(nearest))
+
+    return items.withColumn("cell", nearest_centre("vector"))
 
 
 def _with_items_needed(queries: DataFrame, k: int, excluded: DataFrame | None) -> DataFrame:

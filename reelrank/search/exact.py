@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions import vectors
 from reelrank.functions.numbers import total
 from reelrank.operators.lists import store_lists
 from reelrank.operators.ranking import number_rows
@@ -22,12 +23,12 @@ class ExactIndex(Index):
     cut into shards of that size by falling vector length, and only the first is broadcast. Its
     k-th score is a floor for each query: later shards return nothing below it, and are not
     visited at all once their vectors are too short to reach it (as in LEMP, Teflioudi et al.,
-    2015). Vectors of equal length allow no such skipping, and cost one multiplication per pair.
+    2015). Within every shard, blocks of items are skipped by their length and direction too.
     """
 
     def __init__(self, items: DataFrame, measure: type[Measure], shard_bytes: int = SHARD_BYTES):
         self.items, self.measure = items, measure
-        size = total(measure.size_in_bytes(F.col("vector")))
+        size = 8 * total(F.size("vector"))
         self.count, size_in_bytes = items.agg(F.count("*"), size).first()
         self.shard_items = max(1, self.count * shard_bytes // max(1, size_in_bytes))
         self.shards = math.ceil(self.count / self.shard_items)
@@ -43,7 +44,7 @@ class ExactIndex(Index):
         return self._search_shards(materialize(queries, "queries"), matcher)
 
     def _search_shards(self, queries: DataFrame, matcher: Matcher) -> DataFrame:
-        wanted, length = matcher.wanted, self.measure.length(F.col("vector"))
+        wanted, length = matcher.wanted, vectors.length(F.col("vector"))
         items = number_rows(
             self.items.withColumn("length", length), [F.desc("length"), "item_id"], "place"
         ).withColumn("cell", F.expr(f"(place - 1) div {self.shard_items}"))

@@ -1,94 +1,66 @@
-"""Ways to score queries against one shard of items. A higher score is always better."""
+"""Ways to score dense queries against dense items. A higher score is always better."""
 
 from abc import ABC, abstractmethod
 
 import numpy as np
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelrank.functions import vectors
-from reelrank.functions.arrow import Lists, flatten, from_matrix, to_matrix, to_rows
-
-# For sparse vectors: how many terms are held densely, and the width of their stand-in points.
-DENSE_TERMS = 96
-POINT_WIDTH = 512
-
 
 class Measure(ABC):
-    """An instance holds one shard inside one task; the class tells an index how to plan.
-
-    The defaults suit dense vectors.
-    """
-
-    # Visiting a cluster has a fixed cost of about as much as scoring this many items.
-    min_cluster_items = 2048
-
-    @abstractmethod
-    def __init__(self, item_vectors: Lists): ...
-
-    @abstractmethod
-    def closeness(self, query_vectors: Lists) -> np.ndarray:
-        """A queries-by-items matrix that orders items as their scores do."""
+    """Turns vectors into rows whose dot product, the *closeness*, orders items as scores do."""
 
     @staticmethod
-    def to_score(closeness: np.ndarray | float) -> np.ndarray | float:
-        return closeness
+    @abstractmethod
+    def item_rows(items: np.ndarray) -> np.ndarray: ...
 
     @staticmethod
-    def to_closeness(score: float) -> float:
-        return score
+    @abstractmethod
+    def query_rows(queries: np.ndarray) -> np.ndarray: ...
 
     @staticmethod
-    def size_in_bytes(vector: Column) -> Column:
-        """The memory that an item takes inside a task."""
-        return 8 * F.size(vector)
+    @abstractmethod
+    def to_score(closeness: np.ndarray | float) -> np.ndarray | float: ...
 
     @staticmethod
-    def length(vector: Column) -> Column:
-        return vectors.length(vector)
+    @abstractmethod
+    def to_closeness(score: float) -> float: ...
 
     @staticmethod
+    @abstractmethod
     def ceiling(query_length: Column, item_length: Column) -> Column:
         """The best score that an item of at most ``item_length`` could reach."""
-        return query_length * item_length
-
-    @staticmethod
-    def to_points(own_vectors: Lists) -> Lists:
-        """The dense vectors by which items are clustered."""
-        return own_vectors
 
     @classmethod
-    def closeness_to_points(cls, query_vectors: Lists, points: Lists) -> np.ndarray:
-        """Like :meth:`closeness`, against points such as the centres of clusters."""
-        return cls(points).closeness(query_vectors)
+    def closeness(cls, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """A matrix of queries by items."""
+        return cls.query_rows(queries) @ cls.item_rows(items).T
 
 
 class DotProduct(Measure):
-    """The dot product of dense vectors."""
+    """The dot product, which is its own closeness."""
 
-    def __init__(self, item_vectors: Lists):
-        self.items = to_matrix(item_vectors)
+    item_rows = query_rows = to_score = to_closeness = staticmethod(lambda value: value)
 
-    def closeness(self, query_vectors: Lists) -> np.ndarray:
-        return to_matrix(query_vectors) @ self.items.T
+    @staticmethod
+    def ceiling(query_length: Column, item_length: Column) -> Column:
+        return query_length * item_length
 
 
 class NegativeDistance(Measure):
-    """Euclidean distance between dense vectors, negated.
+    """Euclidean distance, negated.
 
     Closeness is the negated square, 2 q.i - i.i - q.q, which two more columns turn into a single
     matrix product. Roots are taken only for the items that are shortlisted.
     """
 
-    def __init__(self, item_vectors: Lists):
-        items = to_matrix(item_vectors)
-        self.items = np.column_stack([2 * items, -(items**2).sum(axis=1), -np.ones(len(items))])
+    @staticmethod
+    def item_rows(items: np.ndarray) -> np.ndarray:
+        return np.column_stack([2 * items, -(items**2).sum(axis=1), -np.ones(len(items))])
 
-    def closeness(self, query_vectors: Lists) -> np.ndarray:
-        queries = to_matrix(query_vectors)
-        extended = np.column_stack([queries, np.ones(len(queries)), (queries**2).sum(axis=1)])
-        return extended @ self.items.T
+    @staticmethod
+    def query_rows(queries: np.ndarray) -> np.ndarray:
+        return np.column_stack([queries, np.ones(len(queries)), (queries**2).sum(axis=1)])
 
     @staticmethod
     def to_score(closeness: np.ndarray | float) -> np.ndarray | float:
@@ -101,89 +73,3 @@ class NegativeDistance(Measure):
     @staticmethod
     def ceiling(query_length: Column, item_length: Column) -> Column:
         return F.least(item_length - query_length, F.lit(0.0))
-
-
-class SparseCosine(Measure):
-    """The cosine of sparse vectors: structs of hashed ``terms`` and their ``weights``.
-
-    Items have unit length. A query may have any length, and repeat a term whose weights then add
-    up. Most terms are looked up in posting lists. The ``DENSE_TERMS`` commonest would make those
-    lists about as long as the shard, and go through a dense product instead.
-    """
-
-    min_cluster_items = 16_384
-
-    def __init__(self, item_vectors: Lists):
-        terms, weights, items = _entries(item_vectors)
-        self.terms, term_of, uses = np.unique(terms, return_inverse=True, return_counts=True)
-
-        # Terms are numbered by falling use, so the dense ones come first.
-        by_use = np.argsort(-uses)
-        self.numbers = np.argsort(by_use)
-        numbers = self.numbers[term_of]
-        is_dense = numbers < DENSE_TERMS
-        self.items = np.zeros((len(item_vectors), DENSE_TERMS))
-        self.items[items[is_dense], numbers[is_dense]] = weights[is_dense]
-
-        by_number = np.argsort(numbers, kind="stable")
-        self.posted_items, self.posted_weights = items[by_number], weights[by_number]
-        self.posting_lengths = uses[by_use]
-        self.posting_ends = np.cumsum(self.posting_lengths)
-
-    def closeness(self, query_vectors: Lists) -> np.ndarray:
-        fields = (to_rows(pc.struct_field(query_vectors, name)) for name in ("terms", "weights"))
-        queries = list(map(self._known_terms, *fields))
-        dense = np.zeros((len(queries), DENSE_TERMS))
-        for row, (numbers, weights) in zip(dense, queries):
-            is_dense = numbers < DENSE_TERMS
-            row[numbers[is_dense]] = weights[is_dense]
-        scores = dense @ self.items.T
-        for row, (numbers, weights) in zip(scores, queries):
-            is_posted = numbers >= DENSE_TERMS
-            if is_posted.any():
-                self._add_postings(row, numbers[is_posted], weights[is_posted])
-        return scores
-
-    @staticmethod
-    def size_in_bytes(vector: Column) -> Column:
-        return 16 * F.size(vector["terms"]) + 8 * DENSE_TERMS
-
-    @staticmethod
-    def length(vector: Column) -> Column:
-        return F.lit(1.0)
-
-    @staticmethod
-    def to_points(own_vectors: Lists) -> Lists:
-        """Signed feature hashing (Weinberger et al., 2009), which roughly keeps cosines."""
-        terms, weights, owners = _entries(own_vectors)
-        points = np.zeros((len(own_vectors), POINT_WIDTH))
-        np.add.at(points, (owners, terms % POINT_WIDTH), np.where(terms < 0, -weights, weights))
-        lengths = np.linalg.norm(points, axis=1, keepdims=True)
-        return from_matrix(points / np.where(lengths > 0, lengths, 1))
-
-    @classmethod
-    def closeness_to_points(cls, query_vectors: Lists, points: Lists) -> np.ndarray:
-        return DotProduct(points).closeness(cls.to_points(query_vectors))
-
-    def _known_terms(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of one query's terms that occur in the shard, and their scaled weights."""
-        terms, term_of = np.unique(terms, return_inverse=True)
-        weights = np.bincount(term_of, weights)
-        places = np.searchsorted(self.terms, terms).clip(max=len(self.terms) - 1)
-        known = self.terms[places] == terms
-        return self.numbers[places[known]], weights[known] / np.linalg.norm(weights)
-
-    def _add_postings(self, scores: np.ndarray, numbers: np.ndarray, weights: np.ndarray) -> None:
-        lengths, ends = self.posting_lengths[numbers], self.posting_ends[numbers]
-        spans = list(map(slice, (ends - lengths).tolist(), ends.tolist()))
-        items = np.concatenate([self.posted_items[span] for span in spans])
-        products = np.concatenate([self.posted_weights[span] for span in spans])
-        products *= np.repeat(weights, lengths)
-        np.add.at(scores, items, products)
-
-
-def _entries(sparse_vectors: Lists) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The term, the weight and the row of every entry."""
-    terms, rows = flatten(pc.struct_field(sparse_vectors, "terms"))
-    weights, _ = flatten(pc.struct_field(sparse_vectors, "weights"))
-    return terms, weights, rows

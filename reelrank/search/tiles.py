@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.arrow import group_sorted
 from reelrank.functions.numbers import total
-from reelrank.operators.skew import spread, stored_lookup, wide_partitions
+from reelrank.operators.skew import join_skewed, spread, stored_lookup, wide_partitions
 from reelrank.search.base import MATCHES_SCHEMA, Wanted
 from reelrank.search.measures import Measure
 from reelrank.search.selection import Shard, merge_sorted
@@ -39,11 +39,17 @@ class Matcher:
     wanted: Wanted
     excluded: DataFrame | None
 
-    def by_broadcast(self, queries: DataFrame, shard: DataFrame) -> DataFrame:
-        """Match all queries against one non-empty shard, whose size the caller has bounded."""
+    def by_broadcast(
+        self, queries: DataFrame, shard: DataFrame, cells: Column | None = None
+    ) -> DataFrame:
+        """Match all queries against one non-empty shard, whose size the caller has bounded.
+
+        ``cells`` confines each query to the items whose ``cell`` it lists.
+        """
         measure, wanted = self.measure, self.wanted
         context = shard.sparkSession.sparkContext
-        items = context.broadcast(shard.select("item_id", "vector").toArrow())
+        item_cell, query_cells = ([], []) if cells is None else (["cell"], [cells.alias("cells")])
+        items = context.broadcast(shard.select("item_id", "vector", *item_cell).toArrow())
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             loaded = None
@@ -51,7 +57,7 @@ class Matcher:
                 loaded = loaded or Shard(items.value, measure, wanted)
                 yield from loaded.matches(batch)
 
-        requests = queries.select("query_id", "vector", no_floor())
+        requests = queries.select("query_id", "vector", no_floor(), *query_cells)
         requests = requests.repartition(wide_partitions(queries), "query_id")
         requests = self._with_excluded(requests, F.broadcast(shard.select("item_id")), [])
         return requests.mapInArrow(match, MATCHES_SCHEMA)
@@ -107,7 +113,7 @@ class Matcher:
         if self.excluded is None:
             return requests.withColumn("excluded", F.lit(None).cast("array<long>"))
         keys = ["query_id", *shard]
-        located = self.excluded.join(items.select("item_id", *shard), "item_id")
+        located = join_skewed(self.excluded, items.select("item_id", *shard), "item_id")
         lists = located.groupBy(*keys).agg(F.collect_set("item_id").alias("excluded"))
         return requests.join(lists, keys, "left")
 
@@ -143,7 +149,8 @@ def _match_tiles(
     loaded_tile = shard = None
     for (*tile, side), parts in group_sorted(batches, [*_TILE, "side"]):
         if side == _ITEMS:
-            loaded_tile, shard = tile, Shard(pa.Table.from_batches(parts), measure, wanted)
+            items = pa.Table.from_batches(parts).select(["item_id", "vector"])
+            loaded_tile, shard = tile, Shard(items, measure, wanted)
         elif tile == loaded_tile:
             for requests in parts:
                 yield from shard.matches(requests)

@@ -14,24 +14,17 @@ from reelrank.search import tiles
 from reelrank.search.base import Wanted
 from reelrank.search.clustered import ClusteredIndex, build_index
 from reelrank.search.exact import ExactIndex
-from reelrank.search.measures import DotProduct, NegativeDistance, SparseCosine
+from reelrank.search.measures import DotProduct, NegativeDistance
 from reelrank.search.selection import Shard, merge_sorted
 from reelrank.search.tiles import Matcher
 from reelrank.sources.tables import constant_table
 from tests.support import session_settings, tuples
 
-MEASURES = [DotProduct, NegativeDistance, SparseCosine]
+MEASURES = [DotProduct, NegativeDistance]
 
 
-def as_vectors(matrix: np.ndarray, measure) -> pa.Array:
-    if measure is not SparseCosine:
-        return pa.array(list(matrix))
-    kind = pa.struct({"terms": pa.list_(pa.int64()), "weights": pa.list_(pa.float64())})
-    return pa.array([{"terms": row.nonzero()[0], "weights": row[row != 0]} for row in matrix], kind)
-
-
-def frame(spark, name: str, matrix: np.ndarray, measure=DotProduct):
-    table = pa.table({name: np.arange(len(matrix)), "vector": as_vectors(matrix, measure)})
+def frame(spark, name: str, matrix: np.ndarray):
+    table = pa.table({name: np.arange(len(matrix)), "vector": list(matrix)})
     return spark.createDataFrame(table)
 
 
@@ -54,15 +47,9 @@ def brute_force(queries, items, measure, wanted: Wanted, excluded=frozenset()) -
     return sorted(matches)
 
 
-def whole_numbers(rng, count: int, measure) -> np.ndarray:
-    """Vectors whose scores are exact and often tie; sparse ones mix common and rare terms."""
-    if measure is not SparseCosine:
-        return rng.integers(-3, 4, (count, 4)).astype(float)
-    vectors, frequencies = np.zeros((count, 400)), 1 / np.arange(1, 401)
-    for vector in vectors:
-        terms = rng.choice(400, 10, replace=False, p=frequencies / frequencies.sum())
-        vector[terms] = [0.5] * 2 + [0.25] * 8
-    return vectors
+def whole_numbers(rng, count: int) -> np.ndarray:
+    """Vectors whose scores are exact and often tie."""
+    return rng.integers(-3, 4, (count, 4)).astype(float)
 
 
 @settings(max_examples=60, deadline=None, database=None)
@@ -76,10 +63,10 @@ def whole_numbers(rng, count: int, measure) -> np.ndarray:
 )
 def test_a_shard_picks_what_a_full_sort_would(seed, count, measure, wanted):
     rng = np.random.default_rng(seed)
-    queries, items = whole_numbers(rng, 3, measure), whole_numbers(rng, count, measure)
+    queries, items = whole_numbers(rng, 3), whole_numbers(rng, count)
     excluded = [[], list(range(0, count, 3)), list(range(count))]
-    shuffled = pa.table({"item_id": np.arange(count), "vector": as_vectors(items, measure)})
-    requests = {"query_id": [0, 1, 2], "vector": as_vectors(queries, measure), "excluded": excluded}
+    shuffled = pa.table({"item_id": np.arange(count), "vector": list(items)})
+    requests = {"query_id": [0, 1, 2], "vector": list(queries), "excluded": excluded}
     batches = Shard(shuffled.take(rng.permutation(count)), measure, wanted).matches(
         pa.table(requests | {"floor": [-math.inf] * 3})
     )
@@ -119,18 +106,17 @@ def test_scores_that_round_alike_tie(spark, shard_bytes):
     [
         (DotProduct, Wanted(7)),
         (NegativeDistance, Wanted(90, 6, above=-4.0)),
-        (SparseCosine, Wanted(5, 9, above=0.0)),
     ],
-    ids=["dot", "distance", "sparse"],
+    ids=["dot", "distance"],
 )
 def test_exact_search_equals_brute_force(spark, measure, wanted, shard_bytes):
     rng = np.random.default_rng(2)
-    queries, items = whole_numbers(rng, 60, measure), whole_numbers(rng, 300, measure)
+    queries, items = whole_numbers(rng, 60), whole_numbers(rng, 300)
     items[:100] = items[0]
     excluded = {(0, item) for item in range(298)} | set(map(tuple, rng.integers(0, 320, (900, 2))))
-    index = ExactIndex(frame(spark, "item_id", items, measure), measure, shard_bytes)
+    index = ExactIndex(frame(spark, "item_id", items), measure, shard_bytes)
     found = index.search(
-        frame(spark, "query_id", queries, measure), wanted, pair_frame(spark, [*excluded] * 2)
+        frame(spark, "query_id", queries), wanted, pair_frame(spark, [*excluded] * 2)
     )
     assert tuples(unpack(found)) == brute_force(queries, items, measure, wanted, excluded)
 
@@ -138,7 +124,7 @@ def test_exact_search_equals_brute_force(spark, measure, wanted, shard_bytes):
 def test_crowded_cells_are_searched_in_full_across_tiles_and_batches(spark, monkeypatch):
     monkeypatch.setattr(tiles, "MIN_BLOCK_QUERIES", 1)
     rng = np.random.default_rng(5)
-    queries, items = whole_numbers(rng, 50, DotProduct), whole_numbers(rng, 40, DotProduct)
+    queries, items = whole_numbers(rng, 50), whole_numbers(rng, 40)
     excluded = set(map(tuple, rng.integers(0, 40, (300, 2))))
     asking = frame(spark, "query_id", queries)
     visits = asking.select("query_id", F.explode(F.lit([0, 1, 2])).alias("cell"), tiles.no_floor())
@@ -170,7 +156,7 @@ def test_shards_of_short_vectors_are_not_visited(spark, monkeypatch):
 
 @pytest.mark.parametrize(
     ("measure", "noise", "most_visited"),
-    [*((measure, 0.6, 40) for measure in MEASURES), *((m, 100, 100) for m in MEASURES[:2])],
+    [*((measure, 0.6, 40) for measure in MEASURES), *((m, 100, 100) for m in MEASURES)],
 )
 def test_clustered_search_reaches_its_recall(spark, caplog, measure, noise, most_visited):
     rng = np.random.default_rng(4)
@@ -182,8 +168,8 @@ def test_clustered_search_reaches_its_recall(spark, caplog, measure, noise, most
     excluded = {(0, item) for item in range(2900)}
 
     # The thousand copies are too many for one shard.
-    all_items = ExactIndex(frame(spark, "item_id", items, measure), measure, 800 * 12 * 8)
-    asking = frame(spark, "query_id", queries, measure)
+    all_items = ExactIndex(frame(spark, "item_id", items), measure, 800 * 12 * 8)
+    asking = frame(spark, "query_id", queries)
     with caplog.at_level("INFO", "reelrank"):
         lists = ClusteredIndex(all_items, 40).search(asking, wanted, pair_frame(spark, excluded))
 
@@ -199,10 +185,38 @@ def test_clustered_search_reaches_its_recall(spark, caplog, measure, noise, most
     assert float(re.search(r"visits ([\d.]+)%", caplog.text)[1]) < most_visited
 
 
-def test_clusters_are_built_only_for_many_items_and_an_allowed_error(spark):
-    def items(count: int):
-        return spark.range(count).selectExpr("id AS item_id", "array(sin(id), cos(id)) AS vector")
+def test_broadcast_and_shuffled_clusters_give_the_same_lists(spark):
+    rng = np.random.default_rng(6)
+    queries, items = (frame(spark, key, whole_numbers(rng, 700)) for key in ("query_id", "item_id"))
+    index = ClusteredIndex(ExactIndex(items, NegativeDistance), 20, recall=0.8)
+    broadcast = tuples(index.search(queries, Wanted(10, 6)))
+    index.exact = ExactIndex(items, NegativeDistance, shard_bytes=8000)
+    assert tuples(index.search(queries, Wanted(10, 6))) == broadcast
+
 
-    assert isinstance(build_index(items(40_000), DotProduct, k=10), ClusteredIndex)
-    assert isinstance(build_index(items(40_000), DotProduct, k=10, recall=1.0), ExactIndex)
-    assert isinstance(build_index(items(4_000), DotProduct, k=10), ExactIndex)
+@pytest.mark.parametrize("count", [1, 40, 40_000])
+def test_the_recall_and_not_the_size_chooses_the_index(spark, count):
+    items = spark.range(count).selectExpr("id AS item_id", "array(sin(id), cos(id)) AS vector")
+    assert isinstance(build_index(items, DotProduct, k=10), ClusteredIndex)
+    assert isinstance(build_index(items, DotProduct, k=10, recall=1.0), ExactIndex)
+
+
+@pytest.mark.parametrize("measure", MEASURES)
+def test_a_shard_skips_unit_vectors_that_point_elsewhere(measure, monkeypatch):
+    rng = np.random.default_rng(7)
+    points = rng.normal(size=(8, 6))[rng.integers(8, size=21_000)] + rng.random((21_000, 6)) / 3
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    queries, items, scored, score = points[:1000], points[1000:], [], Shard._score
+
+    def count_pairs(*arguments):
+        item_ids, closeness = score(*arguments)
+        scored.append(closeness.size)
+        return item_ids, closeness
+
+    monkeypatch.setattr(Shard, "_score", count_pairs)
+    shard = Shard(pa.table({"item_id": range(20_000), "vector": list(items)}), measure, Wanted(10))
+    unbounded = {"excluded": [[0]] * 1000, "floor": [-math.inf] * 1000}
+    found = shard.matches(pa.table({"query_id": range(1000), "vector": list(queries)} | unbounded))
+    lists = [item_ids for _, item_ids, _ in tuples(pa.Table.from_batches(found))]
+    assert lists[:50] == (1 + np.argsort(-queries[:50] @ items[1:].T)[:, :10]).tolist()
+    assert sum(scored) < 0.5 * len(queries) * len(items)

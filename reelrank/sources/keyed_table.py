@@ -3,25 +3,37 @@
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.sources.filesystem import matching_paths
+from reelrank.sources.filesystem import count_numbered, matching_paths, size_in_bytes, touch
 from reelrank.sources.tables import constant_table
 
 SNAPSHOT, CHANGES = "kind=snapshot", "kind=changes"
 
+# Follows CHANGES, with a version, in the name of a folder that also holds all changes since then.
+SINCE = "-since-"
+
+
+class _Folder(NamedTuple):
+    path: str
+    first_version: int
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per ``key``, for one writer at a time.
 
-    An upsert adds a numbered folder that holds just the changed rows, so its cost does not
-    depend on the size of the table. After ``max_changes`` of them the next one writes a full
-    snapshot, and folders before that snapshot may be deleted. Only finished folders are read and
-    none is ever rewritten, so a crash at any point leaves the table as it was.
+    An upsert adds a numbered folder that holds just the changed rows. Beyond ``max_changes`` live
+    folders, the newest are merged with as many earlier ones as are no larger than they are
+    together. So the whole table is rewritten only once as much has changed as it holds, and the
+    cost of an upsert does not grow with the number of earlier ones.
+
+    Only finished folders are read and none is ever rewritten, so a crash at any point leaves the
+    table as it was. Versions that are not among the :meth:`live_paths` may be deleted.
     """
 
     spark: SparkSession
@@ -34,48 +46,68 @@ class KeyedTable:
         """Whether any write to the table has finished."""
         return bool(self._live_folders())
 
+    def live_paths(self) -> list[str]:
+        """The folders that make up the table: the last snapshot, then the changes since."""
+        return [folder.path for folder in self._live_folders()]
+
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not affect the result."""
-        folders = self._live_folders()
-        if not folders:
+        paths = self.live_paths()
+        if not paths:
             return constant_table(self.spark, [], self.schema)
-        snapshot = self.spark.read.schema(self.schema).parquet(folders[0])
-        return self._overlay(snapshot, self._newest(folders[1:])) if folders[1:] else snapshot
+        snapshot = self.spark.read.schema(self.schema).parquet(paths[0])
+        return self._overlay(snapshot, self._newest(paths[1:])) if paths[1:] else snapshot
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key once. Repeating a call is harmless."""
-        rows = rows.select(*self.schema.names)
         folders = self._live_folders()
-        if not folders:
-            self._write(rows, SNAPSHOT)
-        elif len(folders) > self.max_changes:
-            self._write(self._overlay(self.read(), rows), SNAPSHOT)
-        else:
-            self._write(rows, CHANGES)
+        folders.append(self._write(rows, CHANGES if folders else SNAPSHOT))
+        if len(folders) > self.max_changes + 1:
+            self._merge_newest(folders)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows.select(*self.schema.names), SNAPSHOT)
-
-    def _live_folders(self) -> list[str]:
-        """The last finished snapshot, followed by the finished changes since."""
-        folders = []
-        for version in reversed(self._versions()):
-            for marker in matching_paths(self.spark, f"{version}/kind=*/_SUCCESS"):
-                folders.insert(0, posixpath.dirname(marker))
-                if folders[0].endswith(SNAPSHOT):
+        self._write(rows, SNAPSHOT)
+
+    def _merge_newest(self, folders: list[_Folder]) -> None:
+        sizes = [size_in_bytes(self.spark, folder.path) for folder in folders]
+        first = len(folders) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        if first == 0:
+            self._write(self.read(), SNAPSHOT)
+        else:
+            merged = self._newest([folder.path for folder in folders[first:]])
+            self._write(merged, f"{CHANGES}{SINCE}{folders[first].first_version}")
+
+    def _live_folders(self) -> list[_Folder]:
+        """Found from the newest version backwards, without listing the others."""
+        folders, version = [], self._versions() - 1
+        while version >= 0:
+            for marker in matching_paths(self.spark, f"{self._folder(version)}/kind=*/_SUCCESS"):
+                path = posixpath.dirname(marker)
+                version = int(posixpath.basename(path).partition(SINCE)[2] or version)
+                folders.insert(0, _Folder(path, version))
+                if path.endswith(SNAPSHOT):
                     return folders
+            version -= 1
         return []
 
-    def _versions(self) -> list[str]:
-        """The folders of all writes that were begun, oldest first."""
-        return matching_paths(self.spark, f"{self.path}/version=*")
+    def _versions(self) -> int:
+        """The number of writes that were begun."""
+        return count_numbered(self.spark, self._begun_mark)
+
+    def _begun_mark(self, version: int) -> str:
+        return f"{self.path}/_begun/{version}"
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={version:010d}"
 
-    def _newest(self, folders: list[str]) -> DataFrame:
+    def _newest(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
-        if len(folders) == 1:
-            return reader.parquet(*folders)
-        changes = reader.option("basePath", self.path).parquet(*folders)
+        if len(paths) == 1:
+            return reader.parquet(*paths)
+        changes = reader.option("basePath", self.path).parquet(*paths)
         newest = F.max_by(F.struct(*self.schema.names), "version").alias("newest")
         return changes.groupBy(*self.key).agg(newest).select("newest.*")
 
@@ -83,8 +115,10 @@ class KeyedTable:
         kept = old.join(new, list(self.key), "left_anti")
         return kept.select(*self.schema.names).unionByName(new)
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        begun = self._versions()
-        version = int(begun[-1].rpartition("=")[2]) + 1 if begun else 0
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/version={version:010d}/{kind}")
+    def _write(self, rows: DataFrame, kind: str) -> _Folder:
+        version = self._versions()
+        touch(self.spark, self._begun_mark(version))
+        folder = _Folder(f"{self._folder(version)}/{kind}", version)
+        writer = rows.select(*self.schema.names).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder.path)
+        return folder

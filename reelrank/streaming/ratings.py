@@ -69,7 +69,7 @@ def keep_user_sketch(
     if not registers.exists():
         registers.replace(initial)
 
-    def fold(users: DataFrame) -> None:
+    def fold(users: DataFrame, _: int) -> None:
         arrived = loglog.sketch(users, "user_id")
         registers.replace(loglog.merge(arrived.unionByName(registers.read())))
 

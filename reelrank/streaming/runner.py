@@ -39,12 +39,12 @@ class StreamJob:
         only writes the same rows again.
         """
         table = self.table(aggregated.schema, key)
-        self.for_each_batch(aggregated, table.upsert)
+        self.for_each_batch(aggregated, lambda rows, _: table.upsert(rows))
         return table.read()
 
-    def for_each_batch(self, rows: DataFrame, store: Callable[[DataFrame], None]) -> None:
-        """Hand each batch's new or changed rows to ``store``, which must tolerate a replay."""
-        self._run(rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch)))
+    def for_each_batch(self, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
+        """Hand each batch's rows and number to ``store``, which must tolerate a replay."""
+        self._run(rows.writeStream.outputMode("update").foreachBatch(store))
 
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from reelrank.sources import scratch
 from reelrank.sources.csv_files import read_csv, write_csv
+from reelrank.sources.filesystem import count_numbered
 from reelrank.sources.keyed_table import KeyedTable
 from reelrank.sources.lines import MOVIE_LINES, RATING_LINES, USER_LINES
 from reelrank.sources.tables import constant_table, read_table
@@ -84,7 +85,30 @@ def test_upserts_keep_the_newest_row_per_key_across_snapshots(spark, schema, tmp
         table.upsert(constant_table(spark, rows.items(), schema))
         expected |= rows
         assert tuples(table.read()) == sorted(expected.items())
-    assert len(list(tmp_path.glob("*/kind=snapshot"))) == 2
+        assert len(table.live_paths()) <= 3
+    assert len(list(tmp_path.glob("*/kind=snapshot"))) > 1
+
+
+def test_small_upserts_never_rewrite_a_large_table(spark, schema, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], max_changes=2)
+    table.replace(spark.range(20_000).selectExpr("id", "md5(string(id)) AS text"))
+    for step in range(7):
+        table.upsert(constant_table(spark, [(step % 5, str(step))], schema))
+    assert len(list(tmp_path.glob("*/kind=snapshot"))) == 1 and len(table.live_paths()) <= 3
+    assert tuples(table.read().where("id < 5")) == list(enumerate("56234"))
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 7, 8, 1000])
+def test_numbered_paths_are_counted_in_few_lookups(spark, tmp_path, count):
+    for number in range(count):
+        (tmp_path / str(number)).touch()
+    looked_up = []
+
+    def path_of(number: int) -> str:
+        looked_up.append(number)
+        return f"{tmp_path}/{number}"
+
+    assert count_numbered(spark, path_of) == count and len(looked_up) <= 2 * count.bit_length() + 1
 
 
 def test_an_unfinished_upsert_is_not_read(spark, schema, tmp_path):

@@ -22,6 +22,7 @@ STATEFUL_JOBS = [
     feed.stream_movie_stats,
     feed.stream_daily_users,
     feed.stream_user_profiles,
+    feed.stream_served_lists,
 ]
 
 

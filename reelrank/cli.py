@@ -22,6 +22,7 @@ from reelrank.plans import (
     feed,
     ingestion,
     recommendation,
+    serving,
     sketching,
     splitting,
 )
@@ -41,6 +42,7 @@ JOB_MODULES = (
     splitting,
     features,
     recommendation,
+    serving,
     candidates,
     evaluation,
 )

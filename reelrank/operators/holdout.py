@@ -47,8 +47,8 @@ class Holdout:
         return self.test.select("user_id").distinct()
 
     def stored(self) -> Self:
-        """The same split, computed once, for jobs that read it several times."""
-        return replace(self, rows=materialize(self.rows, "holdout"))
+        """The same split, computed once and with a folder per side, for jobs that reread it."""
+        return replace(self, rows=materialize(self.rows, "holdout", partition_by="side"))
 
     def sizes(self) -> tuple[int, int]:
         """Count the training rows and the test rows."""

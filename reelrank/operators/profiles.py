@@ -11,14 +11,22 @@ from reelrank.functions.numbers import is_liked
 from reelrank.functions.vectors import all_finite, membership_flags, unit_length, weighted_sum
 from reelrank.operators.embeddings import drop_unusable, from_wide
 from reelrank.operators.ranking import top_n
-from reelrank.operators.skew import broadcast_if_small
+from reelrank.operators.skew import broadcast_if_small, join_skewed
 from reelrank.session import run_concurrently
-from reelrank.settings import LIKED_RATING
+from reelrank.settings import EMBEDDING_WIDTH, LIKED_RATING
 
 TOP_ACTORS = 30
 
-# Every genre is a position in every vector, so more than this many point to a broken catalogue.
-MAX_GENRES = 4096
+
+@dataclass(frozen=True)
+class FeatureSizes:
+    """What a content vector holds: flags for the commonest genres (by default all), the first
+    values of the plot embedding, and flags for the most listed actors.
+    """
+
+    num_genres: int | None = None
+    embedding_width: int = EMBEDDING_WIDTH
+    num_actors: int = TOP_ACTORS
 
 
 def most_listed_actors(enriched: DataFrame, n: int = TOP_ACTORS) -> DataFrame:
@@ -38,18 +46,13 @@ def most_listed_actors(enriched: DataFrame, n: int = TOP_ACTORS) -> DataFrame:
     return ranked.withColumn("column_name", unique_name)
 
 
-def _genre_vocabulary(movies: DataFrame, top_genres: int | None) -> list[str]:
-    commonest = (
-        movies.select(F.explode(distinct_pieces("genres")).alias("genre"))
-        .groupBy("genre")
-        .count()
-        .orderBy(F.desc("count"), "genre")
-        .limit(top_genres or MAX_GENRES + 1)
-    )
-    genres = sorted(row.genre for row in commonest.collect())
-    if len(genres) > MAX_GENRES:
-        raise ValueError(f"more than {MAX_GENRES} genres; pass top_genres to flag the commonest")
-    return genres
+def _genre_vocabulary(movies: DataFrame, num_genres: int | None) -> list[str]:
+    """The genres to flag. The list is no longer than each movie's vector will be."""
+    genres = movies.select(F.explode(distinct_pieces("genres")).alias("genre")).groupBy("genre")
+    flagged = genres.count()
+    if num_genres is not None:
+        flagged = flagged.orderBy(F.desc("count"), "genre").limit(num_genres)
+    return sorted(row.genre for row in flagged.collect())
 
 
 @dataclass(frozen=True)
@@ -63,19 +66,15 @@ class AttributeEncoder:
 
     @classmethod
     def fit(
-        cls,
-        movies: DataFrame,
-        enriched: DataFrame,
-        top_genres: int | None = None,
-        top_actors: int = TOP_ACTORS,
+        cls, movies: DataFrame, enriched: DataFrame, sizes: FeatureSizes = FeatureSizes()
     ) -> Self:
-        """Learn from the whole tables. Without ``top_genres`` every genre gets a flag."""
+        """Learn from the whole tables."""
         year = release_year("title")
         genres, actors, years = run_concurrently(
             movies.sparkSession,
             [
-                lambda: _genre_vocabulary(movies, top_genres),
-                most_listed_actors(enriched, top_actors).select("rank", "actor").collect,
+                lambda: _genre_vocabulary(movies, sizes.num_genres),
+                most_listed_actors(enriched, sizes.num_actors).select("rank", "actor").collect,
                 movies.agg(F.min(year), F.max(year)).first,
             ],
         )
@@ -98,16 +97,19 @@ class AttributeEncoder:
 
 
 def movie_vectors(
-    movies: DataFrame, embeddings: DataFrame, enriched: DataFrame, top_genres: int | None = None
+    movies: DataFrame,
+    embeddings: DataFrame,
+    enriched: DataFrame,
+    sizes: FeatureSizes = FeatureSizes(),
 ) -> DataFrame:
     """Each movie's unit-length ``features``: genre flags, scaled year, embedding, actor flags.
 
     Movies without a year or a usable embedding get none; see :func:`movies_without_profile`.
     """
-    encoder = AttributeEncoder.fit(movies, enriched, top_genres)
+    encoder = AttributeEncoder.fit(movies, enriched, sizes)
     parts = [F.col("genre_flags"), F.array("year_norm"), F.col("embedding"), F.col("actor_flags")]
     # Spark sizes an array as if it held one value, and might otherwise broadcast the embeddings.
-    usable = drop_unusable(from_wide(embeddings)).hint("merge")
+    usable = drop_unusable(from_wide(embeddings, sizes.embedding_width)).hint("merge")
     return (
         encoder.transform(movies, enriched)
         .dropna(subset="release_year")
@@ -131,24 +133,27 @@ class MovieProfiles:
         count, width = stored.agg(F.count("*"), F.max(F.size("features"))).first()
         return cls(stored, count, width or 0)
 
-    def user_profiles(self, ratings: DataFrame, min_rating: int = LIKED_RATING) -> DataFrame:
-        """Each user's ``liked_rows`` and the rating-weighted mean of those movies at unit length.
+    @property
+    def lookup(self) -> DataFrame:
+        """The rows, marked for broadcast if their size allows."""
+        return broadcast_if_small(self.rows, self.count * self.width * 8)
+
+    def liked_sums(self, ratings: DataFrame, min_rating: int = LIKED_RATING) -> DataFrame:
+        """Each user's ``liked_rows`` and the rating-weighted sum of those movies' ``features``.
 
-        ``ratings`` may be a stream. Vectors are summed before the shuffle, so a very active user
-        sends one vector per task.
+        Vectors are summed before the shuffle, so a very active user sends one vector per task.
         """
-        vectors = broadcast_if_small(self.rows, self.count * self.width * 8)
-        return (
-            ratings.where(is_liked(min_rating))
-            .join(vectors, "movie_id")
-            .groupBy("user_id")
-            .agg(
-                F.count("*").alias("liked_rows"),
-                weighted_sum("features", "rating", self.width).alias("features"),
-            )
-            .withColumn("features", unit_length(F.col("features")))
+        liked = join_skewed(ratings.where(is_liked(min_rating)), self.lookup, "movie_id")
+        return liked.groupBy("user_id").agg(
+            F.count("*").alias("liked_rows"),
+            weighted_sum("features", "rating", self.width).alias("features"),
         )
 
+    def user_profiles(self, ratings: DataFrame, min_rating: int = LIKED_RATING) -> DataFrame:
+        """The :meth:`liked_sums` at unit length."""
+        sums = self.liked_sums(ratings, min_rating)
+        return sums.withColumn("features", unit_length(F.col("features")))
+
 
 def movies_without_profile(movies: DataFrame, embeddings: DataFrame) -> DataFrame:
     """The catalogue movies that :func:`movie_vectors` leaves out, with the ``reason``."""

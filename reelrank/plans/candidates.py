@@ -1,6 +1,7 @@
 """Ranking, fusing, judging and reranking the candidates that outside recommenders logged."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,12 @@ from reelrank.operators.holdout import Holdout
 from reelrank.operators.lists import pack
 from reelrank.operators.logged import LOGGED_RECOMMENDERS, rank_logged_candidates
 from reelrank.operators.metrics import RankingEvaluator, exposure, hit_rates
-from reelrank.plans.common import load_holdout
+from reelrank.operators.reasons import closest_liked_movies
+from reelrank.operators.skew import join_skewed
+from reelrank.plans.common import load_holdout, load_movie_profiles
 from reelrank.recommenders.hybrid import HYBRID
 from reelrank.recommenders.reranking import FOLDS, candidate_features, rerank
+from reelrank.session import run_concurrently
 from reelrank.settings import SHORT_LIST
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import read_table
@@ -58,6 +62,19 @@ def fuse_candidates(
     return _fused(rank_candidates(spark, data_dir), constant)
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str, k: int = SHORT_LIST) -> DataFrame:
+    """Give the first fused candidates a reason: the user's liked movie closest in content."""
+    steps = (partial(step, spark, data_dir) for step in (_ranked_and_holdout, load_movie_profiles))
+    (ranked, holdout), profiles = run_concurrently(spark, steps)
+    listed = _fused(ranked).where(F.col("rank") <= k).select("user_id", "rank", "movie_id")
+    explained = closest_liked_movies(materialize(listed, "listed"), holdout.train, profiles)
+    titles = read_table(spark, data_dir, "movies").selectExpr(
+        "movie_id AS because_movie_id", "title AS because_title"
+    )
+    titled = join_skewed(explained, titles, "because_movie_id", "left")
+    return titled.select(*listed.columns, *titles.columns, "cosine")
+
+
 def ranking_metrics_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each user's logged lists against their test ratings by precision, recall and NDCG."""
     ranked, holdout = _ranked_and_holdout(spark, data_dir)

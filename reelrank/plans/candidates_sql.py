@@ -1,6 +1,13 @@
 """What the jobs on logged candidates return, in DuckDB SQL, where SQL can state it."""
 
-from reelrank.plans.common_sql import MEAN_QUALITY, RANKING_QUALITY, SPLIT, USER_HITS
+from reelrank.plans.common_sql import (
+    FEED,
+    MEAN_QUALITY,
+    MOVIE_PROFILES,
+    RANKING_QUALITY,
+    SPLIT,
+    USER_HITS,
+)
 
 _LISTS = f"""{SPLIT},
 best_values AS (
@@ -36,6 +43,30 @@ RANKED_CANDIDATES = f"WITH {_LISTS} SELECT * FROM lists"
 
 FUSED_CANDIDATES = f"WITH {_FUSED} SELECT * FROM fused"
 
+UNSEEN_FUSED_TOP_TENS = f"""
+WITH {_FUSED}, {FEED}
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY fused_rank)::INT AS rank,
+       movie_id, fused_rank, score
+FROM (SELECT * RENAME (rank AS fused_rank) FROM fused)
+ANTI JOIN (FROM ratings UNION ALL FROM feed) USING (user_id, movie_id)
+QUALIFY rank <= 10
+"""
+
+CLOSEST_LIKED_MOVIES = f"""
+WITH {_FUSED}, {MOVIE_PROFILES},
+listed AS (SELECT user_id, rank, movie_id FROM fused WHERE rank <= 10),
+reasons AS (
+    SELECT user_id, rank, liked.movie_id AS because_movie_id, title AS because_title,
+           list_dot_product(shown.features, liked.features) AS cosine
+    FROM (FROM listed JOIN movie_profiles USING (movie_id)) AS shown
+    JOIN (FROM train JOIN movie_profiles USING (movie_id) JOIN movies USING (movie_id)
+          WHERE rating >= 4) AS liked USING (user_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, rank ORDER BY round(cosine, 9) DESC, because_movie_id) = 1
+)
+SELECT * FROM listed LEFT JOIN reasons USING (user_id, rank)
+"""
+
 RANKING_METRICS_PER_USER = f"""
 WITH {_LISTS}, judged_lists AS (SELECT recommender AS model, * FROM lists), {RANKING_QUALITY}
 SELECT * RENAME (model AS recommender) FROM user_quality

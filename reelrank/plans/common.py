@@ -4,8 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.operators.factorisation import AlsSettings
 from reelrank.operators.holdout import TEST, TRAIN, Holdout, hold_out_newest
-from reelrank.operators.profiles import MovieProfiles, movie_vectors
+from reelrank.operators.profiles import FeatureSizes, MovieProfiles, movie_vectors
+from reelrank.recommenders.collaborative import CollaborativeRecommender
 from reelrank.session import run_concurrently
 from reelrank.sources.lines import read_rating_folder
 from reelrank.sources.scratch import materialize, scratch_path
@@ -33,21 +35,36 @@ def load_split_folders(spark: SparkSession, split_dir: str) -> Holdout:
     return Holdout.of_sides(*sides)
 
 
+def stored_holdout(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> Holdout:
+    """A split that is cheap to reread: the one in ``split_dir``, or else the standard one."""
+    split = load_split_folders(spark, split_dir) if split_dir else load_holdout(spark, data_dir)
+    return split.stored()
+
+
+def collaborative_model(
+    train: DataFrame, model_path: str | None, als: AlsSettings = AlsSettings(), recall: float = 1.0
+) -> CollaborativeRecommender:
+    """The model saved at ``model_path``, or else one that is fitted to ``train`` now."""
+    if model_path:
+        return CollaborativeRecommender.load(model_path, train, recall)
+    return CollaborativeRecommender(als, recall).fit(train)
+
+
 def load_movie_vectors(
-    spark: SparkSession, data_dir: str, top_genres: int | None = None
+    spark: SparkSession, data_dir: str, sizes: FeatureSizes = FeatureSizes()
 ) -> DataFrame:
     """The movies' content vectors, not yet computed."""
     tables = read_tables(spark, data_dir, "movies", "overview_embeddings", "enriched_movies")
-    return movie_vectors(*tables, top_genres)
+    return movie_vectors(*tables, sizes)
 
 
 def load_movie_profiles(
-    spark: SparkSession, data_dir: str, top_genres: int | None = None
+    spark: SparkSession, data_dir: str, sizes: FeatureSizes = FeatureSizes()
 ) -> MovieProfiles:
     """Store the movies' content vectors, and report how many movies were kept and dropped."""
 
     def build() -> MovieProfiles:
-        vectors = load_movie_vectors(spark, data_dir, top_genres)
+        vectors = load_movie_vectors(spark, data_dir, sizes)
         return MovieProfiles.of(materialize(vectors, "movie-profiles"))
 
     profiles, movies = run_concurrently(spark, [build, read_table(spark, data_dir, "movies").count])
@@ -56,13 +73,14 @@ def load_movie_profiles(
 
 
 def load_holdout_and_profiles(
-    spark: SparkSession, data_dir: str, top_genres: int | None = None, split_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    sizes: FeatureSizes = FeatureSizes(),
+    split_dir: str | None = None,
 ) -> tuple[Holdout, MovieProfiles]:
-    """The stored split, new or out of ``split_dir``, and the movie profiles, made side by side."""
-
-    def holdout() -> Holdout:
-        split = load_split_folders(spark, split_dir) if split_dir else load_holdout(spark, data_dir)
-        return split.stored()
-
-    steps = [holdout, lambda: load_movie_profiles(spark, data_dir, top_genres)]
+    """The :func:`stored_holdout` and the movie profiles, made side by side."""
+    steps = [
+        lambda: stored_holdout(spark, data_dir, split_dir),
+        lambda: load_movie_profiles(spark, data_dir, sizes),
+    ]
     return tuple(run_concurrently(spark, steps))

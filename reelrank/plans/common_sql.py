@@ -31,7 +31,9 @@ feed AS (
     WHERE regexp_full_match(line, '[0-9]{1,18}::[0-9]{1,18}::[1-5]::[0-9]{1,10}')
 )"""
 
-TOP_ACTORS = """
+
+def _top_actors(count: int) -> str:
+    return f"""
 listings AS (
     SELECT * FROM (SELECT movie_id, unnest(string_split(actors, '|')) AS actor FROM enriched_movies)
     WHERE actor <> ''
@@ -39,13 +41,25 @@ listings AS (
 top_actors AS (
     SELECT row_number() OVER (ORDER BY count(*) DESC, actor)::INT AS rank,
            actor, count(*) AS listings
-    FROM listings GROUP BY actor QUALIFY rank <= 30
+    FROM listings GROUP BY actor QUALIFY rank <= {count}
 )"""
 
+
+def _plot_vectors(width: int) -> str:
+    values = ", ".join(f"emb_{position}" for position in range(width))
+    return f"""
+plot_vectors AS (
+    SELECT *, len(list_filter(embedding, lambda x: isfinite(x))) = {width} AS usable
+    FROM (SELECT movie_id, [{values}] AS embedding FROM overview_embeddings)
+)"""
+
+
+TOP_ACTORS, PLOT_VECTORS = _top_actors(30), _plot_vectors(64)
+
 ALL_GENRES = "flagged_genres AS (SELECT DISTINCT genre FROM movie_genres)"
 
-# Needs movie_genres and flagged_genres.
-ATTRIBUTES = f"""{TOP_ACTORS},
+# Needs flagged_genres and top_actors.
+_ATTRIBUTES = f"""
 vocabulary AS (
     SELECT (SELECT coalesce(list(genre ORDER BY genre), []) FROM flagged_genres) AS all_genres,
            (SELECT coalesce(list(actor ORDER BY rank), []) FROM top_actors) AS all_actors
@@ -64,18 +78,14 @@ attributes AS (
     FROM dated LEFT JOIN enriched_movies USING (movie_id), vocabulary
 )"""
 
-PLOT_VECTORS = """
-plot_vectors AS (
-    SELECT *, len(list_filter(embedding, lambda x: isfinite(x))) = 64 AS usable
-    FROM (SELECT movie_id, list_value(*COLUMNS('^emb_')) AS embedding FROM overview_embeddings)
-)"""
+ATTRIBUTES = f"{TOP_ACTORS}, {_ATTRIBUTES}"
 
 # The list ``v`` at unit length.
 UNIT_VECTOR = """
     list_transform(v, lambda x: coalesce(x / nullif(sqrt(list_dot_product(v, v)), 0), 0))"""
 
-# Needs movie_genres and flagged_genres.
-PROFILES_OF_FLAGGED_GENRES = f"""{ATTRIBUTES}, {PLOT_VECTORS},
+# Needs attributes and plot_vectors.
+_PROFILES = f"""
 movie_profiles AS (
     SELECT movie_id, {UNIT_VECTOR} AS features
     FROM (
@@ -87,7 +97,17 @@ movie_profiles AS (
     )
 )"""
 
-MOVIE_PROFILES = f"{MOVIE_GENRES}, {ALL_GENRES}, {PROFILES_OF_FLAGGED_GENRES}"
+MOVIE_PROFILES = f"{MOVIE_GENRES}, {ALL_GENRES}, {ATTRIBUTES}, {PLOT_VECTORS}, {_PROFILES}"
+
+
+def sized_movie_profiles(num_genres: int, embedding_width: int, num_actors: int) -> str:
+    """Like ``MOVIE_PROFILES``, with fewer features."""
+    return f"""{MOVIE_GENRES},
+flagged_genres AS (
+    SELECT genre FROM movie_genres GROUP BY genre ORDER BY count(*) DESC, genre LIMIT {num_genres}
+),
+{_top_actors(num_actors)}, {_ATTRIBUTES}, {_plot_vectors(embedding_width)}, {_PROFILES}"""
+
 
 LIKED_IN_TRAINING = "liked AS (SELECT * FROM train WHERE rating >= 4)"
 

@@ -38,13 +38,10 @@ LEFT JOIN user_quality USING (model)
 GROUP BY model
 """
 
-# With exact search, which the job itself uses until the catalogue is large.
+# With exact search, which the job approximates.
 CONTENT_PROTOTYPE_HIT_RATES = f"""
-WITH {shared.SPLIT}, {shared.MOVIE_GENRES},
-flagged_genres AS (
-    SELECT genre FROM movie_genres GROUP BY genre ORDER BY count(*) DESC, genre LIMIT 18
-),
-{shared.PROFILES_OF_FLAGGED_GENRES}, liked AS (SELECT * FROM train WHERE rating > 0),
+WITH {shared.SPLIT}, {shared.sized_movie_profiles(18, 64, 30)},
+liked AS (SELECT * FROM train WHERE rating > 0),
 {shared.USER_PROFILES}, {CONTENT_LISTS},
 lists AS (SELECT 'content' AS recommender, * FROM content_lists), {shared.USER_HITS}
 SELECT count(*) AS users, avg(hits / 1000) AS avg_precision, avg(recall) AS avg_recall
@@ -62,3 +59,22 @@ SELECT model, {shared.MEAN_QUALITY}
 FROM (SELECT unnest(['als', 'content', 'hybrid']) AS model) LEFT JOIN user_quality USING (model)
 GROUP BY model
 """
+
+
+def _quality_at_sizes(num_genres: int, embedding_width: int, num_actors: int) -> str:
+    profiles = shared.sized_movie_profiles(num_genres, embedding_width, num_actors)
+    return f"""(
+WITH {shared.SPLIT}, {profiles}, {shared.LIKED_IN_TRAINING}, {shared.USER_PROFILES},
+{CONTENT_LISTS},
+judged_lists AS (SELECT 'content' AS model, * FROM content_lists), {shared.RANKING_QUALITY}
+SELECT {num_genres} AS num_genres, {embedding_width} AS embedding_width, {num_actors} AS num_actors,
+       (SELECT count(*) FROM movie_profiles) AS profiled_movies,
+       (SELECT count(*) FROM user_profiles) AS profiled_users,
+       (SELECT count(*) FROM user_profiles SEMI JOIN test USING (user_id)) AS profiled_test_users,
+       count(*) AS users, avg(precision_at_10) AS precision_at_10, avg(ndcg_at_10) AS ndcg_at_10
+FROM user_quality)"""
+
+
+QUALITY_PER_FEATURE_SIZES = " UNION ALL ".join(
+    _quality_at_sizes(*sizes) for sizes in [(18, 64, 30), (9, 64, 30), (18, 16, 30), (18, 64, 10)]
+)

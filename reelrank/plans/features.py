@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.text import terms
 from reelrank.operators import plot_terms, profiles
+from reelrank.operators.co_likes import co_liked
+from reelrank.operators.minhash import BAND_LENGTH
 from reelrank.operators.popularity import rating_totals
-from reelrank.operators.set_similarity import MIN_JACCARD, similar_pairs
+from reelrank.operators.profiles import FeatureSizes
+from reelrank.operators.set_similarity import MIN_JACCARD, equal_set_groups, similar_pairs
 from reelrank.operators.skew import spread
 from reelrank.plans.common import load_holdout, load_movie_profiles
 from reelrank.recommenders.content import nearest_movies
@@ -21,15 +24,19 @@ def top_actors(spark: SparkSession, data_dir: str, n: int = profiles.TOP_ACTORS)
     return profiles.most_listed_actors(read_table(spark, data_dir, "enriched_movies"), n)
 
 
-def movie_attribute_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_attribute_features(
+    spark: SparkSession, data_dir: str, sizes: FeatureSizes = FeatureSizes()
+) -> DataFrame:
     """Give every catalogue movie its bare title, scaled year, genre flags and top-actor flags."""
     movies, enriched = read_tables(spark, data_dir, "movies", "enriched_movies")
-    return profiles.AttributeEncoder.fit(movies, enriched).transform(movies, enriched)
+    return profiles.AttributeEncoder.fit(movies, enriched, sizes).transform(movies, enriched)
 
 
-def movie_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_profiles(
+    spark: SparkSession, data_dir: str, sizes: FeatureSizes = FeatureSizes()
+) -> DataFrame:
     """Build each movie's unit-length vector from genres, year, plot embedding and top actors."""
-    return load_movie_profiles(spark, data_dir).rows
+    return load_movie_profiles(spark, data_dir, sizes).rows
 
 
 def movie_profile_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +47,14 @@ def movie_profile_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return lost.join(counts, "movie_id", "left").fillna(0, "num_ratings")
 
 
-def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_profiles(
+    spark: SparkSession, data_dir: str, sizes: FeatureSizes = FeatureSizes()
+) -> DataFrame:
     """Build each user's taste vector from the movies that they liked in the training rows."""
-    steps = [lambda: load_movie_profiles(spark, data_dir), lambda: load_holdout(spark, data_dir)]
+    steps = [
+        lambda: load_movie_profiles(spark, data_dir, sizes),
+        lambda: load_holdout(spark, data_dir),
+    ]
     movies, holdout = run_concurrently(spark, steps)
     return movies.user_profiles(holdout.train)
 
@@ -61,16 +73,37 @@ def overview_hashed_terms(
 
 
 def similar_overviews(
-    spark: SparkSession, data_dir: str, min_jaccard: float = MIN_JACCARD
+    spark: SparkSession,
+    data_dir: str,
+    min_jaccard: float = MIN_JACCARD,
+    band_length: int = BAND_LENGTH,
 ) -> DataFrame:
     """Find pairs of movies whose plots share most of their words, such as remakes."""
-    enriched = spread(read_table(spark, data_dir, "enriched_movies"))
-    plots = enriched.select(F.col("movie_id").alias("id"), terms("overview").alias("terms"))
-    return similar_pairs(plots, min_jaccard).toDF("movie_a", "movie_b", "jaccard")
+    pairs = similar_pairs(_plots(spark, data_dir), min_jaccard, band_length)
+    return pairs.toDF("movie_a", "movie_b", "jaccard")
+
+
+def similar_overview_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the movies whose plots use exactly the same words, which needs no list of pairs."""
+    return equal_set_groups(_plots(spark, data_dir)).withColumnRenamed("id", "movie_id")
 
 
 def similar_movies(
-    spark: SparkSession, data_dir: str, k: int = SHORT_LIST, recall: float = TARGET_RECALL
+    spark: SparkSession,
+    data_dir: str,
+    k: int = SHORT_LIST,
+    recall: float = TARGET_RECALL,
+    sizes: FeatureSizes = FeatureSizes(),
 ) -> DataFrame:
     """Find each movie's nearest movies by content profile, for a more-like-this list."""
-    return nearest_movies(load_movie_profiles(spark, data_dir), k, recall)
+    return nearest_movies(load_movie_profiles(spark, data_dir, sizes), k, recall)
+
+
+def co_liked_movies(spark: SparkSession, data_dir: str, k: int = SHORT_LIST) -> DataFrame:
+    """List for each movie what the people who liked it also liked, over the whole history."""
+    return co_liked(read_table(spark, data_dir, "ratings"), k)
+
+
+def _plots(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched = spread(read_table(spark, data_dir, "enriched_movies"))
+    return enriched.select(F.col("movie_id").alias("id"), terms("overview").alias("terms"))

@@ -53,7 +53,7 @@ SELECT * EXCLUDE (raw),
 FROM weighed
 """
 
-# With exact search, which the job itself uses until the catalogue is large.
+# With exact search, which the job approximates.
 NEAREST_MOVIES = f"""
 WITH {shared.MOVIE_PROFILES}
 SELECT a.movie_id, b.movie_id AS neighbour_id, list_dot_product(a.features, b.features) AS cosine,
@@ -61,3 +61,26 @@ SELECT a.movie_id, b.movie_id AS neighbour_id, list_dot_product(a.features, b.fe
            AS rank
 FROM movie_profiles AS a, movie_profiles AS b WHERE a.movie_id <> b.movie_id QUALIFY rank <= 10
 """
+
+EQUAL_PLOT_GROUPS = r"""
+WITH sets AS (
+    SELECT movie_id, list_sort(list_distinct(
+        regexp_extract_all(lower(coalesce(overview, '')), '[\p{L}\p{N}]+'))) AS terms
+    FROM enriched_movies
+)
+SELECT movie_id, min(movie_id) OVER alike AS group_id, count(*) OVER alike AS group_size
+FROM sets WINDOW alike AS (PARTITION BY terms, if(terms = [], movie_id, NULL))
+"""
+
+CO_LIKED_MOVIES = """
+WITH fans AS (
+    SELECT *, count(*) OVER (PARTITION BY movie_id) AS size
+    FROM (SELECT DISTINCT user_id, movie_id FROM ratings WHERE rating >= 4)
+)
+SELECT a.movie_id, b.movie_id AS neighbour_id, count(*) AS shared_fans,
+       count(*) / sqrt(a.size * b.size) AS cosine,
+       row_number() OVER (PARTITION BY a.movie_id ORDER BY round(cosine, 9) DESC, b.movie_id)::INT
+           AS rank
+FROM fans AS a JOIN fans AS b USING (user_id) WHERE a.movie_id <> b.movie_id
+GROUP BY a.movie_id, b.movie_id, a.size, b.size HAVING shared_fans >= 2 QUALIFY rank <= 10
+"""

@@ -9,14 +9,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from reelrank.operators.profiles import MovieProfiles
 from reelrank.operators.sketches import LogLog
+from reelrank.plans import candidates
 from reelrank.plans.common import load_movie_vectors, output_folder
-from reelrank.sources.lines import parse_ratings
+from reelrank.settings import SHORT_LIST
 from reelrank.sources.tables import read_table, table_path
-from reelrank.streaming import ratings
+from reelrank.streaming import ratings, users
 from reelrank.streaming.runner import StreamJob
 from reelrank.streaming.source import RatingFeed
 
@@ -99,9 +98,24 @@ def stream_user_profiles(
     in one feature space. To take up a changed catalogue, start with a new ``output_dir``.
     """
     job, feed = settings.open(spark, data_dir, "user_profiles")
-    schema = StructType.fromDDL("movie_id long, features array<double>")
-    vectors = job.table(schema, ["movie_id"], "movie_vectors")
-    if not vectors.exists():
-        vectors.replace(load_movie_vectors(spark, data_dir))
-    profiles = MovieProfiles.of(vectors.read()).user_profiles(parse_ratings(feed.stream()))
-    return job.upsert(profiles.withColumnRenamed("liked_rows", "liked_lines"), ["user_id"])
+    return users.keep_user_profiles(job, feed.stream(), lambda: load_movie_vectors(spark, data_dir))
+
+
+def stream_served_lists(
+    spark: SparkSession,
+    data_dir: str,
+    settings: StreamSettings = StreamSettings(),
+    k: int = SHORT_LIST,
+) -> DataFrame:
+    """Keep every user's served list current: a rated movie leaves, and the next one moves up.
+
+    The first run stores the fused logged candidates that are not in a user's history.
+    """
+
+    def unseen_candidates() -> DataFrame:
+        seen = read_table(spark, data_dir, "ratings").select("user_id", "movie_id").distinct()
+        fused = candidates.fuse_candidates(spark, data_dir).withColumnRenamed("rank", "fused_rank")
+        return fused.join(seen, seen.columns, "left_anti")
+
+    job, feed = settings.open(spark, data_dir, "served_lists")
+    return users.keep_unseen_candidates(job, feed.stream(), unseen_candidates, k)

@@ -43,7 +43,7 @@ POPULAR_UNSEEN_MOVIES = f"""
 WITH {SPLIT}, {POPULARITY_LISTS} SELECT * FROM popularity_lists WHERE rank <= 10
 """
 
-# With exact search, which the job itself uses until the catalogue is large.
+# With exact search, which the job approximates.
 NEAREST_UNSEEN_PLOTS = f"""
 WITH {SPLIT}, weights AS ({OVERVIEW_TFIDF}),
 tastes AS (
@@ -90,6 +90,25 @@ FROM scores SEMI JOIN test USING (user_id) ANTI JOIN train USING (user_id, movie
 QUALIFY rank <= 1000
 """
 
+ERRORS_AND_TOP_TENS = f"""
+WITH {SPLIT},
+errors AS (
+    SELECT kind, id, count(rating) AS scored_rows, sqrt(avg((rating - prediction) ** 2)) AS rmse
+    FROM (
+        SELECT *, unnest(['user', 'movie']) AS kind, unnest([user_id, movie_id]) AS id
+        FROM ({PREDICTED_TEST_RATINGS})
+    ) GROUP BY ALL
+),
+top_tens AS (
+    SELECT 'user' AS kind, user_id AS id,
+           coalesce(list(movie_id ORDER BY rank) FILTER (rank <= 10), []) AS top_movies
+    FROM (SELECT DISTINCT user_id FROM test)
+    LEFT JOIN ({BEST_PREDICTED_UNSEEN_MOVIES}) USING (user_id) GROUP BY user_id
+)
+SELECT factors.*, coalesce(scored_rows, 0) AS scored_rows, rmse, top_movies
+FROM factors LEFT JOIN errors USING (kind, id) LEFT JOIN top_tens USING (kind, id)
+"""
+
 TITLED_UNSEEN_FAVOURITES = f"""
 WITH {SPLIT}, {_FACTOR_SCORES},
 favourites AS (

@@ -5,18 +5,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from reelrank.operators import profiles
-from reelrank.operators.lists import unpack
-from reelrank.operators.plot_terms import tfidf_vectors
+from reelrank.operators.co_likes import co_liked
 from reelrank.plans import evaluation, features, features_sql, recommendation, recommendation_sql
-from reelrank.plans.common import load_holdout
 from reelrank.plans.common_sql import SPLIT
 from reelrank.recommenders.base import NotFittedError
 from reelrank.recommenders.content import ContentRecommender, ContentSettings
-from reelrank.recommenders.plot_words import PlotWordsRecommender
+from reelrank.recommenders.plot_words import PlotWordsRecommender, TermSearch
 from reelrank.settings import SEED
-from reelrank.sources.scratch import materialize
-from reelrank.sources.tables import constant_table, read_table
-from tests.support import assert_same_rows, run_sql, tuples
+from reelrank.sources.tables import constant_table
+from tests.support import assert_same_rows, run_sql, tuples, write_tables
 
 
 @pytest.fixture
@@ -60,18 +57,37 @@ def test_an_unprepared_search_refuses_to_recommend(spark, two_movies):
         ContentRecommender(two_movies).recommend(spark.range(1).toDF("user_id"))
 
 
-def test_a_runaway_genre_vocabulary_is_an_error(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(profiles, "MAX_GENRES", 5)
-    with pytest.raises(ValueError, match="more than 5 genres"):
-        features.movie_attribute_features(spark, awkward_dir)
+def test_every_one_of_thousands_of_genres_gets_a_flag(spark, tmp_path):
+    movies = [(n, "M (2000)", "|".join(f"g{n}-{own}" for own in range(2100))) for n in (1, 2)]
+    flagged = features.movie_attribute_features(spark, write_tables(tmp_path, movies=movies))
+    on, off = [1] * 2100, [0] * 2100
+    assert tuples(flagged.select("movie_id", "genre_flags")) == [(1, on + off), (2, off + on)]
 
 
-def test_very_active_users_get_the_same_plot_word_lists(spark, awkward_dir):
-    holdout = load_holdout(spark, awkward_dir).stored()
-    plots = materialize(tfidf_vectors(read_table(spark, awkward_dir, "enriched_movies")), "plots")
-    model = PlotWordsRecommender(plots, max_user_terms=80).fit(holdout.train)
-    expected = run_sql(awkward_dir, recommendation_sql.NEAREST_UNSEEN_PLOTS)
-    assert_same_rows(unpack(model.recommend(holdout.test_users, 10)), expected)
+def test_plot_word_lists_are_exact_if_every_term_draws_candidates(spark, awkward_dir):
+    lists = recommendation.tfidf_recommendations(spark, awkward_dir, search=TermSearch(1e-9, 0))
+    assert_same_rows(lists, run_sql(awkward_dir, recommendation_sql.NEAREST_UNSEEN_PLOTS))
+
+
+def test_a_term_that_all_plots_share_draws_no_candidates(spark):
+    weights = [(movie, "the", 0.1) for movie in range(50)] + [(0, "rare", 0.9), (1, "rare", 0.9)]
+    model = PlotWordsRecommender(
+        constant_table(spark, weights, "movie_id long, term string, weight double")
+    )
+    train = constant_table(spark, [(7, 0, 5)], "user_id long, movie_id long, rating int")
+    assert tuples(model.fit(train).recommend(train, 10)) == [(7, [1], [pytest.approx(0.82**0.5)])]
+
+
+def test_people_who_liked_this_also_liked(spark):
+    likes = {1: range(30), 2: [0, 1, 2], 3: [0, 1], 4: [5]}
+    rows = [(user, movie, 4) for user, movies in likes.items() for movie in movies]
+    rows += [(3, 0, 5), (3, 0, 1), (4, 0, 3), (4, 1, None)]
+    ratings = constant_table(spark, rows, "user_id long, movie_id long, rating int")
+    partly = pytest.approx(2 / 6**0.5)
+    assert tuples(co_liked(ratings, block_movies=2)) == [
+        *[(0, 1, 3, 1.0, 1), (0, 2, 2, partly, 2), (1, 0, 3, 1.0, 1), (1, 2, 2, partly, 2)],
+        *[(2, 0, 2, partly, 1), (2, 1, 2, partly, 2)],
+    ]
 
 
 def test_hashed_lists_hold_what_a_similarity_join_finds(spark, awkward_dir, points):

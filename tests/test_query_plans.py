@@ -3,8 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.operators.factorisation import predict_ratings
+from reelrank.operators.popularity import once_per_genre
+from reelrank.operators.profiles import MovieProfiles
 from reelrank.operators.skew import BROADCAST_BYTES, broadcast_if_small, join_skewed
 from reelrank.plans import candidates, exploration, sketching
+from reelrank.search.base import Wanted
+from reelrank.search.measures import DotProduct
+from reelrank.search.tiles import Matcher
 from tests.support import executed_plan, session_settings
 
 
@@ -28,6 +34,31 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_totals(spark):
     assert "skew=true" in executed_plan(join_skewed(facts, totals, "key").agg(F.sum("id")))
 
 
+def profile_sums(ratings, movies):
+    return MovieProfiles(movies.select("movie_id", "features"), 10**9, 1).liked_sums(ratings)
+
+
+def predictions(ratings, movies):
+    kinds = "explode(array('user', 'movie')) AS kind"
+    factors = movies.selectExpr(kinds, "movie_id AS id", "features AS factors")
+    return predict_ratings(factors, ratings)
+
+
+def seen_items(ratings, movies):
+    seen = ratings.toDF("query_id", "item_id", "rating")
+    requests, items = (movies.selectExpr(f"movie_id AS {name}") for name in ("query_id", "item_id"))
+    return Matcher(DotProduct, Wanted(1), seen)._with_excluded(requests, items, [])
+
+
+@pytest.mark.parametrize("step", [profile_sums, predictions, seen_items, once_per_genre])
+def test_a_blockbuster_is_spread_over_tasks_in_a_catalogue_too_large_to_broadcast(spark, step):
+    ratings = spark.range(60_000, numPartitions=8).selectExpr(
+        "id AS user_id", "if(id % 3 = 0, 0, id) AS movie_id", "4 + rand(1) AS rating"
+    )
+    movies = spark.range(60_000).selectExpr("id AS movie_id", "array(1D) AS features", "'A' genres")
+    assert "skew=true" in executed_plan(step(ratings, movies))
+
+
 @pytest.mark.parametrize(("size", "is_broadcast"), [(1, True), (BROADCAST_BYTES + 1, False)])
 def test_a_table_is_broadcast_only_up_to_a_size(spark, size, is_broadcast):
     joined = spark.range(9).join(broadcast_if_small(spark.range(5), size), "id")

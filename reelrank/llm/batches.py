@@ -34,6 +34,19 @@ def small_batches(
             yield batch[rows]
 
 
+def large_batches(batches: Iterable[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that have just reached ``min_rows``, except for the last."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= min_rows:
+            yield pa.concat_batches(held)
+            held, rows = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text or binary column end to end, and the rows' offsets. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

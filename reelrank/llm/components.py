@@ -1,6 +1,6 @@
 """Connected components of a graph that no machine holds."""
 
-import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,28 +8,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.batches import large_batches
 from reelrank.operators.skew import join_skewed
 from reelrank.sources.scratch import materialize
 
 LINK_SCHEMA = "id long, other long"
 
-# About a million links are contracted at a time.
-BATCHES_PER_CONTRACTION = 100
+LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For ``links`` (id, other), each id that reaches a smaller one, with the smallest: component.
 
     Ids that are the smallest of their component get no row. Each pass hooks every node to its
-    smallest neighbour and halves the paths (Liu and Tarjan, 2019), and each task then contracts
-    the links it holds. Links never multiply, no node's neighbours are gathered in one place, and
-    every pass is stored, so a lost executor costs part of one pass.
+    smallest neighbour and halves the paths (Liu and Tarjan, 2019). Before that, tasks contract a
+    million links each, which settles a graph of no more links at once. Links never multiply, no
+    node's neighbours are gathered in one place, and every pass is stored, so a lost executor costs
+    part of one pass.
     """
     while True:
-        links = materialize(links.distinct().mapInArrow(_contract, LINK_SCHEMA), "links")
-        if _are_stars(links):
+        links = materialize(links, "links")
+        tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
+        links = materialize(links.coalesce(tasks).mapInArrow(_contract, LINK_SCHEMA), "links")
+        if tasks == 1 or _are_stars(links):
             return links.withColumnRenamed("other", "component")
-        links = _hook_and_shorten(links)
+        links = _hook_and_shorten(links).distinct()
 
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -51,8 +54,7 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace links by as many or fewer that lead straight to the smallest id they connect."""
-    for chunk in itertools.batched(batches, BATCHES_PER_CONTRACTION):
-        links = pa.concat_batches(chunk)
+    for links in large_batches(batches, LINKS_PER_TASK):
         ids, ends = np.unique(np.concatenate([links["id"], links["other"]]), return_inverse=True)
         smallest = ids[merge_labels(np.arange(len(ids)), *ends.reshape(2, -1))]
         yield pa.record_batch({"id": ids, "other": smallest}).filter(ids != smallest)

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelrank.llm import hyperminhash, jobs, jobs_sql
+from reelrank.llm import components, hyperminhash, jobs, jobs_sql
 from reelrank.llm.components import LINK_SCHEMA, connected_components
 from reelrank.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from reelrank.llm.tables import read_corpus_table
@@ -86,7 +86,8 @@ def test_the_correction_equals_the_matches_between_disjoint_sets():
     assert np.mean(matches) == pytest.approx(hyperminhash.chance_matches(2000, sizes)[0], rel=0.1)
 
 
-def test_components_of_paths_and_stars_that_span_many_tasks(spark):
+def test_components_of_paths_and_stars_that_span_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 200)
     nodes = random.Random(2).sample(range(10_000), 900)
     links = [*itertools.pairwise(nodes[:500]), *((nodes[500], node) for node in nodes[500:])] * 2
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

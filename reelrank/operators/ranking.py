@@ -64,10 +64,12 @@ def number_within_groups(
         "group_size": F.count("*").over(whole_group),
     }
     heavy = heavy_keys(rows, key, heavy_rows)
-    heavy_count = heavy.count()
-    if heavy_count == 0:
+    if heavy.isEmpty():
         return rows.withColumns(numbers)
 
+    # Stored, so that both parts are cut by the same sample.
+    heavy = materialize(heavy, "heavy-keys")
+    heavy_count = heavy.count()
     heavy = broadcast_if_small(heavy, heavy_count * NARROW_ROW_BYTES)
     heavy_part, ordinary = (
         join_skewed(rows, heavy, key, how).select(*rows.columns) for how in ("semi", "anti")

@@ -15,21 +15,23 @@ HEAVY_ROWS = 100_000
 # The sample is just large enough to see a heavy key about this often.
 SIGHTINGS_PER_HEAVY_KEY = 1000
 
+# A broadcast table may take this much, and this share of the heap in which it is built.
 BROADCAST_BYTES = 256 * 2**20
+BROADCAST_HEAP_SHARE = 1 / 8
 
 # What a row of a few numbers takes in a broadcast table.
 NARROW_ROW_BYTES = 64
 
 
 def heavy_keys(rows: DataFrame, key: str, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
-    """A stored table of the non-null keys with roughly ``heavy_rows`` rows or more.
+    """The non-null keys with roughly ``heavy_rows`` rows or more.
 
     They are estimated from a sample. The answer only chooses between two exact ways of processing
     a key, so it need not be exact itself.
     """
     fraction = min(1.0, SIGHTINGS_PER_HEAVY_KEY / heavy_rows)
     sightings = rows.select(key).dropna().sample(fraction, seed=SEED).groupBy(key).count()
-    return materialize(sightings.where(F.col("count") >= heavy_rows * fraction).select(key), "keys")
+    return sightings.where(F.col("count") >= heavy_rows * fraction).select(key)
 
 
 def join_skewed(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -45,13 +47,15 @@ def join_skewed(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
 
 def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     """Mark ``rows`` for broadcast if their measured size allows; otherwise joins shuffle them."""
-    return F.broadcast(rows) if size_in_bytes <= BROADCAST_BYTES else rows
+    heap = getattr(rows.sparkSession._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    fits = size_in_bytes <= min(BROADCAST_BYTES, heap * BROADCAST_HEAP_SHARE)
+    return F.broadcast(rows) if fits else rows
 
 
 def stored_lookup(rows: DataFrame, label: str) -> DataFrame:
     """Store a table of a few numbers per row, marked for broadcast if it turns out small."""
     stored = materialize(rows, label)
-    return broadcast_if_small(stored, stored.count() * NARROW_ROW_BYTES)
+    return broadcast_if_small(stored, stored.count() * (NARROW_ROW_BYTES + 8 * len(rows.columns)))
 
 
 def spread(scan: DataFrame) -> DataFrame:

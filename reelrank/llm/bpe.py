@@ -43,7 +43,10 @@ class Encoded(NamedTuple):
 
 
 def encode(
-    docs: DataFrame, tokenizer: Tokenizer, decode_again: bool = False, piece_chars: int = PIECE_CHARS
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    decode_again: bool = False,
+    piece_chars: int = PIECE_CHARS,
 ) -> DataFrame:
     """Encode every row of ``docs`` (doc_id, text) into doc_id, n_tokens and token_ids.
 

@@ -84,9 +84,9 @@ def near_duplicate_vectors(
     )
     found = materialize(found, "neighbours")
 
-    originals = distinct.select("key", F.col("id").alias("other"), "copies")
     counts = found.groupBy("key").agg(F.sum("links").alias("links"))
-    members = join_skewed(rows.select("id", "key"), originals.join(counts, "key", "left"), "key", "left")
+    originals = distinct.selectExpr("key", "id AS other", "copies").join(counts, "key", "left")
+    members = join_skewed(rows.select("id", "key"), originals, "key", "left")
     members = materialize(members.drop("key"), "members")
     links = found.select("id", "other").unionByName(members.select("id", "other"))
     components = connected_components(links.where(F.col("id") != F.col("other")))

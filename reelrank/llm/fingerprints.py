@@ -149,7 +149,7 @@ def _subtract_and_peel(old: np.ndarray, new: np.ndarray) -> tuple[pa.StructArray
     pairs, cells, _ = old.shape
     rest = old - new
     rows, digests, signs = _peel(rest)
-    removed, added = (_lists(rows[signs == sign], digests[signs == sign], pairs) for sign in (1, -1))
+    removed, added = (_lists(rows[side], digests[side], pairs) for side in (signs > 0, signs < 0))
     paragraphs = old[:, :, COUNT].sum(axis=1) / PARTS
     shared = paragraphs - removed.value_lengths().to_numpy()
     either = paragraphs + added.value_lengths().to_numpy()

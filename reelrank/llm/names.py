@@ -56,7 +56,12 @@ CYRILLIC = Script(
         FEMALE: "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
         MALE: "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
     },
-    endings={FEMALE: "мила лана слава", MALE: "мир слав дан", GIVEN: "ша ня", SURNAME: "нов лев кин"},
+    endings={
+        FEMALE: "мила лана слава",
+        MALE: "мир слав дан",
+        GIVEN: "ша ня",
+        SURNAME: "нов лев кин",
+    },
     female_surname="(?:ва|на|ая)$",
     female_surname_endings="нова лева кина",
 )

@@ -58,7 +58,9 @@ def replace_personal_data(
 
     def finished(new_text: Column, count: Column) -> Column:
         row = F.col("row").withField("text", new_text)
-        return (row.withField(f"`{count_as}`", count.cast("long")) if count_as else row).alias("row")
+        if count_as:
+            row = row.withField(f"`{count_as}`", count.cast("long"))
+        return row.alias("row")
 
     rewritten = join_skewed(affected, replacements, "digest").select(
         finished(_interleave(between, F.col("replacements")), F.size("replacements"))

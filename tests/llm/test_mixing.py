@@ -40,12 +40,13 @@ def test_rates_are_tilted_exponentially_and_copies_meet_the_targets(spark):
     sources = rng.choices(list(factors), k=7000)
     rows = [(n, source, int(rng.lognormvariate(4, 1.3))) for n, source in enumerate(sources)]
     totals = {key: sum(size for _, source, size in rows if source == key) for key in factors}
-    targets = constant_table(spark, [(key, 1.0 * totals[key] * factors[key]) for key in factors], TARGETS)
-    sizes = constant_table(spark, rows, SIZES)
+    wanted = [(key, float(totals[key] * factor)) for key, factor in factors.items()]
+    sizes, targets = constant_table(spark, rows, SIZES), constant_table(spark, wanted, TARGETS)
     assigned = balance(sizes, targets, 3).assign(sizes).collect()
 
     for source, factor in factors.items():
-        own, target = [row for row in assigned if row.source == source], min(factor, 3) * totals[source]
+        own = [row for row in assigned if row.source == source]
+        target = min(factor, 3) * totals[source]
         assert sum(row.rate * row.size for row in own) == pytest.approx(target, rel=1e-4)
         free = [row for row in own if 1e-300 < row.rate < 3 and row.size]
         tilts = [math.log(row.rate) / row.size for row in free]

@@ -75,7 +75,8 @@ def test_estimates_centre_on_the_true_similarity_and_bands_meet(size):
     for trial in range(10):
         words = [f"{trial}-{n}" for n in range(size + size // 9)]
         registers, sizes = sketches([" ".join(words[:size]), " ".join(words[-size:])])
-        estimates += [hyperminhash.estimate_jaccard(registers[0], size, registers[1:], sizes[1:])[0]]
+        estimate, _ = hyperminhash.estimate_jaccard(registers[0], size, registers[1:], sizes[1:])
+        estimates.append(estimate)
         assert np.equal(*hyperminhash.band_keys(registers, 6)).any()
     assert np.mean(estimates) == pytest.approx(0.8, abs=0.025)
 

@@ -10,6 +10,8 @@ from reelrank.sources.tables import constant_table
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import tuples
 
+ENTITIES = "kind string, value string"
+
 # The key, people, numbers and credentials here are all made up for the tests.
 KEY = "test key"
 PRIVATE = {
@@ -97,19 +99,20 @@ def test_names_keep_gender_script_and_who_is_who(replaced):
     she, her_surname, _, he, his_surname = replaced["cyrillic"].split()
     for script, given in ((names.LATIN, parts[::2]), (names.CYRILLIC, (she, he))):
         for kind, name in zip((names.FEMALE, names.MALE), given):
-            assert name.endswith(tuple(f"{script.given_names[kind]} {script.endings[kind]}".split()))
+            fitting = f"{script.given_names[kind]} {script.endings[kind]}"
+            assert name.endswith(tuple(fitting.split()))
     assert re.fullmatch("[А-Я][а-я]+а [А-Я][а-я]+[вн]", f"{her_surname} {his_surname}")
 
 
 def test_a_crowded_format_gets_distinct_unreal_surrogates(spark):
     found = [("ipv4", ".".join(f"{n:04d}")) for n in range(0, 10_000, 20)]
     found += [(names.FEMALE, name) for name in names.LATIN.given_names[names.FEMALE].split()]
-    chosen = tuples(assign_surrogates(constant_table(spark, found, "kind string, value string"), KEY))
+    chosen = tuples(assign_surrogates(constant_table(spark, found, ENTITIES), KEY))
     assert [row[:2] for row in chosen] == sorted(found)
     assert len({row[2] for row in chosen} - {value for _, value in found}) == len(found)
 
 
 def test_surrogates_follow_the_key(spark, replaced):
-    found = constant_table(spark, [("email", PRIVATE["email"][1])], "kind string, value string")
+    found = constant_table(spark, [("email", PRIVATE["email"][1])], ENTITIES)
     same, other = (assign_surrogates(found, key).first().surrogate for key in (KEY, "other key"))
     assert same == replaced["email"] != other

@@ -9,7 +9,7 @@ from tests.support import tuples
 
 
 def write_corpus(spark, folder, rows, labels) -> str:
-    docs = documents(spark, rows).selectExpr("*", "long(length(text)) AS n_chars")
+    docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
     schema = "doc_id long, quality int, toxic int"
     constant_table(spark, labels, schema).write.parquet(f"{folder}/labels.parquet")
@@ -23,7 +23,8 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     texts = dict(enumerate([*clean, *ODD_TEXTS, "long " * 50_000, "mail jo@example.com"]))
     toxic = {200 + n: " ".join([*random_words(rng, 60), "blorphead"]) for n in range(40)}
     copies = {300: clean[0].upper(), 301: clean[1] + " more"}
-    rows = [(key, text, None, [None, "a"][key % 2]) for key, text in (texts | toxic | copies).items()]
+    corpus = texts | toxic | copies
+    rows = [(key, text, None, [None, "a"][key % 2]) for key, text in corpus.items()]
     labels = [(key, 1, 0) for key in range(80)] + [(key, 1, 1) for key in range(200, 230)]
     folder = write_corpus(spark, tmp_path, rows + rows[5:6], labels)
 

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
@@ -27,7 +28,7 @@ def test_totals_after_changes_equal_a_recount(spark, tmp_path, tokenizer):
         return count_tokens(with_clashing_columns(documents(spark, rows)), version)
 
     texts = [*ODD_TEXTS, "long " * 300_000]
-    staying = [(n, text, [None, "en"][n % 2], [None, "a", "b"][n % 3]) for n, text in enumerate(texts)]
+    staying = list(zip(range(len(texts)), texts, cycle([None, "en"]), cycle([None, "a", "b"])))
     staying += [staying[3], (None, "no id", "en", "a")]
     leaving, before = [(50, "gone", "de", "c")], [(51, "short", "en", "a")]
     after = [(51, "a little longer now", "fr", "b")]
@@ -40,7 +41,8 @@ def test_totals_after_changes_equal_a_recount(spark, tmp_path, tokenizer):
     assert rollup.commit(inserted(counts(after, other)), "new vocabulary")
     assert rollup.commit(inserted(counts([])), "nothing")
     assert not TokenRollup(spark, str(tmp_path)).commit(inserted(counts(staying)), 0)
-    assert set(tuples(rollup.totals())) == recount(staying + after, tokenizer) | recount(after, other)
+    expected = recount(staying + after, tokenizer) | recount(after, other)
+    assert set(tuples(rollup.totals())) == expected
 
 
 def test_a_commit_that_crashed_counts_once_when_it_is_repeated(

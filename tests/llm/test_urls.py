@@ -56,7 +56,7 @@ def test_templates_carry_labels_over_to_unlabelled_urls(spark):
     } | {f"e.test/{n}a3f09c1-77ab-4e0d": ("/{id}", ALLOW) for n in range(3)}
     rows += [(place, None) for place in expected]
     schema = "page_id string, url string, spam boolean"
-    pages = constant_table(spark, [(place, f"https://{place}", spam) for place, spam in rows], schema)
+    pages = constant_table(spark, [(place, f"http://{place}", bad) for place, bad in rows], schema)
     judged = judge_urls(pages, [Rule(ALLOW, "a.test", "/tag/kept/")], F.col("spam")).collect()
     found = {row.page_id: (row.template, row.verdict) for row in judged}
     assert {place: found[place] for place in expected} == expected

@@ -89,6 +89,11 @@ def assert_same_rows(
         np.testing.assert_allclose(got, wanted, tolerance, tolerance, err_msg=field.name)
 
 
+def assert_close(found: Sequence, expected: Sequence, share: float) -> None:
+    """Numbers differ by at most that ``share``, and nulls are in the same places."""
+    np.testing.assert_allclose(np.array(found, float), np.array(expected, float), rtol=share)
+
+
 @contextlib.contextmanager
 def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -23,7 +23,8 @@ class ExactIndex(Index):
     cut into shards of that size by falling vector length, and only the first is broadcast. Its
     k-th score is a floor for each query: later shards return nothing below it, and are not
     visited at all once their vectors are too short to reach it (as in LEMP, Teflioudi et al.,
-    2015). Within every shard, blocks of items are skipped by their length and direction too.
+    2015). The same holds within each shard. Vectors of equal length allow no such skipping, and
+    cost one multiplication per pair.
     """
 
     def __init__(self, items: DataFrame, measure: type[Measure], shard_bytes: int = SHARD_BYTES):

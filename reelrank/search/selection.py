@@ -11,17 +11,14 @@ import pyarrow as pa
 from reelrank.functions.arrow import flatten, from_rows, to_matrix, to_rows
 from reelrank.operators.lists import best_places
 from reelrank.search.base import Wanted
-from reelrank.search.blocks import Bounds, similar_parts
 from reelrank.search.measures import Measure
 
 MAX_SCORES_AT_ONCE = 2**24
 MAX_LISTS_AT_ONCE = 128
 
-BLOCK_ITEMS = 256
-
-# How much is scored to find a first floor.
-FIRST_ITEMS_PER_MATCH = 3
-MIN_FIRST_ITEMS = 512
+# How much of a shard is scored to find each query's floor.
+SCOUTED_SHARE = 1 / 16
+SCOUTED_ITEMS_PER_MATCH = 2
 
 
 class _Matches(NamedTuple):
@@ -34,75 +31,72 @@ class Shard:
     """A bounded set of items, ready to be matched against batches of queries.
 
     Items that have a ``cell`` are matched only with the requests that name it among their
-    ``cells``. Others are sorted into blocks of similar vectors. The most promising blocks are
-    scored first, and the rest only if their bound reaches what a query has found by then.
+    ``cells``. Others are sorted by falling length, and a query stops where they become too short
+    to beat what it has found among the longest.
     """
 
     def __init__(self, items: pa.Table, measure: type[Measure], wanted: Wanted):
         self.measure, self.wanted = measure, wanted
         rows = measure.item_rows(to_matrix(items["vector"]))
-        if "cell" in items.column_names:
-            self.cells, sizes = np.unique(items["cell"], return_counts=True)
-            order = np.argsort(items["cell"].to_numpy())
-        else:
-            blocks = list(similar_parts(rows, np.arange(len(rows)), BLOCK_ITEMS))
-            self.bounds = Bounds([rows[block] for block in blocks])
-            order, sizes = np.concatenate(blocks), np.array([len(block) for block in blocks])
-        self.rows, self.item_ids = rows[order], items["item_id"].to_numpy()[order]
-        self.block_sizes, self.by_id = sizes, np.argsort(self.item_ids)
+        has_cells = "cell" in items.column_names
+        keys = items["cell"].to_numpy() if has_cells else -np.linalg.norm(rows, axis=1)
+        order = np.argsort(keys)
+        self.rows, self.sort_keys = rows[order], keys[order]
+        self.item_ids = items["item_id"].to_numpy()[order]
+        self.by_id = np.argsort(self.item_ids)
 
     def matches(self, requests: pa.Table | pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The packed lists of the requests that have a match.
 
         A request holds a ``query_id``, its ``vector``, its ``excluded`` items of this shard, and
-        a ``floor`` below which scores are known to be of no use. Similar requests are worked off
-        together, as they need the same blocks.
+        a ``floor`` below which scores are known to be of no use.
         """
         step = min(MAX_LISTS_AT_ONCE, math.ceil(MAX_SCORES_AT_ONCE / len(self.item_ids)))
-        queries = self.measure.query_rows(to_matrix(requests["vector"]))
-        score = self._in_cells if "cells" in requests.column_names else self._within_bounds
-        for similar in similar_parts(queries, np.arange(len(queries)), step):
-            batch = requests.take(similar)
-            item_ids, closeness = score(queries[similar], batch)
-            asked = zip(batch["query_id"].to_pylist(), closeness, batch["floor"].to_pylist())
-            yield _as_batch(self._best(item_ids, *request) for request in asked)
-
-    def _in_cells(self, queries: np.ndarray, requests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        parts = [slice(start, start + step) for start in range(0, len(requests), step)]
+        if "cells" in requests.column_names:
+            scored = (self._in_cells(requests[part]) for part in parts)
+        else:
+            depths = np.concatenate([self._depths(requests[part]) for part in parts])
+            requests, depths = requests.take(np.argsort(depths)), np.sort(depths)
+            scored = (self._down_to(requests[part], depths[part][-1]) for part in parts)
+        for part, closeness in zip(parts, scored):
+            query_ids, floors = (requests[name][part].to_pylist() for name in ("query_id", "floor"))
+            yield _as_batch(map(self._best, query_ids, closeness, floors))
+
+    def _in_cells(self, requests: pa.Table) -> np.ndarray:
+        """The closeness of all items, which is -inf outside a request's cells."""
+        queries = self._query_rows(requests)
+        closeness = np.full((len(queries), len(self.rows)), -np.inf)
         cells, owners = flatten(requests["cells"])
-        has_items = np.isin(cells, self.cells)
-        visits = np.zeros((len(queries), len(self.cells)), bool)
-        visits[owners[has_items], np.searchsorted(self.cells, cells[has_items])] = True
-        needed = visits.any(axis=0)
-        item_ids, closeness = self._score(queries, requests, needed)
-        closeness[np.repeat(~visits[:, needed], self.block_sizes[needed], axis=1)] = -np.inf
-        return item_ids, closeness
-
-    def _within_bounds(
-        self, queries: np.ndarray, requests: pa.Table
-    ) -> tuple[np.ndarray, np.ndarray]:
-        promising = np.argsort(-self.bounds.centres @ queries.mean(axis=0))
-        held_before = self.block_sizes[promising].cumsum() - self.block_sizes[promising]
-        first = np.empty(len(promising), bool)
-        first[promising] = held_before < max(MIN_FIRST_ITEMS, FIRST_ITEMS_PER_MATCH * self.wanted.k)
-        item_ids, closeness = self._score(queries, requests, first)
-
-        floors = np.array(list(map(self._floor, closeness, requests["floor"].to_pylist())))
-        later = (self.bounds.ceilings(queries) >= floors[:, None]).any(axis=0) & ~first
-        more_ids, more = self._score(queries, requests, later)
-        return np.concatenate([item_ids, more_ids]), np.hstack([closeness, more])
-
-    def _score(
-        self, queries: np.ndarray, requests: pa.Table, blocks: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The items of the chosen blocks and their closeness, which is -inf for excluded ones."""
-        is_chosen = np.repeat(blocks, self.block_sizes)
-        places = np.flatnonzero(is_chosen)
-        closeness = queries @ self.rows[places].T
+        for cell in np.unique(cells):
+            members = slice(*np.searchsorted(self.sort_keys, [cell, cell + 1]))
+            visitors = owners[cells == cell]
+            closeness[visitors, members] = queries[visitors] @ self.rows[members].T
+        return self._without_excluded(closeness, requests)
+
+    def _depths(self, requests: pa.Table) -> np.ndarray:
+        """For each request, how many of the longest items could make its list."""
+        scouted = int(len(self.rows) * SCOUTED_SHARE)
+        if scouted < SCOUTED_ITEMS_PER_MATCH * self.wanted.k:
+            return np.full(len(requests), len(self.rows))
+        floors = map(self._floor, self._down_to(requests, scouted), requests["floor"].to_pylist())
+        lengths = np.linalg.norm(self._query_rows(requests), axis=1)
+        needed = np.divide(list(floors), lengths, out=np.zeros(len(requests)), where=lengths > 0)
+        return np.searchsorted(self.sort_keys, -needed, side="right")
+
+    def _down_to(self, requests: pa.Table, depth: int) -> np.ndarray:
+        """The closeness of the ``depth`` longest items."""
+        return self._without_excluded(self._query_rows(requests) @ self.rows[:depth].T, requests)
+
+    def _query_rows(self, requests: pa.Table) -> np.ndarray:
+        return self.measure.query_rows(to_matrix(requests["vector"]))
+
+    def _without_excluded(self, closeness: np.ndarray, requests: pa.Table) -> np.ndarray:
         excluded, owners = flatten(requests["excluded"])
-        barred = self.by_id[np.searchsorted(self.item_ids, excluded, sorter=self.by_id)]
-        is_here = is_chosen[barred]
-        closeness[owners[is_here], np.searchsorted(places, barred[is_here])] = -np.inf
-        return self.item_ids[places], closeness
+        places = self.by_id[np.searchsorted(self.item_ids, excluded, sorter=self.by_id)]
+        is_scored = places < closeness.shape[1]
+        closeness[owners[is_scored], places[is_scored]] = -np.inf
+        return closeness
 
     def _floor(self, closeness: np.ndarray, floor: float) -> float:
         """A closeness that every item on the list exceeds, given those seen so far."""
@@ -110,16 +104,14 @@ class Shard:
         floor = max(floor, wanted.above, measure.to_score(_reached_by_k(closeness, wanted.k)))
         return measure.to_closeness(floor - wanted.tie_width)
 
-    def _best(
-        self, item_ids: np.ndarray, query_id: int, closeness: np.ndarray, floor: float
-    ) -> _Matches:
+    def _best(self, query_id: int, closeness: np.ndarray, floor: float) -> _Matches:
         wanted = self.wanted
         places = np.flatnonzero(closeness > self._floor(closeness, floor))
-        places = places[np.argsort(item_ids[places])]
+        places = places[np.argsort(self.item_ids[places])]
         scores = self.measure.to_score(closeness[places])
         places, scores = places[scores > wanted.above], scores[scores > wanted.above]
         best = best_places(scores, wanted.k, wanted.decimals)
-        return _Matches(query_id, item_ids[places[best]], scores[best])
+        return _Matches(query_id, self.item_ids[places[best]], scores[best])
 
 
 def merge_sorted(batches: Iterator[pa.RecordBatch], wanted: Wanted) -> Iterator[pa.RecordBatch]:

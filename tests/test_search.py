@@ -201,22 +201,19 @@ def test_the_recall_and_not_the_size_chooses_the_index(spark, count):
     assert isinstance(build_index(items, DotProduct, k=10, recall=1.0), ExactIndex)
 
 
-@pytest.mark.parametrize("measure", MEASURES)
-def test_a_shard_skips_unit_vectors_that_point_elsewhere(measure, monkeypatch):
+def test_a_shard_does_not_score_its_short_vectors(monkeypatch):
     rng = np.random.default_rng(7)
-    points = rng.normal(size=(8, 6))[rng.integers(8, size=21_000)] + rng.random((21_000, 6)) / 3
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
-    queries, items, scored, score = points[:1000], points[1000:], [], Shard._score
+    queries, items = rng.random((500, 6)), rng.random((9000, 6)) * rng.lognormal(size=(9000, 1))
+    scored, down_to = [], Shard._down_to
 
-    def count_pairs(*arguments):
-        item_ids, closeness = score(*arguments)
-        scored.append(closeness.size)
-        return item_ids, closeness
+    def count_pairs(shard, requests, depth):
+        scored.append(len(requests) * depth)
+        return down_to(shard, requests, depth)
 
-    monkeypatch.setattr(Shard, "_score", count_pairs)
-    shard = Shard(pa.table({"item_id": range(20_000), "vector": list(items)}), measure, Wanted(10))
-    unbounded = {"excluded": [[0]] * 1000, "floor": [-math.inf] * 1000}
-    found = shard.matches(pa.table({"query_id": range(1000), "vector": list(queries)} | unbounded))
+    monkeypatch.setattr(Shard, "_down_to", count_pairs)
+    shard = Shard(pa.table({"item_id": range(9000), "vector": list(items)}), DotProduct, Wanted(10))
+    unbounded = {"excluded": [[0]] * 500, "floor": [-math.inf] * 500}
+    found = shard.matches(pa.table({"query_id": range(500), "vector": list(queries)} | unbounded))
     lists = [item_ids for _, item_ids, _ in tuples(pa.Table.from_batches(found))]
-    assert lists[:50] == (1 + np.argsort(-queries[:50] @ items[1:].T)[:, :10]).tolist()
-    assert sum(scored) < 0.5 * len(queries) * len(items)
+    assert lists == (1 + np.argsort(-queries @ items[1:].T)[:, :10]).tolist()
+    assert sum(scored) < 0.1 * len(queries) * len(items)

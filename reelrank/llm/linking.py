@@ -49,7 +49,9 @@ def components_within_groups(
     members = join_skewed(members, groups, "group")
 
     links = _links(_single_blocks(members), details, prepare_test)
-    components = connected_components(links.unionByName(known_links) if known_links else links)
+    if known_links is not None:
+        links = links.unionByName(known_links)
+    components = connected_components(links)
     if groups.where(F.col("blocks") > 1).isEmpty():
         return components
 

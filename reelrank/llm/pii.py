@@ -62,8 +62,10 @@ def replace_personal_data(
             row = row.withField(f"`{count_as}`", count.cast("long"))
         return row.alias("row")
 
-    rewritten = join_skewed(affected, replacements, "digest").select(
-        finished(_interleave(between, F.col("replacements")), F.size("replacements"))
+    # A text that only seemed to name somebody, such as by two titles in a row, has none.
+    inserts = F.coalesce("replacements", F.array())
+    rewritten = join_skewed(affected, replacements, "digest", "left").select(
+        finished(_interleave(between, inserts), F.size(inserts))
     )
     untouched = rows.where(~is_affected).select(finished(text, F.lit(0)))
     return untouched.unionByName(rewritten).select("row.*")

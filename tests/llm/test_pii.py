@@ -38,6 +38,7 @@ PEOPLE = {
 }
 CLEAN = [*ODD_TEXTS, "Apache License, Version 2.0. 1.2.3.4.5 on 2024-01-02 at 12:30:45, pi 3.141"]
 CLEAN += ["Quill and Mary are words here. password: required, a@b, std::dec, 999.1.1.1"]
+CLEAN += ["ask the Prof. Dr about it"]
 
 
 def shape(text: str) -> str:

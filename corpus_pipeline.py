@@ -32,6 +32,7 @@ def pseudonymise(
     spark: SparkSession, docs: DataFrame, sf_dir: str, key: str = recipe.PUBLIC_SURROGATE_KEY
 ) -> DataFrame:
     """Replace personal data by surrogates, and bring n_chars up to date where a text changed."""
+    # Longer than any column of the documents, so that it clashes with none.
     count = "_" * (1 + max(map(len, docs.columns)))
     replaced = replace_personal_data(docs, key, count_as=count)
     if "n_chars" in docs.columns:

@@ -39,8 +39,8 @@ from reelrank.sources.scratch import materialize
 class Similarity:
     """When two documents are linked, and how candidates are sought.
 
-    With the defaults, banding and the estimate together miss about one in 50,000 of the pairs
-    right at the threshold, and far fewer above it. Shorten the bands for a lower threshold.
+    With the defaults, banding and the estimate together miss fewer than one in 50,000 of the
+    pairs right at the threshold, and far fewer above it. Shorten the bands for a lower threshold.
     """
 
     shingle_words: int = 5

@@ -22,6 +22,9 @@ BROADCAST_HEAP_SHARE = 1 / 8
 # What a row of a few numbers takes in a broadcast table.
 NARROW_ROW_BYTES = 64
 
+# By default Spark cuts files into pieces no smaller than this.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def heavy_keys(rows: DataFrame, key: str, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """The non-null keys with roughly ``heavy_rows`` rows or more.
@@ -59,12 +62,14 @@ def stored_lookup(rows: DataFrame, label: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of few files over all cores ahead of costly per-row work.
+    """Deal a scan of a small table over all cores ahead of costly per-row work.
 
     A large scan already has enough partitions and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    tables = scan._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
+    return scan if size >= cores * SMALLEST_SPLIT_BYTES else scan.repartition(cores)
 
 
 def wide_partitions(rows: DataFrame) -> int:

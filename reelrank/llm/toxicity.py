@@ -32,6 +32,8 @@ from reelrank.sources.scratch import materialize
 
 PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…–—"
 
+ROWS_PER_BLOCK = 2048
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SCREEN_BITS = 22
 
@@ -42,7 +44,8 @@ class Training:
 
     It learns from at most ``rows_per_class`` toxic and as many clean documents, chosen by a hash
     of their ids and read whole. Its features are the n-grams whose share differs between the
-    classes by a G statistic of ``min_evidence`` or more, at most ``max_features`` of them.
+    classes by a factor of ``min_ratio`` and a G statistic of ``min_evidence`` or more, at most
+    ``max_features`` of them. Scaling would leave those with a smaller ratio little say anyway.
     """
 
     rows_per_class: int = 8000
@@ -50,6 +53,7 @@ class Training:
     max_features: int = 4000
     # One in a thousand n-grams that have nothing to do with the labels reaches this by chance.
     min_evidence: float = 10.8
+    min_ratio: float = 1.5
     smoothing: float = 1.0
     penalty: float = 4.0
     iterations: int = 400
@@ -180,7 +184,8 @@ def _telling_ngrams(sample: DataFrame, sample_sizes: np.ndarray, training: Train
     prior = 2 * training.smoothing / n_all
     ratio = F.log((toxic / n_toxic + prior) / (clean / n_clean + prior))
     scored = counts.select("hash", ratio.alias("ratio"), evidence.alias("evidence"))
-    telling = scored.where(F.col("evidence") >= training.min_evidence)
+    differs = F.abs("ratio") >= math.log(training.min_ratio)
+    telling = scored.where(differs & (F.col("evidence") >= training.min_evidence))
     return telling.orderBy(F.desc("evidence"), "hash").limit(training.max_features)
 
 
@@ -207,27 +212,48 @@ def _examples(sample: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _logistic_regression(examples: pa.Table, ratios: np.ndarray, training: Training) -> np.ndarray:
     """The n-grams' weights, the length's and the intercept, by accelerated gradient descent."""
-    features, rows = flatten(examples["features"])
-    everyone, width = np.arange(len(examples)), len(ratios) + 2
-    lengths = _length_feature(examples["length"].to_numpy())
-    values = np.concatenate([ratios[features], lengths, np.ones(len(examples))])
-    features = np.concatenate([features, np.repeat([width - 2, width - 1], len(examples))])
-    rows = np.concatenate([rows, everyone, everyone])
+    blocks = [_Examples.of(batch) for batch in examples.combine_chunks().to_batches(ROWS_PER_BLOCK)]
+    scales = np.concatenate([ratios, [1.0, 1.0]])
     penalties = np.concatenate([np.full(len(ratios), training.penalty), [1.0, 1e-3]])
 
     # Each weight gets the longest step that cannot overshoot, whatever the others do.
-    row_sums = np.bincount(rows, np.abs(values))
-    steps = 1 / (np.bincount(features, np.abs(values) * row_sums[rows], width) / 4 + penalties)
-    toxic = examples["toxic"].to_numpy()
-    weights = ahead = np.zeros(width)
+    reach = sum(block.column_sums(block.row_sums(np.abs(scales)), len(ratios)) for block in blocks)
+    steps = 1 / (np.abs(scales) * reach / 4 + penalties)
+    weights = ahead = np.zeros(len(scales))
     for iteration in range(training.iterations):
-        errors = _sigmoid(np.bincount(rows, values * ahead[features])) - toxic
-        gradient = np.bincount(features, values * errors[rows], width) + penalties * ahead
+        gradient = penalties * ahead
+        for block in blocks:
+            errors = _sigmoid(block.row_sums(scales * ahead)) - block.toxic
+            gradient += scales * block.column_sums(errors, len(ratios))
         previous, weights = weights, ahead - steps * gradient
         ahead = weights + iteration / (iteration + 3) * (weights - previous)
     return weights
 
 
+@dataclass(frozen=True)
+class _Examples:
+    """Some rows of the training matrix: ones for their n-grams, then the length and a one."""
+
+    features: np.ndarray
+    rows: np.ndarray
+    lengths: np.ndarray
+    toxic: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> "_Examples":
+        features, rows = flatten(batch["features"])
+        lengths = _length_feature(batch["length"].to_numpy())
+        return cls(features, rows.astype(np.int16), lengths, batch["toxic"].to_numpy())
+
+    def row_sums(self, weights: np.ndarray) -> np.ndarray:
+        ngrams = np.bincount(self.rows, weights[self.features], len(self.toxic))
+        return ngrams + weights[-2] * self.lengths + weights[-1]
+
+    def column_sums(self, weights: np.ndarray, width: int) -> np.ndarray:
+        ngrams = np.bincount(self.features, weights[self.rows], width)
+        return np.concatenate([ngrams, [weights @ self.lengths, weights.sum()]])
+
+
 def _length_feature(lengths: np.ndarray) -> np.ndarray:
     return np.log1p(lengths / 1000)
 

@@ -16,7 +16,9 @@ from reelrank.llm.names import FEMALE, GIVEN, MALE, SURNAME, TITLES, Script
 EMAIL, SECRET, IBAN, IPV4, IPV6 = "email", "secret", "iban", "ipv4", "ipv6"
 CARD, NATIONAL_ID, PHONE = "card", "national_id", "phone"
 
-_START, _END = r"(?<![A-Za-z0-9])", r"(?![A-Za-z0-9])"
+# The start of a word, but not of a plain lower-case one, which spares prose most of the patterns.
+_START = r"(?<![A-Za-z0-9])(?![a-zß-öø-ÿ]*+(?:[,\n]|\.\s| [^ :=]))"
+_END = r"(?![A-Za-z0-9])"
 _CASED = r"\p{Ll}\p{Lu}0-9"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = r"[0-9A-Fa-f]{1,4}+"
@@ -40,7 +42,8 @@ PATTERNS = {
     IPV6: rf"{_HEXTET}:(?:(?:{_HEXTET}:){{6}}|(?<=\d:)(?:{_HEXTET}:){{0,5}}:(?:{_HEXTET}:){{0,5}})"
     rf"{_HEXTET}{_END}",
     IPV4: rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
-    CARD: rf"(?=\d)(?<!\d\.)\d{{4}}(?:\d{{11,12}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{5}}){_END}",
+    CARD: r"(?=\d)(?<!\d\.)\d{4}"
+    rf"(?:\d{{11,12}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{5}}){_END}",
     NATIONAL_ID: r"\d{3}-\d\d-\d{4}(?!-?\d)",
     PHONE: r"(?=[+(\d])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"
     r"|\+\d{1,3}(?:[ -]?\(\d{1,4}\))?(?:[ -]?\d){7,12})(?!\.?\d)",

@@ -19,10 +19,21 @@ TILES_PER_BATCH = 256
 
 
 def slice_bounds(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a text or binary column into runs of about ``max_bytes``, but never within a value."""
+    """Cut a text or binary column into runs of about ``max_bytes``, but never within a value.
+
+    Freed memory goes back to the system before and after. Arrow and NumPy would otherwise each
+    hold on to their own peak for as long as the Python worker lives.
+    """
     sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + ROW_OVERHEAD_BYTES
     starts = np.flatnonzero(run_starts(np.cumsum(sizes) // max_bytes)).tolist()
-    return itertools.starmap(slice, itertools.pairwise([*starts, len(values)]))
+    _release_memory()
+    yield from itertools.starmap(slice, itertools.pairwise([*starts, len(values)]))
+    _release_memory()
+
+
+def _release_memory() -> None:
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def small_batches(
@@ -113,6 +124,7 @@ def map_tiles(
         tiles = (pa.concat_batches(list(parts)) for _, parts in group_sorted(batches, keys))
         for results in itertools.batched(map(work, tiles), TILES_PER_BATCH):
             yield pa.concat_batches([pa.record_batch(columns) for columns in results])
+        _release_memory()
 
     dealt = rows.repartition(wide_partitions(rows), *keys).sortWithinPartitions(*keys)
     return dealt.mapInArrow(run, schema)

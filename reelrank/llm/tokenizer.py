@@ -18,7 +18,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 TOKEN_ID = np.dtype("<u4")
 
 # The more text is encoded at once, the fewer distinct words there are per byte.
-ENCODING_BYTES = 2 * 2**20
+ENCODING_BYTES = 2**20
 
 CACHED_WORDS = 600_000
 CACHED_WORD_BYTES = 48
@@ -100,7 +100,10 @@ class Tokenizer:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The packed ids of distinct words, of which only the unknown ones are encoded."""
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        # The cache is searched for in the batch, as hashing the smaller side takes less memory.
+        in_batch = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[in_batch.drop_null().to_numpy()] = np.flatnonzero(in_batch.is_valid())
         new_words = words.filter(places < 0)
         new_ids = self._encode_each(new_words)
         places[places < 0] = len(self._known_ids) + np.arange(len(new_ids))

@@ -32,6 +32,8 @@ from reelrank.sources.scratch import materialize
 
 PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…–—"
 
+# Counting holds every n-gram of every text at once, so it takes smaller slices than scoring.
+COUNTING_BYTES = 2**18
 ROWS_PER_BLOCK = 2048
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -162,7 +164,7 @@ def _telling_ngrams(sample: DataFrame, sample_sizes: np.ndarray, training: Train
     """The hash and log-count ratio of the n-grams that tell the classes apart best."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", COUNTING_BYTES):
             words = _Words.of(batch["text"])
             owners, hashes = words.ngrams(training.ngram_sizes)
             ngrams = pa.array(hashes).dictionary_encode()

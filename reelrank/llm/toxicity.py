@@ -25,9 +25,9 @@ from reelrank.llm.batches import (
     slice_bounds,
     small_batches,
 )
+from reelrank.llm.sampling import hash_sample
 from reelrank.operators.skew import spread, union_all
 from reelrank.session import share
-from reelrank.settings import SEED
 from reelrank.sources.scratch import materialize
 
 PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…–—"
@@ -153,8 +153,10 @@ def _labelled_sample(
     )
     known = materialize(known, "labels")
     class_sizes = np.array(known.agg(*(F.count_if(toxic == label) for label in (0, 1))).first())
-    order = F.xxhash64("doc_id", F.lit(SEED))
-    chosen = (known.where(toxic == label).orderBy(order).limit(rows_per_class) for label in (0, 1))
+    chosen = (
+        hash_sample(known.where(toxic == label), ["doc_id"], rows_per_class, class_size)
+        for label, class_size in enumerate(class_sizes.tolist())
+    )
     texts = docs.select("doc_id", "text").join(F.broadcast(union_all(chosen)), "doc_id")
     sample = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     return spread(materialize(sample, "examples")), class_sizes

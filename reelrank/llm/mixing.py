@@ -36,21 +36,23 @@ def share_budget(sources: DataFrame, epochs: float, max_copies: int) -> DataFram
     """Add a target to ``sources`` (source_size, weight; one row each).
 
     They share ``epochs`` times their total size by weight. No target exceeds ``max_copies`` times
-    its source's size; the excess goes to the others. A null or zero weight gets nothing.
+    its source's size; the excess goes to the others. A null or zero weight or size gets nothing.
+
+    Each pass is one aggregation, which shares out what the full sources leave. That can only raise
+    the tokens per unit of weight, and the passes end when it fills no further source.
     """
-    limit = F.col("source_size").cast("double") * max_copies
+    sources = materialize(sources, "sources")
+    size = F.coalesce("source_size", F.lit(0)).cast("long")
+    limit = size * max_copies
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
-    by_fullness = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last())
-    earlier = by_fullness.rowsBetween(Window.unboundedPreceding, -1)
-    everyone = by_fullness.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    # Tokens per unit of weight if just the earlier sources are full. The true level is the highest.
-    full, served = (F.coalesce(F.sum(value).over(earlier), F.lit(0.0)) for value in (limit, weight))
-    budget = F.sum("source_size").over(everyone) * epochs
-    level = F.try_divide(budget - full, F.sum(weight).over(everyone) - served)
-    highest = F.coalesce(F.max(F.when(weight > 0, F.col("target"))).over(everyone), F.lit(0.0))
-    levels = sources.withColumn("target", level)
-    return levels.withColumn("target", F.least(limit, weight * highest))
+    level = 0.0
+    while True:
+        is_full = weight * level >= limit
+        rest = F.sum(size) * epochs - F.sum(F.when(is_full, limit).otherwise(0))
+        raised = sources.agg(F.try_divide(rest, F.sum(F.when(~is_full, weight)))).first()[0]
+        if raised is None or not raised > level:
+            return sources.withColumn("target", F.least(limit, weight * level))
+        level = raised
 
 
 @dataclass(frozen=True)

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.mixing import Mix, balance, share_budget, word_count
 from reelrank.llm.tables import read_corpus_table
 from reelrank.llm.toxicity import ToxicityModel, Training, fit_toxicity
 from reelrank.llm.urls import ALLOW, BLOCK, Rule
+from reelrank.operators.ranking import number_rows
 from reelrank.sources.scratch import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -59,6 +60,7 @@ def weighted_mix(
 ) -> Mix:
     """The mix in which the sources, by code point and null last, get the ``weights`` in turn."""
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weighted = sources.withColumn("weight", F.get(F.lit(list(weights)), place % len(weights)))
+    numbered = number_rows(sources, [F.asc_nulls_last("source")], "place")
+    turn = ((F.col("place") - 1) % len(weights)).cast("int")
+    weighted = numbered.withColumn("weight", F.get(F.lit(list(weights)), turn))
     return balance(sizes, share_budget(weighted, epochs, max_copies), max_copies)

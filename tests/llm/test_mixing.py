@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.llm import jobs
+from reelrank.llm import jobs, recipe
 from reelrank.llm.mixing import balance, share_budget, word_count
 from reelrank.sources.tables import constant_table
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
@@ -34,6 +34,16 @@ def test_the_excess_of_full_sources_is_shared_again(spark, epochs):
     assert targets == pytest.approx(reshared(sizes, weights, epochs))
 
 
+def test_thousands_of_sources_get_their_weights_by_code_point_with_null_last(spark):
+    rng = random.Random(5)
+    names = [*sorted(["", "Z", "é", "\uff5e", "😀", *(f"site{n}" for n in range(3000))]), None]
+    sizes = [int(rng.lognormvariate(5, 1.5)) for _ in names]
+    rows = constant_table(spark, list(zip(range(len(names)), names, sizes)), SIZES).repartition(5)
+    assigned = recipe.weighted_mix(rows).assign(rows).select("doc_id", "target")
+    expected = reshared(sizes, [(3, 1, 2)[n % 3] for n in range(len(names))])
+    assert [target for _, target in tuples(assigned)] == pytest.approx(expected)
+
+
 def test_rates_are_tilted_exponentially_and_copies_meet_the_targets(spark):
     rng = random.Random(7)
     factors = {"tiny": 0.01, "less": 0.6, "same": 1, None: 1.7, "most": 2.99, "over": 9, "none": 0}

@@ -7,7 +7,7 @@ texts are escaped, so that no text can pose as a turn and every example can be r
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.skew import wide_partitions
+from reelrank.operators.skew import union_all, wide_partitions
 
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 
@@ -26,15 +26,16 @@ def prefix_examples(
 ) -> DataFrame:
     """One example per reply in ``turns`` (conv_id, turn, role, text), with all turns before it.
 
-    Returns conv_id, example (from 0), text, loss_start, loss_end and is_last. The loss mask is
-    ``text[loss_start:loss_end]`` in code points, which is the closing reply and nothing else.
+    Returns conv_id, example (from 0), text, loss_start, loss_end, is_last and is_spread. The loss
+    mask is ``text[loss_start:loss_end]`` in code points: the closing reply and nothing else.
     Turns after the last reply teach nothing and are left out, unless ``keep_unanswered`` asks for
     one more example that holds the whole conversation under an empty mask.
 
     Turns are ordered by number, nulls last, then by role and text. A null role or text is empty,
     a repeated row is a repeated turn, and rows without a conv_id form one conversation. Other
     columns are ignored, and no turns give no examples. An example is one row, so a conversation
-    must fit in one; the examples of a long one are written by many tasks, a block each.
+    must fit in one. The examples of a long one are written by many tasks, a block each, and
+    is_spread marks them.
     """
     conversations = _rendered(turns, trainable_role)
     if keep_unanswered:
@@ -52,8 +53,10 @@ def prefix_examples(
         .withColumn("first", F.explode(firsts))
         .withColumn("spans", F.slice("spans", F.col("first") + 1, examples_per_block))
         .repartition(wide_partitions(turns), "conv_id", "first")
+        .withColumn("is_spread", F.lit(True))
     )
-    blocks = conversations.where(~is_long).withColumn("first", F.lit(0)).unionByName(long_blocks)
+    in_place = {"first": F.lit(0), "is_spread": F.lit(False)}
+    blocks = conversations.where(~is_long).withColumns(in_place).unionByName(long_blocks)
     example = F.col("first") + F.col("place")
     return blocks.select("*", F.posexplode("spans").alias("place", "span")).select(
         "conv_id",
@@ -62,6 +65,7 @@ def prefix_examples(
         "span.loss_start",
         "span.loss_end",
         (example == F.col("examples") - 1).alias("is_last"),
+        "is_spread",
     )
 
 
@@ -89,8 +93,14 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     """Read examples back into digests per conversation, to be held against the source turns.
 
     The turns are those of the last example, the trained text is that of all masks in order, and
-    formatted_chars is the length of all examples together.
+    formatted_chars is the length of all examples together. Conversations that were not spread are
+    digested apart from the others, which lets Spark see that they need no further shuffle.
     """
+    is_spread = F.col("is_spread")
+    return union_all(_digests(examples.where(part)) for part in (~is_spread, is_spread))
+
+
+def _digests(examples: DataFrame) -> DataFrame:
     text = F.col("text")
     parsed = examples.withColumn("turns", F.when(F.col("is_last"), parse_turns(text)))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))

@@ -52,6 +52,15 @@ def test_a_long_conversation_is_expanded_by_several_tasks(spark):
     assert trained == [(n, str(n)) for n in range(400)]
 
 
+def test_short_conversations_are_shuffled_only_to_bring_their_turns_together(spark):
+    turns = spark.range(60).selectExpr(
+        "id % 9 AS conv_id", "id AS turn", "'assistant' AS role", "string(id) AS text"
+    )
+    audit = chat.audit_examples(chat.prefix_examples(turns))
+    branches = audit._jdf.queryExecution().executedPlan().initialPlan().children()
+    assert branches.apply(0).toString().count("Exchange") == 1
+
+
 def test_no_turns_and_no_replies_give_no_examples(spark):
     for rows in ([], [(1, 0, "user", "anyone?")]):
         assert tuples(chat.prefix_examples(constant_table(spark, rows, SCHEMA))) == []

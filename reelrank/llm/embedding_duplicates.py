@@ -22,9 +22,9 @@ from reelrank.functions.arrow import to_matrix, to_rows
 from reelrank.llm.batches import map_tiles, offsets_of, pack_rows, unpack_rows
 from reelrank.llm.components import connected_components, merge_labels, with_component
 from reelrank.llm.quantiser import CODES_PER_SUBSPACE, ProductQuantiser, resized, row_blocks
-from reelrank.operators.skew import join_skewed
+from reelrank.llm.sampling import hash_sample
+from reelrank.operators.skew import join_skewed, stored_lookup
 from reelrank.session import share
-from reelrank.settings import SEED
 from reelrank.sources.scratch import materialize
 
 # Covers the rounding of single-precision distances.
@@ -37,8 +37,8 @@ _LIST = ["group", "list"]
 class IndexSettings:
     """The shape of the index. Work per vector is least with about as many lists as each has rows.
 
-    The quantiser is fitted on at most ``training_rows`` distinct vectors, chosen by hash, which
-    give a list for every 16 of them at most. A near copy lies in some direction from a vector, so
+    The quantiser is fitted on at most ``training_rows`` rows, chosen by hash, which give a list for
+    every 16 distinct vectors at most. A near copy lies in some direction from a vector, so
     it moves towards any one border by about its distance over the root of the dimension. A list is
     probed if its border lies within ``probe_deviations`` such steps: 3 finds over 99% of the
     pairs, and the root of the dimension finds all.
@@ -63,17 +63,15 @@ def near_duplicate_vectors(
     component. Rows without a vec_id, and other columns, are ignored.
     """
     rows = _keyed(vectors)
-    distinct = (
-        rows.dropna(subset="key")
-        .groupBy("key", "group")
-        .agg(
-            F.min("id").alias("id"),
-            F.count("*").alias("copies"),
-            F.any_value("embedding").alias("embedding"),
-        )
+    keys = materialize(rows.select("id", "key"), "keys")
+    usable = rows.dropna(subset="key")
+    sample = hash_sample(usable, ["id"], settings.training_rows, keys.dropna().count())
+    quantiser = share(vectors.sparkSession, _fit(sample, settings))
+    distinct = usable.groupBy("key", "group").agg(
+        F.min("id").alias("id"),
+        F.count("*").alias("copies"),
+        F.any_value("embedding").alias("embedding"),
     )
-    distinct = materialize(distinct, "vectors")
-    quantiser = share(vectors.sparkSession, _fit(distinct, settings))
     index = materialize(_index(distinct, quantiser, threshold, settings), "index")
     work = functools.partial(_search_tile, quantiser=quantiser, threshold=threshold)
     found = map_tiles(
@@ -85,8 +83,8 @@ def near_duplicate_vectors(
     found = materialize(found, "neighbours")
 
     counts = found.groupBy("key").agg(F.sum("links").alias("links"))
-    originals = distinct.selectExpr("key", "id AS other", "copies").join(counts, "key", "left")
-    members = join_skewed(rows.select("id", "key"), originals, "key", "left")
+    originals = index.selectExpr("key", "id AS other", "copies").join(counts, "key", "left")
+    members = join_skewed(keys, originals, "key", "left")
     members = materialize(members.drop("key"), "members")
     links = found.select("id", "other").unionByName(members.select("id", "other"))
     components = connected_components(links.where(F.col("id") != F.col("other")))
@@ -125,10 +123,11 @@ def _radius(threshold: float) -> float:
     return math.sqrt(2 - 2 * threshold)
 
 
-def _fit(distinct: DataFrame, settings: IndexSettings) -> ProductQuantiser:
-    """Train on a bounded sample, at the usual length of its vectors."""
-    sample = distinct.orderBy(F.xxhash64("key", F.lit(SEED))).limit(settings.training_rows)
-    vectors = to_rows(sample.select("embedding").toArrow()["embedding"]) or [np.ones(1)]
+def _fit(sample: DataFrame, settings: IndexSettings) -> ProductQuantiser:
+    """Train on the distinct vectors of a bounded sample, at their usual length."""
+    rows = sample.select("key", "embedding").toArrow()
+    _, firsts = np.unique(rows["key"].to_numpy(), return_index=True)
+    vectors = to_rows(rows["embedding"].take(firsts)) or [np.ones(1)]
     lengths, counts = np.unique([len(vector) for vector in vectors], return_counts=True)
     width = lengths[counts.argmax()]
     matrix = _unit(np.stack([vector for vector in vectors if len(vector) == width]))
@@ -176,7 +175,8 @@ def _tiles(index: DataFrame, block_rows: int) -> DataFrame:
         F.ceil(F.count("*") / block_rows).alias("query_blocks"),
         F.ceil(F.count_if(is_home) / block_rows).alias("filed_blocks"),
     )
-    placed = join_skewed(visits, layouts.where(F.col("filed_blocks") > 0), "place")
+    layouts = stored_lookup(layouts.where(F.col("filed_blocks") > 0), "lists")
+    placed = join_skewed(visits, layouts, "place")
     query_block, filed_block = (
         F.pmod(F.xxhash64("key"), blocks) for blocks in ("query_blocks", "filed_blocks")
     )

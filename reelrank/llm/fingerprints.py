@@ -5,6 +5,9 @@ paragraph's digest is added to three cells. Subtracting two tables cancels the s
 however many there are, and the rest is peeled out of the cells that hold just one digest. So the
 size needed depends on the difference, not on the documents.
 
+Each digest carries a value: a few min-hashes of its paragraph's wording, called marks. They come
+out with the digest and tell an edited paragraph from an unrelated one.
+
 A paragraph is a line that is not blank, without ASCII white space at its ends. Repeats count,
 order does not, and a null text has none. All functions here take and return columns.
 """
@@ -32,19 +35,30 @@ PARTS = 3
 CELLS = 24
 GROWTH = 4
 
-# What a cell sums, modulo 2**64.
-COUNT, DIGEST, CHECK = FIELDS = range(3)
+# What a cell sums, modulo 2**64. The last two fields hold eight marks of 16 bits.
+FIELDS = range(5)
+COUNT, DIGEST, CHECK, VALUE = 0, 1, 2, slice(3, 5)
+MARK_BITS, SLOT_BITS = 16, 3
+MARKS, NO_MARK = 2**SLOT_BITS, 0
+
+# Marks are drawn from all runs of this many bytes, so a shorter paragraph has none.
+RUN_BYTES = 12
+RUNS_AT_ONCE = 2**16
+
+DIFFERENCE_TYPE = (
+    "struct<removed array<long>, added array<long>, likeness double, resemblance double, cells int>"
+)
 
-DIFFERENCE_TYPE = "struct<removed array<long>, added array<long>, likeness double, cells int>"
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def fingerprint(text: Column | str, cells: int = CELLS) -> Column:
-    """The text's table as 24 bytes per cell. It resolves about ``cells / 2`` differences."""
+    """The text's table as 40 bytes per cell. It resolves about ``cells / 2`` differences."""
     _check_cells(cells)
 
     @F.arrow_udf("binary")
     def build(texts: pa.Array) -> pa.Array:
-        parts = (_Digests.of(texts[rows]).tables(cells) for rows in slice_bounds(texts))
+        parts = (_Entries.of(texts[rows]).tables(cells) for rows in slice_bounds(texts))
         return pa.concat_arrays([pack_rows(part.reshape(len(part), -1)) for part in parts])
 
     return build(text)
@@ -54,8 +68,10 @@ def compare_fingerprints(old: Column | str, new: Column | str, cells: int = CELL
     """The difference between two stored fingerprints of ``cells`` cells, without their texts.
 
     It is a struct of removed and added (paragraph digests, ascending), likeness (shared paragraphs
-    over all paragraphs; 1 if neither has any) and cells. It is null if a fingerprint is, or if
-    they differ too much to be peeled; ``compare_texts`` settles those cases.
+    over all paragraphs; 1 if neither has any), resemblance and cells. Resemblance also counts an
+    edited paragraph as shared in part, by an estimate of the wording that it kept, so it lies
+    between the likeness and 1. The struct is null if a fingerprint is, or if they differ too much
+    to be peeled; ``compare_texts`` settles those cases.
     """
 
     @F.arrow_udf(DIFFERENCE_TYPE)
@@ -81,7 +97,7 @@ def compare_texts(old: Column | str, new: Column | str, cells: int = CELLS) -> C
 
     @F.arrow_udf(DIFFERENCE_TYPE)
     def compare(olds: pa.Array, news: pa.Array) -> pa.Array:
-        pairs = ((_Digests.of(olds[rows]), _Digests.of(news[rows])) for rows in slice_bounds(olds))
+        pairs = ((_Entries.of(olds[rows]), _Entries.of(news[rows])) for rows in slice_bounds(olds))
         return pa.concat_arrays([_reconcile(*pair, cells) for pair in pairs])
 
     return compare(old, new)
@@ -89,34 +105,63 @@ def compare_texts(old: Column | str, new: Column | str, cells: int = CELLS) -> C
 
 def paragraph_digests(text: bytes) -> list[int]:
     """The unsigned digest of each paragraph of a UTF-8 text; a repeat gets one of its own."""
+    return _digests(_paragraphs(text))
+
+
+def _paragraphs(text: bytes) -> list[bytes]:
+    return list(filter(None, map(bytes.strip, text.split(b"\n"))))
+
+
+def _digests(paragraphs: list[bytes]) -> list[int]:
     seen = collections.defaultdict(int)
     digests = []
-    for paragraph in filter(None, map(bytes.strip, text.split(b"\n"))):
+    for paragraph in paragraphs:
         digests.append(xxhash.xxh3_64_intdigest(paragraph, seen[paragraph]))
         seen[paragraph] += 1
     return digests
 
 
+def _marks(paragraphs: list[bytes]) -> np.ndarray:
+    """A row of marks per paragraph. A run's hash picks a slot, and each slot keeps the smallest."""
+    data = b"".join(paragraphs)
+    lengths = np.fromiter(map(len, paragraphs), np.int64)
+    owners = np.repeat(np.arange(len(paragraphs), dtype=np.int32), lengths)
+    unset = np.iinfo(np.uint64).max
+    smallest = np.full(len(paragraphs) * MARKS, unset, np.uint64)
+    runs = len(data) - RUN_BYTES + 1
+    for first in range(0, runs, RUNS_AT_ONCE):
+        count = min(RUNS_AT_ONCE, runs - first)
+        head, tail = (np.ndarray(count, "<u8", data, first + n, 1) for n in (0, RUN_BYTES - 8))
+        hashes = (head * _MULTIPLIER >> np.uint64(8) ^ tail) * _MULTIPLIER
+        own = owners[first:][:count]
+        hashes[own != owners[first + RUN_BYTES - 1 :][:count]] = unset
+        slots = (hashes >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+        np.minimum.at(smallest, own * np.int64(MARKS) + slots, hashes)
+    marks = np.where(smallest == unset, NO_MARK, scramble(smallest))
+    return marks.astype("<u2").reshape(-1, MARKS)
+
+
 @dataclass(frozen=True)
-class _Digests:
-    """The paragraph digests of several texts end to end, and how many each text has."""
+class _Entries:
+    """What the paragraphs of several texts add to their cells, and how many each text has."""
 
-    values: np.ndarray
+    fields: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "_Digests":
-        lists = [paragraph_digests(text or b"") for text in texts.cast(pa.binary()).to_pylist()]
-        values = np.array([digest for digests in lists for digest in digests], np.uint64)
-        return cls(values, np.array([len(digests) for digests in lists]))
+    def of(cls, texts: pa.Array) -> "_Entries":
+        lists = [_paragraphs(text or b"") for text in texts.cast(pa.binary()).to_pylist()]
+        digests = np.array([digest for own in lists for digest in _digests(own)], np.uint64)
+        values = _marks([paragraph for own in lists for paragraph in own]).view("<u8")
+        fields = np.column_stack([np.ones_like(digests), digests, scramble(digests), values])
+        return cls(fields, np.array([len(own) for own in lists]))
 
-    def where(self, chosen: np.ndarray) -> "_Digests":
-        return _Digests(self.values[np.repeat(chosen, self.counts)], self.counts[chosen])
+    def where(self, chosen: np.ndarray) -> "_Entries":
+        return _Entries(self.fields[np.repeat(chosen, self.counts)], self.counts[chosen])
 
     def tables(self, cells: int) -> np.ndarray:
         tables = np.zeros((len(self.counts), cells, len(FIELDS)), np.uint64)
-        rows = np.repeat(np.arange(len(tables)), self.counts)
-        _add(tables, rows, self.values, np.ones_like(self.values))
+        _add(tables, np.repeat(np.arange(len(tables)), self.counts), self.fields)
         return tables
 
 
@@ -125,16 +170,16 @@ def _check_cells(cells: int) -> None:
         raise ValueError(f"the number of cells must be a positive multiple of {PARTS}")
 
 
-def _add(tables: np.ndarray, rows: np.ndarray, digests: np.ndarray, signs: np.ndarray) -> None:
-    """Add each digest to the table of its row, or take it out if its sign is -1."""
+def _add(tables: np.ndarray, rows: np.ndarray, entries: np.ndarray) -> None:
+    """Add each entry to the table of its row. A negated entry takes its paragraph out."""
     width = tables.shape[1] // PARTS
-    entries = np.column_stack([signs, signs * digests, signs * scramble(digests)])
+    digests = entries[:, COUNT] * entries[:, DIGEST]
     for part in range(PARTS):
         cells = scramble(digests ^ np.uint64(part + 1)) % np.uint64(width) + np.uint64(part * width)
         np.add.at(tables, (rows, cells), entries)
 
 
-def _reconcile(old: _Digests, new: _Digests, cells: int) -> pa.StructArray:
+def _reconcile(old: _Entries, new: _Entries, cells: int) -> pa.StructArray:
     differences, is_peeled = _subtract_and_peel(old.tables(cells), new.tables(cells))
     if is_peeled.all():
         return differences
@@ -148,34 +193,54 @@ def _subtract_and_peel(old: np.ndarray, new: np.ndarray) -> tuple[pa.StructArray
     """The difference of each pair of tables, and whether peeling recovered all of it."""
     pairs, cells, _ = old.shape
     rest = old - new
-    rows, digests, signs = _peel(rest)
-    removed, added = (_lists(rows[side], digests[side], pairs) for side in (signs > 0, signs < 0))
+    rows, entries = _peel(rest)
+    is_removed = entries[:, COUNT] == 1
+    entries = entries * entries[:, [COUNT]]
+    digests = entries[:, DIGEST].view(np.int64)
+    removed, added = (_lists(rows[own], digests[own], pairs) for own in (is_removed, ~is_removed))
+    n_removed, n_added = (own.value_lengths().to_numpy().astype(float) for own in (removed, added))
     paragraphs = old[:, :, COUNT].sum(axis=1) / PARTS
-    shared = paragraphs - removed.value_lengths().to_numpy()
-    either = paragraphs + added.value_lengths().to_numpy()
-    likeness = np.divide(shared, either, out=np.ones(pairs), where=either > 0)
+    shared, either = paragraphs - n_removed, paragraphs + n_added
+    by_chance = n_removed * n_added / 2**MARK_BITS
+    kept = np.maximum(_common_marks(rows, entries, is_removed, pairs) / MARKS - by_chance, 0)
+    likeness, resemblance = (
+        np.divide(shared + part, either - part, out=np.ones(pairs), where=either > 0)
+        for part in (0, kept)
+    )
     differences = pa.StructArray.from_arrays(
-        [removed, added, pa.array(likeness), pa.array(np.full(pairs, cells, np.int32))],
-        ["removed", "added", "likeness", "cells"],
+        [removed, added, likeness, resemblance, np.full(pairs, cells, np.int32)],
+        ["removed", "added", "likeness", "resemblance", "cells"],
     )
     return differences, ~rest.any(axis=(1, 2))
 
 
-def _peel(tables: np.ndarray) -> np.ndarray:
-    """Empty the tables as far as possible; returns the row, digest and sign of what came out."""
+def _peel(tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Empty the tables as far as possible; returns the row and signed entry of what came out."""
     found = []
-    while not found or found[-1].size:
+    while not found or found[-1][0].size:
         rows, cells = np.nonzero(np.abs(tables[:, :, COUNT].view(np.int64)) == 1)
-        signs, sums, checks = tables[rows, cells].T
-        digests = signs * sums
-        lone = np.flatnonzero(signs * checks == scramble(digests))
+        entries = tables[rows, cells]
+        digests = entries[:, COUNT] * entries[:, DIGEST]
+        lone = np.flatnonzero(entries[:, COUNT] * entries[:, CHECK] == scramble(digests))
         # A digest that is alone in several of its cells must still be taken out only once.
         lone = lone[np.lexsort((digests[lone], rows[lone]))]
         lone = lone[run_starts(rows[lone], digests[lone])]
-        rows, digests, signs = rows[lone], digests[lone], signs[lone]
-        _add(tables, rows, digests, -signs)
-        found.append(np.stack([rows, digests.view(np.int64), signs.view(np.int64)]))
-    return np.concatenate(found, axis=1)
+        _add(tables, rows[lone], -entries[lone])
+        found.append((rows[lone], entries[lone]))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def _common_marks(
+    rows: np.ndarray, entries: np.ndarray, is_removed: np.ndarray, pairs: int
+) -> np.ndarray:
+    """How many marks each row's removed paragraphs share with its added ones, each used once."""
+    marks = np.ascontiguousarray(entries[:, VALUE], "<u8").view("<u2")
+    owners, slots = np.nonzero(marks != NO_MARK)
+    keys = (rows[owners] << SLOT_BITS | slots) << MARK_BITS | marks[owners, slots]
+    distinct, places, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    removed = np.bincount(places, is_removed[owners], len(distinct))
+    common = np.minimum(removed, counts - removed)
+    return np.bincount(distinct >> (SLOT_BITS + MARK_BITS), common, pairs)
 
 
 def _lists(rows: np.ndarray, values: np.ndarray, count: int) -> pa.ListArray:

@@ -1,4 +1,5 @@
 import itertools
+import random
 from collections import Counter
 
 import pytest
@@ -11,7 +12,7 @@ from reelrank.llm.fingerprints import (
     paragraph_digests,
 )
 from reelrank.sources.tables import constant_table
-from tests.llm.support import ODD_TEXTS, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, random_words, with_clashing_columns
 
 
 def versions(spark, pairs):
@@ -32,6 +33,7 @@ def test_differences_equal_those_of_the_paragraphs_themselves(spark):
         assert sorted(digest % 2**64 for digest in found.added) == sorted(after - before)
         x, y = (Counter(filter(None, map(bytes.strip, text.split(b"\n")))) for text in encoded)
         assert found.likeness == pytest.approx((x & y).total() / (x | y).total() if x | y else 1)
+        assert found.likeness <= found.resemblance <= 1
 
 
 def test_stored_fingerprints_resolve_a_small_edit_and_admit_defeat_at_a_large_one(spark):
@@ -41,7 +43,23 @@ def test_stored_fingerprints_resolve_a_small_edit_and_admit_defeat_at_a_large_on
     small, large, same = pairs.select(stored, compare_texts("old", "new")).collect()
     assert small[0] == small[1] and (len(small[0].removed), len(small[0].added)) == (2, 1)
     assert large[0] is None and len(large[1].removed) == 100 and large[1].cells > CELLS
-    assert same[0] == ([], [], 1.0, CELLS)
+    assert same[0] == ([], [], 1.0, 1.0, CELLS)
+
+
+def test_resemblance_follows_the_wording_that_an_edited_paragraph_kept(spark):
+    rng = random.Random(2)
+    means = []
+    for kept in (0, 100, 150, 190):
+        olds = [random_words(rng, 200) for _ in range(200)]
+        news = [old[:kept] + random_words(rng, 200 - kept) for old in olds]
+        pairs = versions(spark, zip(map(" ".join, olds), map(" ".join, news)))
+        stored = compare_fingerprints(fingerprint("old"), fingerprint("new"))
+        found = [row[0] for row in pairs.select(compare_texts("old", "new")).collect()]
+        assert all(row[0] in (own, None) for row, own in zip(pairs.select(stored).collect(), found))
+        assert {(len(own.removed), len(own.added), own.likeness) for own in found} == {(1, 1, 0)}
+        assert kept < 150 or sum(own.resemblance > 0 for own in found) >= 198
+        means.append(sum(2 * own.resemblance / (1 + own.resemblance) for own in found) / 200)
+    assert means == pytest.approx([0, 100 / 300, 150 / 250, 190 / 210], abs=0.05)
 
 
 def test_a_missing_fingerprint_gives_null_and_no_rows_give_none(spark):

@@ -2,7 +2,8 @@
 
 Groups are cut into blocks of bounded size, and a task sees at most two blocks at a time: a tile.
 It tests only members that are not yet known to be connected, and returns fewer links than it has
-members. So a group of a million copies costs about a million tests.
+members. So a group of a million copies costs about a million tests. Where many members remain
+unconnected, a screen names the loners among them, which need not be tested against each other.
 """
 
 import functools
@@ -23,14 +24,25 @@ BLOCK_BYTES = 8 * 2**20
 # A member counts as this large at least, which also bounds the number of tests in a tile.
 MIN_MEMBER_BYTES = 4096
 
+# With more blocks than this outside its main component, screening a group is cheaper than testing.
+CROWDED_BLOCKS = 8
+
+# Strays meet all members of their group, the other two tiers only those of another tier.
+STRAY, MAIN, LONER = TIERS = range(3)
+
 # Takes a row's number and those of other rows in its tile, and returns the ones that it matches.
 Test = Callable[[int, np.ndarray], np.ndarray]
 
+# Takes ids and returns some of which no two have a link that matters. Its column is_isolated marks
+# those that have none with any of the given ids.
+Screen = Callable[[DataFrame], DataFrame]
+
 
 def components_within_groups(
     members: DataFrame,
     details: DataFrame,
     prepare_test: Callable[[pa.RecordBatch], Test],
+    screen: Screen,
     known_links: DataFrame | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
@@ -41,7 +53,7 @@ def components_within_groups(
 
     First each block is linked on its own, with the group's smallest id in every block to tie them
     together. Whatever then lies outside a large group's main component is tested against the
-    whole group, so no link is lost.
+    whole group, except for the pairs that ``screen`` rules out, so no link is lost.
     """
     members = members.withColumn("bytes", F.greatest("bytes", F.lit(MIN_MEMBER_BYTES)))
     blocks = F.ceil(F.sum("bytes") / block_bytes).alias("blocks")
@@ -56,8 +68,8 @@ def components_within_groups(
         return components
 
     large = with_component(members.where(F.col("blocks") > 1), components)
-    tiles = _block_pairs(materialize(large, "large-groups"), block_bytes)
-    links = materialize(_links(tiles, details, prepare_test), "links")
+    tiered = _with_tier(materialize(large, "large-groups"), screen, block_bytes)
+    links = materialize(_links(_block_pairs(tiered, block_bytes), details, prepare_test), "links")
     if links.isEmpty():
         return components
     return connected_components(links.unionByName(components.toDF("id", "other")))
@@ -79,20 +91,44 @@ def _single_blocks(members: DataFrame) -> DataFrame:
     return placed.withColumns({"left": F.col("block"), "right": F.col("block")})
 
 
-def _block_pairs(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles that pair each block of strays, which come first, with every block of their group."""
+def _with_tier(members: DataFrame, screen: Screen, block_bytes: int) -> DataFrame:
+    """Add each member's tier, and leave out those that are known to be isolated."""
     parts = members.groupBy("group", "component").agg(F.sum("bytes").alias("bytes"))
-    layouts = parts.groupBy("group").agg(
+    groups = parts.groupBy("group").agg(
         F.max(F.struct("bytes", "component")).component.alias("main"),
-        F.ceil(F.max("bytes") / block_bytes).alias("main_blocks"),
-        F.ceil((F.sum("bytes") - F.max("bytes")) / block_bytes).alias("stray_blocks"),
+        (F.sum("bytes") - F.max("bytes") > CROWDED_BLOCKS * block_bytes).alias("is_crowded"),
     )
-    strays, mains = F.col("stray_blocks"), F.col("main_blocks")
-    is_main = F.col("component") == F.col("main")
-    block = F.when(is_main, strays + _block_of_id(mains)).otherwise(_block_of_id(strays))
-    partner = F.explode(_first_numbers(F.when(is_main, strays).otherwise(strays + mains)))
-    placed = join_skewed(members, layouts.where(strays > 0), "group").select(
-        "group", "id", "component", block.alias("block"), partner.alias("partner")
+    groups = stored_lookup(groups, "mains")
+    members = join_skewed(members, groups, "group")
+    tier = F.when(F.col("component") == F.col("main"), MAIN).otherwise(STRAY)
+    if groups.where("is_crowded").isEmpty():
+        return members.withColumn("tier", tier)
+
+    loners = stored_lookup(screen(members.where("is_crowded").select("id").distinct()), "loners")
+    is_isolated = F.col("is_isolated")
+    # An isolated id may still have a link in a group whose other members were not screened.
+    is_settled = F.col("is_crowded") & is_isolated.eqNullSafe(True)
+    screened = join_skewed(members, loners, "id", "left").where(~is_settled)
+    return screened.withColumn("tier", F.when(is_isolated.isNull(), tier).otherwise(LONER))
+
+
+def _block_pairs(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Tiles that pair the blocks which must meet. A group's blocks are numbered tier by tier."""
+    tier, layout, step = F.col("tier"), F.col("layout"), F.col("step")
+    sizes = (F.sum(F.when(tier == own, F.col("bytes")).otherwise(0)) for own in TIERS)
+    per_tier = F.array(*(F.ceil(size / block_bytes) for size in sizes))
+    layouts = members.groupBy("group").agg(per_tier.alias("layout"))
+
+    first = sum(F.when(tier > own, layout[own]).otherwise(0) for own in TIERS)
+    skipped = F.when(tier == STRAY, 0).otherwise(layout[tier])
+    partners = sum(layout[own] for own in TIERS) - skipped
+    block = first + _block_of_id(layout[tier])
+    partner = step + F.when(step >= first, skipped).otherwise(0)
+    placed = (
+        join_skewed(members, layouts, "group")
+        .where(partners > 0)
+        .withColumn("step", F.explode(_first_numbers(partners)))
+        .select("group", "id", "component", block.alias("block"), partner.alias("partner"))
     )
     ends = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
     return placed.withColumns(ends).drop("partner")

@@ -6,7 +6,9 @@
 3. Only the candidates' texts are fetched again. Within a cluster, what the estimate lets through
    is verified on the full shingle sets.
 
-Pairs never become rows, so large groups of copies cost no more per document than small ones.
+Pairs never become rows, so large groups of copies cost no more per document than small ones. Nor
+do crowds of texts that merely share a template: the shingles that each has to itself prove that
+they are not linked, without a test of every two.
 """
 
 import functools
@@ -15,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrow import from_matrix
@@ -75,10 +77,12 @@ def near_duplicate_groups(
         "digest",
     ).where(F.col("id") != F.col("other"))
 
+    screen = functools.partial(_loners, texts=texts, sketches=sketches, similarity=similarity)
     clusters = components_within_groups(
         _band_mates(distinct),
         distinct.select("id", "size", "registers"),
         functools.partial(_estimate_test, similarity=similarity),
+        screen,
         block_bytes=block_bytes,
     )
     candidates = clusters.select(
@@ -91,6 +95,7 @@ def near_duplicate_groups(
         sets.select("group", "id", (F.col("size") * 8).alias("bytes")),
         sets.select("id", "size", "registers", "shingles"),
         functools.partial(_exact_test, similarity=similarity),
+        screen,
         copies.select("id", "other"),
         block_bytes,
     )
@@ -175,6 +180,36 @@ def _band_mates(distinct: DataFrame) -> DataFrame:
     return materialize(members, "buckets").withColumn("bytes", F.lit(2 * hyperminhash.BUCKETS))
 
 
+def _loners(
+    ids: DataFrame, texts: DataFrame, sketches: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Those of ``ids`` that share too few shingles with the rest to link with a set as large.
+
+    One of any two sets is no larger than the other, so no two loners are linked. is_isolated marks
+    those that cannot link with a smaller set either. An id with several sets is never a loner.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            shingles, sizes = hyperminhash.shingle_sets(batch["text"], similarity.shingle_words)
+            owners = np.repeat(batch["id"].to_numpy(), sizes)
+            yield pa.record_batch({"id": owners, "shingle": shingles.view(np.int64)})
+
+    def is_single(value: Column) -> Column:
+        return (F.min(value) == F.max(value)).alias("is_single")
+
+    ids = stored_lookup(ids, "crowd")
+    held = join_skewed(texts, ids, "id").mapInArrow(listed, "id long, shingle long")
+    holders = held.groupBy("shingle").agg(F.min("id").alias("id"), is_single(F.col("id")))
+    unshared = holders.where("is_single").groupBy("id").count()
+    sets = join_skewed(sketches, unshared, "id").groupBy("id", "count")
+    sets = sets.agg(F.max("size").alias("size"), is_single(F.xxhash64("digest")))
+    size, threshold = F.col("size"), similarity.threshold
+    shared = size - F.col("count")
+    loners = sets.where("is_single").where(F.try_divide(shared, 2 * size - shared) < threshold)
+    return loners.select("id", (shared / size < threshold).alias("is_isolated"))
+
+
 def _estimate_test(tile: pa.RecordBatch, similarity: Similarity) -> Test:
     """Passes the sets whose size and sketch leave the threshold within reach."""
     registers, sizes = unpack_rows(tile["registers"], np.uint16), tile["size"].to_numpy()

@@ -1,18 +1,28 @@
 """Movies that are liked by the same people."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.arrow import flatten, run_bounds, whole_groups
 from reelrank.functions.numbers import highest_first, is_liked
-from reelrank.operators.ranking import top_k_per_group
-from reelrank.operators.skew import join_skewed, stored_lookup, wide_partitions
-from reelrank.settings import SHORT_LIST
+from reelrank.operators.ranking import number_rows, top_k_per_group
+from reelrank.operators.skew import join_skewed, stored_lookup, tasks_for
+from reelrank.settings import SCORE_DECIMALS, SHORT_LIST
 from reelrank.sources.scratch import materialize
 
 MIN_SHARED_FANS = 2
 
 # A user's movies are paired in blocks of about this many, so any user is spread over tasks.
-BLOCK_MOVIES = 256
+BLOCK_MOVIES = 2048
+
+# A task counts about this many pairs. A movie with more is shared out by neighbour.
+TASK_PAIRS = 16_000_000
+
+_COUNTS_SCHEMA = "number int, neighbour int, shared_fans long, cosine double"
 
 
 def co_liked(
@@ -20,55 +30,115 @@ def co_liked(
 ) -> DataFrame:
     """Each movie's ``k`` neighbours with two ``shared_fans`` or more, by the cosine of their fans.
 
+    Pairs never become rows. A movie is sent its fans' movies as arrays of 32-bit numbers, and only
+    its best neighbours leave the task that counts them.
+
     Pairing a user's movies costs the square of their number, and a shared account likes most of
-    the catalogue. But one shared fan makes no neighbours. So each movie's busiest fan is left out
-    of the pairing, and only looked up for the pairs that others have made. The result is exact.
+    the catalogue. But one shared fan makes no neighbours. So such an account does not pair the
+    movies whose busiest fan it is, and is added to the pairs that others make. The result is exact.
     """
     fans = materialize(ratings.where(is_liked()).select("user_id", "movie_id").distinct(), "fans")
     users = stored_lookup(fans.groupBy("user_id").agg(F.count("*").alias("likes")), "likes")
     fans = join_skewed(fans, users, "user_id")
-    movies = fans.groupBy("movie_id").agg(
-        F.count("*").alias("fans"), F.max(F.struct("likes", "user_id")).alias("busiest")
+    movies = _numbered_movies(fans, block_movies)
+    # There are fewer different counts of fans than the root of twice the likes.
+    levels = movies.groupBy("fans").agg(
+        F.min("number").alias("first"), F.sum("pairs").alias("pairs")
     )
-    movies = stored_lookup(movies, "fan-counts")
-    others = join_skewed(fans, movies, "movie_id").where("user_id <> busiest.user_id")
-
-    pairs = _count_pairs(others, block_movies)
-    for side in "ab":
-        pairs = join_skewed(pairs, movies.toDF(side, f"fans_{side}", f"busiest_{side}"), side)
-    # The less busy of the two busiest fans is the only shared one who may not have been counted.
-    doubtful = {
-        "user_id": F.least("busiest_a", "busiest_b")["user_id"],
-        "movie_id": F.expr("if(busiest_a < busiest_b, b, a)"),
-    }
-    found = fans.select("user_id", "movie_id", F.lit(1).alias("found"))
-    shared = F.col("count") + F.coalesce("found", F.lit(0))
-    neighbours = (
-        pairs.withColumns(doubtful)
-        .join(stored_lookup(found, "fans"), list(doubtful), "left")
-        .where(shared >= MIN_SHARED_FANS)
-        .select(
-            F.expr("stack(2, a, b, b, a) AS (movie_id, neighbour_id)"),
-            shared.alias("shared_fans"),
-            (shared / F.sqrt(F.col("fans_a").cast("double") * F.col("fans_b"))).alias("cosine"),
-        )
+    levels = levels.toArrow().sort_by("fans")
+    tasks = tasks_for(ratings, sum(levels["pairs"].to_pylist()), TASK_PAIRS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_contenders(rows, levels, k) for rows in whole_groups(batches, "number"))
+
+    found = (
+        _fellow_movies(join_skewed(fans, movies, "movie_id"), block_movies, tasks)
+        .repartition(tasks, "number", "part")
+        .sortWithinPartitions("number")
+        .mapInArrow(count, _COUNTS_SCHEMA)
     )
+    for number, name in (("neighbour", "neighbour_id"), ("number", "movie_id")):
+        found = join_skewed(found, movies.select("number", "movie_id").toDF(number, name), number)
+    neighbours = found.select("movie_id", "neighbour_id", "shared_fans", "cosine")
     return top_k_per_group(neighbours, ["movie_id"], [highest_first("cosine"), "neighbour_id"], k)
 
 
-def _count_pairs(fans: DataFrame, block_movies: int) -> DataFrame:
-    """For movies ``a < b``, the ``count`` of users who are listed with both."""
+def _numbered_movies(fans: DataFrame, block_movies: int) -> DataFrame:
+    """The movies with enough ``fans`` for a neighbour, numbered by that count and then by id.
+
+    ``account`` is the busiest fan, if they like more than a block of movies.
+    """
+    account = F.max(F.when(F.col("likes") > block_movies, F.struct("likes", "user_id")))["user_id"]
+    pairs = F.sum("likes") - F.max("likes") + F.least(F.max("likes"), F.lit(block_movies))
+    movies = (
+        fans.groupBy("movie_id")
+        .agg(F.count("*").alias("fans"), pairs.alias("pairs"), account.alias("account"))
+        .where(F.col("fans") >= MIN_SHARED_FANS)
+    )
+    numbered = number_rows(movies, ["fans", "movie_id"], "number")
+    return stored_lookup(numbered.withColumn("number", F.col("number").cast("int")), "fan-counts")
+
+
+def _fellow_movies(fans: DataFrame, block_movies: int, tasks: int) -> DataFrame:
+    """Per movie ``number``, fan and block: the ``others`` that this fan likes.
+
+    ``same_account`` tells whether those have the movie's account, who has not paired them.
+    """
     block = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("likes") / block_movies)).alias("block")
-    blocks = fans.groupBy("user_id", block).agg(F.collect_list("movie_id").alias("movies"))
-    blocks = materialize(blocks, "liked-blocks")
-    partners = blocks.toDF("user_id", "other_block", "other_movies")
+    parts = F.ceil(F.col("pairs") / TASK_PAIRS).cast("int").alias("parts")
+    blocks = fans.groupBy("user_id", "account", block).agg(
+        F.collect_list(F.struct("number", parts)).alias("movies")
+    )
+    blocks = materialize(blocks, "liked-blocks").withColumn("is_own", F.expr("account <=> user_id"))
+    partners = blocks.selectExpr(
+        "user_id", "is_own", "account AS other_account", "block AS other", "movies.number AS others"
+    )
+    meets_own = F.when(F.col("is_own"), F.lit([False])).otherwise(F.lit([False, True]))
+    in_part = F.filter("others", lambda other: other % F.col("parts") == F.col("part"))
     return (
-        blocks.withColumn("other_block", F.explode(F.sequence(F.lit(0), "block")))
-        .join(partners.hint("merge"), ["user_id", "other_block"])
-        .repartition(wide_partitions(fans), "user_id", "block", "other_block")
-        .withColumn("one", F.explode("movies"))
-        .withColumn("other", F.explode("other_movies"))
-        .where("block <> other_block OR one < other")
-        .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
-        .count()
+        blocks.withColumn("is_own", F.explode(meets_own))
+        .select("user_id", "is_own", "account", "block", "movies.number", "movies.parts")
+        .join(partners.hint("merge"), ["user_id", "is_own"])
+        .repartition(tasks, "user_id", "block", "other")
+        .selectExpr("inline(arrays_zip(number, parts))", "others", "account", "other_account")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select(
+            "number",
+            "part",
+            F.when(F.col("parts") == 1, F.col("others")).otherwise(in_part).alias("others"),
+            F.expr("(account = other_account) IS TRUE").alias("same_account"),
+        )
+    )
+
+
+def _contenders(rows: pa.Table, levels: pa.Table, k: int) -> pa.RecordBatch:
+    """Inside a task: count the pairs of some movies, and keep those that may be among the best."""
+    others, owners = flatten(rows["others"])
+    same_account = rows["same_account"].to_numpy()
+    heads = rows["number"].to_numpy().astype(np.int64) << 32 | same_account
+    pairs = heads[owners] | others.astype(np.int64) << 1
+    pairs.sort()
+    bounds = run_bounds(pairs)
+    pairs = pairs[bounds[:-1]]
+    shared = np.diff(bounds) + (pairs & 1)
+    movies, others = pairs >> 32, (pairs & 0xFFFFFFFF) >> 1
+    linked = (shared >= MIN_SHARED_FANS) & (movies != others)
+    movies, others, shared = movies[linked], others[linked], shared[linked]
+
+    firsts, counts = levels["first"].to_numpy(), levels["fans"].to_numpy().astype(np.float64)
+    fans, other_fans = (counts[firsts.searchsorted(side, "right") - 1] for side in (movies, others))
+    cosines = shared / np.sqrt(fans * other_fans)
+    steps = np.floor(cosines * 10.0**SCORE_DECIMALS + 0.5).astype(np.int64)
+    order = (movies << 32) - steps
+    bounds = run_bounds(movies)
+    last_listed = np.sort(order)[np.minimum(bounds[:-1] + k, bounds[1:]) - 1]
+    kept = np.flatnonzero(order <= np.repeat(last_listed, np.diff(bounds)))
+
+    # Among ties, numbers follow the ids only where the counts of fans are equal.
+    kept = kept[np.argsort(order[kept], kind="stable")]
+    bounds = run_bounds(order[kept], other_fans[kept])
+    kept = kept[np.arange(len(kept)) - np.repeat(bounds[:-1], np.diff(bounds)) < k]
+    numbers = [side[kept].astype(np.int32) for side in (movies, others)]
+    return pa.record_batch(
+        [*numbers, shared[kept], cosines[kept]], ["number", "neighbour", "shared_fans", "cosine"]
     )

@@ -1,7 +1,7 @@
 """Building input folders, and comparing results with DuckDB."""
 
 import contextlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import duckdb
@@ -111,3 +111,16 @@ def executed_plan(result: DataFrame) -> str:
     """Run a query, and return the plan that adaptive execution settled on."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run ``action``, and return how many bytes its tasks wrote to shuffles."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before

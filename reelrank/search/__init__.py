@@ -1,7 +1,8 @@
 """Top-k search between two tables of vectors.
 
 Spark cuts the work into tiles of bounded size (``tiles``). Inside a tile the scores are one matrix
-product (``measures``), and only each query's best matches ever leave it (``selection``). The
-indexes differ in which tiles a query visits: all that can matter (``exact``), the nearby ones
-(``clustered``), or those of its hash buckets (``projections``).
+product (``measures``), and only each query's best matches ever leave the task (``selection`` for
+broadcast items, ``shortlists`` for more). The indexes differ in which tiles a query visits: all
+that can matter (``exact``), the nearby ones (``clustered``), or those of its hash buckets
+(``projections``).
 """

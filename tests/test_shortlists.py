@@ -58,3 +58,15 @@ def test_shortlists_keep_what_a_full_sort_would(seed, count, measure, wanted):
 
 def test_clustered_search_shuffles_no_list_per_cluster(spark):
     assert search_bytes(spark, lambda exact: ClusteredIndex(exact, 30)) < 2 * LIST_BYTES
+
+
+def test_a_task_serves_a_bounded_number_of_queries(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TASK_PLACES", 10_000)
+    points = whole_numbers(np.random.default_rng(1), QUERIES)
+    index = ExactIndex(frame(spark, "item_id", points), NegativeDistance, 4000)
+    lists = index.search(frame(spark, "query_id", points), Wanted(K), pair_frame(spark, [(0, 0)]))
+    assert max(count for _, count in tuples(lists.groupBy(F.spark_partition_id()).count())) < 50
+
+
+def test_exact_search_shuffles_no_list_per_shard(spark):
+    assert search_bytes(spark, lambda exact: exact) < LIST_BYTES

@@ -1,6 +1,16 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 from pyspark.sql import functions as F
 
-from reelrank.operators.lists import TASK_LISTS, by_user
+from reelrank.operators.lists import TASK_LISTS, by_user, store_lists
+
+
+def test_a_stored_list_takes_less_than_half_of_its_ids(spark):
+    movies = "transform(sequence(1, 1000), n -> pmod(xxhash64(id, n), 1000000)) AS movie_ids"
+    stored = store_lists(spark.range(200).selectExpr("id AS user_id", movies))
+    size = sum(Path(urlparse(file).path).stat().st_size for file in stored.inputFiles())
+    assert size < 3.5 * 200 * 1000
 
 
 def test_more_lists_get_more_tasks(spark):

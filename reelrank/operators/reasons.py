@@ -1,33 +1,69 @@
 """Telling users why a movie is recommended to them."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.numbers import in_steps, is_liked
-from reelrank.functions.vectors import dot
+from reelrank.functions.arrow import flatten, to_rows
+from reelrank.functions.numbers import in_steps, is_liked, total
 from reelrank.operators.profiles import MovieProfiles
-from reelrank.operators.skew import join_skewed, wide_partitions
+from reelrank.operators.skew import join_skewed, stored_lookup, tasks_for
+from reelrank.operators.sweeps import Chunks, pick_vectors, sweep
 from reelrank.settings import SCORE_DECIMALS
+from reelrank.sources.scratch import materialize
+
+# A user's liked movies are judged in blocks of about this many, so any user is spread over tasks.
+BLOCK_MOVIES = 4096
+
+# About the most movie vectors that one task holds.
+TASK_BYTES = 128 * 2**20
+
+_COLUMNS = {"user_id": "long", "movie_id": "long", "because_movie_id": "long", "cosine": "double"}
 
 
 def closest_liked_movies(listed: DataFrame, train: DataFrame, movies: MovieProfiles) -> DataFrame:
     """Add to short lists the liked ``because_movie_id`` nearest in content, and its ``cosine``.
 
     ``listed`` holds ``user_id`` and ``movie_id``. Ties go to the lowest id, and both columns are
-    null if the movie has no vector or the user likes none that has one. Only ids are shuffled, by
-    user and liked movie, and the best is picked before the next shuffle, so a user of any size is
-    spread over tasks.
+    null if the movie has no vector or the user likes none that has one. Only ids are shuffled:
+    a task picks the vectors that its users need from the stored ones.
     """
     pair = ["user_id", "movie_id"]
-    liked = train.where(is_liked()).selectExpr("user_id", "movie_id AS because_movie_id").distinct()
-    options = join_skewed(liked, listed.select(*pair), "user_id").repartition(
-        wide_partitions(train), "user_id", "because_movie_id"
-    )
-    options = join_skewed(options, movies.lookup, "movie_id")
-    liked_vectors = movies.lookup.toDF("because_movie_id", "liked_features")
-    scored = join_skewed(options, liked_vectors, "because_movie_id").withColumn(
-        "cosine", dot(F.col("features"), F.col("liked_features"))
+    liked = train.where(is_liked()).select(*pair)
+    sizes = liked.groupBy("user_id").agg(F.ceil(F.count("*") / BLOCK_MOVIES).alias("blocks"))
+    sizes = stored_lookup(sizes.join(listed, "user_id", "left_semi"), "liked-counts")
+    lists = listed.groupBy("user_id").agg(F.collect_set("movie_id").alias("listed"))
+    blocks = (
+        join_skewed(liked, sizes, "user_id")
+        .groupBy("user_id", F.pmod(F.xxhash64("movie_id"), F.col("blocks")).alias("block"))
+        .agg(F.sort_array(F.collect_set("movie_id")).alias("liked"))
     )
+    blocks = materialize(join_skewed(blocks, lists.hint("merge"), "user_id"), "liked-blocks")
+    (vectors,) = blocks.agg(total(F.size("liked") + F.size("listed"))).first()
+    tasks = tasks_for(blocks, vectors * movies.width * 8, TASK_BYTES)
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
+    scored = sweep(blocks.repartition(tasks, "user_id", "block"), movies.chunks(), _closest, schema)
     order = F.struct(-in_steps(F.col("cosine"), SCORE_DECIMALS), "because_movie_id", "cosine")
     best = scored.groupBy(*pair).agg(F.min(order).alias("best"))
     return listed.join(best.select(*pair, "best.because_movie_id", "best.cosine"), pair, "left")
+
+
+def _closest(blocks: pa.Table, movies: Chunks) -> Iterator[pa.RecordBatch]:
+    """Inside a task: for each block and ``listed`` movie, the closest of the ``liked`` ones."""
+    ids = np.union1d(flatten(blocks["listed"])[0], flatten(blocks["liked"])[0]).astype(np.int64)
+    vectors, found = pick_vectors(ids, movies), []
+    has_vector = ~np.isnan(vectors[:, 0])
+    sides = zip(to_rows(blocks["listed"]), to_rows(blocks["liked"]))
+    for user_id, own in zip(blocks["user_id"].to_pylist(), sides):
+        listed, liked = (places[has_vector[places]] for places in map(ids.searchsorted, own))
+        if len(listed) and len(liked):
+            cosines = vectors[listed] @ vectors[liked].T
+            best = np.floor(cosines * 10.0**SCORE_DECIMALS + 0.5).argmax(axis=1)
+            closest = cosines[np.arange(len(listed)), best]
+            found.append((np.full(len(listed), user_id), ids[listed], ids[liked[best]], closest))
+    if found:
+        yield pa.record_batch([np.concatenate(column) for column in zip(*found)], list(_COLUMNS))

@@ -1,15 +1,19 @@
 """Who the users are, and which genres they watch."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.control import first_that_applies
 from reelrank.functions.text import digits_to_number
 from reelrank.operators.popularity import combined_totals, once_per_genre, rating_totals
 from reelrank.operators.sketches import approx_distinct
+from reelrank.operators.skew import tasks_for, with_parts
 
 AGE_DIGITS = 9
 
+# A task totals about this many ratings per user and genre.
+TASK_RATINGS = 1_000_000
+
 BREAKDOWNS = {
     "gender": {"gender"},
     "age": {"age"},
@@ -52,15 +56,22 @@ def genre_taste(ratings: DataFrame, movies: DataFrame, raters: DataFrame) -> Dat
     """Ratings, distinct users and mean rating per gender, age band and genre.
 
     A user counts under each distinct description that they gave. Ratings are first reduced to
-    one row per user and genre, so counting users needs no ``DISTINCT``.
+    totals per user and genre, so counting users needs no ``DISTINCT``. That happens only after a
+    shuffle by user into tasks of bounded size; before it, nearly every rating is its own group.
     """
-    per_user = rating_totals(once_per_genre(ratings, movies), "user_id", "genre")
+    tasks = tasks_for(ratings, ratings.count(), TASK_RATINGS)
+    parts = with_parts(ratings, "user_id", "movie_id", tasks)
+    rows = once_per_genre(parts, movies.hint("shuffle_hash")).repartition(tasks, "user_id", "part")
+    is_first = F.row_number().over(Window.partitionBy("user_id", "genre").orderBy("part")) == 1
     descriptions = raters.select("user_id", "gender", "age").distinct()
     num_ratings, avg_rating = combined_totals()
     return (
-        per_user.join(descriptions, "user_id")
+        rating_totals(rows, "user_id", "part", "genre")
+        .repartition(tasks, "user_id")
+        .withColumn("is_first", is_first)
+        .join(descriptions, "user_id")
         .groupBy("gender", "age", "genre")
-        .agg(num_ratings, F.count("*").alias("users"), avg_rating)
+        .agg(num_ratings, F.count_if("is_first").alias("users"), avg_rating)
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelrank.sources.schemas import SCHEMAS
+from reelrank.sources.scratch import shared_folder
 from reelrank.sources.tables import table_path
 
 
@@ -124,3 +125,15 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     before = so_far()
     action()
     return so_far() - before
+
+
+def scratch_bytes(spark: SparkSession) -> int:
+    """The size of all scratch tables that exist now."""
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    return sum(file.stat().st_size for file in folder.rglob("part-*.parquet"))
+
+
+def disk_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run ``action``, and return how many bytes it shuffled or left in scratch tables."""
+    before = scratch_bytes(spark)
+    return shuffled_bytes(spark, action) + scratch_bytes(spark) - before

@@ -3,12 +3,16 @@
 import numpy as np
 import pytest
 
+from reelrank.operators.lists import entries_among
 from reelrank.search.base import Wanted
+from reelrank.search.clustered import ClusteredIndex
 from reelrank.search.exact import ExactIndex
 from reelrank.search.measures import NegativeDistance
-from tests.support import disk_bytes, session_settings
+from tests.support import disk_bytes, session_settings, tuples
 from tests.test_search import frame, pair_frame
 
+LONG_LISTS = "transform(sequence(1, 1000), n -> xxhash64(user_id, n)) AS movie_ids"
+
 
 @pytest.fixture(autouse=True)
 def large_table_joins(spark):
@@ -37,3 +41,21 @@ def test_few_queries_read_the_items_once_per_core(spark, points):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         lists = sharded_index(spark, points).search(queries, Wanted(10), excluded)
         assert lists.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_clustered_search_stores_its_items_once(spark, points):
+    exact, queries = sharded_index(spark, points), frame(spark, "query_id", points)
+    asked = queries, Wanted(10), pair_frame(spark, [(0, 0)])
+    size = disk_bytes(spark, lambda: ClusteredIndex(exact, 8).search(*asked).toArrow())
+    assert size < 5 * points.nbytes
+
+
+def test_long_lists_meet_their_pairs_without_reaching_the_disk(spark):
+    lists, found = spark.range(200).toDF("user_id").selectExpr("user_id", LONG_LISTS), []
+    listed = dict(tuples(lists))
+    rows = [(1, listed[1][999]), (1, listed[1][0]), (1, listed[1][0]), (7, listed[7][5])]
+    rows += [(2, listed[1][3]), (3, None), (500, listed[1][4])]
+    pairs = pair_frame(spark, rows).toDF("user_id", "movie_id")
+    size = disk_bytes(spark, lambda: found.extend(tuples(entries_among(lists, pairs))))
+    assert found == [(1, [listed[1][0], listed[1][999]]), (7, [listed[7][5]])]
+    assert size < 200 * 1000 / 4

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from reelrank.operators.lists import entries_among
+from reelrank.recommenders.base import Recommender
+from reelrank.recommenders.hybrid import HybridRecommender
 from reelrank.search.base import Wanted
 from reelrank.search.clustered import ClusteredIndex
 from reelrank.search.exact import ExactIndex
@@ -59,3 +61,23 @@ def test_long_lists_meet_their_pairs_without_reaching_the_disk(spark):
     size = disk_bytes(spark, lambda: found.extend(tuples(entries_among(lists, pairs))))
     assert found == [(1, [listed[1][0], listed[1][999]]), (7, [listed[7][5]])]
     assert size < 200 * 1000 / 4
+
+
+class ArbitraryRecommender(Recommender):
+    """Long lists of ids that do not compress."""
+
+    def _fit(self, train):
+        pass
+
+    def _recommend(self, users, k):
+        return users.selectExpr("user_id", LONG_LISTS)
+
+
+def test_members_lists_reach_the_disk_once_on_their_way_to_fusion(spark):
+    users, found = spark.range(200).toDF("user_id"), []
+    members = {name: ArbitraryRecommender() for name in "ab"}
+    model = HybridRecommender(members, timed=False).fit(users)
+    size = disk_bytes(spark, lambda: found.append(model.recommend(users, 10).toArrow()))
+    expected = [(user, ids[:10]) for user, ids in tuples(users.selectExpr("user_id", LONG_LISTS))]
+    assert tuples(found[0].select(["user_id", "movie_ids"])) == expected
+    assert size < 1.3 * 2 * 200 * 1000 * 8

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from reelrank.operators.lists import entries_among
+from reelrank.operators.profiles import MovieProfiles
 from reelrank.recommenders.base import Recommender
+from reelrank.recommenders.content import nearest_movies
 from reelrank.recommenders.hybrid import HybridRecommender
 from reelrank.search.base import Wanted
 from reelrank.search.clustered import ClusteredIndex
@@ -81,3 +83,11 @@ def test_members_lists_reach_the_disk_once_on_their_way_to_fusion(spark):
     expected = [(user, ids[:10]) for user, ids in tuples(users.selectExpr("user_id", LONG_LISTS))]
     assert tuples(found[0].select(["user_id", "movie_ids"])) == expected
     assert size < 1.3 * 2 * 200 * 1000 * 8
+
+
+def test_only_vectors_with_many_copies_are_shuffled_to_thin_them(spark, points):
+    points[:40], found = points[0], []
+    movies = MovieProfiles.of(frame(spark, "movie_id", points).toDF("movie_id", "features"))
+    size = disk_bytes(spark, lambda: found.extend(tuples(nearest_movies(movies, 3, recall=1))))
+    assert [row[1] for row in found if row[0] in (0, 39)] == [1, 2, 3, 0, 1, 2]
+    assert len(found) == 3 * len(points) and size < 1.5 * points.nbytes

@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
+from reelrank.operators.factorisation import AlsSettings
 from reelrank.operators.lists import entries_among
 from reelrank.operators.profiles import MovieProfiles
 from reelrank.recommenders.base import Recommender
+from reelrank.recommenders.collaborative import CollaborativeRecommender
 from reelrank.recommenders.content import nearest_movies
 from reelrank.recommenders.hybrid import HybridRecommender
 from reelrank.search.base import Wanted
@@ -91,3 +93,22 @@ def test_only_vectors_with_many_copies_are_shuffled_to_thin_them(spark, points):
     size = disk_bytes(spark, lambda: found.extend(tuples(nearest_movies(movies, 3, recall=1))))
     assert [row[1] for row in found if row[0] in (0, 39)] == [1, 2, 3, 0, 1, 2]
     assert len(found) == 3 * len(points) and size < 1.5 * points.nbytes
+
+
+def random_ratings(spark, count: int, users: int, movies: int):
+    return spark.range(count).selectExpr(
+        f"id % {users} AS user_id",
+        f"pmod(xxhash64(id), {movies}) AS movie_id",
+        "int(pmod(xxhash64(id, 1), 5) + 1) AS rating",
+    )
+
+
+def test_serving_new_users_does_not_shuffle_the_history_of_others(spark):
+    model = CollaborativeRecommender(AlsSettings(2, iterations=1))
+    model.fit(random_ratings(spark, 500, 20, 30))
+    history = random_ratings(spark, 100_000, 50_000, 30)
+    feed, earlier = (spark.createDataFrame([(-1, movie, 5)], history.schema) for movie in (3, 4))
+    folded, found = model.fold_in(feed, feed.union(earlier).union(history)), []
+    size = disk_bytes(spark, lambda: found.extend(tuples(folded.recommend(feed, 30))))
+    assert [(user, set(ids)) for user, ids, _ in found] == [(-1, set(range(30)) - {3, 4})]
+    assert size < 50_000

@@ -6,6 +6,7 @@ import pytest
 from reelrank.operators.factorisation import AlsSettings
 from reelrank.operators.lists import entries_among
 from reelrank.operators.profiles import MovieProfiles
+from reelrank.operators.rating_blocks import RatingBlocks
 from reelrank.recommenders.base import Recommender
 from reelrank.recommenders.collaborative import CollaborativeRecommender
 from reelrank.recommenders.content import nearest_movies
@@ -112,3 +113,12 @@ def test_serving_new_users_does_not_shuffle_the_history_of_others(spark):
     size = disk_bytes(spark, lambda: found.extend(tuples(folded.recommend(feed, 30))))
     assert [(user, set(ids)) for user, ids, _ in found] == [(-1, set(range(30)) - {3, 4})]
     assert size < 50_000
+
+
+def test_an_iteration_writes_less_than_its_bare_factors(spark):
+    ratings = random_ratings(spark, 60_000, 10_000, 10_000).toDF("id", "other", "rating")
+    side = RatingBlocks.of(ratings, 4, heavy_rows=1000)
+    fixed = side.starting_factors(15)
+    size = disk_bytes(spark, lambda: side.solve(fixed, 0.05, nonnegative=True))
+    side.blocks.unpersist()
+    assert size < 0.9 * 10_000 * 15 * 4

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from reelrank.operators.factorisation import AlsSettings
+from reelrank.operators.holdout import Holdout
 from reelrank.operators.lists import entries_among
 from reelrank.operators.profiles import MovieProfiles
 from reelrank.operators.rating_blocks import RatingBlocks
@@ -122,3 +123,8 @@ def test_an_iteration_writes_less_than_its_bare_factors(spark):
     size = disk_bytes(spark, lambda: side.solve(fixed, 0.05, nonnegative=True))
     side.blocks.unpersist()
     assert size < 0.9 * 10_000 * 15 * 4
+
+
+def test_a_stored_split_takes_a_few_bytes_per_rating(spark):
+    ratings = random_ratings(spark, 100_000, 100_000, 1_000_000)
+    assert disk_bytes(spark, Holdout.of_sides(ratings, ratings.limit(0)).stored) < 6 * 100_000

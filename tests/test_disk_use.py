@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from reelrank.operators import factorisation
 from reelrank.operators.factorisation import AlsSettings
 from reelrank.operators.holdout import Holdout
 from reelrank.operators.lists import entries_among
@@ -16,7 +17,8 @@ from reelrank.search.base import Wanted
 from reelrank.search.clustered import ClusteredIndex
 from reelrank.search.exact import ExactIndex
 from reelrank.search.measures import NegativeDistance
-from tests.support import disk_bytes, session_settings, tuples
+from reelrank.sources.scratch import discard, materialize
+from tests.support import disk_bytes, scratch_bytes, session_settings, tuples
 from tests.test_search import frame, pair_frame
 
 LONG_LISTS = "transform(sequence(1, 1000), n -> xxhash64(user_id, n)) AS movie_ids"
@@ -128,3 +130,18 @@ def test_an_iteration_writes_less_than_its_bare_factors(spark):
 def test_a_stored_split_takes_a_few_bytes_per_rating(spark):
     ratings = random_ratings(spark, 100_000, 100_000, 1_000_000)
     assert disk_bytes(spark, Holdout.of_sides(ratings, ratings.limit(0)).stored) < 6 * 100_000
+
+
+def test_a_fit_leaves_one_copy_of_its_factors(spark, monkeypatch):
+    monkeypatch.setattr(factorisation, "MAX_SHUFFLED_RATINGS", 0)
+    ratings, before = random_ratings(spark, 20_000, 2000, 2000), scratch_bytes(spark)
+    model = CollaborativeRecommender(AlsSettings(iterations=3)).fit(ratings)
+    assert scratch_bytes(spark) - before < 1.5 * 4000 * 15 * 4
+    assert model.predict(ratings).dropna().count() == 20_000
+
+
+def test_only_scratch_tables_are_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given, before = spark.read.parquet(str(tmp_path / "input")), scratch_bytes(spark)
+    discard(given.union(materialize(given, "copy")))
+    assert scratch_bytes(spark) == before and tuples(given) == [(0,), (1,), (2,)]

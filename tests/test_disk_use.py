@@ -145,3 +145,15 @@ def test_only_scratch_tables_are_discarded(spark, tmp_path):
     given, before = spark.read.parquet(str(tmp_path / "input")), scratch_bytes(spark)
     discard(given.union(materialize(given, "copy")))
     assert scratch_bytes(spark) == before and tuples(given) == [(0,), (1,), (2,)]
+
+
+def test_a_fit_in_more_blocks_needs_no_more_disk_per_rating(spark, monkeypatch):
+    monkeypatch.setattr(factorisation, "MAX_SHUFFLED_RATINGS", 0)
+    monkeypatch.setattr(factorisation, "SWEPT_BLOCK_RATINGS", 5000)
+
+    def bytes_per_rating(count: int) -> float:
+        model = CollaborativeRecommender(AlsSettings(iterations=2))
+        ratings = random_ratings(spark, count, count // 10, count // 10)
+        return disk_bytes(spark, lambda: model.fit(ratings)) / count
+
+    assert bytes_per_rating(60_000) < 1.2 * bytes_per_rating(20_000)

@@ -8,7 +8,7 @@ from reelrank.operators.factorisation import AlsSettings
 from reelrank.operators.holdout import Holdout
 from reelrank.operators.lists import entries_among
 from reelrank.operators.profiles import MovieProfiles
-from reelrank.operators.rating_blocks import RatingBlocks
+from reelrank.operators.rating_blocks import RatingBlocks, factor_rows
 from reelrank.recommenders.base import Recommender
 from reelrank.recommenders.collaborative import CollaborativeRecommender
 from reelrank.recommenders.content import nearest_movies
@@ -157,3 +157,23 @@ def test_a_fit_in_more_blocks_needs_no_more_disk_per_rating(spark, monkeypatch):
         return disk_bytes(spark, lambda: model.fit(ratings)) / count
 
     assert bytes_per_rating(60_000) < 1.2 * bytes_per_rating(20_000)
+
+
+def test_many_heavy_ids_need_no_more_disk_each_than_a_few(spark):
+    def bytes_per_id(count: int) -> float:
+        ratings = random_ratings(spark, 500 * count, count, 2000).toDF("id", "other", "rating")
+        dealt = RatingBlocks.of(ratings, tasks=count, heavy_rows=500)
+        whole = RatingBlocks.of(ratings, tasks=1, heavy_rows=501)
+        others = RatingBlocks.of(ratings.toDF("other", "id", "rating"), tasks=1, heavy_rows=500)
+        given, found = (others.starting_factors(15), 0.05, True), []
+        size = disk_bytes(spark, lambda: found.append(dealt.solve(*given)))
+        rows, expected = (tuples(factor_rows(own)) for own in (found[0], whole.solve(*given)))
+        for side in (dealt, whole, others):
+            side.blocks.unpersist()
+        assert dealt.is_dealt and not whole.is_dealt
+        assert [row[:2] for row in rows] == [(key, 500) for key in range(count)]
+        vectors = ([row[2] for row in own] for own in (rows, expected))
+        np.testing.assert_allclose(*vectors, atol=1e-6)
+        return size / count
+
+    assert bytes_per_id(36) < 1.2 * bytes_per_id(12)
